@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import week_start
@@ -10,6 +10,9 @@ from closebell.operators.materialize import materialize
 from closebell.operators.rolling import BY_DATE
 from closebell.schemas import BAR_COLUMNS, LISTING_VALUES, PRICES
 
+# One ticker, several, or a frame with a ``ticker`` column.
+Tickers = str | Sequence[str] | DataFrame
+
 
 def without_nan(bars: DataFrame) -> DataFrame:
     """Turn NaN prices into nulls. Spark orders NaN above every number, so it passes minimums."""
@@ -17,16 +20,6 @@ def without_nan(bars: DataFrame) -> DataFrame:
     return bars.withColumns({price: F.expr(f"nanvl({price}, NULL)") for price in present})
 
 
-def first_known(column: str) -> Column:
-    """Aggregate: the earliest non-null value of a column by date."""
-    return F.expr(f"min_by({column}, date) FILTER (WHERE {column} IS NOT NULL) AS {column}")
-
-
-def last_known(column: str) -> Column:
-    """Aggregate: the latest non-null value of a column by date."""
-    return F.expr(f"max_by({column}, date) FILTER (WHERE {column} IS NOT NULL) AS {column}")
-
-
 def market_days(bars: DataFrame) -> DataFrame:
     """The dates on which anything traded, ready to be joined.
 
@@ -70,11 +63,18 @@ def with_bar_number(bars: DataFrame) -> DataFrame:
     return bars.selectExpr("*", f"bigint(row_number() OVER ({BY_DATE})) AS bar_no")
 
 
-def only_tickers(df: DataFrame, tickers: DataFrame | Sequence[str] | str) -> DataFrame:
+def ticker_frame(spark: SparkSession, tickers: Tickers) -> DataFrame:
+    """The given tickers as a frame without repeats."""
+    if not isinstance(tickers, DataFrame):
+        tickers = spark.createDataFrame([(name,) for name in _names(tickers)], "ticker string")
+    return tickers.select("ticker").distinct()
+
+
+def only_tickers(df: DataFrame, tickers: Tickers) -> DataFrame:
     """Keep the rows of the given tickers. Names given directly are pushed down to the scan."""
     if isinstance(tickers, DataFrame):
         return df.join(tickers.select("ticker"), "ticker", "left_semi")
-    return df.where(F.col("ticker").isin([tickers] if isinstance(tickers, str) else list(tickers)))
+    return df.where(F.col("ticker").isin(_names(tickers)))
 
 
 def lookup_bars(bars: DataFrame, listings: DataFrame, tickers: DataFrame) -> DataFrame:
@@ -89,11 +89,15 @@ def weekly_bars(bars: DataFrame) -> DataFrame:
         without_nan(bars)
         .groupBy("ticker", week_start("date").alias("week_start"))
         .agg(
-            first_known("open"),
+            F.expr("min_by(open, date) FILTER (WHERE open IS NOT NULL) AS open"),
             F.expr("max(high) AS high"),
             F.expr("min(low) AS low"),
-            last_known("close"),
+            F.expr("max_by(close, date) FILTER (WHERE close IS NOT NULL) AS close"),
             F.expr("try_sum(volume) AS volume"),
             F.expr("count(*) AS bar_count"),
         )
     )
+
+
+def _names(tickers: str | Sequence[str]) -> list[str]:
+    return [tickers] if isinstance(tickers, str) else list(tickers)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from closebell.functions.dates import iso_date, utc_day, utc_hour
 from closebell.operators.bars import without_nan
-from closebell.operators.materialize import materialize
+from closebell.operators.materialize import Materialized, materialize
+from closebell.operators.ordering import bound_groups, with_previous
 from closebell.schemas import BAR_KEY, BAR_VALUES
 
 HAS_OPEN = "(nanvl(open, NULL) IS NOT NULL)"
@@ -70,6 +71,29 @@ def conform_feed(feed: DataFrame, as_of: date) -> DataFrame:
     return newest_bars(deliveries, F.expr("count(*) AS versions"))
 
 
+def revised_closes(deliveries: Materialized, known: DataFrame) -> DataFrame:
+    """The deliveries whose close differs from that of the same bar's previous delivery.
+
+    Both inputs hold ``ticker``, ``date``, ``download_id`` and ``close``: ``deliveries`` without
+    copies, and ``known`` the last earlier delivery of each bar.
+    """
+    delivered_bars = deliveries.frame.select(*BAR_KEY).distinct()
+    chained = with_previous(
+        deliveries.frame.unionByName(known.join(delivered_bars, list(BAR_KEY), "left_semi")),
+        by=BAR_KEY,
+        order=["download_id"],
+        columns=["download_id", "close"],
+        group_bound=bound_groups(deliveries, BAR_KEY) + 1,
+    )
+    return chained.where("close != previous.close").selectExpr(
+        *BAR_KEY,
+        "download_id",
+        "previous.download_id AS old_download_id",
+        "previous.close AS old_close",
+        "close AS new_close",
+    )
+
+
 def delivery_lag(feed: DataFrame, as_of: date) -> DataFrame:
     """Per trading day, how late its bars first arrived and how many came again or changed."""
     bars = (

@@ -1,94 +1,78 @@
-"""Trend, liquidity, range and gain indicators, per bar and per ticker."""
+"""The trend, liquidity, range and gain indicators, and their value on every bar.
+
+* ``ma200``: the mean close.
+* ``avg_dollar_volume``: the mean traded value.
+* ``adr_percent``: the average daily range, as the mean percent by which high exceeds low.
+* ``gain_1m``, ``gain_3m``, ``gain_6m``: the percent by which the close exceeds the lowest low.
+
+Windows count bars, the current one included. An indicator is null unless its window is full of
+values, and null where it would divide by zero.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.config import Windows
-from closebell.operators.bars import last_known, with_bar_number, without_nan
+from closebell.operators.bars import without_nan
 from closebell.operators.rolling import Trailing, TrailingMinimum, TrailingSum, with_trailing
-from closebell.schemas import INDICATORS, METRICS
+from closebell.schemas import INDICATORS
 
 DOLLAR_VOLUME = "nanvl(close * volume, NULL)"
 # The epsilon keeps a zero low from blanking the range.
 DAILY_RANGE_FACTOR = "nanvl(try_divide(high, low + 1e-9), NULL)"
 
-# Formulas over a trailing aggregate, {window}, of {bars} bars.
-_MEAN = "{window} / {bars}"
-_GAIN = "(try_divide(close, {window}) - 1) * 100"
-_ADR = f"({_MEAN} - 1) * 100"
+_MEAN = "{aggregate} / {bars}"
+_GAIN = "(try_divide({close}, {aggregate}) - 1) * 100"
+_ADR = "({aggregate} / {bars} - 1) * 100"
 # A close that never moves must tie with its average, whatever rounding the sum picked up.
-_MEAN_CLOSE = f"IF(abs({_MEAN} - close) <= 1e-14 * abs(close), close, {_MEAN})"
+_MEAN_CLOSE = """
+    IF(abs({aggregate} / {bars} - {close}) <= 1e-14 * abs({close}), {close}, {aggregate} / {bars})"""
 
 
-def with_indicators(
-    bars: DataFrame, windows: Windows = Windows(), names: Sequence[str] = INDICATORS
-) -> DataFrame:
-    """Add ``dollar_volume``, ``daily_range_factor`` and the named indicators to every bar.
-
-    * ``ma200``: the mean close.
-    * ``avg_dollar_volume``: the mean traded value.
-    * ``adr_percent``: the average daily range, as the mean percent by which high exceeds low.
-    * ``gain_1m``, ``gain_3m``, ``gain_6m``: percent by which the close exceeds the lowest low.
-
-    Windows count bars, the current one included. An indicator is null unless its window is full
-    of values, and null where it would divide by zero.
-    """
-    definitions = {name: _definitions(windows)[name] for name in names}
-    inputs = without_nan(bars).selectExpr(
-        "*", f"{DOLLAR_VOLUME} AS dollar_volume", f"{DAILY_RANGE_FACTOR} AS daily_range_factor"
-    )
-    aggregated = with_trailing(inputs, {name: window for name, (window, _) in definitions.items()})
-    return aggregated.withColumns(
-        {
-            name: F.expr(f"nanvl({formula.format(window=name, bars=window.bars)}, NULL)")
-            for name, (window, formula) in definitions.items()
-        }
-    )
+@dataclass(frozen=True)
+class Indicator:
+    """A SQL formula over a bar's close, the aggregate of its window and the window's length."""
 
+    window: Trailing
+    formula: str
 
-def latest_snapshot(
-    panel: DataFrame, columns: Sequence[str] = METRICS, by: Sequence[str] = ()
-) -> DataFrame:
-    """Per ticker, its last date and the last known value of each column, however old.
+    def sql(self, close: str, aggregate: str, bars: int | str) -> str:
+        """The formula with its three parts filled in."""
+        return f"nanvl({self.formula.format(close=close, aggregate=aggregate, bars=bars)}, NULL)"
 
-    This is what the screen judges, so one row can mix values of different dates.
-    """
-    return panel.groupBy("ticker", *by).agg(F.expr("max(date) AS date"), *map(last_known, columns))
 
+def define_indicators(windows: Windows) -> dict[str, Indicator]:
+    """The six indicators by name."""
+    return {
+        "ma200": Indicator(TrailingSum("close", windows.average_bars), _MEAN_CLOSE),
+        "avg_dollar_volume": Indicator(TrailingSum("dollar_volume", windows.volume_bars), _MEAN),
+        "adr_percent": Indicator(TrailingSum("daily_range_factor", windows.adr_bars), _ADR),
+        "gain_1m": Indicator(TrailingMinimum("low", windows.gain_1m_bars), _GAIN),
+        "gain_3m": Indicator(TrailingMinimum("low", windows.gain_3m_bars), _GAIN),
+        "gain_6m": Indicator(TrailingMinimum("low", windows.gain_6m_bars), _GAIN),
+    }
 
-def latest_row(panel: DataFrame) -> DataFrame:
-    """Per ticker, ``bar_count`` and the metrics of its very last bar, nulls included."""
-    return panel.groupBy("ticker").agg(
-        F.expr("count(*) AS bar_count"),
-        F.expr("max(date) AS date"),
-        *(F.expr(f"max_by({metric}, date) AS {metric}") for metric in METRICS),
+
+def with_indicator_inputs(bars: DataFrame) -> DataFrame:
+    """Turn NaN into null and add each bar's own ``dollar_volume`` and ``daily_range_factor``."""
+    return without_nan(bars).selectExpr(
+        "*", f"{DOLLAR_VOLUME} AS dollar_volume", f"{DAILY_RANGE_FACTOR} AS daily_range_factor"
     )
 
 
-def stale_values(panel: DataFrame) -> DataFrame:
-    """The metrics that the snapshot takes from an older bar because the last bar lacks them."""
-    known = {metric: f"FILTER (WHERE {metric} IS NOT NULL)" for metric in METRICS}
-    summary = (
-        with_bar_number(panel)
-        .groupBy("ticker")
-        .agg(
-            F.expr("max(date) AS last_date"),
-            *map(last_known, METRICS),
-            *(F.expr(f"max(date) {known[name]} AS {name}_date") for name in METRICS),
-            *(F.expr(f"count(*) - max(bar_no) {known[name]} AS {name}_age") for name in METRICS),
-        )
+def with_indicators(
+    bars: DataFrame, windows: Windows = Windows(), names: Sequence[str] = INDICATORS
+) -> DataFrame:
+    """Add the named indicators, and their inputs, to every bar."""
+    wanted = {name: item for name, item in define_indicators(windows).items() if name in names}
+    aggregated = with_trailing(
+        with_indicator_inputs(bars), {name: item.window for name, item in wanted.items()}
     )
-    cells = ", ".join(f"'{name}', {name}_date, {name}, {name}_age" for name in METRICS)
-    return (
-        summary.selectExpr(
-            "ticker",
-            "last_date",
-            f"stack({len(METRICS)}, {cells}) AS (metric, value_date, value, bars_back)",
-        )
-        .where("bars_back > 0")
-        .select("ticker", "metric", "last_date", "value_date", "value", "bars_back")
+    return aggregated.withColumns(
+        {name: F.expr(item.sql("close", name, item.window.bars)) for name, item in wanted.items()}
     )
 
 
@@ -100,17 +84,6 @@ def liquidity(bars: DataFrame, window_bars: int, minimum: float) -> DataFrame:
         "date",
         "dollar_volume",
         "avg_dollar_volume",
-        F.nvl(F.col("dollar_volume") >= minimum, F.lit(False)).alias("liquid_today"),
-        F.nvl(F.col("avg_dollar_volume") >= minimum, F.lit(False)).alias("liquid_on_average"),
-    )
-
-
-def _definitions(windows: Windows) -> dict[str, tuple[Trailing, str]]:
-    return {
-        "ma200": (TrailingSum("close", windows.average_bars), _MEAN_CLOSE),
-        "avg_dollar_volume": (TrailingSum("dollar_volume", windows.volume_bars), _MEAN),
-        "adr_percent": (TrailingSum("daily_range_factor", windows.adr_bars), _ADR),
-        "gain_1m": (TrailingMinimum("low", windows.gain_1m_bars), _GAIN),
-        "gain_3m": (TrailingMinimum("low", windows.gain_3m_bars), _GAIN),
-        "gain_6m": (TrailingMinimum("low", windows.gain_6m_bars), _GAIN),
-    }
+        (F.col("dollar_volume") >= minimum).alias("liquid_today"),
+        (F.col("avg_dollar_volume") >= minimum).alias("liquid_on_average"),
+    ).fillna(False)

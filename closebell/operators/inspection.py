@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from closebell.config import ScreenRules
 from closebell.functions.criteria import CRITERIA, passes, rule_columns
-from closebell.operators.indicators import latest_row, with_indicators
+from closebell.operators.snapshots import latest_row
 from closebell.schemas import METRICS, PROFILE
 
 
@@ -24,7 +24,7 @@ def inspect_tickers(
     checks = {f"{name}_check": _verdict(name, rules) for name in CRITERIA}
     details = ["bar_count", *PROFILE, "date", *METRICS, *checks]
     return (
-        latest_row(with_indicators(bars, rules.windows))
+        latest_row(bars, rules.windows)
         .join(listings, "ticker", "full")
         .withColumns(rule_columns(rules))
         .withColumns({"status": F.expr(status), **checks})

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from closebell.config import ScreenRules, Windows
 from closebell.operators.bars import with_bar_number
-from closebell.operators.indicators import DOLLAR_VOLUME, latest_snapshot, with_indicators
+from closebell.operators.indicators import DOLLAR_VOLUME, with_indicators
 from closebell.operators.ordering import largest_group, quantile, with_position, with_rank
 from closebell.operators.profiles import has_name, name_or_unknown
 from closebell.operators.rolling import BY_DATE
+from closebell.operators.snapshots import latest_snapshot
 from closebell.schemas import GAINS
 
 # A sketched quantile is off by at most one part in this many ranks.
@@ -88,7 +89,7 @@ def industry_momentum(
 ) -> DataFrame:
     """The latest three-month gains summarised per industry, per sector and for the market."""
     gains = (
-        latest_snapshot(with_indicators(bars, windows, ["gain_3m"]), ["gain_3m"])
+        latest_snapshot(bars, windows, ["gain_3m"])
         .where("gain_3m IS NOT NULL")
         .join(listings, "ticker")
         .select("ticker", "gain_3m", name_or_unknown("sector"), name_or_unknown("industry"))

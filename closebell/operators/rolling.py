@@ -8,6 +8,7 @@ huge value spoil the precision of windows that do not hold it.
 A ticker has at most one bar per day, so the calendar bounds every window partition.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -22,12 +23,21 @@ _MISSING = "double('-infinity')"
 
 
 @dataclass(frozen=True)
-class Trailing:
+class Trailing(ABC):
     """An aggregate of ``column`` over the last ``bars`` bars, null unless all have a value."""
 
     column: str
     bars: int
 
+    @staticmethod
+    @abstractmethod
+    def of_array(values: str) -> str:
+        """SQL for the aggregate of one window whose values are given as an array."""
+
+    @abstractmethod
+    def of_blocks(self, bars: int, size: int) -> str:
+        """SQL for the aggregate of every row's last ``bars`` bars, from blocks up to ``size``."""
+
     @property
     def block_size(self) -> int:
         """The length of the longest blocks that the window is assembled from."""
@@ -40,10 +50,6 @@ class Trailing:
         """The name of the column that aggregates the last ``size`` bars."""
         return self.column if size == 1 else f"_{type(self).__name__}_{self.column}_{size}"
 
-    def assemble(self, bars: int, size: int) -> str:
-        """SQL that aggregates the last ``bars`` bars from blocks of at most ``size``."""
-        raise NotImplementedError
-
     def _lagged(self, size: int, offset: int) -> str:
         return f"lag({self.block(size)}, {offset}) OVER ({BY_DATE})" if offset else self.block(size)
 
@@ -51,10 +57,14 @@ class Trailing:
 class TrailingSum(Trailing):
     """A sum, made of blocks that lie end to end. Addition passes nulls on by itself."""
 
-    def assemble(self, bars: int, size: int) -> str:
-        return " + ".join(self._tiles(bars, size))
+    @staticmethod
+    def of_array(values: str) -> str:
+        return f"aggregate({values}, -0D, (total, term) -> total + term)"
 
-    def _tiles(self, bars: int, size: int) -> Iterator[str]:
+    def of_blocks(self, bars: int, size: int) -> str:
+        return " + ".join(self._terms(bars, size))
+
+    def _terms(self, bars: int, size: int) -> Iterator[str]:
         offset = 0
         while offset < bars:
             while offset + size > bars:
@@ -66,7 +76,12 @@ class TrailingSum(Trailing):
 class TrailingMinimum(Trailing):
     """A minimum, made of blocks that may overlap. ``least`` skips nulls, so they are masked."""
 
-    def assemble(self, bars: int, size: int) -> str:
+    @staticmethod
+    def of_array(values: str) -> str:
+        lesser = "CASE WHEN a <= b THEN a WHEN b < a THEN b END"
+        return f"aggregate({values}, double('infinity'), (a, b) -> {lesser})"
+
+    def of_blocks(self, bars: int, size: int) -> str:
         offsets = [*range(0, bars - size, size), bars - size]
         if len(offsets) == 1:
             return self.block(size)
@@ -80,12 +95,12 @@ def with_trailing(bars: DataFrame, windows: Mapping[str, Trailing]) -> DataFrame
     size = 1
     while growing := [window for window in windows.values() if window.block_size > size]:
         larger = size * _BLOCK_GROWTH
-        blocks = {window.block(larger): window.assemble(larger, size) for window in growing}
+        blocks = {window.block(larger): window.of_blocks(larger, size) for window in growing}
         bars = bars.selectExpr("*", *(f"{sql} AS {name}" for name, sql in blocks.items()))
         helpers.extend(blocks)
         size = larger
     columns = {
-        name: F.expr(window.assemble(window.bars, window.block_size))
+        name: F.expr(window.of_blocks(window.bars, window.block_size))
         for name, window in windows.items()
     }
     return bars.withColumns(columns).drop(*helpers)

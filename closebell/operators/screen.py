@@ -20,7 +20,6 @@ from closebell.functions.criteria import (
     passes,
     rule_columns,
 )
-from closebell.operators.indicators import latest_snapshot, with_indicators
 from closebell.operators.materialize import join_side, materialize
 from closebell.operators.ordering import bound_groups, number_rows, quantile, with_position
 from closebell.schemas import GAINS, LISTING_VALUES, METRICS, SCREEN_RESULTS
@@ -56,11 +55,6 @@ class GroupedScreen:
         return with_position(leaders, self.by, _rank_order(), self.group_bound)
 
 
-def take_snapshot(bars: DataFrame, rules: ScreenRules = ScreenRules()) -> DataFrame:
-    """Reduce bars to the snapshot that the screen judges."""
-    return latest_snapshot(with_indicators(bars, rules.windows))
-
-
 def attach_listings(snapshot: DataFrame, listings: DataFrame, rules: ScreenRules) -> DataFrame:
     """Add everything else that the criteria read. Tickers without a listing drop out."""
     return snapshot.join(listings, "ticker").withColumns(rule_columns(rules))

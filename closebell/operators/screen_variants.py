@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from closebell.config import ScreenRules, Windows
 from closebell.functions.criteria import CRITERIA, passes
-from closebell.operators.bars import last_known
-from closebell.operators.indicators import latest_snapshot, with_indicators
+from closebell.operators.indicators import define_indicators
 from closebell.operators.materialize import join_side, materialize
 from closebell.operators.profiles import name_or_unknown
 from closebell.operators.screen import QUANTILES, find_candidates, screen_within
-from closebell.schemas import GAINS, INDICATORS
+from closebell.operators.snapshots import last_known, pack_histories, snapshot_columns
+from closebell.schemas import GAINS, METRICS
 
 _VALID_SETTING = " AND ".join(
     [
@@ -22,16 +22,6 @@ _VALID_SETTING = " AND ".join(
     ]
 )
 
-# ``traded`` lists a ticker's dollar volumes, newest first. ``breaks`` are the places of its
-# nulls, framed by one before the start and one after the end. The latest full window begins at
-# the first break that is far enough from the next one.
-_BREAKS = """filter(sequence(0, size(traded) + 1), place -> get(traded, place - 1) IS NULL)"""
-_WINDOW_START = """
-    get(filter(breaks, (place, i) -> get(breaks, i + 1) - place > volume_bars), 0) + 1"""
-_WINDOW_MEAN = """
-    nanvl(aggregate(slice(traded, start, try_cast(volume_bars AS INT)), 0D, (total, x) -> total + x)
-          / volume_bars, NULL)"""
-
 
 def sector_leaders(candidates: DataFrame) -> DataFrame:
     """Select and rank leaders within each sector, so that no sector crowds out the others."""
@@ -54,9 +44,21 @@ def sweep_settings(
 
     Settings with a NaN, a quantile outside 0 to 1 or an empty volume window select nothing.
     """
-    valid = settings.where(_VALID_SETTING)
-    snapshots = _snapshot_per_volume_window(bars, valid, windows).join(listings, "ticker")
-    candidates = snapshots.join(join_side(valid).frame, "volume_bars").where(passes(*CRITERIA))
+    typed = settings.withColumn("volume_bars", F.expr("try_cast(volume_bars AS INT)"))
+    valid = typed.where(_VALID_SETTING)
+    shared = [name for name in METRICS if name != "avg_dollar_volume"]
+    liquidity = last_known(define_indicators(windows)["avg_dollar_volume"], bars="volume_bars")
+    # One row per ticker and distinct volume window, which then meets the settings that use it.
+    candidates = (
+        pack_histories(bars)
+        .selectExpr("*", *snapshot_columns(windows, shared))
+        .withColumn("lengths", valid.agg(F.collect_set("volume_bars")).scalar())
+        .withColumn("volume_bars", F.explode("lengths"))
+        .selectExpr("ticker", *shared, "volume_bars", f"{liquidity} AS avg_dollar_volume")
+        .join(listings, "ticker")
+        .join(join_side(valid).frame, "volume_bars")
+        .where(passes(*CRITERIA))
+    )
     shown = ("close", "avg_dollar_volume", "adr_percent")
     return (
         screen_within(candidates, ["setting_id"], keep=shown)
@@ -74,12 +76,14 @@ def watchlist_changes(
 ) -> DataFrame:
     """Compare the screen on the bars up to ``old_date`` with that up to ``new_date``."""
     cutoffs = F.create_map(F.lit("old"), F.lit(old_date), F.lit("new"), F.lit(new_date))
-    visible = (
-        with_indicators(bars, rules.windows)
+    snapshots = (
+        pack_histories(bars)
         .select("*", F.explode(cutoffs).alias("list", "cutoff"))
-        .where("date <= cutoff")
+        .where("element_at(history, -1).date <= cutoff")
+        .withColumn("history", F.expr("filter(history, bar -> bar.date <= cutoff)"))
+        .selectExpr("ticker", "list", *snapshot_columns(rules.windows))
     )
-    candidates = find_candidates(latest_snapshot(visible, by=["list"]), listings, rules)
+    candidates = find_candidates(snapshots, listings, rules)
     sides = {
         f"{side}_{column}": f"max({column}) FILTER (WHERE list = '{side}')"
         for column in ("position", "gain_1m")
@@ -98,27 +102,3 @@ def watchlist_changes(
             *sides,
         )
     )
-
-
-def _snapshot_per_volume_window(
-    bars: DataFrame, settings: DataFrame, windows: Windows
-) -> DataFrame:
-    """One snapshot row per ticker and distinct ``volume_bars`` of the settings."""
-    shared = [name for name in INDICATORS if name != "avg_dollar_volume"]
-    snapshot = (
-        with_indicators(bars, windows, shared)
-        .groupBy("ticker")
-        .agg(
-            *map(last_known, ["close", *shared]),
-            F.expr("sort_array(collect_list(struct(date, dollar_volume)), false) AS traded"),
-        )
-    )
-    lengths = settings.agg(F.collect_set("volume_bars")).scalar()
-    return (
-        snapshot.withColumn("traded", F.expr("traded.dollar_volume"))
-        .withColumns({"breaks": F.expr(_BREAKS), "lengths": lengths})
-        .withColumn("volume_bars", F.explode("lengths"))
-        .withColumn("start", F.expr(_WINDOW_START))
-        .withColumn("avg_dollar_volume", F.expr(_WINDOW_MEAN))
-        .drop("traded", "breaks", "lengths", "start")
-    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closebell.config import AuditRules, LoadRules
 from closebell.operators import loading, quality
-from closebell.operators.bars import only_tickers
+from closebell.operators.bars import Tickers, only_tickers, ticker_frame
 from closebell.operators.feed import newest_bars
 from closebell.operators.materialize import join_side, materialize
 from closebell.plans.prices import read_usable_rows
@@ -46,16 +46,16 @@ def find_rebased_histories(store: Store, feed: str, output: str, as_of: date) ->
     )
 
 
-def delete_ticker_bars(store: Store, tickers: DataFrame) -> JobResult:
-    """Delete all bars of the given tickers, so that the next load backfills them.
+def delete_ticker_bars(store: Store, tickers: Tickers) -> JobResult:
+    """Delete all bars of one ticker or a list of them, so that the next load backfills them.
 
     Returns the remaining bars. Names that match no bar change nothing.
     """
-    named = join_side(tickers.select("ticker").distinct(), tickers_named=F.count("*"))
-    matched = not only_tickers(store.read_bars(), named.frame).isEmpty()
+    named = materialize(ticker_frame(store.spark, tickers))
+    matched = not only_tickers(store.read_bars(), join_side(named.frame).frame).isEmpty()
     if matched:
-        store.bars.drop_tickers(tickers)
-    return finished("delete_ticker_bars", store.read_bars(), **named.metrics, matched=matched)
+        store.bars.drop_tickers(named.frame)
+    return finished("delete_ticker_bars", store.read_bars(), named=named.rows, matched=matched)
 
 
 def clear_bars(store: Store) -> JobResult:
@@ -67,17 +67,17 @@ def clear_bars(store: Store) -> JobResult:
 
 
 def repair_history(
-    store: Store, feed: str, output: str, rules: LoadRules, audit: AuditRules = AuditRules()
+    store: Store, feed: str, output: str, load: LoadRules, audit: AuditRules = AuditRules()
 ) -> JobResult:
     """Audit, then delete the flagged tickers and load all missing bars in a single change.
 
     Returns all bars with their ``origin``: ``kept``, ``reloaded`` or ``appended``.
     """
-    audited = audit_history(store, output, rules.as_of, audit)
+    audited = audit_history(store, output, load.as_of, audit)
     flagged = audited.rows.selectExpr("ticker", "TRUE AS flagged")
     marks = materialize(loading.high_water_marks(store.read_bars()).join(flagged, "ticker", "left"))
-    due = loading.due_tickers(store.read_listings(), marks.frame.where("flagged IS NULL"), rules)
-    missing = loading.missing_bars(read_usable_rows(store, feed, rules.as_of), due)
+    due = loading.due_tickers(store.read_listings(), marks.frame.where("flagged IS NULL"), load)
+    missing = loading.missing_bars(read_usable_rows(store, feed, load.as_of), due)
     store.bars.drop_tickers(flagged, then_append=missing.drop("status"))
     origin = "CASE WHEN flagged THEN 'reloaded' WHEN date <= last_date THEN 'kept' ELSE 'appended' END"
     bars = store.read_bars().join(join_side(marks.frame).frame, "ticker", "left")

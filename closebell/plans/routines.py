@@ -16,13 +16,13 @@ def nightly(
     responses: str,
     feed: str,
     output: str,
-    rules: LoadRules,
+    load: LoadRules,
     screen: ScreenRules = ScreenRules(),
 ) -> JobResult:
     """Fill pending profiles, load new bars, screen and export the watchlist."""
     enriched = enrich_listings(store, responses)
-    loaded = refresh_bars(store, feed, rules)
-    screened = screen_and_export(store, output, rules.as_of, screen)
+    loaded = refresh_bars(store, feed, load)
+    screened = screen_and_export(store, output, load.as_of, screen)
     return JobResult(screened.rows, enriched.report | loaded.report | screened.report)
 
 
@@ -33,12 +33,12 @@ def cold_start(
     responses: str,
     feed: str,
     output: str,
-    rules: LoadRules,
+    load: LoadRules,
     screen: ScreenRules = ScreenRules(),
     line_end: str | None = None,
 ) -> JobResult:
     """Build the universe in a new store, and then run the nightly routine on it."""
     store.create_tables()
     universe = build_universe(store, primary, other, line_end)
-    screened = nightly(store, responses, feed, output, rules, screen)
+    screened = nightly(store, responses, feed, output, load, screen)
     return JobResult(screened.rows, universe.report | screened.report)

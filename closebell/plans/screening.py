@@ -1,6 +1,5 @@
 """Jobs that screen the store, export the watchlist and explain single tickers."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,10 +7,11 @@ from pyspark.sql import functions as F
 
 from closebell.config import ScreenRules
 from closebell.operators import inspection
-from closebell.operators.bars import only_tickers
+from closebell.operators.bars import Tickers, only_tickers
 from closebell.operators.materialize import materialize
 from closebell.operators.reports import build_watchlist
-from closebell.operators.screen import momentum_screen, take_snapshot
+from closebell.operators.screen import momentum_screen
+from closebell.operators.snapshots import latest_snapshot
 from closebell.plans.result import JobResult, finished
 from closebell.sources.exports import watchlist_name, write_watchlist
 from closebell.sources.store import Store
@@ -19,7 +19,8 @@ from closebell.sources.store import Store
 
 def run_screen(store: Store, screen: ScreenRules = ScreenRules()) -> JobResult:
     """Rank the momentum leaders. Reports the thresholds and the numbers excluded and found."""
-    result = momentum_screen(take_snapshot(store.read_bars(), screen), store.read_listings(), screen)
+    snapshot = latest_snapshot(store.read_bars(), screen.windows)
+    result = momentum_screen(snapshot, store.read_listings(), screen)
     return finished(
         "run_screen", result.results, **result.thresholds, excluded=result.excluded, found=result.found
     )
@@ -46,9 +47,7 @@ def screen_and_export(
 
 
 def inspect_tickers(
-    store: Store,
-    tickers: DataFrame | Sequence[str] | str | None = None,
-    screen: ScreenRules = ScreenRules(),
+    store: Store, tickers: Tickers | None = None, screen: ScreenRules = ScreenRules()
 ) -> JobResult:
     """Check one ticker, a list of them or, by default, all against the screen's criteria."""
     bars, listings = store.read_bars(), store.read_listings()

@@ -5,3 +5,20 @@ changed: a query whose job writes is *rehearsed* on a scratch store laid over th
 
 Beside each module, ``<module>_sql`` states the same results in DuckDB SQL for the tests.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from closebell.queries import listings, maintenance, market, models, prices, screening, streams
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """All queries, keyed by the names of their functions."""
+    return {
+        name: query
+        for module in (screening, market, listings, prices, maintenance, streams, models)
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

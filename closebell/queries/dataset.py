@@ -4,7 +4,7 @@ from collections.abc import Callable
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -51,7 +51,7 @@ def read_market(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 class Rehearsal:
     """A scratch ``store`` and ``output`` folder on which a job can run against a data folder.
 
-    The store starts from the folder's plain tables, or without tables if ``empty``. Everything
+    The store starts from the folder's tables, or without tables if ``empty``. Everything
     lies in the shared checkpoint folder and lasts until the Spark application exits.
     """
 
@@ -60,7 +60,7 @@ class Rehearsal:
         self._data_dir = data_dir
         self._root = f"{shared_folder(spark)}/rehearsal-{uuid4().hex}"
         Location(spark, self._root).make_temporary_folder()
-        self.store = Store(spark, f"{self._root}/store", seed=None if empty else data_dir)
+        self.store = Store(spark, f"{self._root}/store", None if empty else Store(spark, data_dir))
         self.output = f"{self._root}/output"
         self.feed = table_path(data_dir, PRICE_FEED)
 
@@ -74,8 +74,7 @@ class Rehearsal:
     def land_profiles(self) -> str:
         """Write the profile responses as JSON lines files and return their folder."""
         folder = f"{self._root}/{PROFILE_RESPONSES.name}"
-        responses = read_input(self._spark, self._data_dir, PROFILE_RESPONSES)
-        _landing_writer(responses, PROFILE_RESPONSES).save(folder)
+        _land(read_input(self._spark, self._data_dir, PROFILE_RESPONSES), PROFILE_RESPONSES, folder)
         return folder
 
     def replay(
@@ -87,21 +86,16 @@ class Rehearsal:
         """
         rows = read_input(self._spark, self._data_dir, layout)
         order = _DELIVERY_ORDER[layout.name]
-        middle = rows.agg(F.avg(order)).scalar()
-        pending = f"{self._root}/pending"
-        halves = rows.withColumn("half", F.when(F.col(order) <= middle, 1).otherwise(2))
-        _landing_writer(halves, layout).partitionBy("half").save(pending)
-
+        middle = int(rows.agg(F.avg(order)).first()[0] or 0)
         stream = Stream(f"{self._root}/landing", f"{self._root}/progress", as_of)
-        Location(self._spark, stream.landing).make_temporary_folder()
-        for half in (1, 2):
-            files = Location(self._spark, f"{pending}/half={half}")
-            if files.exists():
-                files.move_to(f"{stream.landing}/{half}")
+        for number, half in enumerate([f"{order} <= {middle}", f"{order} > {middle}"]):
+            _land(rows.where(half), layout, f"{stream.landing}/{number}")
             start(self.store, stream).awaitTermination()
 
 
-def _landing_writer(rows: DataFrame, layout: Layout) -> DataFrameWriter:
+def _land(rows: DataFrame, layout: Layout, folder: str) -> None:
     if layout is PROFILE_RESPONSES:
-        return rows.write.format("json").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-    return rows.write.format("parquet")
+        rows.write.json(folder, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    else:
+        # The files are read once, so building dictionaries for them would not pay.
+        rows.write.option("parquet.enable.dictionary", "false").parquet(folder)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from closebell.config import ScreenRules
-from closebell.operators import bars, correlation, indicators, market, similarity
+from closebell.operators import bars, correlation, indicators, market, similarity, snapshots
 from closebell.queries.dataset import read_bars, read_input, read_market
 from closebell.schemas import BAR_KEY, METRICS, REPAIR_LIST
 from closebell.sources.landing import named_tickers
@@ -11,23 +11,24 @@ from closebell.sources.landing import named_tickers
 
 def metric_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the trend, liquidity, range and gain indicators of every bar."""
-    return _panel(spark, data_dir).select(*BAR_KEY, *METRICS, "daily_range_factor")
+    panel = indicators.with_indicators(read_bars(spark, data_dir))
+    return panel.select(*BAR_KEY, *METRICS, "daily_range_factor")
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each ticker's last known prices and indicators, as the screen sees them."""
     columns = ("open", "high", "low", "volume", *METRICS)
-    return indicators.latest_snapshot(_panel(spark, data_dir), columns)
+    return snapshots.latest_snapshot(read_bars(spark, data_dir), columns=columns)
 
 
 def latest_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the indicators of each ticker's very last bar, as the inspection sees them."""
-    return indicators.latest_row(_panel(spark, data_dir))
+    return snapshots.latest_row(read_bars(spark, data_dir))
 
 
 def stale_snapshot_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values that the screen takes from an older bar than the last."""
-    return indicators.stale_values(_panel(spark, data_dir))
+    return snapshots.stale_values(read_bars(spark, data_dir))
 
 
 def dollar_volume_20_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +95,3 @@ def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search the whole market for pairs with near-identical returns."""
     return similarity.similar_tickers(read_bars(spark, data_dir))
-
-
-def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return indicators.with_indicators(read_bars(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebell.config import LoadRules, ScreenRules
 from closebell.operators import backtest, reports, screen, screen_variants
+from closebell.operators.snapshots import latest_snapshot
 from closebell.plans import routines, screening
 from closebell.queries.dataset import AS_OF, LINE_END, Rehearsal, read_input, read_market
 from closebell.schemas import OTHER_DIRECTORY, PRIMARY_DIRECTORY, REPAIR_LIST, SCREEN_SETTINGS
@@ -49,7 +50,7 @@ def leaders_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_screen_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the stage of the screen that stopped each ticker."""
     bars, listings = read_market(spark, data_dir)
-    return screen.screen_outcomes(screen.take_snapshot(bars), listings)
+    return screen.screen_outcomes(latest_snapshot(bars), listings)
 
 
 def screen_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,11 +118,11 @@ def cold_start_screen(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
         responses=run.land_profiles(),
         feed=run.feed,
         output=run.output,
-        rules=LoadRules(as_of),
+        load=LoadRules(as_of),
         line_end=LINE_END,
     ).rows
 
 
 def _candidates(spark: SparkSession, data_dir: str, rules: ScreenRules = ScreenRules()) -> DataFrame:
     bars, listings = read_market(spark, data_dir)
-    return screen.find_candidates(screen.take_snapshot(bars, rules), listings, rules)
+    return screen.find_candidates(latest_snapshot(bars, rules.windows), listings, rules)

@@ -15,6 +15,8 @@ def session_builder(app_name: str = "closebell") -> SparkSession.Builder:
         map={
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # A routine, or one batch of a stream, generates more classes than the default holds.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             # Recording the call site of each column operation costs milliseconds per operation.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         }

@@ -31,13 +31,6 @@ class Location:
         """Create an empty file, which must not exist yet."""
         self._system.create(self._path, False).close()
 
-    def move_to(self, target: str) -> None:
-        """Rename this location, creating the target's parent folder if needed."""
-        destination = Location(self._spark, target)._path
-        self._system.mkdirs(destination.getParent())
-        if not self._system.rename(self._path, destination):
-            raise OSError(f"could not move {self._path} to {target}")
-
     def make_temporary_folder(self) -> None:
         """Create a new folder that is removed again when the Spark application exits."""
         if self.exists():

@@ -15,22 +15,21 @@ class KeyViolationError(ValueError):
 class Store:
     """The tables under ``root``.
 
-    A table starts from the plain Parquet data ``<seed>/<table>.parquet`` if there is any, without
-    copying or ever changing it. ``seed`` defaults to ``root``, so any folder of such files can be
-    opened as a store.
+    Any folder of plain Parquet tables, like ``daily_bars.parquet``, can be opened as a store. A
+    store with an ``origin`` starts as that store and keeps its own changes apart from it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, seed: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str, origin: "Store | None" = None) -> None:
         self.spark = spark
         self.root = root
-        self._seed = seed or root
+        self._origin = origin
         self.bars = self.table(BARS)
         self.listings = self.table(LISTINGS)
 
     def table(self, layout: Layout) -> Table:
         """The table with the given layout."""
-        path, seed = f"{self.root}/{layout.name}", f"{self._seed}/{layout.name}.parquet"
-        return Table(self.spark, layout, path, seed)
+        origin = self._origin.table(layout) if self._origin else None
+        return Table(self.spark, layout, f"{self.root}/{layout.name}", origin)
 
     def create_tables(self) -> None:
         """Create the bars and the listings where they do not exist yet."""

@@ -23,7 +23,8 @@ from closebell.schemas import Layout
 from closebell.sources.files import Location
 
 _MARKER = "_COMMITTED"
-_REPLACE, _APPEND, _UPSERT, _DROP = "replace", "append", "upsert", "drop"
+_CLEAR, _REPLACE, _APPEND, _UPSERT, _DROP = "clear", "replace", "append", "upsert", "drop"
+_STARTS_AFRESH = (_CLEAR, _REPLACE)
 _MIN_CHANGES_TO_COMPACT = 16
 
 
@@ -53,21 +54,24 @@ def empty_frame(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 class Table:
-    """A stored table. Until its first ``replace`` it builds on the plain Parquet data at ``seed``.
+    """A stored table.
 
-    Written rows may have more columns than the layout, which reads ignore, or fewer, which read
-    as null.
+    Until it is first replaced, it builds on ``origin`` or else on the plain Parquet data at
+    ``<path>.parquet``, without copying or changing either. Written rows may have more columns
+    than the layout, which reads ignore, or fewer, which read as null.
     """
 
-    def __init__(self, spark: SparkSession, layout: Layout, path: str, seed: str) -> None:
+    def __init__(
+        self, spark: SparkSession, layout: Layout, path: str, origin: "Table | None" = None
+    ) -> None:
         self.spark = spark
         self.layout = layout
         self.path = path
-        self._seed = seed
+        self._origin = origin
 
     def exists(self) -> bool:
-        """Whether the table has been created or seeded."""
-        return bool(self._live_changes()) or Location(self.spark, self._seed).exists()
+        """Whether the table can be read."""
+        return Location(self.spark, self._base_folder()).exists()
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
@@ -77,23 +81,28 @@ class Table:
     def read(self) -> DataFrame:
         """The table as it is now. Later changes do not affect the returned frame."""
         base, changes = self._base_and_changes()
-        rows = self.spark.read.schema(self.layout.ddl).parquet(base)
-        if changes:
-            added = self._scan(changes).where("dropped IS NULL").drop("dropped")
-            rows = rows.withColumn("change", F.lit(0)).unionByName(added)
+        if isinstance(base, Table):
+            rows = base.read()
+        else:
+            rows = self.spark.read.schema(self.layout.ddl).parquet(base)
+        if not changes:
+            return rows.select(*self.layout.columns)
+        rows = rows.withColumn("change", F.lit(0))
+        if earlier := changes[:-1]:
+            rows = rows.unionByName(self._added_by(earlier))
         if upserts := [change for change in changes if change.kind == _UPSERT]:
             rows = _not_superseded(rows, self._scan(upserts), self.layout.key)
         if drops := [change for change in changes if change.kind == _DROP]:
             rows = _not_superseded(rows, self._scan(drops).where("dropped"), ["ticker"])
-        return rows.select(*self.layout.columns)
+        return rows.unionByName(self._added_by(changes[-1:])).select(*self.layout.columns)
 
     def stored_columns(self) -> list[str]:
         """The columns that the table's base files really hold."""
-        return self.spark.read.parquet(self._base_and_changes()[0]).columns
+        return self.spark.read.parquet(self._base_folder()).columns
 
     def clear(self) -> None:
         """Remove all rows and keep the columns."""
-        self.replace(empty_frame(self.spark, self.layout))
+        self._commit(_CLEAR, empty_frame(self.spark, self.layout), skip_empty=False)
 
     def replace(self, rows: DataFrame, unless_empty: bool = False) -> Written:
         """Make ``rows`` the whole table."""
@@ -121,10 +130,10 @@ class Table:
 
     def compact_if_overgrown(self) -> None:
         """Compact once many changes outweigh the base, which keeps the total rewriting linear."""
-        base, changes = self._base_and_changes()
+        _, changes = self._base_and_changes()
         if len(changes) >= _MIN_CHANGES_TO_COMPACT:
             changed_bytes = sum(Location(self.spark, change.folder).size() for change in changes)
-            if changed_bytes > Location(self.spark, base).size():
+            if changed_bytes > Location(self.spark, self._base_folder()).size():
                 self.compact()
 
     def unused_folders(self) -> list[str]:
@@ -134,21 +143,25 @@ class Table:
         return sorted(set(folders) - live)
 
     def _live_changes(self) -> list[_Change]:
-        """The committed changes from the latest ``replace`` on, oldest first."""
+        """The committed changes from the latest fresh start on, oldest first."""
         changes = []
         for marker in Location(self.spark, f"{self.path}/change=*/{_MARKER}").matches_descending():
             folder = marker.removesuffix(f"/{_MARKER}")
             number, kind, _ = folder.rpartition("=")[2].split("-")
             changes.append(_Change(int(number), kind, folder))
-            if kind == _REPLACE:
+            if kind in _STARTS_AFRESH:
                 break
         return changes[::-1]
 
-    def _base_and_changes(self) -> tuple[str, list[_Change]]:
+    def _base_and_changes(self) -> tuple["str | Table", list[_Change]]:
         changes = self._live_changes()
-        if changes and changes[0].kind == _REPLACE:
+        if changes and changes[0].kind in _STARTS_AFRESH:
             return changes[0].folder, changes[1:]
-        return self._seed, changes
+        return self._origin or f"{self.path}.parquet", changes
+
+    def _base_folder(self) -> str:
+        base, _ = self._base_and_changes()
+        return base._base_folder() if isinstance(base, Table) else base
 
     def _scan(self, changes: Sequence[_Change]) -> DataFrame:
         return (
@@ -158,6 +171,9 @@ class Table:
             .withColumn("change", F.expr("int(substring_index(change, '-', 1))"))
         )
 
+    def _added_by(self, changes: Sequence[_Change]) -> DataFrame:
+        return self._scan(changes).where("dropped IS NULL").drop("dropped")
+
     def _commit(
         self,
         kind: str,
@@ -166,6 +182,8 @@ class Table:
         skip_empty: bool = True,
     ) -> Written:
         earlier = self._live_changes()
+        if earlier and earlier[-1].kind == _CLEAR and kind in (_APPEND, _UPSERT):
+            kind = _REPLACE
         number = earlier[-1].number + 1 if earlier else 1
         folder = f"{self.path}/change={number:010d}-{kind}-{uuid4().hex[:8]}"
         observation = Observation()

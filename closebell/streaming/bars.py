@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from closebell.config import LoadRules
 from closebell.operators.feed import newest_bars, usable_rows
 from closebell.operators.loading import first_deliveries, high_water_marks
-from closebell.operators.materialize import materialize
+from closebell.operators.materialize import join_side, materialize
 from closebell.schemas import BAR_KEY
 from closebell.sources.landing import read_price_feed
 from closebell.sources.store import Store
@@ -54,16 +54,22 @@ def landing_feed(store: Store, stream: Stream) -> DataFrame:
     return read_price_feed(stream.reader(store.spark), stream.landing)
 
 
-def merge_batch(store: Store, batch: DataFrame, as_of: date) -> None:
-    """Upsert a batch's newest bars, except where the store has that download or a newer one."""
-    oldest_download = batch.agg(F.min("download_id")).first()[0]
+def merge_batch(store: Store, batch: DataFrame, as_of: date) -> DataFrame:
+    """Upsert a batch's newest bars, except where the store has that download or a newer one.
+
+    Returns all tickers that the batch names, so that a replay returns the same.
+    """
+    touched = join_side(
+        batch.groupBy("ticker").agg(F.expr("min(download_id) AS oldest")), oldest=F.min("oldest")
+    )
     # Parquet statistics let this filter skip all files that earlier downloads have left.
     rivals = (
         store.bars.read()
-        .where(F.col("download_id") >= oldest_download)
+        .where(F.col("download_id") >= touched.metrics["oldest"])
         .selectExpr(*(f"{name} AS stored_{name}" for name in (*BAR_KEY, "download_id")))
     )
     outdated = "ticker = stored_ticker AND date = stored_date AND download_id <= stored_download_id"
     newest = newest_bars(usable_rows(batch, as_of))
     store.bars.upsert(newest.join(rivals, F.expr(outdated), "left_anti"))
     store.bars.compact_if_overgrown()
+    return touched.frame

@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from closebell.config import AuditRules
-from closebell.operators.feed import download_totals, hourly_totals, pick_row, usable_rows
-from closebell.operators.ordering import with_previous
+from closebell.operators.feed import (
+    download_totals,
+    hourly_totals,
+    pick_row,
+    revised_closes,
+    usable_rows,
+)
+from closebell.operators.materialize import materialize
 from closebell.operators.quality import is_incomplete
 from closebell.schemas import BAR_KEY, DOWNLOAD_TOTALS, FEED_HISTORIES, LAST_CLOSES, REVISION_ALERTS
 from closebell.sources.store import Store
@@ -64,38 +70,23 @@ def stream_revision_alerts(store: Store, stream: Stream) -> StreamingQuery:
     last_closes.create()
 
     def update(batch: DataFrame) -> None:
-        oldest, downloads = batch.agg(F.min("download_id"), F.count_distinct("download_id")).first()
-        deliveries = usable_rows(batch, stream.today()).where("close IS NOT NULL")
-        deliveries = deliveries.select(*LAST_CLOSES.columns)
+        closes = usable_rows(batch, stream.today()).where("close IS NOT NULL")
+        deliveries = materialize(
+            closes.select(*LAST_CLOSES.columns).distinct(), oldest=F.min("download_id")
+        )
+        is_earlier = F.col("download_id") < deliveries.metrics["oldest"]
         # The alerts go first: a replay then either finds them stored or can still derive them.
-        known = last_closes.read().where(F.col("download_id") < oldest)
-        raised = alerts.read().where(F.col("download_id") >= oldest)
-        revisions = _revisions(deliveries, known, downloads)
+        revisions = revised_closes(deliveries, last_closes.read().where(is_earlier))
+        raised = alerts.read().where(~is_earlier)
         alerts.append(revisions.join(raised, list(REVISION_ALERTS.key), "left_anti"))
-        last_closes.upsert(
-            deliveries.groupBy(*BAR_KEY).agg(*pick_row("download_id", ["download_id", "close"]))
-        )
+        newest = pick_row("download_id", ["download_id", "close"])
+        last_closes.upsert(deliveries.frame.groupBy(*BAR_KEY).agg(*newest))
         alerts.compact_if_overgrown()
         last_closes.compact_if_overgrown()
 
     return stream.start(landing_feed(store, stream), update)
 
 
-def _revisions(deliveries: DataFrame, known: DataFrame, downloads: int) -> DataFrame:
-    """The deliveries whose close differs from the one before, in the batch or in ``known``."""
-    distinct = deliveries.distinct()
-    earlier = known.join(deliveries.select(*BAR_KEY).distinct(), list(BAR_KEY), "left_semi")
-    chained = with_previous(
-        distinct.unionByName(earlier), BAR_KEY, ["download_id"], ["download_id", "close"], downloads + 1
-    )
-    return chained.where("close != previous.close").selectExpr(
-        *REVISION_ALERTS.key,
-        "previous.download_id AS old_download_id",
-        "previous.close AS old_close",
-        "close AS new_close",
-    )
-
-
 def _mirror_aggregate(aggregate: DataFrame, table: Table, stream: Stream) -> StreamingQuery:
     """Keep a table equal to a streaming aggregate by upserting the groups that change."""
     table.create()

@@ -38,7 +38,7 @@ class Stream:
         return spark.readStream.option("maxFilesPerTrigger", self.max_files_per_batch)
 
     def start(
-        self, rows: DataFrame, handle: Callable[[DataFrame], None], mode: str = "append"
+        self, rows: DataFrame, handle: Callable[[DataFrame], object], mode: str = "append"
     ) -> StreamingQuery:
         """Start passing each batch of ``rows`` to ``handle``."""
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -5,16 +5,16 @@ The tickers that it names are then computed again from their full histories; the
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from closebell.config import ScreenRules, Windows
 from closebell.operators.bars import only_tickers
-from closebell.operators.indicators import latest_row, with_indicators
-from closebell.operators.materialize import join_side
 from closebell.operators.reports import build_watchlist
-from closebell.operators.screen import momentum_screen, take_snapshot
+from closebell.operators.screen import momentum_screen
+from closebell.operators.snapshots import latest_row, latest_snapshot
 from closebell.schemas import LATEST_METRICS, SCREEN_RESULTS, SNAPSHOTS
 from closebell.sources.exports import write_watchlist
 from closebell.sources.store import Store
@@ -31,12 +31,9 @@ def stream_latest_metrics(
     metrics = store.table(LATEST_METRICS)
     metrics.create()
 
-    def last_bar(bars: DataFrame) -> DataFrame:
-        return latest_row(with_indicators(bars, windows)).drop("bar_count")
-
     def update(batch: DataFrame) -> None:
-        merge_batch(store, batch, stream.today())
-        _recompute_tickers(store, metrics, batch, last_bar)
+        touched = merge_batch(store, batch, stream.today())
+        _recompute(store, metrics, touched, partial(latest_row, windows=windows))
 
     return stream.start(landing_feed(store, stream), update)
 
@@ -55,21 +52,20 @@ def stream_momentum_screen(
 
     def update(batch: DataFrame) -> None:
         as_of = stream.today()
-        merge_batch(store, batch, as_of)
-        _recompute_tickers(store, snapshots, batch, lambda bars: take_snapshot(bars, screen))
+        touched = merge_batch(store, batch, as_of)
+        _recompute(store, snapshots, touched, partial(latest_snapshot, windows=screen.windows))
         leaders = momentum_screen(snapshots.read(), store.read_listings(), screen).results
         write_watchlist(build_watchlist(results.replace(leaders).rows), output, as_of)
 
     return stream.start(landing_feed(store, stream), update)
 
 
-def _recompute_tickers(
-    store: Store, table: Table, batch: DataFrame, compute: Callable[[DataFrame], DataFrame]
+def _recompute(
+    store: Store, table: Table, tickers: DataFrame, compute: Callable[[DataFrame], DataFrame]
 ) -> None:
     """Bring a table of one row per ticker up to date. The first batch builds all of it."""
     if table.read().isEmpty():
         table.replace(compute(store.read_bars()))
-        return
-    touched = join_side(batch.select("ticker").distinct())
-    table.upsert(compute(only_tickers(store.read_bars(), touched.frame)))
-    table.compact_if_overgrown()
+    else:
+        table.upsert(compute(only_tickers(store.read_bars(), tickers)))
+        table.compact_if_overgrown()
