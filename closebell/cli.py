@@ -104,7 +104,8 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         _add_options(command, job)
         if inspect.signature(job).return_annotation is JobResult:
             command.add_argument("--show", type=int, default=50, metavar="N", help="rows to print")

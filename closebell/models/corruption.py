@@ -43,12 +43,13 @@ def corruption_scores(bars: DataFrame, listings: DataFrame) -> DataFrame:
                       / sum(count) OVER ({peers} ORDER BY bin DESC)) AS surprise""",
         )
     )
+    most_surprising = "max_by(symptom, struct(surprise, symptom))"
     return (
         binned.join(join_side(surprises).frame, ["peer_group", "symptom", "bin"])
         .groupBy(*symptoms.columns)
         .agg(
             F.expr("sum(surprise) AS score"),
-            F.expr("(max(struct(surprise, symptom)) FILTER (WHERE surprise > 0)).symptom AS main_symptom"),
+            F.expr(f"{most_surprising} FILTER (WHERE surprise > 0) AS main_symptom"),
         )
     )
 

@@ -47,9 +47,8 @@ def _gram_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matrix = to_matrix(batch)
         vectors = matrix.unit_rows()
         a, b = np.triu_indices(len(matrix.days))
-        yield pa.record_batch(
-            {"day_a": matrix.days[a], "day_b": matrix.days[b], "product": (vectors.T @ vectors)[a, b]}
-        )
+        cells = [matrix.days[a], matrix.days[b], (vectors.T @ vectors)[a, b]]
+        yield pa.record_batch(cells, names=["day_a", "day_b", "product"])
 
 
 def _leading_component(gram: np.ndarray) -> tuple[np.ndarray, float]:

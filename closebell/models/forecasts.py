@@ -54,7 +54,8 @@ def forecast_adr(bars: DataFrame, cutoff: date, windows: Windows = Windows()) ->
     what came true, where it is known.
     """
     history = _range_features(bars.where(F.col("date") < cutoff), windows)
-    fit = fit_linear(history.withColumn("target", F.log1p("actual_adr")), list(_RANGE_FRAMES), "target")
+    examples = history.withColumn("target", F.log1p("actual_adr"))
+    fit = fit_linear(examples, list(_RANGE_FRAMES), "target")
     trust = fit.examples / (fit.examples + _PRIOR_EXAMPLES)
     blend = F.lit(trust * fit.intercept)
     for name, slope in fit.slopes.items():

@@ -52,6 +52,7 @@ def _classify(examples: DataFrame) -> DataFrame:
         CountVectorizer(inputCol="words", outputCol="features"),
         NaiveBayes(modelType="complement", labelCol="label_no"),
     ]
-    labels, counter, classifier = Pipeline(stages=stages).fit(examples.where("split = 'train'")).stages
+    training = examples.where("split = 'train'")
+    labels, counter, classifier = Pipeline(stages=stages).fit(training).stages
     names = IndexToString(inputCol="prediction", outputCol="predicted_sector", labels=labels.labels)
     return names.transform(classifier.transform(counter.transform(examples)))

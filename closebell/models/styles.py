@@ -1,7 +1,5 @@
 """Clusters of tickers that are alike in price, liquidity and daily range."""
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -41,13 +39,14 @@ def style_clusters(bars: DataFrame, clusters: int = 6, min_bars: int = 20) -> Da
         **{f"mean_{name}": F.avg(name) for name in TRAITS},
         **{f"spread_{name}": F.stddev_pop(name) for name in TRAITS},
     )
-    if not traits.rows:
+    scores = {
+        f"z_{name}": (F.col(name) - traits.metrics[f"mean_{name}"]) / spread
+        for name in TRAITS
+        if (spread := traits.metrics[f"spread_{name}"] or 0) > _NO_SPREAD
+    }
+    if not scores:
         return traits.frame.selectExpr("*", "0 AS cluster_id")
 
-    scores = {}
-    for name in TRAITS:
-        mean, spread = traits.metrics[f"mean_{name}"], traits.metrics[f"spread_{name}"]
-        scores[f"z_{name}"] = (F.col(name) - mean) / spread if spread > _NO_SPREAD else F.lit(0.0)
     assembler = VectorAssembler(inputCols=list(scores), outputCol="features")
     points = assembler.transform(traits.frame.withColumns(scores))
 
@@ -60,15 +59,13 @@ def style_clusters(bars: DataFrame, clusters: int = 6, min_bars: int = 20) -> Da
 
 def _fit_full_clusters(points: DataFrame, clusters: int) -> KMeansModel:
     """K-means can leave a cluster empty; it is then started again from other centres."""
-    for attempt in count(1):
-        model = KMeans(k=clusters, seed=attempt, initSteps=attempt + 1, maxIter=200, tol=0.005).fit(
-            points
-        )
+    for attempt in range(_MAX_ATTEMPTS):
+        kmeans = KMeans(k=clusters, seed=attempt, initSteps=attempt + 2, maxIter=200, tol=0.005)
+        model = kmeans.fit(points)
         used = len(_used_clusters(model))
-        if used == clusters or attempt == _MAX_ATTEMPTS:
-            return model
-        if used == points.select("features").distinct().limit(clusters).count():
-            return model
+        if used == clusters or used == points.select("features").distinct().count():
+            break
+    return model
 
 
 def _used_clusters(model: KMeansModel) -> list[int]:

@@ -39,7 +39,7 @@ def market_days(bars: DataFrame) -> DataFrame:
 
 
 def with_log_return(bars: DataFrame) -> DataFrame:
-    """Add ``log_return`` against the ticker's previous bar; null unless both closes are positive."""
+    """Add ``log_return`` against the previous bar; null unless both closes are positive."""
     return (
         without_nan(bars)
         .selectExpr("*", f"lag(close) OVER ({BY_DATE}) AS _before")

@@ -22,6 +22,9 @@ from closebell.operators.tiles import BLOCK_ROWS, TILE, Tile, assign_tiles
 # Below this share of the sum of squares, a variance has lost too many digits to be trusted.
 _CANCELLATION = 1e-4
 
+_PAIRS = "ticker_a string, ticker_b string, industry string, common_dates long, correlation double"
+_FOREST = "ticker string, root string, links long"
+
 
 @dataclass(frozen=True)
 class LinkRules:
@@ -49,8 +52,7 @@ def correlated_pairs(
             }
         )
 
-    schema = "ticker_a string, ticker_b string, industry string, common_dates long, correlation double"
-    return _per_tile(bars, listings, rules, emit_pairs, schema)
+    return _per_tile(bars, listings, rules, emit_pairs, _PAIRS)
 
 
 def comovement_groups(
@@ -70,8 +72,7 @@ def comovement_groups(
         roots = tickers.take(local_components(rows.num_rows, a, b))
         return pa.table({"ticker": tickers, "root": roots, "links": links}).filter(links > 0)
 
-    schema = "ticker string, root string, links long"
-    forest = materialize(_per_tile(bars, listings, rules, emit_forest, schema)).frame
+    forest = materialize(_per_tile(bars, listings, rules, emit_forest, _FOREST)).frame
     groups = connected_components(forest.select("ticker", "root")).toDF("ticker", "group_ticker")
     sizes = join_side(groups.groupBy("group_ticker").agg(F.expr("count(*) AS group_size")))
     return (

@@ -164,6 +164,8 @@ def heavy_tickers(feed: DataFrame, min_percent: float = 1.0) -> DataFrame:
     """
     counts = feed.where("ticker IS NOT NULL").groupBy("ticker").count()
     total = counts.agg(F.sum("count")).scalar()
-    return counts.select("ticker", F.expr("count AS estimated_rows"), total.alias("total_rows")).where(
-        f"estimated_rows * 100 >= total_rows * {min_percent!r}"
+    return (
+        counts.selectExpr("ticker", "count AS estimated_rows")
+        .withColumn("total_rows", total)
+        .where(f"estimated_rows * 100 >= total_rows * {min_percent!r}")
     )

@@ -28,8 +28,7 @@ _MEAN = "{aggregate} / {bars}"
 _GAIN = "(try_divide({close}, {aggregate}) - 1) * 100"
 _ADR = "({aggregate} / {bars} - 1) * 100"
 # A close that never moves must tie with its average, whatever rounding the sum picked up.
-_MEAN_CLOSE = """
-    IF(abs({aggregate} / {bars} - {close}) <= 1e-14 * abs({close}), {close}, {aggregate} / {bars})"""
+_MEAN_CLOSE = f"IF(abs({_MEAN} - {{close}}) <= 1e-14 * abs({{close}}), {{close}}, {_MEAN})"
 
 
 @dataclass(frozen=True)

@@ -114,7 +114,7 @@ def first_deliveries(
 
 
 def revised_bars(newest: DataFrame, bars: DataFrame) -> DataFrame:
-    """The newest deliveries that the store lacks (``inserted``) or holds otherwise (``updated``)."""
+    """The deliveries that the store lacks (``inserted``) or holds otherwise (``updated``)."""
     values = f"struct({', '.join(BAR_VALUES)})"
     stored = without_nan(bars).selectExpr(*BAR_KEY, f"{values} AS stored")
     return (

@@ -59,7 +59,8 @@ def relative_strength(bars: DataFrame, windows: Windows = Windows()) -> DataFram
         .where("gain_6m IS NOT NULL")
         .select("ticker", "date", "gain_6m")
     )
-    return with_rank(gains, ["date"], "gain_6m", "ticker", largest_group(bars, ["date"])).selectExpr(
+    ranked = with_rank(gains, ["date"], "gain_6m", "ticker", largest_group(bars, ["date"]))
+    return ranked.selectExpr(
         *gains.columns,
         "group_size AS peers",
         "(rank - 1) / greatest(group_size - 1, 1) AS strength",

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from closebell.operators.materialize import Materialized, join_side, materialize
@@ -95,10 +95,13 @@ def with_previous(
     """Add ``previous``, a struct of ``columns`` from the row before in the group, if any."""
     values = F.struct(*columns)
     if _fits_one_task(df, group_bound):
-        return df.withColumn("previous", F.lag(values).over(Window.partitionBy(*by).orderBy(*order)))
+        group = Window.partitionBy(*by).orderBy(*order)
+        return df.withColumn("previous", F.lag(values).over(group))
 
     numbered = number_rows(df, [*by, *order]).frame.withColumn("_group", F.struct(*by))
-    shifted = numbered.select("_group", F.expr("position + 1 AS position"), values.alias("previous"))
+    shifted = numbered.select(
+        "_group", F.expr("position + 1 AS position"), values.alias("previous")
+    )
     return numbered.join(shifted, ["_group", "position"], "left").select(*df.columns, "previous")
 
 
@@ -119,8 +122,9 @@ def _fits_one_task(df: DataFrame, rows: int) -> bool:
     return rows <= max_group_rows(df.sparkSession)
 
 
-def _size(group: Window) -> Column:
-    return F.count("*").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+def _size(group: WindowSpec) -> Column:
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.count("*").over(whole)
 
 
 def _number_across_slices(df: DataFrame, order: Order) -> Materialized:

@@ -76,7 +76,8 @@ def retry_failed(listings: DataFrame, responses: DataFrame) -> DataFrame:
 
     ``response_id`` is null where none succeeded. ``attempts`` counts the ticker's responses.
     """
-    tried = _answers(responses).distinct().groupBy("ticker").agg(
+    answers = _answers(responses).distinct()
+    tried = answers.groupBy("ticker").agg(
         F.expr("count(*) AS attempts"),
         F.expr("max(answer) FILTER (WHERE outcome = 'ok') AS answer"),
     )
@@ -99,8 +100,7 @@ def newest_summaries(responses: DataFrame) -> DataFrame:
     usable = F.expr("outcome = 'ok'") & holds_string("parsed", "summary")
     return (
         _parse(responses)
-        .select("ticker", "response_id", F.when(usable, top_level_text("parsed", "summary")))
-        .toDF("ticker", "response_id", "summary")
+        .withColumn("summary", F.when(usable, top_level_text("parsed", "summary")))
         .groupBy("ticker")
         .agg(F.expr("max_by(summary, response_id) FILTER (WHERE summary != '') AS summary"))
         .where("summary IS NOT NULL")

@@ -4,7 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.criteria import EXCLUSIONS, MINIMUMS
-from closebell.functions.formats import dollars, percent, watchlist_heading, watchlist_symbol
+from closebell.functions.formats import (
+    dollars,
+    percent,
+    watchlist_heading,
+    watchlist_symbol,
+    whole_dollars,
+)
 from closebell.schemas import GAINS, METRICS, PROFILE
 
 # Wording of the reports.
@@ -71,7 +77,7 @@ def _as_text(metric: str, missing: str) -> Column:
     if metric in ("close", "ma200"):
         text = dollars(metric)
     elif metric == "avg_dollar_volume":
-        text = dollars(metric, decimals=0)
+        text = whole_dollars(metric)
     else:
         text = percent(metric)
     return F.coalesce(text, F.lit(missing)).alias(metric)

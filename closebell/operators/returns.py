@@ -41,8 +41,9 @@ def return_series(bars: DataFrame) -> DataFrame:
     return (
         with_log_return(bars)
         .where("abs(log_return) < double('infinity')")
+        .withColumn("day", F.unix_date("date"))
         .groupBy("ticker")
-        .agg(F.expr("sort_array(collect_list(struct(unix_date(date) AS day, log_return))) AS series"))
+        .agg(F.expr("sort_array(collect_list(struct(day, log_return))) AS series"))
         .selectExpr("ticker", "series.day AS days", "series.log_return AS returns")
     )
 

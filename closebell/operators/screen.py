@@ -152,7 +152,9 @@ def screen_outcomes(
         _with_constants(judged.frame, thresholds)
         .withColumn("outcome", F.expr(outcome))
         .selectExpr(
-            "ticker", "outcome", f"IF(outcome = 'below_thresholds', least({gaps}), NULL) AS shortfall"
+            "ticker",
+            "outcome",
+            f"IF(outcome = 'below_thresholds', least({gaps}), NULL) AS shortfall",
         )
     )
 
@@ -182,7 +184,8 @@ def _rank_order() -> list[Column]:
 def _per_horizon(*names: str) -> Column:
     """Generator: columns like ``gain_1m`` and ``gain_3m`` as rows of ``horizon`` and ``gain``."""
     cells = ", ".join(
-        ", ".join([f"'{horizon}'", *(f"{name}_{horizon}" for name in names)]) for horizon in HORIZONS
+        ", ".join([f"'{horizon}'", *(f"{name}_{horizon}" for name in names)])
+        for horizon in HORIZONS
     )
     return F.expr(f"stack({len(HORIZONS)}, {cells}) AS (horizon, {', '.join(names)})")
 

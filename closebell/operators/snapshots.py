@@ -81,13 +81,13 @@ def stale_values(bars: DataFrame, windows: Windows = Windows()) -> DataFrame:
     )
     return (
         pack_histories(bars)
-        .selectExpr("ticker", "history.date AS dates", f"explode(map({searches})) AS (metric, found)")
+        .selectExpr("*", f"explode(map({searches})) AS (metric, found)")
         .where("found.value IS NOT NULL")
         .selectExpr(
             "ticker",
             "metric",
-            "dates[0] AS last_date",
-            "dates[found.age] AS value_date",
+            f"{_LAST_DATE} AS last_date",
+            "history[found.age].date AS value_date",
             "found.value",
             "bigint(found.age) AS bars_back",
         )

@@ -9,17 +9,22 @@ from closebell.sources.landing import read_lines, read_profiles
 from closebell.sources.store import Store
 
 
-def build_universe(store: Store, primary: str, other: str, line_end: str | None = None) -> JobResult:
+def build_universe(
+    store: Store, primary: str, other: str, line_end: str | None = None
+) -> JobResult:
     """Replace the listings with the symbols of the two directories, all pending a profile.
 
     An empty or failed read leaves the stored listings as they are. Returns the listings written.
     """
     store.listings.create()
-    saved = store.listings.replace(_read_universe(store, primary, other, line_end), unless_empty=True)
+    current = _read_universe(store, primary, other, line_end)
+    saved = store.listings.replace(current, unless_empty=True)
     return finished("build_universe", saved.rows, tickers_saved=saved.count)
 
 
-def merge_universe(store: Store, primary: str, other: str, line_end: str | None = None) -> JobResult:
+def merge_universe(
+    store: Store, primary: str, other: str, line_end: str | None = None
+) -> JobResult:
     """Bring the listings in line with the two directories without losing their profiles.
 
     Returns every ticker, old or new, with its ``change_type``.

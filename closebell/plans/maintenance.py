@@ -79,7 +79,9 @@ def repair_history(
     due = loading.due_tickers(store.read_listings(), marks.frame.where("flagged IS NULL"), load)
     missing = loading.missing_bars(read_usable_rows(store, feed, load.as_of), due)
     store.bars.drop_tickers(flagged, then_append=missing.drop("status"))
-    origin = "CASE WHEN flagged THEN 'reloaded' WHEN date <= last_date THEN 'kept' ELSE 'appended' END"
+    origin = """CASE WHEN flagged THEN 'reloaded'
+                     WHEN date <= last_date THEN 'kept'
+                     ELSE 'appended' END"""
     bars = store.read_bars().join(join_side(marks.frame).frame, "ticker", "left")
     return finished(
         "repair_history",

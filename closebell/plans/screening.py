@@ -21,9 +21,8 @@ def run_screen(store: Store, screen: ScreenRules = ScreenRules()) -> JobResult:
     """Rank the momentum leaders. Reports the thresholds and the numbers excluded and found."""
     snapshot = latest_snapshot(store.read_bars(), screen.windows)
     result = momentum_screen(snapshot, store.read_listings(), screen)
-    return finished(
-        "run_screen", result.results, **result.thresholds, excluded=result.excluded, found=result.found
-    )
+    counts = {"excluded": result.excluded, "found": result.found}
+    return finished("run_screen", result.results, **result.thresholds, **counts)
 
 
 def export_watchlist(results: DataFrame, output: str, as_of: date) -> JobResult:

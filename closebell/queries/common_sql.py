@@ -10,7 +10,8 @@ WITHOUT_NAN = ", ".join(
 
 BARS = f"(SELECT * REPLACE ({WITHOUT_NAN}) FROM daily_bars)"
 
-MARKET_DAYS = "(SELECT date, row_number() OVER (ORDER BY date) AS day_no FROM daily_bars GROUP BY date)"
+MARKET_DAYS = """(
+    SELECT date, row_number() OVER (ORDER BY date) AS day_no FROM daily_bars GROUP BY date)"""
 
 MARKS = "(SELECT ticker, max(date) AS last_date FROM daily_bars GROUP BY ticker)"
 
@@ -48,7 +49,7 @@ PAST_TREND = f"{PAST_EXCLUSIONS} AND (ma200 IS NULL OR close >= ma200)"
 def full_window(aggregate: str, value: str, bars: int) -> str:
     """An aggregate over a ticker's last bars, null unless all of them have a value."""
     frame = f"(PARTITION BY ticker ORDER BY date ROWS {bars - 1} PRECEDING)"
-    return f"CASE WHEN count({value}) OVER {frame} = {bars} THEN {aggregate}({value}) OVER {frame} END"
+    return f"if(count({value}) OVER {frame} = {bars}, {aggregate}({value}) OVER {frame}, NULL)"
 
 
 def known_or(column: str, fallback: str) -> str:

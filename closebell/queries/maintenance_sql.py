@@ -105,7 +105,8 @@ RETURN_OUTLIERS = f"""
         FROM (
             SELECT ticker, date, log_return, round_no + 1,
                    coalesce(abs(log_return - avg(log_return) OVER remaining)
-                            > 5 * nullif(stddev_samp(log_return) OVER remaining, 0), false) AS removed
+                            > 5 * nullif(stddev_samp(log_return) OVER remaining, 0), false)
+                       AS removed
             FROM passes WHERE goes_on AND NOT passes.removed
             WINDOW remaining AS (PARTITION BY ticker))
     )

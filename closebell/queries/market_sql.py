@@ -42,7 +42,8 @@ WEEKLY_BARS = f"""
     FROM {BARS} GROUP BY ALL"""
 
 LOOKUP_TICKER_BARS = f"""
-    SELECT * FROM daily_bars JOIN {NAMED_TICKERS} USING (ticker) LEFT JOIN listings USING (ticker)"""
+    SELECT * FROM daily_bars JOIN {NAMED_TICKERS} USING (ticker)
+    LEFT JOIN listings USING (ticker)"""
 
 MARKET_BREADTH = f"""
     SELECT date, exchange, count(*) AS tickers, count(ma200) AS with_average,
@@ -70,7 +71,8 @@ RELATIVE_STRENGTH_RANKS = f"""
 
 TOP_GAINERS_BY_INDUSTRY = f"""
     SELECT date, industry,
-           row_number() OVER (PARTITION BY date, industry ORDER BY gain_1m DESC, ticker) AS position,
+           row_number() OVER (PARTITION BY date, industry ORDER BY gain_1m DESC, ticker)
+               AS position,
            ticker, gain_1m
     FROM {panel()} JOIN listings USING (ticker)
     WHERE gain_1m IS NOT NULL AND {known_or("industry", "NULL")} IS NOT NULL

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from closebell.config import LoadRules
 from closebell.operators import feed, loading, panels
 from closebell.plans import prices
-from closebell.queries.dataset import AS_OF, Rehearsal, read_bars, read_input, read_listings, table_path
+from closebell.queries.dataset import (
+    AS_OF,
+    Rehearsal,
+    read_bars,
+    read_input,
+    read_listings,
+    table_path,
+)
 from closebell.schemas import PRICE_FEED, PRICE_PANELS
 
 

@@ -31,7 +31,9 @@ def watchlist_export(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
 
 def screen_candidates(
-    spark: SparkSession, data_dir: str, rules: ScreenRules = ScreenRules(excluded_sectors=("Energy",))
+    spark: SparkSession,
+    data_dir: str,
+    rules: ScreenRules = ScreenRules(excluded_sectors=("Energy",)),
 ) -> DataFrame:
     """List the tickers that pass all criteria, here with the energy sector excluded too."""
     return _candidates(spark, data_dir, rules).select(*screen.CANDIDATE_COLUMNS)
@@ -102,10 +104,13 @@ def inspection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.format_inspection(screening.inspect_tickers(run.store, tickers).rows)
 
 
-def nightly_refresh_and_screen(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def nightly_refresh_and_screen(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF
+) -> DataFrame:
     """Fill profiles, load new bars, screen and export, and show the leaders."""
     run = Rehearsal(spark, data_dir)
-    return routines.nightly(run.store, run.land_profiles(), run.feed, run.output, LoadRules(as_of)).rows
+    responses = run.land_profiles()
+    return routines.nightly(run.store, responses, run.feed, run.output, LoadRules(as_of)).rows
 
 
 def cold_start_screen(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -123,6 +128,8 @@ def cold_start_screen(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
     ).rows
 
 
-def _candidates(spark: SparkSession, data_dir: str, rules: ScreenRules = ScreenRules()) -> DataFrame:
+def _candidates(
+    spark: SparkSession, data_dir: str, rules: ScreenRules = ScreenRules()
+) -> DataFrame:
     bars, listings = read_market(spark, data_dir)
     return screen.find_candidates(latest_snapshot(bars, rules.windows), listings, rules)

@@ -135,7 +135,8 @@ SCREEN_FUNNEL = f"""
            past_minimums - past_trend AS removed
     FROM {snapshot()} LEFT JOIN listings USING (ticker)"""
 
-_BY_SECTOR = f"""(SELECT * REPLACE ({known_or("sector", "'Unknown'")} AS sector) FROM {_candidates()})"""
+_BY_SECTOR = f"""(
+    SELECT * REPLACE ({known_or("sector", "'Unknown'")} AS sector) FROM {_candidates()})"""
 
 SECTOR_LEADERS = f"""
     SELECT ticker, sector, position, pool_size AS sector_candidates, {_GAINS}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from closebell.functions.formats import strip
-from closebell.schemas import PRICE_FEED, PRICE_PANELS, PROFILE_RESPONSES, REPAIR_LIST
+from closebell.schemas import PRICE_FEED, PRICE_PANELS, PROFILE_RESPONSES, REPAIR_LIST, Layout
 from closebell.sources.files import Location
 from closebell.sources.table import empty_frame
 
@@ -13,12 +13,12 @@ Reader = DataFrameReader | DataStreamReader
 
 def read_price_feed(reader: Reader, path: str) -> DataFrame:
     """Price downloads in Parquet files, one row per ticker and day, as a batch or a stream."""
-    return _in_subfolders(reader).schema(PRICE_FEED.ddl).parquet(path)
+    return _declare(reader, PRICE_FEED).parquet(path)
 
 
 def read_price_panels(reader: Reader, path: str) -> DataFrame:
     """Price downloads in Parquet files, one row per day with a list per field."""
-    return _in_subfolders(reader).schema(PRICE_PANELS.ddl).parquet(path)
+    return _declare(reader, PRICE_PANELS).parquet(path)
 
 
 def read_profiles(reader: Reader, path: str) -> DataFrame:
@@ -26,7 +26,7 @@ def read_profiles(reader: Reader, path: str) -> DataFrame:
 
     A line too damaged to name its ticker is skipped, which leaves that listing pending.
     """
-    responses = _in_subfolders(reader).schema(PROFILE_RESPONSES.ddl).json(path, mode="DROPMALFORMED")
+    responses = _declare(reader, PROFILE_RESPONSES).json(path, mode="DROPMALFORMED")
     return responses.where("response_id IS NOT NULL AND ticker IS NOT NULL")
 
 
@@ -36,7 +36,8 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
     By default a line ends at CR, LF or CRLF.
     """
     place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
-    return spark.read.text(path, lineSep=line_end).selectExpr(f"{place} AS line_no", "value AS line")
+    lines = spark.read.text(path, lineSep=line_end)
+    return lines.selectExpr(f"{place} AS line_no", "value AS line")
 
 
 def named_tickers(lines: DataFrame) -> DataFrame:
@@ -51,5 +52,5 @@ def read_ticker_list(spark: SparkSession, path: str) -> DataFrame:
     return named_tickers(read_lines(spark, path, line_end="\n"))
 
 
-def _in_subfolders(reader: Reader) -> Reader:
-    return reader.option("recursiveFileLookup", "true")
+def _declare(reader: Reader, layout: Layout) -> Reader:
+    return reader.schema(layout.ddl).option("recursiveFileLookup", "true")

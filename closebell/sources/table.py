@@ -25,7 +25,6 @@ from closebell.sources.files import Location
 _MARKER = "_COMMITTED"
 _CLEAR, _REPLACE, _APPEND, _UPSERT, _DROP = "clear", "replace", "append", "upsert", "drop"
 _STARTS_AFRESH = (_CLEAR, _REPLACE)
-_MIN_CHANGES_TO_COMPACT = 16
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -128,10 +127,10 @@ class Table:
         key = self.layout.key
         return self.replace(self.read().repartitionByRange(key[0]).sortWithinPartitions(*key))
 
-    def compact_if_overgrown(self) -> None:
+    def compact_if_overgrown(self, min_changes: int = 16) -> None:
         """Compact once many changes outweigh the base, which keeps the total rewriting linear."""
         _, changes = self._base_and_changes()
-        if len(changes) >= _MIN_CHANGES_TO_COMPACT:
+        if len(changes) >= min_changes:
             changed_bytes = sum(Location(self.spark, change.folder).size() for change in changes)
             if changed_bytes > Location(self.spark, self._base_folder()).size():
                 self.compact()
@@ -188,7 +187,8 @@ class Table:
         folder = f"{self.path}/change={number:010d}-{kind}-{uuid4().hex[:8]}"
         observation = Observation()
         rows.observe(observation, F.expr("count(*) AS count")).write.parquet(folder)
-        written = Written(self.spark.read.schema(rows.schema).parquet(folder), observation.get["count"])
+        read_back = self.spark.read.schema(rows.schema).parquet(folder)
+        written = Written(read_back, observation.get["count"])
         if skip_empty and not written.count:
             return written
         if check:

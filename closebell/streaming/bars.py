@@ -31,7 +31,8 @@ def stream_refresh_bars(
     def append(batch: DataFrame) -> None:
         nonlocal marks
         rules = LoadRules(stream.today(), backfill_days)
-        bars = first_deliveries(usable_rows(batch, rules.as_of), store.read_listings(), marks, rules)
+        rows = usable_rows(batch, rules.as_of)
+        bars = first_deliveries(rows, store.read_listings(), marks, rules)
         appended = store.append_bars(bars, marks)
         if appended.count:
             dates = marks.toDF(*BAR_KEY).unionByName(appended.rows.select(*BAR_KEY))

@@ -4,9 +4,12 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from closebell.queries.common_sql import RETURNS
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with each Parquet table of the folder as a view."""
@@ -16,6 +19,19 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The result of :func:`run_sql` as tuples."""
+    return list(zip(*(column.to_pylist() for column in run_sql(sql, data_dir).columns)))
+
+
+def unit_returns(data_dir: str) -> pd.DataFrame:
+    """Tickers by dates: the returns of every ticker that moved, scaled to length 1."""
+    returns = run_sql(f"FROM {RETURNS}", data_dir).to_pandas()
+    matrix = returns.pivot(index="ticker", columns="date", values="log_return").fillna(0)
+    moved = matrix[matrix.any(axis=1)]
+    return moved.div(np.linalg.norm(moved, axis=1), axis=0)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Require the same columns, types and rows. Doubles may differ in their last digits."""
     actual, expected = _canonical(actual), _canonical(expected)
