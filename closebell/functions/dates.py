@@ -10,9 +10,14 @@ _SECONDS_PER_HOUR = 3_600
 _SECONDS_PER_DAY = 86_400
 
 
+def looks_like_iso_date(text: str) -> Column:
+    """Whether a text column is written exactly YYYY-MM-DD. Such texts sort as dates do."""
+    return F.rlike(text, F.lit(_ISO_DATE))
+
+
 def iso_date(text: str) -> Column:
     """The date in a text column, or null unless it is a real day written exactly YYYY-MM-DD."""
-    return F.expr(f"IF({text} RLIKE r'{_ISO_DATE}', try_cast({text} AS DATE), NULL)")
+    return F.when(looks_like_iso_date(text), F.expr(f"try_cast({text} AS DATE)"))
 
 
 def age_days(first_date: str, as_of: date) -> Column:

@@ -2,23 +2,20 @@
 
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.config import Windows
 from closebell.models.linear import fit_linear
 from closebell.operators.bars import with_forward_growth, without_nan
-from closebell.operators.indicators import with_indicators
-from closebell.operators.rolling import BY_DATE, TrailingMinimum, with_trailing
+from closebell.operators.indicators import define_indicators, with_indicator_inputs
+from closebell.operators.rolling import BY_DATE, TrailingMinimum, TrailingSum, with_trailing
 from closebell.schemas import GAINS
 
-# The forecast blends the mean daily range over these frames of bars.
-_RANGE_FRAMES = {
-    "range_5": "4 PRECEDING",
-    "range_10": "9 PRECEDING",
-    "range_20": "19 PRECEDING",
-    "range_all": "UNBOUNDED PRECEDING",
-}
+# The forecast blends the mean daily range of the whole history and of these numbers of bars.
+_RECENT_RANGES = {"range_5": 5, "range_10": 10, "range_20": 20}
+_RANGES = (*_RECENT_RANGES, "range_all")
 # A day's range beyond this many percent is taken for a bad tick and counts as this much.
 _LARGEST_RANGE = 100
 # The number of examples at which the fitted blend and an even one weigh the same. Windows of
@@ -40,9 +37,12 @@ def forward_return_regression(
     )
     fit = fit_linear(examples, GAINS, "target")
     terms = {"intercept": fit.intercept, **fit.slopes}
-    return bars.sparkSession.createDataFrame(
-        [(term, coefficient, fit.examples, fit.r_squared) for term, coefficient in terms.items()],
-        "term string, coefficient double, examples long, r_squared double",
+    coefficients = pa.table({"term": list(terms), "coefficient": list(terms.values())})
+    return bars.sparkSession.createDataFrame(coefficients).withColumns(
+        {
+            "examples": F.lit(fit.examples).cast("bigint"),
+            "r_squared": F.lit(fit.r_squared).cast("double"),
+        }
     )
 
 
@@ -55,7 +55,7 @@ def forecast_adr(bars: DataFrame, cutoff: date, windows: Windows = Windows()) ->
     """
     history = _range_features(bars.where(F.col("date") < cutoff), windows)
     examples = history.withColumn("target", F.log1p("actual_adr"))
-    fit = fit_linear(examples, list(_RANGE_FRAMES), "target")
+    fit = fit_linear(examples, _RANGES, "target")
     trust = fit.examples / (fit.examples + _PRIOR_EXAMPLES)
     blend = F.lit(trust * fit.intercept)
     for name, slope in fit.slopes.items():
@@ -72,16 +72,19 @@ def _range_features(bars: DataFrame, windows: Windows) -> DataFrame:
     sound = without_nan(bars).withColumn("low", F.expr("IF(high >= low AND low > 0, low, NULL)"))
     percent = "(daily_range_factor - 1) * 100"
     capped = f"IF({percent} IS NULL, NULL, least(greatest({percent}, 0), {_LARGEST_RANGE}))"
+    adr = define_indicators(windows)["adr_percent"]
+    recent = {name: TrailingSum("day_range", length) for name, length in _RECENT_RANGES.items()}
+    ranges = with_indicator_inputs(sound).withColumn("day_range", F.expr(capped))
     return (
-        with_indicators(sound, windows, ["adr_percent"])
-        .selectExpr("ticker", "date", "adr_percent", f"{capped} AS day_range")
+        with_trailing(ranges, {"adr_total": adr.window, **recent})
+        .withColumn("adr_percent", F.expr(adr.sql("close", "adr_total", adr.window.bars)))
         .selectExpr(
-            "*",
-            f"lead(adr_percent, {windows.adr_bars}) OVER ({BY_DATE}) AS actual_adr",
-            *(
-                f"log1p(avg(day_range) OVER ({BY_DATE} ROWS {frame})) AS {name}"
-                for name, frame in _RANGE_FRAMES.items()
-            ),
+            "ticker",
+            "date",
+            "adr_percent",
+            f"lead(adr_percent, {adr.window.bars}) OVER ({BY_DATE}) AS actual_adr",
+            f"log1p(avg(day_range) OVER ({BY_DATE} ROWS UNBOUNDED PRECEDING)) AS range_all",
+            *(f"log1p({name} / {length}) AS {name}" for name, length in _RECENT_RANGES.items()),
         )
         .where("adr_percent IS NOT NULL")
     )

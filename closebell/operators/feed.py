@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebell.functions.dates import iso_date, utc_day, utc_hour
+from closebell.functions.dates import iso_date, looks_like_iso_date, utc_day, utc_hour
 from closebell.operators.bars import without_nan
 from closebell.operators.materialize import Materialized, materialize
 from closebell.operators.ordering import bound_groups, with_previous
@@ -29,9 +29,13 @@ def has_bad_key() -> Column:
 
 def usable_rows(feed: DataFrame, as_of: date | Column) -> DataFrame:
     """The rows with a ticker, an open and a real date up to ``as_of``, with that date typed."""
-    delivered = feed.where(f"ticker IS NOT NULL AND {HAS_OPEN}")
-    typed = without_nan(delivered).withColumn("date", iso_date("date"))
-    return typed.where(F.col("date") <= as_of)
+    # Tested as text, the date limit reaches the scan and the pattern is matched only once.
+    in_time = F.col("date") <= F.lit(as_of).cast("string")
+    return (
+        without_nan(feed.where(looks_like_iso_date("date") & in_time))
+        .withColumn("date", F.expr("try_cast(date AS DATE)"))
+        .where("ticker IS NOT NULL AND open IS NOT NULL AND date IS NOT NULL")
+    )
 
 
 def unusable_rows(feed: DataFrame, as_of: date) -> DataFrame:

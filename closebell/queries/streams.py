@@ -17,7 +17,7 @@ from closebell.streaming import bars, listings, monitoring, screening
 
 
 def stream_refresh_bars(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Run the append-only load as a stream and show the bars that it appended."""
+    """Run the append-only load as a stream and show the bars that came from the feed."""
     run = Rehearsal(spark, data_dir)
     run.replay(PRICE_FEED, bars.stream_refresh_bars, as_of)
     return run.store.bars.read().where("download_id IS NOT NULL")

@@ -20,7 +20,7 @@ AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "3",
 }
 # The inputs are too small to repay the optimising compiler.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
