@@ -7,52 +7,62 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.operators.returns import return_series, to_matrix
+from closebell.operators.materialize import materialize
+from closebell.operators.returns import in_chunks, return_series, to_matrix
 
+# The trial basis, which every task receives, holds about this many numbers at most.
+BASIS_CELLS = 1_000_000
 
-def market_factor(bars: DataFrame) -> DataFrame:
+_MIN_BASIS_WIDTH = 4
+_TOLERANCE = 1e-10
+_MAX_PASSES = 500
+
+
+def market_factor(bars: DataFrame, basis_cells: int = BASIS_CELLS) -> DataFrame:
     """The leading right singular vector of the tickers' return vectors, each scaled to length 1.
 
-    One pass sums the day-by-day Gram matrix over all tickers. Only that matrix is decomposed
-    locally, and its size depends on the number of days alone: 2 MB for two years.
+    Found by subspace iteration: each pass over the tickers multiplies a days-by-width basis with
+    the Gram matrix, so nothing that leaves the executors grows with the market. Up to about four
+    years the basis spans all days and the first pass is exact.
     """
-    cells = (
-        return_series(bars)
-        .mapInArrow(_gram_cells, "day_a int, day_b int, product double")
-        .groupBy("day_a", "day_b")
-        .agg(F.expr("sum(product) AS product"))
-        .toArrow()
-    )
-    day_a, day_b, product = map(np.asarray, cells.columns)
-    days = np.unique(day_a) if product.any() else day_a[:0]
-    factor, share = np.zeros(0), 0.0
-    if len(days):
-        gram = np.zeros((len(days), len(days)))
-        gram[np.searchsorted(days, day_a), np.searchsorted(days, day_b)] = product
-        factor, share = _leading_component(gram)
-    return bars.sparkSession.createDataFrame(
-        pa.table(
-            {
-                "date": pa.array(days, pa.date32()),
-                "factor": factor,
-                "explained_share": np.full(len(days), share),
-            }
-        )
+    series = materialize(
+        return_series(bars), movers=F.expr("count_if(exists(returns, value -> value != 0))")
     )
+    days, factor, share = np.zeros(0, np.int32), np.zeros(0), 0.0
+    if movers := series.metrics["movers"]:
+        days = np.sort(series.frame.select(F.explode("days")).distinct().toArrow()[0])
+        eigenvalue, factor = _leading_eigenpair(series.frame, days, basis_cells)
+        share = eigenvalue / movers
+    columns = {
+        "date": pa.array(days, pa.date32()),
+        "factor": factor,
+        "explained_share": np.full(len(days), share),
+    }
+    return bars.sparkSession.createDataFrame(pa.table(columns))
+
 
+def _leading_eigenpair(series: DataFrame, days: np.ndarray, cells: int) -> tuple[float, np.ndarray]:
+    """The Gram matrix's largest eigenvalue, and its vector with the largest entry positive."""
+    width = min(len(days), max(cells // len(days), _MIN_BASIS_WIDTH))
+    product = np.random.default_rng(0).standard_normal((len(days), width))
+    for _ in range(_MAX_PASSES):
+        basis = np.linalg.qr(product).Q
+        product = _gram_times(series, days, basis)
+        values, vectors = np.linalg.eigh(basis.T @ product)
+        value, vector = values[-1], basis @ vectors[:, -1]
+        if np.linalg.norm(product @ vectors[:, -1] - value * vector) <= _TOLERANCE * value:
+            return value, vector * np.sign(vector[np.abs(vector).argmax()])
+    raise ArithmeticError(f"the market factor did not settle within {_MAX_PASSES} passes")
 
-def _gram_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch's share of the upper triangle of the Gram matrix."""
-    for batch in batches:
-        matrix = to_matrix(batch)
-        vectors = matrix.unit_rows()
-        a, b = np.triu_indices(len(matrix.days))
-        cells = [matrix.days[a], matrix.days[b], (vectors.T @ vectors)[a, b]]
-        yield pa.record_batch(cells, names=["day_a", "day_b", "product"])
 
+def _gram_times(series: DataFrame, days: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(basis.shape)
+        for chunk in in_chunks(batches):
+            matrix = to_matrix(chunk)
+            vectors, rows = matrix.unit_rows(), np.searchsorted(days, matrix.days)
+            total[rows] += vectors.T @ (vectors @ basis[rows])
+        yield pa.record_batch({"cell": np.arange(total.size), "part": total.ravel()})
 
-def _leading_component(gram: np.ndarray) -> tuple[np.ndarray, float]:
-    """The leading eigenvector, with its largest entry positive, and its share of the trace."""
-    values, vectors = np.linalg.eigh(gram, UPLO="U")
-    leading = vectors[:, -1]
-    return leading * np.sign(leading[np.abs(leading).argmax()]), values[-1] / gram.trace()
+    cells = series.mapInArrow(multiply, "cell long, part double").groupBy("cell").agg(F.sum("part"))
+    return np.reshape(cells.toArrow().sort_by("cell")[1], basis.shape)

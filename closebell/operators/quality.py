@@ -44,10 +44,11 @@ def is_incomplete(as_of: date, rules: AuditRules = AuditRules()) -> Column:
 
 
 def audit_histories(bars: DataFrame, as_of: date, rules: AuditRules = AuditRules()) -> DataFrame:
-    """Every ticker's age and number of bars, with the incomplete ones ``flagged``."""
+    """Every ticker's dates, age and number of bars, with the incomplete ones ``flagged``."""
     return summarize_histories(bars).select(
         "ticker",
         "first_date",
+        "last_date",
         "record_count",
         age_days("first_date", as_of).alias("age_days"),
         is_incomplete(as_of, rules).alias("flagged"),

@@ -48,6 +48,13 @@ def return_series(bars: DataFrame) -> DataFrame:
     )
 
 
+def in_chunks(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
+    """Cut a task's batches into pieces small enough to be laid out as a dense matrix."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def flatten(series: pa.Table | pa.RecordBatch) -> FlatReturns:
     """Unpack rows of :func:`return_series` inside a task."""
     lengths = np.asarray(pc.list_value_length(series["days"]))

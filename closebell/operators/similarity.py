@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.operators.materialize import materialize
-from closebell.operators.returns import return_series, to_matrix
+from closebell.operators.returns import in_chunks, return_series, to_matrix
 from closebell.operators.tiles import BLOCK_ROWS, TILE, Tile, assign_tiles
 
 _SKETCH_BITS = 512
@@ -94,7 +94,7 @@ def _sketch(series: DataFrame, bands: np.ndarray, seed: int) -> DataFrame:
         return lists.cast(pa.list_(pa.int64()))
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_chunks(batches):
             days, values, _ = to_matrix(batch)
             # Seeding by day gives every task the same directions without sharing a calendar.
             directions = [

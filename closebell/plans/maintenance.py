@@ -21,17 +21,8 @@ def audit_history(
     store: Store, output: str, as_of: date, audit: AuditRules = AuditRules()
 ) -> JobResult:
     """Find the tickers with too few bars for their age and write them as a repair list."""
-    audited = materialize(
-        quality.audit_histories(store.read_bars(), as_of, audit), flagged=F.count_if("flagged")
-    )
-    flagged = audited.frame.where("flagged").drop("flagged")
-    return finished(
-        "audit_history",
-        flagged,
-        audited=audited.rows,
-        flagged=audited.metrics["flagged"],
-        repair_list=write_ticker_list(flagged, output, INCOMPLETE_TICKERS),
-    )
+    audited = _audit_every_ticker(store, output, as_of, audit)
+    return JobResult(audited.rows.where("flagged").drop("flagged", "last_date"), audited.report)
 
 
 def find_rebased_histories(store: Store, feed: str, output: str, as_of: date) -> JobResult:
@@ -73,16 +64,15 @@ def repair_history(
 
     Returns all bars with their ``origin``: ``kept``, ``reloaded`` or ``appended``.
     """
-    audited = audit_history(store, output, load.as_of, audit)
-    flagged = audited.rows.selectExpr("ticker", "TRUE AS flagged")
-    marks = materialize(loading.high_water_marks(store.read_bars()).join(flagged, "ticker", "left"))
-    due = loading.due_tickers(store.read_listings(), marks.frame.where("flagged IS NULL"), load)
+    audited = _audit_every_ticker(store, output, load.as_of, audit)
+    marks = audited.rows.select("ticker", "last_date", "flagged")
+    due = loading.due_tickers(store.read_listings(), marks.where("NOT flagged"), load)
     missing = loading.missing_bars(read_usable_rows(store, feed, load.as_of), due)
-    store.bars.drop_tickers(flagged, then_append=missing.drop("status"))
+    store.bars.drop_tickers(marks.where("flagged"), then_append=missing.drop("status"))
     origin = """CASE WHEN flagged THEN 'reloaded'
                      WHEN date <= last_date THEN 'kept'
                      ELSE 'appended' END"""
-    bars = store.read_bars().join(join_side(marks.frame).frame, "ticker", "left")
+    bars = store.read_bars().join(join_side(marks).frame, "ticker", "left")
     return finished(
         "repair_history",
         bars.selectExpr(*BAR_COLUMNS, f"{origin} AS origin"),
@@ -102,6 +92,19 @@ def compact_bars(store: Store) -> JobResult:
     )
 
 
+def _audit_every_ticker(store: Store, output: str, as_of: date, audit: AuditRules) -> JobResult:
+    audited = materialize(
+        quality.audit_histories(store.read_bars(), as_of, audit), flagged=F.count_if("flagged")
+    )
+    return finished(
+        "audit_history",
+        audited.frame,
+        audited=audited.rows,
+        flagged=audited.metrics["flagged"],
+        repair_list=write_ticker_list(audited.frame.where("flagged"), output, INCOMPLETE_TICKERS),
+    )
+
+
 def _describe_tables(store: Store) -> DataFrame:
     def describe(name: str, table: DataFrame) -> DataFrame:
         return table.select(

@@ -2,6 +2,7 @@
 
 A late or revised bar can change any window, so each batch is first merged into the stored bars.
 The tickers that it names are then computed again from their full histories; the others are not.
+After changing the bars or the windows by other means, clear the derived table to rebuild it.
 """
 
 from collections.abc import Callable

@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from closebell.schemas import BAR_COLUMNS, BARS, LISTING_COLUMNS, LISTINGS, Layout
+from closebell.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from closebell.sources.files import Location
 from closebell.sources.store import Store
 
@@ -24,6 +25,15 @@ NAN = float("nan")
 PLAIN_BARS = Layout(BARS.name, {name: BARS.columns[name] for name in BAR_COLUMNS})
 PLAIN_LISTINGS = Layout(LISTINGS.name, dict.fromkeys(LISTING_COLUMNS, "string"))
 
+# Makes small data take the paths meant for large data: no broadcasts, no group in one task.
+AS_IF_LARGE = {
+    MAX_GROUP_ROWS: "0",
+    MAX_BROADCAST_BYTES: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),

@@ -2,35 +2,47 @@
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from closebell.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, session_builder
+from closebell.session import session_builder
 from closebell.sources.store import Store
 from tests import odd_market
-from tests.builders import settings
-
-# Makes small data take the paths meant for large data: no broadcasts, no group in one task.
-AS_IF_LARGE = {
-    MAX_GROUP_ROWS: "0",
-    MAX_BROADCAST_BYTES: "-1",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "3",
-}
+from tests.builders import AS_IF_LARGE, settings
+
 # The inputs are too small to repay the optimising compiler.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# The event log is kept only for the plans in it.
+UNLOGGED_EVENTS = [
+    "SparkListenerJobStart",
+    "SparkListenerStageSubmitted",
+    "SparkListenerStageCompleted",
+    "SparkListenerTaskStart",
+    "SparkListenerTaskEnd",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+]
+
+
+@pytest.fixture(scope="session")
+def event_log_dir(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("events")
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(event_log_dir) -> Iterator[SparkSession]:
     session = (
         session_builder("closebell-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.eventLog.enabled", "true")
+        .config("spark.eventLog.dir", event_log_dir.as_uri())
+        .config("spark.eventLog.compress", "false")
+        .config("spark.eventLog.rolling.enabled", "false")
+        .config("spark.eventLog.excludedPatterns", ",".join(UNLOGGED_EVENTS))
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         # Neither whole hours nor whole days here match UTC's.

@@ -143,6 +143,8 @@ def _feed(random: Random, prices: Mapping[str, list]) -> list[tuple]:
                 if random.random() < 0.002:
                     _damage(random, values)
                 deliver(download, ticker, str(DAYS[index]), values)
+    for day, (*quotes, volume) in zip(DAYS, prices["T13"]):
+        deliver(45, "T13", str(day), [*(quote / 3 for quote in quotes), volume * 3])
     for download in range(-40, 60):
         close = random.choice([1.0, 1.0, 2.0, 0.0, -0.0, None, NAN])
         deliver(download, "T00", "2025-06-26", [random.choice([1.0, 1.0, NAN]), 2.0, 1.0, close, 5])

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from closebell.models.corruption import corruption_scores
+from closebell.models.factor import market_factor
 from closebell.models.forecasts import forecast_adr
 from closebell.models.sectors import predict_sectors
 from closebell.models.styles import TRAITS, style_clusters
@@ -64,6 +65,14 @@ def test_the_market_factor_is_the_leading_singular_vector(spark, data_dir):
     np.testing.assert_allclose(shares, singular_values[0] ** 2 / len(vectors))
 
 
+def test_a_calendar_wider_than_the_basis_gives_the_same_factor(spark, odd_dir):
+    bars = read_bars(spark, odd_dir)
+    assert rows_of(market_factor(bars, basis_cells=6000)) == [
+        (day, pytest.approx(factor, abs=1e-9), pytest.approx(share))
+        for day, factor, share in rows_of(market_factor(bars))
+    ]
+
+
 @with_rows
 def test_the_range_forecast_beats_the_current_range_on_later_bars(spark, data_dir):
     ratio = "if(high >= low AND low > 0, high / (low + 1e-9), NULL)"

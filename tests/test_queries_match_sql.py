@@ -1,10 +1,12 @@
 """Every query that has a DuckDB statement returns the same rows as that statement."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from closebell import queries
+from tests.builders import AS_IF_LARGE, settings
 from tests.comparison import assert_same_rows, run_sql
 
 QUERIES = queries.by_name()
@@ -14,22 +16,40 @@ STATEMENTS = {
     if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
 
-pytestmark = pytest.mark.parametrize("name", STATEMENTS)
 
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def market(request) -> str:
+    return request.param
 
-def check(spark, name: str, data_dir: str) -> int:
-    expected = run_sql(STATEMENTS[name], data_dir)
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
-    return expected.num_rows
 
+@pytest.fixture(scope="module")
+def folder(request, market) -> str:
+    return request.getfixturevalue(f"{market}_dir")
 
-def test_on_the_sample_market(spark, name, sample_dir):
-    assert check(spark, name, sample_dir) > 0
 
+@pytest.fixture(scope="module")
+def results(request, spark, market, folder) -> dict[str, Future]:
+    """The selected queries' rows. Planning takes most of the time, so they run side by side.
 
-def test_on_odd_rows_with_the_plans_for_large_data(spark, name, odd_dir, as_if_large):
-    assert check(spark, name, odd_dir) > 0
+    The odd market is run with the plans for large data.
+    """
+    tests = [item for item in request.session.items if item.function is test_rows_match]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
 
+    def run(name: str):
+        return QUERIES[name](spark, folder).toArrow()
 
-def test_on_empty_tables(spark, name, empty_dir):
-    check(spark, name, empty_dir)
+    with settings(spark, AS_IF_LARGE if market == "odd" else {}), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in reversed(names)}
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_rows_match(name, market, folder, results):
+    expected = run_sql(STATEMENTS[name], folder)
+    assert expected.num_rows or market == "empty"
+    assert_same_rows(results[name].result(), expected)
+
+
+def test_no_plan_so_far_had_a_cross_join(results, event_log_dir):
+    with next(event_log_dir.glob("local-*")).open() as events:
+        assert not any("CartesianProduct" in event or "NestedLoop" in event for event in events)

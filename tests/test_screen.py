@@ -125,11 +125,12 @@ def test_the_inspection_follows_the_rules_it_is_given(store):
     windows = Windows(volume_bars=2)
     rules = ScreenRules(use_trend=False, excluded_sectors=("Energy",), windows=windows)
 
-    inspected = inspect_tickers(store, ["A", "SHORT", "EMPTY"], rules).rows
+    inspected = inspect_tickers(store, ["A", "SHORT", "EMPTY", "UNKNOWN"], rules).rows
     assert rows_of(inspected, "ticker", "status") == [
         ("A", "ok"),
         ("EMPTY", "no_bars"),
         ("SHORT", "too_few_bars"),
+        ("UNKNOWN", "no_listing"),
     ]
     report = format_inspection(inspected)
     assert rows_of(report, "avg_dollar_volume", "ma200", "checks", "trend") == [
