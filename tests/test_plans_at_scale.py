@@ -5,13 +5,17 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from closebell.operators.loading import check_downloads
 from closebell.operators.materialize import join_side, materialize
 from closebell.plans.screening import inspect_tickers
 from closebell.queries import listings, maintenance, market, prices, screening
+from closebell.queries.dataset import read_input
+from closebell.schemas import PRICE_FEED
 from closebell.session import MAX_BROADCAST_BYTES, shared_folder
 from closebell.sources.store import Store
-from tests.builders import settings
+from tests.builders import AS_IF_LARGE, settings
 
 
 @pytest.fixture
@@ -71,6 +75,21 @@ def test_a_join_side_is_broadcast_only_if_its_bytes_fit(spark, payload, fits):
         assert join_side(spark.range(10).selectExpr(f"{payload} AS payload")).is_broadcast == fits
 
 
+def test_a_hot_ticker_is_split_when_the_marks_are_not_broadcast(spark, sample_dir, plan_of):
+    any_skew_counts = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+    }
+    feed = read_input(spark, sample_dir, PRICE_FEED).repartition(4)
+    hot_feed = feed.withColumn("ticker", F.expr("IF(pmod(hash(date), 3) = 0, 'HOT', ticker)"))
+    with settings(spark, AS_IF_LARGE | any_skew_counts):
+        checked = check_downloads(hot_feed, prices.high_water_marks(spark, sample_dir))
+        checked.collect()
+        assert "skew=true" in plan_of(checked)
+
+
 def test_a_materialized_frame_outlives_its_input(spark, tmp_path):
     spark.range(5).write.parquet(f"{tmp_path}/numbers")
     saved = materialize(spark.read.parquet(f"{tmp_path}/numbers"))
