@@ -15,7 +15,7 @@ from closebell import queries
 from closebell.operators.reports import format_inspection, format_results
 from closebell.plans import listings, maintenance, prices, routines, screening
 from closebell.plans.result import JobResult
-from closebell.session import session_builder
+from closebell.session import get_session
 from closebell.sources.landing import read_ticker_list
 from closebell.sources.store import Store
 from closebell.streaming.bars import stream_refresh_bars, stream_upsert_bars
@@ -87,7 +87,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("closebell").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
+    spark = get_session()
     result = _call(COMMANDS[options.command], options, spark)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

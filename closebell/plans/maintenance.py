@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closebell.config import AuditRules, LoadRules
 from closebell.operators import loading, quality
-from closebell.operators.bars import Tickers, only_tickers, ticker_frame
+from closebell.operators.bars import Tickers, ticker_frame
 from closebell.operators.feed import newest_bars
 from closebell.operators.materialize import join_side, materialize
 from closebell.plans.prices import read_usable_rows
@@ -43,7 +43,7 @@ def delete_ticker_bars(store: Store, tickers: Tickers) -> JobResult:
     Returns the remaining bars. Names that match no bar change nothing.
     """
     named = materialize(ticker_frame(store.spark, tickers))
-    matched = not only_tickers(store.read_bars(), join_side(named.frame).frame).isEmpty()
+    matched = not store.read_bars(join_side(named.frame).frame).isEmpty()
     if matched:
         store.bars.drop_tickers(named.frame)
     return finished("delete_ticker_bars", store.read_bars(), named=named.rows, matched=matched)

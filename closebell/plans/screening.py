@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closebell.config import ScreenRules
 from closebell.operators import inspection
-from closebell.operators.bars import Tickers, only_tickers, ticker_frame
+from closebell.operators.bars import Tickers, ticker_frame
 from closebell.operators.materialize import materialize
 from closebell.operators.reports import build_watchlist
 from closebell.operators.screen import momentum_screen
@@ -49,11 +49,9 @@ def inspect_tickers(
     store: Store, tickers: Tickers | None = None, screen: ScreenRules = ScreenRules()
 ) -> JobResult:
     """Check one ticker, a list of them or, by default, all against the screen's criteria."""
-    bars, listings = store.read_bars(), store.read_listings()
-    if tickers is None:
-        return finished("inspect_tickers", inspection.inspect_tickers(bars, listings, screen))
-    known = inspection.inspect_tickers(
-        only_tickers(bars, tickers), only_tickers(listings, tickers), screen
-    )
-    named = ticker_frame(store.spark, tickers).join(known, "ticker", "left")
-    return finished("inspect_tickers", named.fillna({"status": "no_listing"}))
+    bars, listings = store.read_bars(tickers), store.read_listings(tickers)
+    inspected = inspection.inspect_tickers(bars, listings, screen)
+    if tickers is not None:
+        named = ticker_frame(store.spark, tickers)
+        inspected = named.join(inspected, "ticker", "left").fillna({"status": "no_listing"})
+    return JobResult(inspected, {})

@@ -21,6 +21,8 @@ AS_OF = date(2025, 6, 29)
 LINE_END = "\n"
 
 _DELIVERY_ORDER = {PRICE_FEED.name: "download_id", PROFILE_RESPONSES.name: "response_id"}
+# Landed files are short-lived: dictionaries would not pay, and small row groups read in parallel.
+_LANDED_PARQUET = {"parquet.enable.dictionary": "false", "parquet.block.size": str(2 * 1024 * 1024)}
 
 
 def table_path(data_dir: str, layout: Layout) -> str:
@@ -97,5 +99,4 @@ def _land(rows: DataFrame, layout: Layout, folder: str) -> None:
     if layout is PROFILE_RESPONSES:
         rows.write.json(folder, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     else:
-        # The files are read once, so building dictionaries for them would not pay.
-        rows.write.option("parquet.enable.dictionary", "false").parquet(folder)
+        rows.write.options(**_LANDED_PARQUET).parquet(folder)

@@ -8,8 +8,17 @@ from closebell.config import LoadRules
 from closebell.operators import quality, returns, splits
 from closebell.operators.bars import with_bar_number
 from closebell.operators.feed import newest_bars, usable_rows
+from closebell.operators.screen import momentum_screen
+from closebell.operators.snapshots import latest_snapshot
 from closebell.plans import maintenance
-from closebell.queries.dataset import AS_OF, Rehearsal, read_bars, read_input, read_market
+from closebell.queries.dataset import (
+    AS_OF,
+    Rehearsal,
+    read_bars,
+    read_input,
+    read_listings,
+    read_market,
+)
 from closebell.schemas import PRICE_FEED, REPAIR_LIST
 from closebell.sources.landing import read_ticker_list
 
@@ -60,6 +69,12 @@ def split_adjusted_bars(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     return splits.adjust_for_splits(read_bars(spark, data_dir), newest)
 
 
+def split_adjusted_screen(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Rank the leaders on split-adjusted bars, so that a reverse split cannot pose as a gain."""
+    snapshot = latest_snapshot(split_adjusted_bars(spark, data_dir, as_of))
+    return momentum_screen(snapshot, read_listings(spark, data_dir)).results
+
+
 def store_status(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Count per exchange and asset class the listings that each job has work for."""
     return quality.store_status(*read_market(spark, data_dir), as_of)

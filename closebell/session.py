@@ -23,6 +23,17 @@ def session_builder(app_name: str = "closebell") -> SparkSession.Builder:
     )
 
 
+def get_session() -> SparkSession:
+    """The active session, or a new one that on a single machine has one partition per core."""
+    if active := SparkSession.getActiveSession():
+        return active
+    spark = session_builder().getOrCreate()
+    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and not context.getConf().contains(partitions):
+        spark.conf.set(partitions, context.defaultParallelism)
+    return spark
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach.
 

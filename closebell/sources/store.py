@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebell.operators.bars import Tickers
 from closebell.operators.loading import high_water_marks
 from closebell.schemas import BAR_COLUMNS, BAR_KEY, BARS, LISTING_COLUMNS, LISTINGS, Layout
 from closebell.sources.table import Table, Written
@@ -36,13 +37,13 @@ class Store:
         self.bars.create()
         self.listings.create()
 
-    def read_bars(self) -> DataFrame:
-        """All bars: ticker, date, the four prices and the volume."""
-        return self.bars.read().select(*BAR_COLUMNS)
+    def read_bars(self, tickers: Tickers | None = None) -> DataFrame:
+        """All bars, or those of ``tickers``: ticker, date, the four prices and the volume."""
+        return self.bars.read(tickers).select(*BAR_COLUMNS)
 
-    def read_listings(self) -> DataFrame:
-        """All listings: ticker, exchange, asset class, sector and industry."""
-        return self.listings.read().select(*LISTING_COLUMNS)
+    def read_listings(self, tickers: Tickers | None = None) -> DataFrame:
+        """All listings, or those of ``tickers``: exchange, asset class, sector and industry."""
+        return self.listings.read(tickers).select(*LISTING_COLUMNS)
 
     def append_bars(self, bars: DataFrame, marks: DataFrame | None = None) -> Written:
         """Append all of ``bars``, or none if a key is null, repeated or already stored.

@@ -19,6 +19,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from closebell.operators.bars import Tickers, only_tickers
 from closebell.schemas import Layout
 from closebell.sources.files import Location
 
@@ -77,23 +78,32 @@ class Table:
         if not self.exists():
             self.clear()
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later changes do not affect the returned frame."""
+    def read(self, tickers: Tickers | None = None) -> DataFrame:
+        """The table as it is now. Later changes do not affect the returned frame.
+
+        Naming ``tickers`` narrows every scan to them before the changes are joined in.
+        """
         base, changes = self._base_and_changes()
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            return rows if tickers is None else only_tickers(rows, tickers)
+
         if isinstance(base, Table):
-            rows = base.read()
+            rows = base.read(tickers)
         else:
-            rows = self.spark.read.schema(self.layout.ddl).parquet(base)
+            rows = narrow(self.spark.read.schema(self.layout.ddl).parquet(base))
         if not changes:
             return rows.select(*self.layout.columns)
+
         rows = rows.withColumn("change", F.lit(0))
         if earlier := changes[:-1]:
-            rows = rows.unionByName(self._added_by(earlier))
+            rows = rows.unionByName(narrow(self._added_by(earlier)))
         if upserts := [change for change in changes if change.kind == _UPSERT]:
-            rows = _not_superseded(rows, self._scan(upserts), self.layout.key)
+            rows = _not_superseded(rows, narrow(self._scan(upserts)), self.layout.key)
         if drops := [change for change in changes if change.kind == _DROP]:
             rows = _not_superseded(rows, self._scan(drops).where("dropped"), ["ticker"])
-        return rows.unionByName(self._added_by(changes[-1:])).select(*self.layout.columns)
+        # Nothing can have superseded the rows of the last change, so they skip the joins.
+        return rows.unionByName(narrow(self._added_by(changes[-1:]))).select(*self.layout.columns)
 
     def stored_columns(self) -> list[str]:
         """The columns that the table's base files really hold."""
@@ -181,6 +191,7 @@ class Table:
         skip_empty: bool = True,
     ) -> Written:
         earlier = self._live_changes()
+        # The first rows of an empty table are all of it.
         if earlier and earlier[-1].kind == _CLEAR and kind in (_APPEND, _UPSERT):
             kind = _REPLACE
         number = earlier[-1].number + 1 if earlier else 1

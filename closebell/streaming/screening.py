@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from closebell.config import ScreenRules, Windows
-from closebell.operators.bars import only_tickers
 from closebell.operators.reports import build_watchlist
 from closebell.operators.screen import momentum_screen
 from closebell.operators.snapshots import latest_row, latest_snapshot
@@ -68,5 +67,5 @@ def _recompute(
     if table.read().isEmpty():
         table.replace(compute(store.read_bars()))
     else:
-        table.upsert(compute(only_tickers(store.read_bars(), tickers)))
+        table.upsert(compute(store.read_bars(tickers)))
         table.compact_if_overgrown()

@@ -34,7 +34,7 @@ def event_log_dir(tmp_path_factory) -> Path:
 def spark(event_log_dir) -> Iterator[SparkSession]:
     session = (
         session_builder("closebell-tests")
-        .master("local[*]")
+        .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -4,6 +4,7 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from closebell.queries.dataset import read_input
 from closebell.schemas import PRICE_FEED
 from closebell.session import MAX_BROADCAST_BYTES, shared_folder
 from closebell.sources.store import Store
-from tests.builders import AS_IF_LARGE, settings
+from tests.builders import AS_IF_LARGE, PLAIN_BARS, frame, history, rows_of, settings
 
 
 @pytest.fixture
@@ -97,6 +98,19 @@ def test_a_materialized_frame_outlives_its_input(spark, tmp_path):
     assert saved.rows == saved.frame.count() == 5
 
 
+def test_a_retried_task_is_counted_and_stored_once(spark, store):
+    def fail_at_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost by the test")
+
+    rows = history("A", [1.0] * 40)
+    bars = frame(spark, PLAIN_BARS, rows).repartition(4)
+    flaky = bars.mapInArrow(fail_at_first_attempt, bars.schema)
+    assert materialize(flaky).rows == store.bars.replace(flaky).count == len(rows)
+    assert rows_of(store.read_bars()) == rows
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})

@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 
 from closebell.operators.splits import adjust_for_splits, find_splits
-from closebell.queries import maintenance, maintenance_sql
+from closebell.queries import maintenance, maintenance_sql, screening
 from closebell.queries.common_sql import BARS
-from tests.builders import PLAIN_BARS, frame, history, rows_of, weekdays
+from tests import odd_market
+from tests.builders import PLAIN_BARS, delivery, frame, history, listing, rows_of, weekdays
 from tests.comparison import assert_same_rows, run_sql, sql_rows
 
 DAYS = weekdays(12)
@@ -37,6 +38,19 @@ def test_crashes_bad_ticks_and_later_splits_are_not_splits(spark):
     assert find_splits(frame(spark, PLAIN_BARS, stored), frame(spark, PLAIN_BARS, newest)).isEmpty()
 
 
+def test_a_reverse_split_leads_only_the_unadjusted_screen(spark, tmp_path):
+    flat = history("FLAT", [20.0] * 24)
+    rising = history("RISING", [20.0 + number for number in range(24)])
+    tables = {
+        "daily_bars": on_basis(flat[:12], 0.1) + flat[12:] + rising,
+        "listings": [listing("FLAT"), listing("RISING")],
+        "price_feed": [delivery(1, "FLAT", day, 20.0) for day in weekdays(24)],
+    }
+    folder = odd_market.write(tmp_path, tables)
+    assert rows_of(screening.momentum_screen(spark, folder), "ticker") == [("FLAT",)]
+    assert rows_of(maintenance.split_adjusted_screen(spark, folder), "ticker") == [("RISING",)]
+
+
 def test_adjusting_keeps_every_bar_and_can_be_undone(spark, data_dir):
     prices = [f"{name} * split_factor AS {name}" for name in ("open", "high", "low", "close")]
     undone = maintenance.split_adjusted_bars(spark, data_dir).selectExpr("ticker", "date", *prices)
