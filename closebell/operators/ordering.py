@@ -60,7 +60,7 @@ def with_position(df: DataFrame, by: Sequence[str], order: Order, group_bound: i
         "min(_start) OVER (PARTITION BY _group) AS _start",
         "sum(_rows) OVER (PARTITION BY _group) AS group_size",
     )
-    return numbered.join(extents, ["_slice", "_group"]).select(
+    return numbered.join(join_side(extents).frame, ["_slice", "_group"]).select(
         *df.columns, F.expr("position - _start + 1 AS position"), "group_size"
     )
 
@@ -78,7 +78,7 @@ def with_rank(
             {"rank": F.rank().over(group).cast("bigint"), "group_size": _size(group)}
         )
 
-    positioned = materialize(with_position(df, by, [value, tie_break], group_bound)).frame
+    positioned = with_position(df, by, [value, tie_break], group_bound)
     ties = (
         positioned.groupBy(*by, value)
         .agg(F.min("position").alias("_tie_start"), F.count("*").alias("_tied"))

@@ -58,7 +58,10 @@ def resolve_profiles(responses: DataFrame) -> DataFrame:
 
 
 def newest_profiles(listings: DataFrame, responses: DataFrame) -> DataFrame:
-    """The pending listings that have a response, each filled from its newest one."""
+    """The pending listings, each filled from its newest response.
+
+    Those without a response, or whose ``response_id`` names that one already, are left out.
+    """
     return _fill_pending(listings, responses, "max(answer)")
 
 
@@ -126,5 +129,6 @@ def _fill_pending(listings: DataFrame, responses: DataFrame, choice: str) -> Dat
     return (
         pending_profiles(listings)
         .join(chosen, "ticker")
+        .where("response_id IS DISTINCT FROM answer.response_id")
         .select("ticker", "exchange", "asset_class", "answer.*")
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from closebell.operators import profiles, universe
+from closebell.operators.materialize import materialize
 from closebell.plans.result import JobResult, finished
 from closebell.schemas import PROFILE
 from closebell.sources.landing import read_lines, read_profiles
@@ -43,9 +44,10 @@ def enrich_listings(store: Store, responses: str) -> JobResult:
     """
     if not set(PROFILE) <= set(store.listings.stored_columns()):
         store.listings.replace(store.listings.read())
-    listings = store.read_listings()
+    listings = store.listings.read()
     answers = read_profiles(store.spark.read, responses)
     updated = store.listings.upsert(profiles.newest_profiles(listings, answers))
+    store.listings.compact_if_overgrown()
     return finished(
         "enrich_listings",
         store.read_listings(),
@@ -57,9 +59,10 @@ def enrich_listings(store: Store, responses: str) -> JobResult:
 def retry_failed_profiles(store: Store, responses: str) -> JobResult:
     """Repair listings marked ``Error`` from any lookup that succeeded. Returns those listings."""
     answers = read_profiles(store.spark.read, responses)
-    retried = store.listings.upsert(profiles.retry_failed(store.read_listings(), answers))
-    rows = retried.rows.select("ticker", "attempts", "response_id", *PROFILE)
-    return finished("retry_failed_profiles", rows, retried=retried.count)
+    retried = materialize(profiles.retry_failed(store.read_listings(), answers))
+    repaired = store.listings.upsert(retried.frame.where("response_id IS NOT NULL"))
+    rows = retried.frame.select("ticker", "attempts", "response_id", *PROFILE)
+    return finished("retry_failed_profiles", rows, failed=retried.rows, repaired=repaired.count)
 
 
 def _read_universe(store: Store, primary: str, other: str, line_end: str | None) -> DataFrame:

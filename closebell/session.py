@@ -15,6 +15,10 @@ def session_builder(app_name: str = "closebell") -> SparkSession.Builder:
         map={
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # Stream state grows with the market, so it is kept on disk and not on the heap.
+            "spark.sql.streaming.stateStore.providerClass": (
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+            ),
             # A routine, or one batch of a stream, generates more classes than the default holds.
             "spark.sql.codegen.cache.maxEntries": "2000",
             # Recording the call site of each column operation costs milliseconds per operation.

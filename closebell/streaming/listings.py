@@ -14,7 +14,7 @@ def stream_enrich_listings(store: Store, stream: Stream) -> StreamingQuery:
     store.listings.create()
 
     def update(batch: DataFrame) -> None:
-        store.listings.upsert(first_settled_profiles(store.read_listings(), batch))
+        store.listings.upsert(first_settled_profiles(store.listings.read(), batch))
         store.listings.compact_if_overgrown()
 
     return stream.start(read_profiles(stream.reader(store.spark), stream.landing), update)

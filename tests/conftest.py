@@ -12,8 +12,9 @@ from closebell.sources.store import Store
 from tests import odd_market
 from tests.builders import AS_IF_LARGE, settings
 
-# The inputs are too small to repay the optimising compiler.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+JVM_OPTIONS = (
+    "-Xms2g -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+)
 # The event log is kept only for the plans in it.
 UNLOGGED_EVENTS = [
     "SparkListenerJobStart",

@@ -101,6 +101,7 @@ def test_enrichment_keeps_finished_listings_and_does_the_rest(store, tmp_path):
     ]
     landing = write_responses(tmp_path / "landing", "first", answers)
     assert enrich_listings(store, landing).report == {"pending": 4, "updated": 3}
+    assert enrich_listings(store, landing).report == {"pending": 2, "updated": 0}
 
     later = [response(6 + n, ticker, '{"sector": "New"}') for n, ticker in enumerate("ABC")]
     write_responses(tmp_path / "landing", "second", later)
@@ -133,7 +134,8 @@ def test_a_retry_repairs_failed_listings_and_no_others(store, tmp_path):
         response(3, "B", "<html>"),
         response(4, "C", '{"sector": "Energy"}'),
     ]
-    retry_failed_profiles(store, write_responses(tmp_path / "landing", "only", answers))
+    landing = write_responses(tmp_path / "landing", "only", answers)
+    assert retry_failed_profiles(store, landing).report == {"failed": 2, "repaired": 1}
     assert rows_of(store.read_listings()) == [
         listing("A", "Energy", "N/A"),
         listing("B", "Error", "Tools"),
