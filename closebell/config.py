@@ -25,6 +25,11 @@ class Windows:
             if bars < 1:
                 raise ValueError(f"{name} must be at least 1, got {bars}")
 
+    @property
+    def longest(self) -> int:
+        """How many bars the indicators of a single bar depend on."""
+        return max(asdict(self).values())
+
 
 @dataclass(frozen=True)
 class ScreenRules:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from closebell.config import Windows
 from closebell.operators.indicators import Indicator, define_indicators, with_indicator_inputs
 from closebell.operators.rolling import TrailingSum
-from closebell.schemas import METRICS
+from closebell.schemas import METRICS, RECENT_BAR
 
 _CLOSE = Indicator(TrailingSum("close", 1), "{close}")
 _LAST_DATE = "history[0].date"
@@ -33,6 +33,25 @@ def pack_histories(bars: DataFrame, columns: Sequence[str] = METRICS) -> DataFra
     )
 
 
+def merge_histories(histories: DataFrame, delivered: DataFrame, keep: int) -> DataFrame:
+    """The last ``keep`` bars of each ticker in ``delivered``, merged with its known ``history``.
+
+    ``delivered`` has one row per ticker and date. Where a date is known already, the higher
+    ``download_id`` wins.
+    """
+    fields = ", ".join(RECENT_BAR.columns)
+    first_of_its_date = "(bar, i) -> bar.date IS DISTINCT FROM get(versions, i - 1).date"
+    return (
+        with_indicator_inputs(delivered)
+        .repartition("ticker")
+        .groupBy("ticker")
+        .agg(F.expr(f"collect_list(struct({fields})) AS fresh"))
+        .join(histories, "ticker", "left")
+        .selectExpr("ticker", "sort_array(fresh || coalesce(history, array()), false) AS versions")
+        .selectExpr("ticker", f"slice(filter(versions, {first_of_its_date}), 1, {keep}) AS history")
+    )
+
+
 def latest_snapshot(
     bars: DataFrame, windows: Windows = Windows(), columns: Sequence[str] = METRICS
 ) -> DataFrame:
@@ -62,16 +81,17 @@ def last_known(indicator: Indicator, bars: str | None = None) -> str:
 def latest_row(bars: DataFrame, windows: Windows = Windows()) -> DataFrame:
     """Per ticker, ``bar_count`` and the metrics of its very last bar, nulls included."""
     return pack_histories(bars).selectExpr(
-        "ticker",
-        "bigint(size(history)) AS bar_count",
-        f"{_LAST_DATE} AS date",
-        *(
-            f"{_value_at(metric, 0, metric.window.bars)} AS {name}"
-            for name, metric in _define_metrics(windows).items()
-        ),
+        "ticker", "bigint(size(history)) AS bar_count", *last_bar_columns(windows)
     )
 
 
+def last_bar_columns(windows: Windows) -> list[str]:
+    """SQL for the date and the metrics of the last bar of a history that is not empty."""
+    metrics = _define_metrics(windows).items()
+    values = (f"{_value_at(metric, 0, metric.window.bars)} AS {name}" for name, metric in metrics)
+    return [f"{_LAST_DATE} AS date", *values]
+
+
 def stale_values(bars: DataFrame, windows: Windows = Windows()) -> DataFrame:
     """The metrics that the snapshot takes from an older bar because the last bar lacks them."""
     searches = ", ".join(

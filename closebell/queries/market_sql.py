@@ -91,6 +91,20 @@ INDUSTRY_MOMENTUM = f"""
            first(ticker ORDER BY gain_3m DESC, ticker) AS top_ticker
     FROM gains GROUP BY ROLLUP (s, i) HAVING count(*) > 0"""
 
+# The values whose quantiles the two sketched queries estimate.
+
+SORTED_DAILY_GAINS = f"""
+    SELECT date, right(name, 2) AS horizon, list(gain ORDER BY gain) AS gains
+    FROM (UNPIVOT {panel()} ON gain_1m, gain_3m, gain_6m INTO NAME name VALUE gain)
+    GROUP BY ALL ORDER BY ALL"""
+
+SORTED_MONTHLY_DOLLAR_VOLUMES = f"""
+    SELECT date_trunc('month', date)::DATE AS month_start, exchange, asset_class,
+           count(*) AS value_count, count(*) FILTER (traded >= 5000000) AS liquid_bars,
+           list(traded ORDER BY traded) AS dollar_volumes
+    FROM (SELECT *, close * volume AS traded FROM {BARS}) JOIN listings USING (ticker)
+    WHERE traded IS NOT NULL GROUP BY ALL ORDER BY ALL"""
+
 CORRELATED_PAIRS = f"""
     WITH listed AS (
         SELECT ticker, date, log_return, {known_or("industry", "NULL")} AS industry

@@ -1,8 +1,48 @@
-"""The results of those models that have a closed form, stated in DuckDB SQL."""
+"""What is exact about the models, stated in DuckDB SQL: their examples and the closed forms."""
 
-from closebell.queries.common_sql import RETURNS
+from closebell.queries.common_sql import BARS, RETURNS, full_window
 from closebell.queries.maintenance_sql import BAR_SANITY_AUDIT, HISTORY_COVERAGE
 
+REGRESSION_EXAMPLES = f"""
+    SELECT 1 AS intercept, ln(close / low_1m) AS gain_1m, ln(close / low_3m) AS gain_3m,
+           ln(close / low_6m) AS gain_6m, ln(later / close) AS target
+    FROM (SELECT close, lead(close, 21) OVER (PARTITION BY ticker ORDER BY date) AS later,
+                 {full_window("min", "low", 21)} AS low_1m,
+                 {full_window("min", "low", 63)} AS low_3m,
+                 {full_window("min", "low", 126)} AS low_6m
+          FROM {BARS})
+    WHERE close > 0 AND low_6m > 0 AND later > 0"""
+
+ADR_OUTCOMES = f"""
+    WITH ratios AS (
+        SELECT *, if(high >= low AND low > 0, high / (low + 1e-9), NULL) AS ratio FROM {BARS}
+    )
+    SELECT *, lead(adr_percent, 20) OVER (PARTITION BY ticker ORDER BY date) AS actual_adr
+    FROM (SELECT ticker, date, 100 * ({full_window("avg", "ratio", 20)} - 1) AS adr_percent
+          FROM ratios)
+    QUALIFY date >= DATE '2025-01-01' AND adr_percent IS NOT NULL"""
+
+TICKER_TRAITS = f"""
+    SELECT ticker, avg(ln(close)) AS log_price, avg(ln(close * volume)) AS log_dollar_volume,
+           avg(ln(high / low)) AS log_range
+    FROM {BARS} WHERE close > 0 AND volume > 0 AND low > 0 AND high >= low
+    GROUP BY ticker HAVING count(*) >= 20"""
+
+SECTOR_EXAMPLES = """
+    WITH stocks AS (
+        SELECT ticker,
+               if(trim(sector, ' ') = '' OR sector IN ('N/A', 'Error'), NULL, sector) AS label
+        FROM listings WHERE asset_class = 'Stock' AND ticker IN (
+            SELECT ticker FROM profile_responses
+            WHERE error IS NULL AND (if(json_valid(info), info, NULL) ->> 'summary') <> '')
+    )
+    SELECT ticker,
+           CASE WHEN label IS NULL THEN 'unknown'
+                WHEN count(label) OVER (ORDER BY ticker) % 5 = 0 THEN 'test'
+                ELSE 'train' END AS split,
+           label
+    FROM stocks"""
+
 CORRUPT_HISTORY_SCORES = f"""
     WITH problems AS (
         SELECT ticker, count(*) FILTER (problem = 'missing_value') AS incomplete,

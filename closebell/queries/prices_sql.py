@@ -106,6 +106,15 @@ FEED_DELIVERY_LAG = f"""
            count(*) FILTER (closes > 1) AS revised_bars
     FROM bars GROUP BY date"""
 
+EXACT_FEED_COVERAGE = """
+    SELECT coalesce(month, 'all') AS period, count(*) AS row_count,
+           count(DISTINCT ticker) FILTER (delivered) AS tickers,
+           count(DISTINCT (ticker, date)) FILTER (delivered) AS bars
+    FROM (SELECT *, strftime(make_timestamp(epoch_us(fetched_at)), '%Y-%m') AS month,
+                 ticker IS NOT NULL AND date IS NOT NULL AND NOT isnan(open) AS delivered
+          FROM price_feed)
+    GROUP BY ROLLUP (month) ORDER BY ALL"""
+
 HEAVY_FEED_TICKERS = """
     SELECT ticker, count(*) AS estimated_rows, (sum(count(*)) OVER ())::BIGINT AS total_rows
     FROM price_feed WHERE ticker IS NOT NULL GROUP BY ticker

@@ -6,13 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from closebell.queries.dataset import AS_OF, Rehearsal
-from closebell.schemas import (
-    LATEST_METRICS,
-    PRICE_FEED,
-    PROFILE_RESPONSES,
-    REVISION_ALERTS,
-    SCREEN_RESULTS,
-)
+from closebell.schemas import PRICE_FEED, PROFILE_RESPONSES, REVISION_ALERTS, SCREEN_RESULTS
 from closebell.streaming import bars, listings, monitoring, screening
 
 
@@ -34,7 +28,7 @@ def stream_latest_metrics(spark: SparkSession, data_dir: str, as_of: date = AS_O
     """Keep each ticker's indicators current as downloads land and show the last state."""
     run = Rehearsal(spark, data_dir, empty=True)
     run.replay(PRICE_FEED, screening.stream_latest_metrics, as_of)
-    return run.store.table(LATEST_METRICS).read()
+    return screening.read_latest_metrics(run.store)
 
 
 def stream_momentum_screen(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

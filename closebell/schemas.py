@@ -105,8 +105,20 @@ LISTINGS = Layout(
 
 CONFORMED_FEED = Layout("conformed_feed", {**BARS.columns, "versions": "bigint"}, key=BAR_KEY)
 FEED_QUARANTINE = Layout("feed_quarantine", {**PRICE_FEED.columns, "reason": "string"})
-LATEST_METRICS = Layout("latest_metrics", {"ticker": "string", **_METRIC_TYPES}, key=("ticker",))
-SNAPSHOTS = Layout("snapshots", LATEST_METRICS.columns, key=("ticker",))
+SNAPSHOTS = Layout("snapshots", {"ticker": "string", **_METRIC_TYPES}, key=("ticker",))
+RECENT_BAR = Layout(
+    "recent_bar",
+    {
+        "date": "date",
+        "download_id": "bigint",
+        **dict.fromkeys(("close", "low", "dollar_volume", "daily_range_factor"), "double"),
+    },
+)
+LATEST_METRICS = Layout(
+    "latest_metrics",
+    {**SNAPSHOTS.columns, "history": f"array<struct<{RECENT_BAR.ddl}>>"},
+    key=("ticker",),
+)
 SCREEN_RESULTS = Layout(
     "screen_results",
     {

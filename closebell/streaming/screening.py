@@ -1,24 +1,20 @@
 """Streams that keep indicators, the screen and the watchlist current.
 
-A late or revised bar can change any window, so each batch is first merged into the stored bars.
-The tickers that it names are then computed again from their full histories; the others are not.
-After changing the bars or the windows by other means, clear the derived table to rebuild it.
+A late or revised bar can change any window, so the tickers that a batch names are computed again
+from their remembered bars. The others are not touched.
 """
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from closebell.config import ScreenRules, Windows
+from closebell.operators.feed import newest_bars, usable_rows
 from closebell.operators.reports import build_watchlist
 from closebell.operators.screen import momentum_screen
-from closebell.operators.snapshots import latest_row, latest_snapshot
+from closebell.operators.snapshots import last_bar_columns, latest_snapshot, merge_histories
 from closebell.schemas import LATEST_METRICS, SCREEN_RESULTS, SNAPSHOTS
 from closebell.sources.exports import write_watchlist
 from closebell.sources.store import Store
-from closebell.sources.table import Table
 from closebell.streaming.bars import landing_feed, merge_batch
 from closebell.streaming.runner import Stream
 
@@ -26,24 +22,36 @@ from closebell.streaming.runner import Stream
 def stream_latest_metrics(
     store: Store, stream: Stream, windows: Windows = Windows()
 ) -> StreamingQuery:
-    """Keep the indicators of each ticker's last bar in the table ``latest_metrics``."""
-    store.bars.create()
+    """Keep the indicators of each ticker's last delivered bar in the table ``latest_metrics``.
+
+    Each row also carries as many recent bars as the longest window holds. Bars are never taken
+    back, so an older one can never matter again.
+    """
     metrics = store.table(LATEST_METRICS)
     metrics.create()
 
     def update(batch: DataFrame) -> None:
-        touched = merge_batch(store, batch, stream.today())
-        _recompute(store, metrics, touched, partial(latest_row, windows=windows))
+        delivered = newest_bars(usable_rows(batch, stream.today()))
+        histories = merge_histories(metrics.read(), delivered, windows.longest)
+        metrics.upsert(histories.selectExpr("*", *last_bar_columns(windows)))
+        metrics.compact_if_overgrown()
 
     return stream.start(landing_feed(store, stream), update)
 
 
+def read_latest_metrics(store: Store) -> DataFrame:
+    """Each ticker's current indicators, as :func:`stream_latest_metrics` left them."""
+    return store.table(LATEST_METRICS).read().drop("history")
+
+
 def stream_momentum_screen(
     store: Store, stream: Stream, output: str, screen: ScreenRules = ScreenRules()
 ) -> StreamingQuery:
     """Replace the table ``screen_results`` and the day's watchlist after every batch.
 
-    A screen that has become empty also empties the watchlist.
+    The screen can look back without limit, so each batch is merged into the stored bars. After
+    changing those bars or the windows by other means, clear the table ``snapshots`` to rebuild
+    it. A screen that has become empty also empties the watchlist.
     """
     store.create_tables()
     snapshots, results = store.table(SNAPSHOTS), store.table(SCREEN_RESULTS)
@@ -53,19 +61,10 @@ def stream_momentum_screen(
     def update(batch: DataFrame) -> None:
         as_of = stream.today()
         touched = merge_batch(store, batch, as_of)
-        _recompute(store, snapshots, touched, partial(latest_snapshot, windows=screen.windows))
+        outdated = None if snapshots.read().isEmpty() else touched
+        snapshots.upsert(latest_snapshot(store.read_bars(outdated), screen.windows))
+        snapshots.compact_if_overgrown()
         leaders = momentum_screen(snapshots.read(), store.read_listings(), screen).results
         write_watchlist(build_watchlist(results.replace(leaders).rows), output, as_of)
 
     return stream.start(landing_feed(store, stream), update)
-
-
-def _recompute(
-    store: Store, table: Table, tickers: DataFrame, compute: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Bring a table of one row per ticker up to date. The first batch builds all of it."""
-    if table.read().isEmpty():
-        table.replace(compute(store.read_bars()))
-    else:
-        table.upsert(compute(store.read_bars(tickers)))
-        table.compact_if_overgrown()

@@ -4,8 +4,7 @@ import math
 
 import pytest
 
-from closebell.queries import market, prices
-from closebell.queries.common_sql import BARS, panel
+from closebell.queries import market, market_sql, prices, prices_sql
 from tests.builders import rows_of
 from tests.comparison import sql_rows
 
@@ -21,12 +20,7 @@ def is_near_quantile(estimate: float, ordered: list[float], fraction: float) ->
 
 
 def test_daily_thresholds(spark, data_dir):
-    exact = sql_rows(
-        f"""SELECT date, right(name, 2), list(gain ORDER BY gain)
-            FROM (UNPIVOT {panel()} ON gain_1m, gain_3m, gain_6m INTO NAME name VALUE gain)
-            GROUP BY ALL ORDER BY ALL""",
-        data_dir,
-    )
+    exact = sql_rows(market_sql.SORTED_DAILY_GAINS, data_dir)
     found = rows_of(market.approx_daily_thresholds(spark, data_dir))
     assert [row[:3] for row in found] == [(day, name, len(gains)) for day, name, gains in exact]
     for (*_, threshold), (_, horizon, gains) in zip(found, exact):
@@ -34,13 +28,7 @@ def test_daily_thresholds(spark, data_dir):
 
 
 def test_liquidity_profile(spark, data_dir):
-    exact = sql_rows(
-        f"""SELECT date_trunc('month', date)::DATE, exchange, asset_class, count(*),
-                   count(*) FILTER (traded >= 5000000), list(traded ORDER BY traded)
-            FROM (SELECT *, close * volume AS traded FROM {BARS}) JOIN listings USING (ticker)
-            WHERE traded IS NOT NULL GROUP BY ALL ORDER BY ALL""",
-        data_dir,
-    )
+    exact = sql_rows(market_sql.SORTED_MONTHLY_DOLLAR_VOLUMES, data_dir)
     found = rows_of(market.approx_liquidity_profile(spark, data_dir))
     assert [row[:5] for row in found] == [row[:5] for row in exact]
     for row, (*_, values) in zip(found, exact):
@@ -49,15 +37,7 @@ def test_liquidity_profile(spark, data_dir):
 
 
 def test_feed_coverage(spark, data_dir):
-    delivered = "FILTER (ticker IS NOT NULL AND date IS NOT NULL AND NOT isnan(open))"
-    exact = sql_rows(
-        f"""SELECT coalesce(month, 'all'), count(*), count(DISTINCT ticker) {delivered},
-                   count(DISTINCT (ticker, date)) {delivered}
-            FROM (SELECT *, strftime(make_timestamp(epoch_us(fetched_at)), '%Y-%m') AS month
-                  FROM price_feed)
-            GROUP BY ROLLUP (month) ORDER BY ALL""",
-        data_dir,
-    )
+    exact = sql_rows(prices_sql.EXACT_FEED_COVERAGE, data_dir)
     assert rows_of(prices.approx_feed_coverage(spark, data_dir)) == [
         (period, rows, pytest.approx(tickers, rel=0.03), pytest.approx(bars, rel=0.03))
         for period, rows, tickers, bars in exact

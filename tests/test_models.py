@@ -11,8 +11,7 @@ from closebell.models.factor import market_factor
 from closebell.models.forecasts import forecast_adr
 from closebell.models.sectors import predict_sectors
 from closebell.models.styles import TRAITS, style_clusters
-from closebell.queries import models
-from closebell.queries.common_sql import BARS, full_window
+from closebell.queries import models, models_sql
 from closebell.queries.dataset import read_bars
 from closebell.schemas import PROFILE_RESPONSES
 from tests.builders import PLAIN_BARS, PLAIN_LISTINGS, frame, history, listing, response, rows_of
@@ -37,15 +36,7 @@ def test_empty_tables_are_no_error(spark, empty_dir, query, rows):
 
 @with_rows
 def test_the_regression_is_the_least_squares_fit(spark, data_dir):
-    lows = ", ".join(f"{full_window('min', 'low', n)} AS low_{n}" for n in (21, 63, 126))
-    examples = sql_rows(
-        f"""SELECT 1, ln(close / low_21), ln(close / low_63), ln(close / low_126), ln(later / close)
-            FROM (SELECT close, {lows},
-                         lead(close, 21) OVER (PARTITION BY ticker ORDER BY date) AS later
-                  FROM {BARS})
-            WHERE close > 0 AND low_126 > 0 AND later > 0""",
-        data_dir,
-    )
+    examples = sql_rows(models_sql.REGRESSION_EXAMPLES, data_dir)
     features, target = np.array(examples)[:, :4], np.array(examples)[:, 4]
     coefficients, (residual,), *_ = np.linalg.lstsq(features, target)
     r_squared = pytest.approx(1 - residual / len(target) / target.var())
@@ -75,14 +66,9 @@ def test_a_calendar_wider_than_the_basis_gives_the_same_factor(spark, odd_dir):
 
 @with_rows
 def test_the_range_forecast_beats_the_current_range_on_later_bars(spark, data_dir):
-    ratio = "if(high >= low AND low > 0, high / (low + 1e-9), NULL)"
-    expected = f"""
-        SELECT *, lead(adr_percent, 20) OVER (PARTITION BY ticker ORDER BY date) AS actual_adr
-        FROM (SELECT ticker, date, 100 * ({full_window("avg", ratio, 20)} - 1) AS adr_percent
-              FROM {BARS})
-        QUALIFY date >= DATE '2025-01-01' AND adr_percent IS NOT NULL"""
+    expected = run_sql(models_sql.ADR_OUTCOMES, data_dir)
     forecast = models.adr_forecast(spark, data_dir).toArrow()
-    assert_same_rows(forecast.drop_columns("predicted_adr"), run_sql(expected, data_dir))
+    assert_same_rows(forecast.drop_columns("predicted_adr"), expected)
     rows = forecast.to_pandas()
     errors = rows[["predicted_adr", "adr_percent"]].sub(rows.actual_adr, axis=0).abs().mean()
     assert np.isfinite(rows.predicted_adr).all()
@@ -104,13 +90,9 @@ def test_the_range_forecast_works_without_earlier_bars(spark):
 
 @with_rows
 def test_style_clusters_are_tight_and_settled(spark, data_dir):
-    expected = f"""
-        SELECT ticker, avg(ln(close)) AS log_price, avg(ln(close * volume)) AS log_dollar_volume,
-               avg(ln(high / low)) AS log_range
-        FROM {BARS} WHERE close > 0 AND volume > 0 AND low > 0 AND high >= low
-        GROUP BY ticker HAVING count(*) >= 20"""
+    expected = run_sql(models_sql.TICKER_TRAITS, data_dir)
     clustered = models.ticker_style_clusters(spark, data_dir).toArrow()
-    assert_same_rows(clustered.drop_columns("cluster_id"), run_sql(expected, data_dir))
+    assert_same_rows(clustered.drop_columns("cluster_id"), expected)
 
     traits = np.column_stack([clustered[name] for name in TRAITS])
     cluster = np.array(clustered["cluster_id"])
@@ -133,21 +115,9 @@ def test_few_distinct_tickers_each_get_a_cluster(spark, prices):
 
 @with_rows
 def test_sector_examples_are_split_by_ticker_order(spark, data_dir):
-    expected = """
-        WITH stocks AS (
-            SELECT ticker,
-                   if(trim(sector, ' ') = '' OR sector IN ('N/A', 'Error'), NULL, sector) AS label
-            FROM listings WHERE asset_class = 'Stock' AND ticker IN (
-                SELECT ticker FROM profile_responses
-                WHERE error IS NULL AND (if(json_valid(info), info, NULL) ->> 'summary') <> ''))
-        SELECT ticker,
-               CASE WHEN label IS NULL THEN 'unknown'
-                    WHEN count(label) OVER (ORDER BY ticker) % 5 = 0 THEN 'test'
-                    ELSE 'train' END AS split,
-               label
-        FROM stocks"""
+    expected = run_sql(models_sql.SECTOR_EXAMPLES, data_dir)
     predicted = models.sector_from_summary(spark, data_dir).toArrow()
-    assert_same_rows(predicted.drop_columns("predicted_sector"), run_sql(expected, data_dir))
+    assert_same_rows(predicted.drop_columns("predicted_sector"), expected)
     rows = predicted.to_pandas()
     assert set(rows.predicted_sector) <= set(rows.label[rows.split == "train"])
 

@@ -85,18 +85,21 @@ def test_an_older_download_that_lands_later_replaces_nothing(store, stream, land
     ]
 
 
-def test_metrics_catch_up_after_a_stop_between_the_two_tables(store, stream, land):
+def test_metrics_follow_late_and_revised_bars_from_a_bounded_history(store, stream, land):
     def run():
-        stream_latest_metrics(store, stream, Windows(average_bars=2)).awaitTermination()
-        return rows_of(store.table(LATEST_METRICS).read(), "ticker", "date", "ma200")
+        stream_latest_metrics(store, stream, Windows(2, 1, 1, 1, 1, 1)).awaitTermination()
+        metrics = store.table(LATEST_METRICS).read()
+        return rows_of(metrics.selectExpr("ticker", "date", "ma200", "size(history)"))
 
-    seed_store(store, [bar("QUIET", MON)])
-    land(delivery(1, "A", MON, 2.0), delivery(1, "A", WED, 4.0))
-    assert run() == [("A", WED, 3), ("QUIET", MON, None)]
-    land(delivery(2, "A", TUE, 8.0))
-    with stop_at_commit(2):
-        run()
-    assert run() == [("A", WED, 6), ("QUIET", MON, None)]
+    land(delivery(5, "A", MON, 2.0), delivery(5, "A", WED, 4.0), delivery(5, "QUIET", MON))
+    assert run() == [("A", WED, 3, 2), ("QUIET", MON, None, 1)]
+    land(delivery(2, "A", TUE, 8.0), delivery(2, "A", WED, 99.0))
+    for published in (False, True):
+        with stop_at_commit(1, published):
+            run()
+    assert run() == [("A", WED, 6, 2), ("QUIET", MON, None, 1)]
+    land(delivery(7, "A", MON, 99.0), delivery(7, "A", WED, 6.0))
+    assert run() == [("A", WED, 7, 2), ("QUIET", MON, None, 1)]
 
 
 def test_a_ticker_that_no_longer_leads_leaves_the_watchlist(store, stream, land, tmp_path):
@@ -106,10 +109,12 @@ def test_a_ticker_that_no_longer_leads_leaves_the_watchlist(store, stream, land,
         watchlist = text_of(tmp_path / "scan_results" / "scan_results_2025-06-29")
         return rows_of(store.table(SCREEN_RESULTS).read(), "ticker"), watchlist
 
-    seed_store(store, listings=[listing("A")])
+    seed_store(store, [bar("STORED", MON)], [listing("A"), listing("STORED")])
     land(delivery(1, "A", MON))
-    assert run() == ([("A",)], "###Stocks,NYSE:A\n")
-    land(delivery(2, "A", MON, 1.0))
+    assert run() == ([("A",), ("STORED",)], "###Stocks,NYSE:A,NYSE:STORED\n")
+    land(delivery(2, "A", MON, 1.0), delivery(2, "STORED", TUE, 1.0))
+    with stop_at_commit(2):
+        run()
     assert run() == ([], "")
 
 
