@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import week_start
-from closebell.operators.materialize import materialize
+from closebell.operators.materialize import join_side, materialize
 from closebell.operators.rolling import BY_DATE
 from closebell.schemas import BAR_COLUMNS, LISTING_VALUES, PRICES
 
@@ -79,8 +79,8 @@ def only_tickers(df: DataFrame, tickers: Tickers) -> DataFrame:
 
 def lookup_bars(bars: DataFrame, listings: DataFrame, tickers: DataFrame) -> DataFrame:
     """The stored bars of the given tickers, each with its listing if it has one."""
-    wanted = tickers.join(listings, "ticker", "left")
-    return bars.join(wanted, "ticker").select(*BAR_COLUMNS, *LISTING_VALUES)
+    wanted = join_side(tickers.join(listings, "ticker", "left"))
+    return bars.join(wanted.frame, "ticker").select(*BAR_COLUMNS, *LISTING_VALUES)
 
 
 def weekly_bars(bars: DataFrame) -> DataFrame:
