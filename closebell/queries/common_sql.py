@@ -4,8 +4,10 @@ They are written in the plainest way and share no code with the Spark jobs that
 Every block is a parenthesised subquery.
 """
 
+# Parquet statistics leave NaN out, and DuckDB folds ``isnan`` to false on their word.
 WITHOUT_NAN = ", ".join(
-    f"if(isnan({price}), NULL, {price}) AS {price}" for price in ("open", "high", "low", "close")
+    f"if({price}::VARCHAR LIKE '%nan', NULL, {price}) AS {price}"
+    for price in ("open", "high", "low", "close")
 )
 
 BARS = f"(SELECT * REPLACE ({WITHOUT_NAN}) FROM daily_bars)"

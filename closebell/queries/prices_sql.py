@@ -40,8 +40,8 @@ UNPIVOT_PANELS = f"""
                low[i] AS low, close[i] AS close, try_cast(trunc(volume[i]) AS BIGINT) AS volume, i
         FROM (SELECT *, generate_subscripts(tickers, 1) AS i FROM price_panels)
     )
-    SELECT * EXCLUDE (i) REPLACE ({WITHOUT_NAN}) FROM cells
-    WHERE ticker IS NOT NULL AND NOT isnan(open)
+    SELECT * EXCLUDE (i) FROM (SELECT * REPLACE ({WITHOUT_NAN}) FROM cells)
+    WHERE ticker IS NOT NULL AND open IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY panel_id, ticker, date ORDER BY i) = 1"""
 
 _NEWEST_PANEL_BARS = f"""(
@@ -111,7 +111,8 @@ EXACT_FEED_COVERAGE = """
            count(DISTINCT ticker) FILTER (delivered) AS tickers,
            count(DISTINCT (ticker, date)) FILTER (delivered) AS bars
     FROM (SELECT *, strftime(make_timestamp(epoch_us(fetched_at)), '%Y-%m') AS month,
-                 ticker IS NOT NULL AND date IS NOT NULL AND NOT isnan(open) AS delivered
+                 ticker IS NOT NULL AND date IS NOT NULL
+                 AND open::VARCHAR NOT LIKE '%nan' AS delivered
           FROM price_feed)
     GROUP BY ROLLUP (month) ORDER BY ALL"""
 
