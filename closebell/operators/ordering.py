@@ -48,7 +48,7 @@ def with_position(df: DataFrame, by: Sequence[str], order: Order, group_bound: i
             {"position": F.row_number().over(group).cast("bigint"), "group_size": _size(group)}
         )
 
-    numbered = _number_across_slices(df, [*by, *order]).frame.withColumn("_group", F.struct(*by))
+    numbered = _number_groups(df, by, order)
     # One row per group and slice: a group has at most as many as there are slices, and joining
     # them back on both columns spreads a hot group as evenly as the sort did.
     pieces = numbered.groupBy("_slice", "_group").agg(
@@ -98,7 +98,7 @@ def with_previous(
         group = Window.partitionBy(*by).orderBy(*order)
         return df.withColumn("previous", F.lag(values).over(group))
 
-    numbered = number_rows(df, [*by, *order]).frame.withColumn("_group", F.struct(*by))
+    numbered = _number_groups(df, by, order)
     shifted = numbered.select(
         "_group", F.expr("position + 1 AS position"), values.alias("previous")
     )
@@ -127,6 +127,10 @@ def _size(group: WindowSpec) -> Column:
     return F.count("*").over(whole)
 
 
+def _number_groups(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
+    return _number_across_slices(df, [*by, *order]).frame.withColumn("_group", F.struct(*by))
+
+
 def _number_across_slices(df: DataFrame, order: Order) -> Materialized:
     # Range boundaries are sampled, so the sorted slices are checkpointed before being counted.
     sliced = materialize(

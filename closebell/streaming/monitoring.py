@@ -72,11 +72,14 @@ def stream_revision_alerts(store: Store, stream: Stream) -> StreamingQuery:
     def update(batch: DataFrame) -> None:
         closes = usable_rows(batch, stream.today()).where("close IS NOT NULL")
         deliveries = materialize(
-            closes.select(*LAST_CLOSES.columns).distinct(), oldest=F.min("download_id")
+            closes.select(*LAST_CLOSES.columns).distinct(),
+            oldest=F.min("download_id"),
+            first_date=F.expr("string(min(date))"),
         )
         is_earlier = F.col("download_id") < deliveries.metrics["oldest"]
+        in_reach = F.col("date") >= F.lit(deliveries.metrics["first_date"]).cast("date")
         # The alerts go first: a replay then either finds them stored or can still derive them.
-        revisions = revised_closes(deliveries, last_closes.read().where(is_earlier))
+        revisions = revised_closes(deliveries, last_closes.read().where(is_earlier & in_reach))
         raised = alerts.read().where(~is_earlier)
         alerts.append(revisions.join(raised, list(REVISION_ALERTS.key), "left_anti"))
         newest = pick_row("download_id", ["download_id", "close"])
