@@ -33,6 +33,13 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("digest"))
 
 
+def row_key(docs: DataFrame) -> Column:
+    """Like :func:`document_key`, but equal only for rows that are equal in every column."""
+    row = F.struct("*")
+    digest = F.xxhash64("text", F.to_json(row.dropFields("text")))
+    return F.struct(F.col("doc_id").cast("long").alias("id"), digest.alias("digest"))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a folder on shared storage that lasts until the Spark application exits."""
     folder = f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
@@ -48,11 +55,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """The rows of ``nodes`` that have an edge, with their ``component`` and ``component_id``.
+    """The ``nodes`` that are not alone, with their ``component`` and ``component_id``.
 
-    ``nodes`` has a unique ``node`` and the ``least_id`` of the rows that it stands for.
-    ``component`` is the least node that it reaches, and ``component_id`` the least id.
+    A ``node`` stands for a number of ``copies``, which have the ``least_id``. ``component`` is the
+    least node that it reaches over the two-column ``edges``, and ``component_id`` the least id.
     """
-    linked = materialize(nodes.join(connected_components(edges), "node")).frame
-    labels = linked.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    return linked.join(join_side(labels).frame, "component")
+    grouped = materialize(
+        nodes.join(connected_components(edges), "node", "left")
+        .where("copies > 1 OR component IS NOT NULL")
+        .withColumn("component", F.coalesce("component", "node"))
+    ).frame
+    labels = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    return grouped.join(join_side(labels).frame, "component")

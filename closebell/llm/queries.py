@@ -7,11 +7,16 @@ texts or token ids, its query reports their checksums, by which two runs can be
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebell.llm.embedding_dedup import embedding_components
 from closebell.llm.frames import scratch_folder
 from closebell.llm.language import identify_languages, train_language_model
 from closebell.llm.line_dedup import drop_repeated_lines
+from closebell.llm.mixing import Mix, MixRules, repeating_weights
+from closebell.llm.neighbours import nearest_neighbours
 from closebell.llm.packing import pack_sequences
+from closebell.llm.passages import drop_repeated_passages
 from closebell.llm.sharding import shard_by_bytes
+from closebell.llm.simhash import simhash_components
 from closebell.llm.token_files import read_token_files, write_token_files
 from closebell.llm.tokenizer import vocabulary_file
 
@@ -73,6 +78,45 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
     )
 
 
+def lattice_embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings that cosines of 0.9 or more tie together, and keep one of each group."""
+    return embedding_components(read_embeddings(spark, data_dir))
+
+
+def chained_passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the passages of 50 words or more that an earlier document has, and name their sources."""
+    cleaned = drop_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"))
+    return cleaned.selectExpr(
+        "doc_id",
+        "removed_words",
+        "size(passages) AS n_passages",
+        "array_distinct(passages.source_doc_id) AS source_doc_ids",
+        "text",
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the sources to their weights, and report the words taken of each document."""
+    return training_mix(read_documents(spark, data_dir).select("doc_id", "text", "source")).ledger()
+
+
+def training_mix(docs: DataFrame) -> Mix:
+    """A mix of 150% of the words, with sources weighing 3, 1 and 2 in turn and two passes at most."""
+    return Mix(docs, repeating_weights(3, 1, 2), MixRules(budget=1.5, max_passes=2))
+
+
+def projected_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the 20 largest inner products of each embedding whose id is divisible by 20."""
+    return nearest_neighbours(read_embeddings(spark, data_dir), F.col("vec_id") % 20 == 0)
+
+
+def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose fingerprints are tied together by at most three differing bits."""
+    return simhash_components(read_documents(spark, data_dir)).selectExpr(
+        "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"
+    )
+
+
 def histogram_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the corpus into eight shards of nearly equal bytes, and report each document's place."""
     return shard_by_bytes(read_documents(spark, data_dir).select("doc_id", "text"), 8).selectExpr(
