@@ -37,9 +37,10 @@ _WORD_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
 ]
-# Pairs of UTF-8 bytes that those splitters always part: a visible character and white space, a
-# space and the start of a character that is not white space, or a letter and a punctuation mark.
-_PARTED_BYTES = rb"[!-~][ \n]| [A-Za-z\xc3-\xe0\xe4-\xed]|[A-Za-z][,.;:!?]"
+# Those splitters never join a visible character to white space, or a letter to punctuation. Nor
+# do they join anything to a following space that stands before a letter or other non-space.
+_CUT_BETWEEN = rb"[!-~][ \n]|[A-Za-z][,.;:!?]"
+_CUT_BEFORE = rb" [A-Za-z\xc3-\xe0\xe4-\xed]"
 _UNCUT_SPECIAL_TOKEN = r"<[^\s,.;:!?]*"
 
 
@@ -75,7 +76,8 @@ class WordEncoder:
     def __init__(self, definition: str, cache_bytes: int = _CACHE_BYTES) -> None:
         # Spark gives each task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._is_cut = _cut_table(json.loads(definition))
+        by_words = _works_word_by_word(json.loads(definition))
+        self._cuts = (_byte_pairs(_CUT_BETWEEN) | _byte_pairs(_CUT_BEFORE) << 1) * by_words
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -87,7 +89,9 @@ class WordEncoder:
         """The ids of each UTF-8 text, followed by ``end_id``."""
         data = texts.values
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self._is_cut[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        kinds = self._cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_cut[1:-1] = kinds & 1
+        is_cut[:-2] |= kinds > 1
         is_cut[texts.offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = Ragged(data, cuts).to_texts().dictionary_encode()
@@ -122,12 +126,10 @@ class WordEncoder:
         return Ragged(np.concatenate(values), offsets_of(lengths))
 
 
-def _cut_table(definition: dict) -> np.ndarray:
-    """For each pair of bytes, whether a text can be cut between them without changing its ids."""
-    if not _works_word_by_word(definition):
-        return np.zeros(1 << 16, bool)
-    parted = re.compile(_PARTED_BYTES)
-    return np.array([bool(parted.match(pair.to_bytes(2))) for pair in range(1 << 16)])
+def _byte_pairs(pattern: bytes) -> np.ndarray:
+    """For each pair of UTF-8 bytes, 1 if it matches."""
+    matches = re.compile(pattern).match
+    return np.array([bool(matches(pair.to_bytes(2))) for pair in range(1 << 16)], np.uint8)
 
 
 def _works_word_by_word(definition: dict) -> bool:
