@@ -36,7 +36,7 @@ def drop_repeated_lines(
     index = LineIndex(docs.sparkSession, scratch_folder(docs.sparkSession, "line-index"))
     for number, in_batch in enumerate(_falling_ranges(lines, batches)):
         index.add(number, lines.where(in_batch))
-    return _rewritten(docs, lines, index, rules)
+    return _rewritten(docs, lines, index.entries(), rules)
 
 
 def drop_known_lines(
@@ -50,7 +50,7 @@ def drop_known_lines(
     """
     lines = _hashed_lines(batch, rules)
     index.add(number, lines)
-    return _rewritten(batch, lines, index, rules)
+    return _rewritten(batch, lines, index.look_up(lines), rules)
 
 
 def _lines() -> Column:
@@ -86,8 +86,8 @@ def _falling_ranges(lines: DataFrame, batches: int) -> list[Column]:
     return [*ranges, below | doc_id.isNull()]
 
 
-def _rewritten(docs: DataFrame, lines: DataFrame, index: LineIndex, rules: LineRules) -> DataFrame:
-    boilerplate = index.entries().where(F.col("documents") >= rules.min_documents)
+def _rewritten(docs: DataFrame, lines: DataFrame, known: DataFrame, rules: LineRules) -> DataFrame:
+    boilerplate = known.where(F.col("documents") >= rules.min_documents)
     drops = (
         lines.join(join_side(boilerplate.drop("documents")).frame, "line_hash")
         .where("NOT doc_id <=> owner.id")

@@ -63,8 +63,7 @@ class LineIndex:
             unseen = batch
             for run in self.runs:
                 unseen = unseen.join(self._read(run).hint("merge"), "line_hash", "left_anti")
-            claims, counts = unseen.drop("documents"), batch.drop("owner")
-            entries = _combined(claims.unionByName(counts, allowMissingColumns=True))
+            entries = batch.drop("owner").join(unseen.drop("documents"), "line_hash", "left")
             self.runs.append(self._write(entries, 0, number, number))
         self._compact()
 
@@ -72,6 +71,12 @@ class LineIndex:
         """One row per ``line_hash``, with the ``owner`` and the number of ``documents``."""
         return self._merged(self.runs) if self.runs else self._spark.createDataFrame([], _ENTRY)
 
+    def look_up(self, holdings: DataFrame) -> DataFrame:
+        """The entries of an added batch's hashes. The rest of the index is not shuffled."""
+        wanted = holdings.select("line_hash").distinct().hint("merge")
+        found = (self._read(run).join(wanted, "line_hash", "left_semi") for run in self.runs)
+        return _combined(reduce(DataFrame.unionByName, found))
+
     def _compact(self) -> None:
         while len(self.runs) >= self._fanout:
             oldest, *_, newest = full = self.runs[-self._fanout :]
@@ -81,7 +86,8 @@ class LineIndex:
             self.runs[-self._fanout :] = [merged]
 
     def _merged(self, runs: list[Run]) -> DataFrame:
-        return _combined(reduce(DataFrame.unionByName, map(self._read, runs)))
+        # One plain scan: Spark 4.1 takes a union of bucketed scans for bucketed, which it is not.
+        return _combined(self._spark.read.schema(_ENTRY).parquet(*(run.path for run in runs)))
 
     def _live_runs(self) -> list[Run]:
         markers = Location(self._spark, f"{self._folder}/level*/_SUCCESS").matches_descending()
@@ -112,7 +118,7 @@ class LineIndex:
 
     @contextmanager
     def _table_name(self) -> Iterator[str]:
-        """Spark knows buckets only through its catalog. Dropping an external table keeps its files."""
+        """Spark knows buckets only by its catalog. Dropping an external table keeps the files."""
         name = f"line_run_{uuid4().hex}"
         try:
             yield name
