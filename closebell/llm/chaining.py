@@ -119,7 +119,7 @@ def align_chain(
     """
     chain = [m for m in chain if words[m.start : m.end] == source[m.source_start : m.source_end]]
     gaps = [
-        edit_distance(words[a.end : b.start], source[a.source_end : b.source_start])
+        edit_distance(words[a.end : b.start], source[a.source_end : b.source_start], max_gap_edits)
         for a, b in pairwise(chain)
     ]
     edit_cost = 1 / max(1 - min_identity, 1e-9) - 1e-9
@@ -143,14 +143,15 @@ def align_chain(
         )
 
 
-def edit_distance(a: Words, b: Words) -> int:
-    """The fewest words to insert, delete or replace, found by one wavefront per edit."""
-    front, edits = {0: 0}, 0
-    while True:
+def edit_distance(a: Words, b: Words, limit: int) -> int:
+    """The fewest words to insert, delete or replace, or ``limit + 1`` if that takes more."""
+    front = {0: 0}
+    for edits in range(limit + 1):
         front = _slid(front, a, b, 0, 0, 1)
         if front.get(len(b) - len(a)) == len(a):
             return edits
-        front, edits = _edited(front, len(a), len(b)), edits + 1
+        front = _edited(front, len(a), len(b))
+    return limit + 1
 
 
 def _extend(a: Words, b: Words, i: int, j: int, step: int, edit_cost: float) -> tuple[int, int, int]:

@@ -62,7 +62,9 @@ def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     Words lie between ASCII white space and compare with A to Z in lower case. Every row comes back
     with its remaining ``text``, ``removed_words`` and ``passages``. A passage has its
     ``source_doc_id``, word positions ``start`` to ``end`` and ``source_start`` to ``source_end``
-    in the original texts, and the ``edits`` between the two.
+    in the original texts, and the ``edits`` between the two. Only the first holder of each seed
+    serves as a source, so a passage barely over the limit can be missed if an older document has
+    all but a few of its words.
 
     Null, empty and short texts stay as they are. A row with a null id takes no part. Rows that
     share an id are not compared with each other, so repeats within a document stay, and repeated
@@ -103,13 +105,25 @@ def _seed_matches(texts: DataFrame, rules: PassageRules) -> DataFrame:
     # Most seeds occur once. Counting them first keeps the rest of their columns out of one shuffle.
     repeated = seeds.groupBy("seed").count().where("count > 1").select("seed")
     shared = stored(seeds.join(join_side(repeated).frame, "seed", "left_semi"), "seeds")
-    firsts = shared.groupBy("seed").agg(F.expr("min(struct(doc_id, version, start)) AS first"))
-    sources = firsts.selectExpr(
-        "seed", "first.doc_id AS source_id", "first.version AS source_version", "first.start AS there"
+    # A source that repeats a seed is matched at its first and its last place.
+    sources = (
+        shared.groupBy("seed")
+        .agg(
+            F.expr("min(struct(doc_id, version, start)) AS first"),
+            F.expr("min(struct(doc_id, version, -start AS back)) AS last"),
+        )
+        .selectExpr(
+            "seed",
+            "first.doc_id AS source_id",
+            "first.version AS source_version",
+            "first.start AS first_start",
+            "-last.back AS last_start",
+        )
     )
     return (
         shared.join(join_side(sources).frame, "seed")
         .where("source_id < doc_id")
+        .withColumn("there", F.expr("explode(array_distinct(array(first_start, last_start)))"))
         .groupBy("source_id", "source_version", *_KEY)
         .agg(F.expr("flatten(collect_set(array(start, there, int(length)))) AS matches"))
     )

@@ -5,6 +5,7 @@ Schleimer, Wilkerson and Aiken, "Winnowing: Local Algorithms for Document Finger
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow as pa
 
 from closebell.llm.ragged import Ragged
 
-SEEDS = "doc_id long, version int, start int, length byte, seed long"
+SEEDS = "doc_id long, version int, start int, length short, seed long"
 
 _CHUNK_BYTES = 1024 * 1024
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -36,19 +37,16 @@ def sample_seeds(batch: pa.RecordBatch, shapes: Sequence[SeedShape]) -> Iterator
         words = _word_hashes(texts)
         holders = np.repeat(np.arange(len(words)), words.lengths)
         depths = np.arange(len(holders)) - words.offsets[holders]
-        for shape in shapes:
-            if len(holders) < shape.run:
-                continue
-            hashes = _kmer_hashes(words.values, shape.length)
-            chosen = _winnow(hashes, depths, shape)
-            rows = holders[chosen]
+        samples = (_sample(words.values, depths, s) for s in shapes if s.run <= len(depths))
+        for length, starts, seeds in chain.from_iterable(samples):
+            rows = first + holders[starts]
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"].take(first + rows),
-                    "version": batch["version"].take(first + rows),
-                    "start": depths[chosen].astype(np.int32),
-                    "length": np.full(len(rows), shape.length, np.int8),
-                    "seed": hashes[chosen].view(np.int64),
+                    "doc_id": batch["doc_id"].take(rows),
+                    "version": batch["version"].take(rows),
+                    "start": depths[starts].astype(np.int32),
+                    "length": np.full(len(rows), length, np.int16),
+                    "seed": seeds.view(np.int64),
                 }
             )
 
@@ -93,15 +91,35 @@ def _kmer_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return _mixed(_sliding(words, length, lambda head, tail: _mixed(_mixed(head) + tail)))
 
 
-def _winnow(hashes: np.ndarray, depths: np.ndarray, shape: SeedShape) -> np.ndarray:
-    """The k-mers with the least hash of some window. ``depths`` counts words within each text."""
+def _sample(
+    words: np.ndarray, depths: np.ndarray, shape: SeedShape
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """A length, with the starts and hashes of such seeds. ``depths`` counts words within a text.
+
+    In text that repeats itself, as in "na na na", every turn has the same seed however long it
+    goes on. Such stretches are also sampled by whole runs, which tell long ones from short ones.
+    """
     window = shape.run - shape.length + 1
+    hashes = _kmer_hashes(words, shape.length)
     ranked = hashes & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint64)
-    within_one_text = depths[shape.run - 1 :] >= shape.run - 1
-    least = (_sliding(ranked, window, np.minimum)[within_one_text] & _LOW_HALF).view(np.int64)
-    chosen = least[np.diff(least, prepend=-1) > 0]
-    # In repetitive text the least hash comes at every turn; once per window is enough.
-    seeds, stretches = hashes[chosen], chosen - depths[chosen] % window
-    repeats = np.zeros(len(chosen), bool)
-    repeats[1:] = (seeds[1:] == seeds[:-1]) & (stretches[1:] == stretches[:-1])
-    return chosen[~repeats]
+    starts_a_run = depths[shape.run - 1 :] >= shape.run - 1
+    least = (_sliding(ranked, window, np.minimum)[starts_a_run] & _LOW_HALF).view(np.int64)
+    starts = least[np.diff(least, prepend=-1) > 0]
+    seeds = hashes[starts]
+    yield shape.length, *_thinned(starts, seeds, depths, window)
+
+    turns = starts[:-1][seeds[:-1] == seeds[1:]]
+    turns = turns[np.pad(starts_a_run, (0, shape.run))[turns]]
+    if len(turns):
+        yield shape.run, *_thinned(turns, _kmer_hashes(words, shape.run)[turns], depths, window)
+
+
+def _thinned(
+    starts: np.ndarray, seeds: np.ndarray, depths: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Of equal seeds in a row keep the first, the last, and one per window in between."""
+    continues = (seeds[1:] == seeds[:-1]) & (np.diff(starts) == np.diff(depths[starts]))
+    continues &= np.diff(starts) <= window
+    is_spare = np.zeros(len(starts), bool)
+    is_spare[1:-1] = (continues & (np.diff(depths[starts] // window) == 0))[:-1] & continues[1:]
+    return starts[~is_spare], seeds[~is_spare]
