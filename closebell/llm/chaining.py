@@ -154,7 +154,9 @@ def edit_distance(a: Words, b: Words, limit: int) -> int:
     return limit + 1
 
 
-def _extend(a: Words, b: Words, i: int, j: int, step: int, edit_cost: float) -> tuple[int, int, int]:
+def _extend(
+    a: Words, b: Words, i: int, j: int, step: int, edit_cost: float
+) -> tuple[int, int, int]:
     """The best extension from ``a[i]`` and ``b[j]`` on: the words gained in each, and the edits."""
     room = _room(a, b, i, j, step)
     front, edits, best, best_score = {0: 0}, 0, (0, 0, 0), 0.0

@@ -91,7 +91,8 @@ def embedding_components(embeddings: DataFrame, rules: LinkRules = LinkRules())
     return (
         checked.frame.selectExpr("vec_id", *_DIGEST)
         .join(join_side(labels).frame, ["digest_a", "digest_b"], "left")
-        .selectExpr("vec_id", "nvl(n_links, 0) AS n_links", "nvl(component_id, vec_id) AS component_id")
+        .withColumn("component_id", F.coalesce("component_id", "vec_id"))
+        .selectExpr("vec_id", "nvl(n_links, 0) AS n_links", "component_id")
         .withColumn("kept", F.expr("vec_id <=> component_id"))
     )
 
@@ -107,7 +108,8 @@ def _placed(nodes: DataFrame, tables: LatticeTables, rules: LinkRules) -> DataFr
             units = unit_rows(vectors[start : start + _ROWS_PER_STEP])
             cliques = np.full(len(units), NO_CLIQUE, np.int32)
             for number, centre in enumerate(centres):
-                cliques[(cliques == NO_CLIQUE) & (np.einsum("nd,d", units, centre) >= reach)] = number
+                is_near = np.einsum("nd,d", units, centre) >= reach
+                cliques[is_near & (cliques == NO_CLIQUE)] = number
             cells = np.hstack([tables.cells(units, table) for table in range(len(tables))])
             yield pa.StructArray.from_arrays([list(cells), cliques], ["cells", "clique"])
 

@@ -53,7 +53,7 @@ def train_language_model(docs: DataFrame, max_languages: int = 256) -> LanguageM
     The model takes half a megabyte per language whatever the corpus. More than ``max_languages``
     labels raise a ``ValueError``, which bounds what is collected and broadcast.
     """
-    labelled = docs.where("lang IS NOT NULL").select("lang", F.make_valid_utf8("text").alias("text"))
+    labelled = docs.where("lang IS NOT NULL").selectExpr("lang", "make_valid_utf8(text) AS text")
     labels = labelled.select("lang").distinct().limit(max_languages + 1).collect()
     if len(labels) > max_languages:
         raise ValueError(f"the documents have more than {max_languages} languages")
@@ -132,7 +132,8 @@ def _split_words(texts: Ragged) -> tuple[Ragged, Ragged]:
     coded = words.to_texts().dictionary_encode()
     space = pa.scalar(" ", pa.large_string())
     spaced = pc.binary_join_element_wise(space, space, pc.utf8_lower(coded.dictionary))
-    numbers = Ragged(coded.indices.to_numpy(), np.searchsorted(np.flatnonzero(begins), texts.offsets))
+    first_words = np.searchsorted(np.flatnonzero(begins), texts.offsets)
+    numbers = Ragged(coded.indices.to_numpy(), first_words)
     return Ragged.of_texts(spaced), numbers
 
 

@@ -44,7 +44,13 @@ class LatticeTables:
 
     @classmethod
     def design(
-        cls, dimensions: int, cells: float, min_cosine: float, miss_rate: float, probes: int, seed: int
+        cls,
+        dimensions: int,
+        cells: float,
+        min_cosine: float,
+        miss_rate: float,
+        probes: int,
+        seed: int,
     ) -> "LatticeTables":
         """Draw tables that each spread unrelated vectors over about ``cells`` cells.
 

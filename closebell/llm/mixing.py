@@ -74,7 +74,9 @@ class Mix:
         self._docs, self._seed = docs, rules.seed
         size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
         sized = docs.select(
-            row_key(docs).alias("key"), F.expr("struct(source AS name) AS origin"), size.alias("size")
+            row_key(docs).alias("key"),
+            F.expr("struct(source AS name) AS origin"),
+            size.alias("size"),
         )
         distinct = materialize(
             sized.groupBy(*sized.columns).agg(F.count("*").alias("copies")),
@@ -99,7 +101,7 @@ class Mix:
         )
 
     def documents(self, with_places: bool = True) -> DataFrame:
-        """The drawn rows, a partition per shard in shuffled order, with their ``shard`` and ``slot``."""
+        """The drawn rows with their ``shard`` and ``slot``, each shard a shuffled partition."""
         rows = carry(self._docs, row_key(self._docs).alias("key"))
         if self._has_repeats:
             rows = rows.dropDuplicates(["key"])

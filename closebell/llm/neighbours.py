@@ -69,7 +69,8 @@ def nearest_neighbours(
     blocks = (indexed.metrics["queries"] or 0) // rules.query_rows + 1
 
     def visits(rows: DataFrame, shard: str, block: str) -> DataFrame:
-        return rows.selectExpr("vec_id AS id", "vector AS v", f"{shard} AS shard", f"{block} AS block")
+        places = (f"{shard} AS shard", f"{block} AS block")
+        return rows.selectExpr("vec_id AS id", "vector AS v", *places)
 
     def search(candidates: pa.Table, queries: pa.Table) -> pa.Table:
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
@@ -145,7 +146,8 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     low, high = 0.0, 100.0 + 4 * degrees
     while high - low > 1e-9:
         mean = (low + high) / 4
-        tail = sum(math.exp(n * math.log(mean) - mean - math.lgamma(n + 1)) for n in range(degrees // 2))
+        terms = (n * math.log(mean) - mean - math.lgamma(n + 1) for n in range(degrees // 2))
+        tail = sum(map(math.exp, terms))
         low, high = (2 * mean, high) if 1 - tail < probability else (low, 2 * mean)
     return high
 

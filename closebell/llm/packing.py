@@ -163,7 +163,7 @@ def _merged_leftovers(leftovers: DataFrame, rules: PackingRules) -> DataFrame:
         pieces.sort(key=attrgetter("length"), reverse=True)
         return pa.Table.from_batches(_packed(windows["group"][0].as_py(), pieces, rules), _WINDOWS)
 
-    groups = leftovers.withColumn("group", F.expr(f"part DIV {rules.merge_fan_in}")).groupBy("group")
+    groups = leftovers.selectExpr("*", f"part DIV {rules.merge_fan_in} AS group").groupBy("group")
     return groups.applyInArrow(merge, from_arrow_schema(_WINDOWS))
 
 

@@ -33,7 +33,9 @@ _DOCUMENT = {"doc_id": pa.int64(), "version": pa.int32()}
 _KEY = list(_DOCUMENT)
 _REQUEST = _DOCUMENT | {"chain": pa.binary()}
 _REQUESTS = pa.schema(_DOCUMENT | {"requests": pa.list_(pa.struct(_REQUEST))})
-_EXCERPTS = pa.schema(_REQUEST | {"source_id": pa.int64(), "first": pa.int32(), "words": pa.binary()})
+_EXCERPTS = pa.schema(
+    _REQUEST | {"source_id": pa.int64(), "first": pa.int32(), "words": pa.binary()}
+)
 _PASSAGE = pa.struct(dict.fromkeys(("source_doc_id", *Alignment._fields), pa.int64()))
 _CLEANED = pa.struct({"text": pa.binary(), "removed": pa.int64(), "passages": pa.list_(_PASSAGE)})
 _EXCERPT_BYTES_PER_BATCH = 4 * 1024 * 1024
@@ -81,7 +83,7 @@ def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     @F.arrow_udf(from_arrow_type(_CLEANED))
     def clean(texts: pa.Array, excerpts: pa.Array) -> pa.Array:
         rows = zip(texts.cast(pa.large_binary()), excerpts)
-        cleaned = (_clean(text.as_py(), own.as_py(), rules) if own.is_valid else None for text, own in rows)
+        cleaned = (_clean(text.as_py() or b"", own.as_py() or [], rules) for text, own in rows)
         return pa.array(cleaned, _CLEANED, size=len(texts))
 
     return release(
@@ -159,13 +161,14 @@ def _excerpts(sources: DataFrame, rules: PassageRules) -> DataFrame:
         rows, size = [], 0
         for batch in batches:
             texts = batch["text"].cast(pa.large_binary())
-            for source_id, text, requests in zip(batch["doc_id"].tolist(), texts, batch["requests"]):
+            doc_ids = batch["doc_id"].tolist()
+            for source_id, text, requests in zip(doc_ids, texts, batch["requests"]):
                 words = text.as_py().lower().split()
                 for request in requests.as_py():
                     chain = _matches(request["chain"])
                     first = max(chain[0].source_start - rules.margin, 0)
                     excerpt = b" ".join(words[first : chain[-1].source_end + rules.margin])
-                    rows.append(request | {"source_id": source_id, "first": first, "words": excerpt})
+                    rows.append(dict(request, source_id=source_id, first=first, words=excerpt))
                     if (size := size + len(excerpt)) >= _EXCERPT_BYTES_PER_BATCH:
                         yield pa.RecordBatch.from_pylist(rows, _EXCERPTS)
                         rows, size = [], 0

@@ -101,7 +101,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_mix(docs: DataFrame) -> Mix:
-    """A mix of 150% of the words, with sources weighing 3, 1 and 2 in turn and two passes at most."""
+    """A mix of 150% of the words. Sources weigh 3, 1 and 2 in turn, and pass at most twice."""
     return Mix(docs, repeating_weights(3, 1, 2), MixRules(budget=1.5, max_passes=2))
 
 

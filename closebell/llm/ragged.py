@@ -69,7 +69,7 @@ class Ragged:
         return Ragged(np.concatenate([self.values, other.values]), offsets)
 
     def chunks(self, size: int) -> Iterator[tuple[int, "Ragged"]]:
-        """Runs of whole rows with up to ``size`` values, or one longer row, and where they start."""
+        """Runs of whole rows with up to ``size`` values, or one longer row, with their starts."""
         start = 0
         while start < len(self):
             fitting = int(np.searchsorted(self.offsets, self.offsets[start] + size, "right")) - 1

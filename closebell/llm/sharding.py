@@ -80,7 +80,8 @@ def shard_by_bytes(
     rows_below = _constants([start.rows for start in starts])
     place = F.row_number().over(Window.partitionBy("part").orderBy("key", "row.doc_id", "row.text"))
     part, shard = F.col("part"), F.expr(f"int(part DIV {parts})")
-    placed = keyed.withColumn("part", _last_not_above([start.key for start in starts], F.col("key")))
+    first_keys = [start.key for start in starts]
+    placed = keyed.withColumn("part", _last_not_above(first_keys, F.col("key")))
     return release(
         placed.repartitionById(len(starts), "part"),
         size=F.col("size"),

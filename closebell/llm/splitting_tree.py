@@ -25,7 +25,7 @@ def deal_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     nodes = (
         quotas.where("quota > 0")
         .agg(
-            F.expr("array_sort(collect_list(struct(lane, quota, 0L AS first, quota AS n))) AS lanes"),
+            F.expr("array_sort(array_agg(struct(lane, quota, 0L AS first, quota AS n))) AS lanes"),
             F.expr("sum(quota) AS items"),
         )
         .selectExpr("0 AS low", f"{shards} AS high", "items", "lanes")
@@ -94,7 +94,8 @@ def _split(nodes: DataFrame, seed: int) -> DataFrame:
     right = child("low + half", "high", "items - room", "l.first + drawn", "l.n - drawn")
     return (
         nodes.selectExpr("*", "int((high - low) DIV 2) AS half")
-        .selectExpr("*", "items DIV (high - low) * half + least(half, items % (high - low)) AS room")
+        .selectExpr("*", "least(half, items % (high - low)) AS extra")
+        .selectExpr("*", "items DIV (high - low) * half + extra AS room")
         .withColumn("counts", F.aggregate("lanes", start, draw, lambda state: state.counts))
         .selectExpr(f"inline(array({left}, {right}))")
         .where("low < high")

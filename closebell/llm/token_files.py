@@ -1,4 +1,4 @@
-"""Token files: the ids of a corpus in ``doc_id`` order, each in as few bits as the vocabulary needs.
+"""Token files: the ids of a corpus in ``doc_id`` order, in as few bits as the vocabulary needs.
 
 A folder holds two Parquet tables, so Spark's commit protocol covers retries on any file system.
 
@@ -11,6 +11,7 @@ the block, and ``part`` and ``block_offset`` where the block lies in its part of
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 
 import numpy as np
@@ -101,8 +102,8 @@ def write_token_files(
     # There is one part per task of the write.
     sizes = sorted(_read_blocks(spark, folder).groupBy("part").max("block_end").collect())
     bounds = offsets_of([size for _, size in sizes]).tolist()
-    parts = {"part": [part for part, _ in sizes], "part_offset": bounds[:-1], "part_end": bounds[1:]}
-    spark.createDataFrame(pa.table(parts), _PARTS).coalesce(1).write.parquet(f"{folder}/parts")
+    parts = [(row.part, *ends) for row, ends in zip(sizes, pairwise(bounds))]
+    spark.createDataFrame(parts, _PARTS).repartition(1).write.parquet(f"{folder}/parts")
 
 
 def read_token_files(
@@ -133,7 +134,8 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
             .select("block_offset", "block_end", "bits", "packed")
         )
         for offset, end, bits, packed in sorted(blocks.collect()):
-            stretches.append(unpack_bits(packed, bits, max(low - offset, 0), min(high, end) - offset))
+            first, last = max(low, offset) - offset, min(high, end) - offset
+            stretches.append(unpack_bits(packed, bits, first, last))
     return np.concatenate(stretches)
 
 

@@ -58,7 +58,7 @@ class SharedTokenizer:
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, batch: pa.RecordBatch, end_id: int) -> Iterator[tuple[pa.Array, Ragged]]:
-        """In a task: runs of ``doc_id`` with the ids of their ``text``, each followed by ``end_id``.
+        """In a task: runs of ``doc_id`` with the ids of their ``text``, each ending in ``end_id``.
 
         No other token is added, and a null text is empty.
         """

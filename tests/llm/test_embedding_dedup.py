@@ -63,7 +63,8 @@ def test_links_and_components_equal_brute_force(spark, rules):
     linked = unit_rows(vectors) @ unit_rows(vectors).T >= 0.9
     components = least_reachable(ids, linked)
     expected = zip(ids, linked.sum(axis=1) - 1, components, np.equal(ids, components))
-    assert rows_of(embedding_components(embeddings(spark, zip(ids, vectors)), rules)) == sorted(expected)
+    found = embedding_components(embeddings(spark, zip(ids, vectors)), rules)
+    assert rows_of(found) == sorted(expected)
 
 
 def test_a_crowded_bucket_is_tiled_and_its_clique_is_not_compared(spark):
@@ -71,7 +72,7 @@ def test_a_crowded_bucket_is_tiled_and_its_clique_is_not_compared(spark):
         sides = len(tile.members["node"][tile.left]), len(tile.members["node"][tile.right])
         return {"node": [max(sides)], "pairs": [len(tile.pairs(np.ones(sides, bool))[0])]}
 
-    members = spark.range(1030).selectExpr("0L AS bucket", "id AS node", "IF(id < 30, -1, 4) clique")
+    members = spark.range(1030).selectExpr("0L bucket", "id node", "IF(id < 30, -1, 4) clique")
     tiles = compare_within_buckets(members, measure, "node long, pairs long", 20).toPandas()
     assert tiles.node.max() < 40 and tiles.pairs.sum() == 30 * 29 // 2 + 30 * 1000
 

@@ -52,7 +52,7 @@ def test_the_limits_are_inclusive_and_the_largest_id_keeps_all_its_copies(spark,
     assert_carried(cleaned)
 
 
-def test_batches_build_sorted_levels_that_survive_restarts_and_replays(spark, tmp_path, as_if_large):
+def test_batches_build_sorted_levels_despite_restarts_and_replays(spark, tmp_path, as_if_large):
     def add(number: int, text: str) -> str:
         index = LineIndex(spark, str(tmp_path), fanout=2)
         batch = documents(spark, [(number, text)])

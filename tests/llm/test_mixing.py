@@ -49,7 +49,8 @@ def assert_meets_targets(rows, ledger) -> None:
     for source, target in exact_targets(sizes).items():
         own, passes = by_source[source], target // sizes[source]
         for entry in own:
-            assert (entry.source_size, entry.target) == (sizes[source], pytest.approx(float(target)))
+            assert entry.source_size == sizes[source]
+            assert entry.target == pytest.approx(float(target))
             assert entry.taken in (passes * entry.size, min(passes + 1, 2) * entry.size)
         assert abs(sum(e.taken for e in own) - target) <= max(e.size for e in own) / 2
 
@@ -108,7 +109,8 @@ def test_draws_are_hypergeometric(spark, marked, total, draws):
     drawn = spark.range(5000).select(hypergeometric(*numbers, F.col("id")).alias("n")).toPandas().n
     probability = 0
     for count in range(min(marked, draws) + 1):
-        probability += comb(marked, count) * comb(total - marked, draws - count) / comb(total, draws)
+        ways = comb(marked, count) * comb(total - marked, draws - count)
+        probability += ways / comb(total, draws)
         assert (drawn <= count).mean() == pytest.approx(probability, abs=0.025)
 
 

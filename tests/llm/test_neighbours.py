@@ -19,7 +19,7 @@ from tests.llm.corpus import embeddings
 
 
 def recall(found, vectors: np.ndarray) -> float:
-    """The share of the true 20 nearest that was found, once ranks and scores are seen to be right."""
+    """The share of the true 20 nearest that was found. Ranks and scores must be right."""
     rows, hits = found.orderBy("query_id", "rank").toPandas(), []
     for query in range(0, len(vectors), 20):
         own, scores = rows[rows.query_id == query], vectors @ vectors[query]
@@ -40,7 +40,8 @@ def test_recall_across_shards_with_unequal_lengths(spark):
     random = np.random.default_rng(0)
     vectors = random.normal(size=(1500, 24)) * random.lognormal(size=(1500, 1))
     rules = SearchRules(shard_rows=400, query_rows=30)
-    found = nearest_neighbours(embeddings(spark, enumerate(vectors)), F.expr("vec_id % 20 = 0"), rules)
+    table = embeddings(spark, enumerate(vectors))
+    found = nearest_neighbours(table, F.expr("vec_id % 20 = 0"), rules)
     assert recall(found, vectors) >= 0.95
 
 
@@ -79,7 +80,8 @@ def test_ties_in_a_crowd_of_copies_go_to_the_smaller_ids(spark):
 def test_odd_vectors_take_no_part_and_few_candidates_all_come_back(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [NAN, 1.0], [1.0, float("-inf")]]
     rows = [(10, [1.0, 2.0]), (10, [1.0, 2.0]), (11, [-3.0]), (13, [0.0, 4.0]), (None, [9.0, 9.0])]
-    found = nearest_neighbours(embeddings(spark, [*rows, *enumerate(unusable)]), F.expr("vec_id < 11"))
+    rows += enumerate(unusable)
+    found = nearest_neighbours(embeddings(spark, rows), F.expr("vec_id < 11"))
     assert rows_of(found) == [(10, 1, 13, 8.0), (10, 2, 11, -3.0)]
 
 

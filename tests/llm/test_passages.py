@@ -48,7 +48,7 @@ def test_the_first_chain_is_the_best_one():
 
     random = Random(1)
     for _ in range(100):
-        seeds = [(random.randrange(200), random.randrange(200), random.randint(1, 9)) for _ in range(40)]
+        seeds = [(*random.choices(range(200), k=2), random.randint(1, 9)) for _ in range(40)]
         matches, best = merge_seeds(seeds), {}
         for match in matches:
             best[match] = match.length + max([0, *(best[m] - gap(m, match) for m in best)])
@@ -65,7 +65,8 @@ def test_seeds_merge_only_where_they_touch_on_a_diagonal():
 
 def test_every_shared_run_has_a_shared_seed():
     run = prose(0, 22)
-    texts = [f"{prose(n, n % 7)} {run.upper() if n % 2 else run}\n{prose(-n, n % 5)}" for n in range(35)]
+    runs = enumerate([run, run.upper(), run, run, run] * 7)
+    texts = [f"{prose(n, n % 7)} {shared}\n{prose(-n, n % 5)}" for n, shared in runs]
     batch = pa.record_batch({"doc_id": range(35), "version": [0] * 35, "text": texts})
     seeds = pa.Table.from_batches(sample_seeds(batch, [SeedShape(8, 22)]))
     assert seeds.to_pandas().groupby("seed").doc_id.nunique().max() == 35
@@ -85,7 +86,8 @@ def test_the_sample_loses_every_verbatim_repeat_and_only_true_passages(spark, la
         own = words[row.doc_id]
         removed = {at for passage in row.passages for at in range(passage.start, passage.end)}
         assert removed >= repeated[row.doc_id] and len(removed) == row.removed_words
-        assert row.text.encode().lower().split() == [w for at, w in enumerate(own) if at not in removed]
+        kept = [word for at, word in enumerate(own) if at not in removed]
+        assert row.text.encode().lower().split() == kept
         for source, start, end, source_start, source_end, edits in row.passages:
             assert source < row.doc_id and end - start >= max(50, 5 * edits)
             theirs = words[source][source_start:source_end]
@@ -101,7 +103,7 @@ def test_fifty_words_go_and_forty_nine_stay(spark):
 def test_an_edited_passage_is_one_passage_and_a_long_insert_stays(spark):
     original = prose(3, 200).split()
     # The damage is deliberate: one word replaced, two deleted and one inserted.
-    edited = [*original[:40], "typo", *original[41:80], *original[82:120], "extra", *original[120:160]]
+    edited = [*original[:40], "typo", *original[41:80], *original[82:120], "x", *original[120:160]]
     interrupted = [*original[:100], prose(4, 30), *original[100:]]
     _, fuzzy, split = cleaned(spark, *map(" ".join, (original, edited, interrupted)))
     assert [tuple(passage) for passage in fuzzy.passages] == [(0, 0, 159, 0, 160, 4)]

@@ -36,7 +36,8 @@ def test_each_decision_takes_effect(spark, tmp_path):
     rows += [(0, prose(7, 100).upper(), None, "x"), (70, "1 2 3", "aa", "x"), (71, None, "aa", "y")]
     table = document_table(rows)
     path = tmp_path / "documents.parquet"
-    pq.write_table(table.append_column("n_chars", pc.utf8_length(table["text"]).cast("int64")), path)
+    n_chars = pc.utf8_length(table["text"]).cast("int64")
+    pq.write_table(table.append_column("n_chars", n_chars), path)
     outputs = stage_outputs(spark, spark.read.parquet(str(path)))
 
     ids = {name: sorted(row.doc_id for row in rows) for name, rows in outputs.items()}

@@ -65,7 +65,8 @@ def test_a_huge_group_of_copies_is_split_and_the_documents_move_once(spark, caps
 
 @pytest.mark.parametrize("shards", [1, 3, 20])
 def test_odd_rows(spark, shards):
-    sharded = shard_by_bytes(documents(spark, ODD_DOCUMENTS).withColumnRenamed("lang", "SIZE"), shards)
+    docs = documents(spark, ODD_DOCUMENTS).withColumnRenamed("lang", "SIZE")
+    sharded = shard_by_bytes(docs, shards)
     assert_balanced(sharded.select("size", "shard", "slot").toPandas(), shards)
     sizes = ordered((doc_id, len((text or "").encode()) + 1) for doc_id, text, *_ in ODD_DOCUMENTS)
     assert rows_of(sharded, "doc_id", "size") == sizes
