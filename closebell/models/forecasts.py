@@ -13,14 +13,11 @@ from closebell.operators.indicators import define_indicators, with_indicator_inp
 from closebell.operators.rolling import BY_DATE, TrailingMinimum, TrailingSum, with_trailing
 from closebell.schemas import GAINS
 
-# The forecast blends the mean daily range of the whole history and of these numbers of bars.
+# The forecast starts from the mean daily range of a month, and moves towards these other means.
 _RECENT_RANGES = {"range_5": 5, "range_10": 10, "range_20": 20}
-_RANGES = (*_RECENT_RANGES, "range_all")
-# A day's range beyond this many percent is taken for a bad tick and counts as this much.
-_LARGEST_RANGE = 100
-# The number of examples at which the fitted blend and an even one weigh the same. Windows of
-# neighbouring bars overlap, so this many examples hold only about a thousand independent ones.
-_PRIOR_EXAMPLES = 20_000
+_LEANS = {f"lean_{span}": f"range_{span} - range_20" for span in (5, 10, "all")}
+# Only keeps sums and powers from overflowing a double.
+_LARGEST_LOG = 700
 
 
 def forward_return_regression(
@@ -46,35 +43,50 @@ def forward_return_regression(
     )
 
 
-def forecast_adr(bars: DataFrame, cutoff: date, windows: Windows = Windows()) -> DataFrame:
+def forecast_adr(
+    bars: DataFrame,
+    cutoff: date,
+    windows: Windows = Windows(),
+    bad_tick_factor: float = 8.0,
+    prior_examples: int = 20_000,
+) -> DataFrame:
     """For each bar from ``cutoff`` on, forecast the ADR of the next window of bars.
 
     The model is a log-linear blend of short and long range averages, learnt from the bars before
-    ``cutoff`` alone, and drawn towards an even blend while examples are few. ``actual_adr`` is
-    what came true, where it is known.
+    ``cutoff`` alone. It is relative to the ticker's own level, so no range is too large for it.
+    ``actual_adr`` is what came true, where it is known.
+
+    In those averages a day counts as at most ``bad_tick_factor`` times the geometric mean of its
+    ticker's last month. An even blend weighs as much as ``prior_examples`` examples; their windows
+    overlap, so the default is about a thousand independent ones.
     """
-    history = _range_features(bars.where(F.col("date") < cutoff), windows)
-    examples = history.withColumn("target", F.log1p("actual_adr"))
-    fit = fit_linear(examples, _RANGES, "target")
-    trust = fit.examples / (fit.examples + _PRIOR_EXAMPLES)
-    blend = F.lit(trust * fit.intercept)
+    history = _range_features(bars.where(F.col("date") < cutoff), windows, bad_tick_factor)
+    examples = history.withColumn("target", F.expr("log1p(actual_adr) - range_20"))
+    fit = fit_linear(examples, list(_LEANS), "target")
+    trust = fit.examples / max(fit.examples + prior_examples, 1)
+    blend = F.col("range_20") + trust * fit.intercept
     for name, slope in fit.slopes.items():
-        blend += F.col(name) * (trust * slope + (1 - trust) / len(fit.slopes))
-    predicted = F.least(F.greatest(F.expm1(blend), F.lit(0.0)), F.lit(_LARGEST_RANGE))
+        blend += F.col(name) * (trust * slope + (1 - trust) / (len(_LEANS) + 1))
+    predicted = F.greatest(F.expm1(F.least(blend, F.lit(_LARGEST_LOG))), F.lit(0.0))
     return (
-        _range_features(bars, windows)
+        _range_features(bars, windows, bad_tick_factor)
         .where(F.col("date") >= cutoff)
         .select("ticker", "date", "adr_percent", "actual_adr", predicted.alias("predicted_adr"))
     )
 
 
-def _range_features(bars: DataFrame, windows: Windows) -> DataFrame:
+def _range_features(bars: DataFrame, windows: Windows, bad_tick_factor: float) -> DataFrame:
     sound = without_nan(bars).withColumn("low", F.expr("IF(high >= low AND low > 0, low, NULL)"))
-    percent = "(daily_range_factor - 1) * 100"
-    capped = f"IF({percent} IS NULL, NULL, least(greatest({percent}, 0), {_LARGEST_RANGE}))"
+    log_range = f"least(log1p(greatest((daily_range_factor - 1) * 100, 0)), {_LARGEST_LOG})"
+    usual = f"avg(log_range) OVER ({BY_DATE} ROWS {_RECENT_RANGES['range_20'] - 1} PRECEDING)"
+    excess = f"greatest(log_range - {usual} - ln({bad_tick_factor}), 0)"
     adr = define_indicators(windows)["adr_percent"]
     recent = {name: TrailingSum("day_range", length) for name, length in _RECENT_RANGES.items()}
-    ranges = with_indicator_inputs(sound).withColumn("day_range", F.expr(capped))
+    ranges = (
+        with_indicator_inputs(sound)
+        .withColumn("log_range", F.expr(f"nvl2(daily_range_factor, {log_range}, NULL)"))
+        .withColumn("day_range", F.expr(f"expm1(log_range - {excess})"))
+    )
     return (
         with_trailing(ranges, {"adr_total": adr.window, **recent})
         .withColumn("adr_percent", F.expr(adr.sql("close", "adr_total", adr.window.bars)))
@@ -87,4 +99,5 @@ def _range_features(bars: DataFrame, windows: Windows) -> DataFrame:
             *(f"log1p({name} / {length}) AS {name}" for name, length in _RECENT_RANGES.items()),
         )
         .where("adr_percent IS NOT NULL")
+        .withColumns({name: F.expr(lean) for name, lean in _LEANS.items()})
     )

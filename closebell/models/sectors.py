@@ -1,12 +1,9 @@
 """Sectors predicted from business descriptions, for stocks whose lookup gave none."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.operators.materialize import materialize
+from closebell.operators.materialize import join_side, materialize
 from closebell.operators.ordering import number_rows
 from closebell.operators.profiles import has_name, newest_summaries
 
@@ -20,7 +17,8 @@ def predict_sectors(listings: DataFrame, responses: DataFrame) -> DataFrame:
 
     Of the stocks with a known sector, every fifth by ticker is held out (``split`` is ``test``)
     and the others are learnt from (``train``). Stocks without one are ``unknown``. The model is
-    complement naive Bayes over word counts, which copes with sectors of very uneven size.
+    complement naive Bayes over word counts, which copes with sectors of very uneven size. A text
+    without a known word gets the commonest sector.
     """
     label = F.when(has_name("sector") & F.expr("trim(sector) != ''"), F.col("sector"))
     texts = materialize(
@@ -32,27 +30,51 @@ def predict_sectors(listings: DataFrame, responses: DataFrame) -> DataFrame:
     split = f"""CASE WHEN position IS NULL THEN 'unknown'
                      WHEN position % {HOLD_OUT_EVERY} = 0 THEN 'test'
                      ELSE 'train' END AS split"""
-    in_training = "FILTER (WHERE split = 'train')"
     examples = materialize(
         texts.join(labelled, "ticker", "left").selectExpr("ticker", split, "label", "words")
     ).frame
-    lowest, highest, words = examples.selectExpr(
-        f"min(label) {in_training}", f"max(label) {in_training}", f"sum(size(words)) {in_training}"
-    ).first()
-    if lowest == highest or not words:
-        predicted = examples.withColumn("predicted_sector", F.lit(lowest).cast("string"))
-    else:
-        predicted = _classify(examples)
-    return predicted.select("ticker", "split", "label", "predicted_sector")
-
-
-def _classify(examples: DataFrame) -> DataFrame:
-    stages = [
-        StringIndexer(inputCol="label", outputCol="label_no"),
-        CountVectorizer(inputCol="words", outputCol="features"),
-        NaiveBayes(modelType="complement", labelCol="label_no"),
-    ]
     training = examples.where("split = 'train'")
-    labels, counter, classifier = Pipeline(stages=stages).fit(training).stages
-    names = IndexToString(inputCol="prediction", outputCol="predicted_sector", labels=labels.labels)
-    return names.transform(classifier.transform(counter.transform(examples)))
+    commonest = training.agg(F.mode("label", deterministic=True)).first()[0]
+    predicted = F.coalesce("predicted_sector", F.lit(commonest)).alias("predicted_sector")
+    return examples.join(_classify(examples, training), "ticker", "left").select(
+        "ticker", "split", "label", predicted
+    )
+
+
+def _classify(examples: DataFrame, training: DataFrame) -> DataFrame:
+    """For each text with a known word, the label whose complement explains its words worst.
+
+    The counts stay in a table, so the vocabulary has no limit. Up to a constant, a label's score is
+    a weight for each word that it has seen, plus the log size of its complement for every word.
+    """
+    counts = materialize(
+        training.select("label", F.explode("words").alias("word"))
+        .groupBy("word", "label")
+        .agg(F.expr("count(*) AS n"))
+        .groupBy("word")
+        .agg(F.expr("sum(n) AS total"), F.expr("collect_list(struct(label, n)) AS seen")),
+        words=F.sum("total"),
+    )
+    smoothed_total = (counts.metrics["words"] or 0) + counts.rows
+    labels = join_side(
+        counts.frame.select(F.inline("seen"))
+        .groupBy("label")
+        .agg(F.expr(f"ln({smoothed_total} - sum(n)) AS log_size")),
+        smallest=F.expr("min_by(label, struct(-log_size, label))"),
+    )
+    # Of the labels that have seen none of a text's words only the smallest can win.
+    unseen = F.struct(F.lit(labels.metrics["smallest"]).alias("label"), F.expr("0L AS n"))
+    return (
+        examples.select("ticker", F.explode("words").alias("word"))
+        .join(join_side(counts.frame).frame, "word")
+        .select("ticker", "total", F.inline(F.concat("seen", F.array(unseen))))
+        .groupBy("ticker", "label")
+        .agg(
+            F.expr("sum(ln((total + 1) / (total - n + 1))) AS weight"),
+            F.expr("count_if(n = 0) AS n"),
+        )
+        .join(labels.frame, "label")
+        .withColumn("score", F.expr("weight + log_size * sum(n) OVER (PARTITION BY ticker)"))
+        .groupBy("ticker")
+        .agg(F.expr("min_by(label, struct(-score, label)) AS predicted_sector"))
+    )

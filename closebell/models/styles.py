@@ -1,8 +1,8 @@
 """Clusters of tickers that are alike in price, liquidity and daily range."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.operators.bars import without_nan
@@ -18,7 +18,10 @@ _IS_SOUND = """close > 0 AND volume > 0 AND low > 0 AND high >= low
                AND close * volume + high / low < double('infinity')"""
 # A spread below this is rounding noise in a trait that is really constant.
 _NO_SPREAD = 1e-12
-_MAX_ATTEMPTS = 10
+# Clusters are settled once no more than this share of tickers is nearer to another's mean.
+_STRAY_SHARE = 0.01
+
+Centres = list[list[float]]
 
 
 def style_clusters(bars: DataFrame, clusters: int = 6, min_bars: int = 20) -> DataFrame:
@@ -47,26 +50,49 @@ def style_clusters(bars: DataFrame, clusters: int = 6, min_bars: int = 20) -> Da
     if not scores:
         return traits.frame.selectExpr("*", "0 AS cluster_id")
 
-    assembler = VectorAssembler(inputCols=list(scores), outputCol="features")
-    points = assembler.transform(traits.frame.withColumns(scores))
+    points = traits.frame.withColumn("point", F.array(*scores.values()))
+    kmeans = KMeans(k=clusters, seed=0, tol=0.005)
+    start = kmeans.fit(points.select(array_to_vector("point").alias("features"))).clusterCenters()
+    centres = settle_clusters(points, [centre.tolist() for centre in start], clusters)
+    return points.select("ticker", *TRAITS, nearest_centre(centres).cluster.alias("cluster_id"))
 
-    model = _fit_full_clusters(points, clusters)
-    centres = model.clusterCenters()
-    by_price = sorted(_used_clusters(model), key=lambda cluster: tuple(centres[cluster]))
-    cluster_id = F.array_position(F.lit(by_price), F.col("prediction")).cast("int") - 1
-    return model.transform(points).select("ticker", *TRAITS, cluster_id.alias("cluster_id"))
 
+def settle_clusters(points: DataFrame, centres: Centres, clusters: int) -> Centres:
+    """Improve centres, in ascending order, until their clusters are all filled and settled.
 
-def _fit_full_clusters(points: DataFrame, clusters: int) -> KMeansModel:
-    """K-means can leave a cluster empty; it is then started again from other centres."""
-    for attempt in range(_MAX_ATTEMPTS):
-        kmeans = KMeans(k=clusters, seed=attempt, initSteps=attempt + 2, maxIter=200, tol=0.005)
-        model = kmeans.fit(points)
-        used = len(_used_clusters(model))
-        if used == clusters or used == points.select("features").distinct().count():
-            break
-    return model
+    While one is missing, the largest cluster that has different points gives up its farthest as a
+    new centre. Every step lowers the sum of squared distances, so the loop ends.
+    """
+    axes = range(len(centres[0]))
+    while True:
+        centres = sorted(centres)
+        assigned = points.select("point", nearest_centre(centres).alias("own"))
+        found = (
+            assigned.groupBy("own.cluster")
+            .agg(
+                F.array(*(F.avg(F.col("point")[axis]) for axis in axes)).alias("mean"),
+                F.expr("count(*) AS size"),
+                F.expr("min(point) != max(point) AND max(own.distance) > 0 AS can_split"),
+                F.expr("max_by(point, struct(own.distance, point)) AS farthest"),
+            )
+            .collect()
+        )
+        means = [cluster.mean for cluster in sorted(found)]
+        splittable = [(cluster.size, cluster.farthest) for cluster in found if cluster.can_split]
+        if len(means) < clusters and splittable:
+            means.append(max(splittable)[1])
+        elif len(means) == len(centres):
+            strays = assigned.where(nearest_centre(means).cluster != F.col("own.cluster")).count()
+            if strays <= _STRAY_SHARE * sum(cluster.size for cluster in found):
+                return centres
+        centres = means
 
 
-def _used_clusters(model: KMeansModel) -> list[int]:
-    return [cluster for cluster, size in enumerate(model.summary.clusterSizes) if size]
+def nearest_centre(centres: Centres) -> Column:
+    """A struct of the ``cluster`` that a ``point`` is nearest to, and the squared ``distance``."""
+    distances = (
+        " + ".join(f"pow(point[{axis}] - {value!r}D, 2)" for axis, value in enumerate(centre))
+        for centre in centres
+    )
+    options = (f"struct({sql} AS distance, {n} AS cluster)" for n, sql in enumerate(distances))
+    return F.expr(f"array_min(array({', '.join(options)}))")

@@ -13,7 +13,8 @@ from closebell.operators.bars import without_nan
 from closebell.operators.rolling import BY_DATE
 from closebell.schemas import BAR_COLUMNS, BAR_KEY, PRICES
 
-_SMALLEST_SPLIT = 1.15
+# A smaller re-basing, such as a stock dividend, is hard to tell from an overnight move.
+SMALLEST_SPLIT = 1.15
 # How far, as a log ratio, the market may move overnight on the day of a split.
 _OVERNIGHT_MOVE = 0.25
 # Prices are quoted in cents, so ratios of them are this inexact.
@@ -31,21 +32,23 @@ _STEP = f"""
 _JUMP = f"""
     try_divide(lag(IF(close > 0, close, NULL)) IGNORE NULLS OVER ({BY_DATE}),
                IF(open > 0, open, close))"""
-_IS_SPLIT = f"""
-    abs(ln(step)) >= ln({_SMALLEST_SPLIT})
-    AND abs(ln(jump / step)) < least({_OVERNIGHT_MOVE}, abs(ln(jump)))"""
+_SIGNS_AGREE = f"abs(ln(jump / step)) < least({_OVERNIGHT_MOVE}, abs(ln(jump)))"
 
 
-def find_splits(bars: DataFrame, newest: DataFrame) -> DataFrame:
+def find_splits(
+    bars: DataFrame, newest: DataFrame, smallest_split: float = SMALLEST_SPLIT
+) -> DataFrame:
     """One row per split: the first ``date`` on the new basis and the new shares per old one."""
     return (
-        _with_split_ratio(bars, newest)
+        _with_split_ratio(bars, newest, smallest_split)
         .where("split_ratio IS NOT NULL")
         .select(*BAR_KEY, "split_ratio")
     )
 
 
-def adjust_for_splits(bars: DataFrame, newest: DataFrame) -> DataFrame:
+def adjust_for_splits(
+    bars: DataFrame, newest: DataFrame, smallest_split: float = SMALLEST_SPLIT
+) -> DataFrame:
     """Put every bar on the share basis of its ticker's last bar.
 
     Prices are divided, and the volume is multiplied, by ``split_factor``: the product of the
@@ -56,7 +59,7 @@ def adjust_for_splits(bars: DataFrame, newest: DataFrame) -> DataFrame:
     so_far = ratios.over(history.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     overall = ratios.over(history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return (
-        _with_split_ratio(bars, newest)
+        _with_split_ratio(bars, newest, smallest_split)
         .withColumn("split_factor", overall / so_far)
         .selectExpr(
             *BAR_KEY,
@@ -68,7 +71,8 @@ def adjust_for_splits(bars: DataFrame, newest: DataFrame) -> DataFrame:
     )
 
 
-def _with_split_ratio(bars: DataFrame, newest: DataFrame) -> DataFrame:
+def _with_split_ratio(bars: DataFrame, newest: DataFrame, smallest_split: float) -> DataFrame:
+    is_split = f"abs(ln(step)) >= ln({smallest_split}) AND {_SIGNS_AGREE}"
     delivered = newest.selectExpr(
         *BAR_KEY, *(f"{name} AS feed_{name}" for name in ("open", "close", "volume"))
     )
@@ -82,7 +86,7 @@ def _with_split_ratio(bars: DataFrame, newest: DataFrame) -> DataFrame:
         )
         .selectExpr(*BAR_COLUMNS, f"{_BASIS} AS basis")
         .selectExpr(*BAR_COLUMNS, f"{_STEP} AS step", f"{_JUMP} AS jump")
-        .selectExpr(*BAR_COLUMNS, f"IF({_IS_SPLIT}, {_simple_ratio('step')}, NULL) AS split_ratio")
+        .selectExpr(*BAR_COLUMNS, f"IF({is_split}, {_simple_ratio('step')}, NULL) AS split_ratio")
     )
 
 

@@ -10,7 +10,7 @@ from closebell.models.corruption import corruption_scores
 from closebell.models.factor import market_factor
 from closebell.models.forecasts import forecast_adr
 from closebell.models.sectors import predict_sectors
-from closebell.models.styles import TRAITS, style_clusters
+from closebell.models.styles import TRAITS, settle_clusters, style_clusters
 from closebell.queries import models, models_sql
 from closebell.queries.dataset import read_bars
 from closebell.schemas import PROFILE_RESPONSES
@@ -75,6 +75,21 @@ def test_the_range_forecast_beats_the_current_range_on_later_bars(spark, data_di
     assert errors.predicted_adr < errors.adr_percent
 
 
+@pytest.mark.parametrize("data_dir", ["sample_dir", "large_sample_dir"], indirect=True)
+def test_the_range_forecast_follows_a_wild_ticker_and_shrugs_off_a_bad_high(spark, data_dir):
+    penny = [(*row[:2], 0.02, 0.03, 0.01, 0.02, 100) for row in history("penny", [1.0] * 500)]
+    ticked = history("ticked", [8.0] * 500)
+    # One high is deliberately a hundred times too large.
+    ticked[-60] = (*ticked[-60][:3], 900.0, *ticked[-60][4:])
+    bars = read_bars(spark, data_dir).union(frame(spark, PLAIN_BARS, penny + ticked))
+    rows = forecast_adr(bars, date(2025, 1, 1)).toPandas()
+    errors = rows[["predicted_adr", "adr_percent"]].sub(rows.actual_adr, axis=0).abs()
+    for counted in (errors, errors[rows.ticker != "ticked"]):
+        assert counted.predicted_adr.mean() < counted.adr_percent.mean()
+    assert rows.predicted_adr[rows.ticker == "penny"].between(180, 220).all()
+    assert rows.predicted_adr[rows.ticker == "ticked"].max() < 30
+
+
 def test_the_range_forecast_does_not_look_ahead(spark, sample_dir):
     bars, cutoff, until = read_bars(spark, sample_dir), date(2025, 1, 1), "date < '2025-01-15'"
     assert_same_rows(
@@ -113,6 +128,12 @@ def test_few_distinct_tickers_each_get_a_cluster(spark, prices):
     assert [cluster for _, cluster in clusters] == [sorted(set(prices)).index(p) for p in prices]
 
 
+def test_hopeless_first_centres_still_end_in_full_settled_clusters(spark):
+    points = spark.range(40).selectExpr("array(pow(10, id % 4) + id / 1000) AS point")
+    centres = settle_clusters(points, [[-5.0], [-6.0], [-6.0]], clusters=4)
+    assert np.ravel(centres) == pytest.approx([1, 10, 100, 1000], rel=0.5, abs=5)
+
+
 @with_rows
 def test_sector_examples_are_split_by_ticker_order(spark, data_dir):
     expected = run_sql(models_sql.SECTOR_EXAMPLES, data_dir)
@@ -122,9 +143,25 @@ def test_sector_examples_are_split_by_ticker_order(spark, data_dir):
     assert set(rows.predicted_sector) <= set(rows.label[rows.split == "train"])
 
 
-def test_sectors_of_held_out_stocks_are_mostly_right(spark, large_sample_dir):
-    held_out = models.sector_from_summary(spark, large_sample_dir).where("split = 'test'")
-    assert held_out.selectExpr("avg(int(label = predicted_sector))").first()[0] > 0.8
+def test_sectors_beat_the_commonest_label_on_learnt_and_held_out_stocks(spark, large_sample_dir):
+    rows = models.sector_from_summary(spark, large_sample_dir).toPandas()
+    commonest = rows.label[rows.split == "train"].mode()[0]
+    for split in ("train", "test"):
+        own = rows[rows.split == split]
+        accuracy = (own.label == own.predicted_sector).mean()
+        assert accuracy > max(0.8, (own.label == commonest).mean() + 0.2)
+
+
+def test_the_rarest_word_of_a_huge_vocabulary_still_counts(spark):
+    # The descriptions are made up for the test.
+    filler = " ".join(f"w{number}" for number in range(270_000))
+    texts = {"A": f"{filler} oil", "B": f"{filler} chips", "C": "oil", "D": "chips"}
+    answers = [response(ord(name), name, json.dumps({"summary": texts[name]})) for name in texts]
+    listings = [listing("A", "Energy"), listing("B", "Tech"), listing("C"), listing("D")]
+    predicted = predict_sectors(
+        frame(spark, PLAIN_LISTINGS, listings), frame(spark, PROFILE_RESPONSES, answers)
+    )
+    assert rows_of(predicted, "ticker", "predicted_sector")[2:] == [("C", "Energy"), ("D", "Tech")]
 
 
 @pytest.mark.parametrize(
