@@ -1,7 +1,9 @@
 """Tickers of one industry whose returns move together.
 
 The Pearson correlation of two tickers is taken over just the dates that both have. No sketch
-bounds that from above, so the search is exhaustive within an industry, tile by tile.
+bounds that from above, so the search is exhaustive within an industry, tile by tile. Two things
+shorten it without losing a link. Tickers with identical returns, *clones*, are compared as one.
+And all sums but the cross products are taken once per distinct calendar, not once per ticker.
 """
 
 from collections.abc import Callable
@@ -21,6 +23,7 @@ from closebell.operators.tiles import BLOCK_ROWS, TILE, Tile, assign_tiles
 
 # Below this share of the sum of squares, a variance has lost too many digits to be trusted.
 _CANCELLATION = 1e-4
+_PAIRS_PER_STEP = 2048
 
 _PAIRS = "ticker_a string, ticker_b string, industry string, common_dates long, correlation double"
 _FOREST = "ticker string, root string, links long"
@@ -35,6 +38,14 @@ class LinkRules:
     block_rows: int = BLOCK_ROWS
 
 
+@dataclass(frozen=True)
+class _Series:
+    """The ``distinct`` series, each under its first ticker, and the tickers that are ``clones``."""
+
+    distinct: DataFrame
+    clones: DataFrame
+
+
 def correlated_pairs(
     bars: DataFrame, listings: DataFrame, rules: LinkRules = LinkRules()
 ) -> DataFrame:
@@ -52,7 +63,25 @@ def correlated_pairs(
             }
         )
 
-    return _per_tile(bars, listings, rules, emit_pairs, _PAIRS)
+    series = _distinct_series(bars, listings, rules)
+    among_clones = series.distinct.where("copies > 1").selectExpr(
+        "ticker", "ticker", "industry", "size(days)", "1D"
+    )
+    links = _per_tile(series.distinct, rules, emit_pairs, _PAIRS).union(among_clones)
+    for side in "ab":
+        clones = series.clones.toDF(f"ticker_{side}", side)
+        links = links.join(clones, f"ticker_{side}", "left")
+        links = links.withColumn(side, F.coalesce(side, f"ticker_{side}"))
+        if side == "a":
+            # The pairs of one large set of clones are then written by many tasks.
+            links = links.repartition(bars.sparkSession.sparkContext.defaultParallelism, "a")
+    return links.where("ticker_a != ticker_b OR a < b").selectExpr(
+        "least(a, b) AS ticker_a",
+        "greatest(a, b) AS ticker_b",
+        "industry",
+        "common_dates",
+        "correlation",
+    )
 
 
 def comovement_groups(
@@ -61,63 +90,97 @@ def comovement_groups(
     """Every linked ticker with the group that chains of links tie it into.
 
     A tile reports one edge per ticker, to the first ticker it reaches within the tile, so even
-    an industry in which everything is linked gives few rows.
+    an industry in which everything is linked gives few rows. Clones are only counted.
     """
 
     def emit_forest(rows: pa.Table) -> pa.Table:
         tile = Tile.of(rows)
         a, b = tile.pairs(_links(tile, rules)[0])
-        links = np.bincount(np.concatenate([a, b]), minlength=rows.num_rows)
+        copies = np.asarray(tile.members["copies"])[np.concatenate([b, a])]
+        links = np.bincount(np.concatenate([a, b]), copies, rows.num_rows).astype(np.int64)
         tickers = tile.members["ticker"]
         roots = tickers.take(local_components(rows.num_rows, a, b))
         return pa.table({"ticker": tickers, "root": roots, "links": links}).filter(links > 0)
 
-    forest = materialize(_per_tile(bars, listings, rules, emit_forest, _FOREST)).frame
-    groups = connected_components(forest.select("ticker", "root")).toDF("ticker", "group_ticker")
-    sizes = join_side(groups.groupBy("group_ticker").agg(F.expr("count(*) AS group_size")))
-    return (
-        groups.join(sizes.frame, "group_ticker")
-        .join(forest.groupBy("ticker").agg(F.expr("sum(links) AS links")), "ticker")
-        .select("ticker", "group_ticker", "group_size", "links")
+    series = _distinct_series(bars, listings, rules)
+    among_clones = series.distinct.where("copies > 1").selectExpr("ticker", "ticker", "copies - 1")
+    forest = materialize(
+        _per_tile(series.distinct, rules, emit_forest, _FOREST).union(among_clones)
+    ).frame
+    groups = connected_components(forest.select("ticker", "root")).toDF("first", "group_ticker")
+    members = materialize(
+        forest.groupBy(F.col("ticker").alias("first"))
+        .agg(F.expr("sum(links) AS links"))
+        .join(groups, "first", "left")
+        .join(series.clones, "first", "left")
+        .withColumns({name: F.coalesce(name, "first") for name in ("ticker", "group_ticker")})
+    ).frame
+    sizes = join_side(members.groupBy("group_ticker").agg(F.expr("count(*) AS group_size")))
+    return members.join(sizes.frame, "group_ticker").select(
+        "ticker", "group_ticker", "group_size", "links"
     )
 
 
-def _per_tile(
-    bars: DataFrame,
-    listings: DataFrame,
-    rules: LinkRules,
-    emit: Callable[[pa.Table], pa.Table],
-    schema: str,
-) -> DataFrame:
+def _distinct_series(bars: DataFrame, listings: DataFrame, rules: LinkRules) -> _Series:
     members = listings.where(has_name("industry")).select("ticker", "industry")
-    series = return_series(only_tickers(bars, members)).where(
-        f"size(days) >= {rules.min_common_dates} AND array_min(returns) < array_max(returns)"
-    )
-    return (
-        series.join(assign_tiles(members, ["industry"], rules.block_rows), "ticker")
-        .groupBy("industry", *TILE)
-        .applyInArrow(emit, schema)
+    digest = "struct(xxhash64(industry, days, returns), xxhash64(returns, days, industry))"
+    series = materialize(
+        return_series(only_tickers(bars, members))
+        .where(f"size(days) >= {rules.min_common_dates}")
+        .where("array_min(returns) < array_max(returns)")
+        .join(members, "ticker")
+        .withColumn("digest", F.expr(digest))
+    ).frame
+    cloned = series.groupBy("digest").agg(F.expr("min(ticker) first"), F.expr("count(*) copies"))
+    cloned = join_side(cloned.where("copies > 1"))
+    marked = series.join(cloned.frame, "digest", "left").drop("digest")
+    return _Series(
+        marked.where("nvl(first, ticker) = ticker").drop("first").fillna(1, ["copies"]),
+        marked.where("first IS NOT NULL").select("first", "ticker"),
     )
 
 
+def _per_tile(
+    series: DataFrame, rules: LinkRules, emit: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    tiles = assign_tiles(series, ["industry"], rules.block_rows)
+    return tiles.groupBy("industry", *TILE).applyInArrow(emit, schema)
+
+
 def _links(tile: Tile, rules: LinkRules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Left-by-right matrices: which pairs are linked, their common dates, their correlation."""
-    _, values, present = to_matrix(tile.members)
-    x, has_x = values[tile.left], present[tile.left]
-    y, has_y = values[tile.right].T, present[tile.right].T
-    common = has_x @ has_y
-    sum_x, sum_y = x @ has_y, has_x @ y
-    squares_x, squares_y = x**2 @ has_y, has_x @ y**2
+    _, returns, present = to_matrix(tile.members)
+    # A correlation ignores a shift, and centred values lose fewer digits in the sums.
+    values = returns - present * (returns.sum(axis=1) / present.sum(axis=1))[:, None]
+    packed = np.packbits(present > 0, axis=1)
+    patterns = packed.view(f"V{packed.shape[1]}").ravel()
+    _, firsts, calendar_of = np.unique(patterns, return_index=True, return_inverse=True)
+    calendars = present[firsts].T
+
+    def over_common_dates(terms: np.ndarray, side: np.ndarray, other: np.ndarray) -> np.ndarray:
+        used, columns = np.unique(calendar_of[other], return_inverse=True)
+        return (terms[side] @ calendars[:, used]).take(columns, axis=1)
+
+    left, right, squares = tile.left, tile.right, values**2
+    common = over_common_dates(present, left, right)
+    sum_x, squares_x = (over_common_dates(terms, left, right) for terms in (values, squares))
+    sum_y, squares_y = (over_common_dates(terms, right, left).T for terms in (values, squares))
     eligible = tile.wanted & (common >= rules.min_common_dates) & (squares_x > 0) & (squares_y > 0)
     with np.errstate(divide="ignore", invalid="ignore"):
         spread_x, spread_y = squares_x - sum_x**2 / common, squares_y - sum_y**2 / common
-        correlation = (x @ y - sum_x * sum_y / common) / np.sqrt(spread_x * spread_y)
-    inexact = (spread_x < _CANCELLATION * squares_x) | (spread_y < _CANCELLATION * squares_y)
-    for i, j in zip(*np.nonzero(eligible & inexact)):
-        both = has_x[i] * has_y[:, j] > 0
-        correlation[i, j] = _pearson(x[i, both], y[both, j])
+        covariation = values[left] @ values[right].T - sum_x * sum_y / common
+        correlation = covariation / np.sqrt(spread_x * spread_y)
+        inexact = (spread_x < _CANCELLATION * squares_x) | (spread_y < _CANCELLATION * squares_y)
+        doubtful = np.argwhere(eligible & inexact)
+        for start in range(0, len(doubtful), _PAIRS_PER_STEP):
+            i, j = doubtful[start : start + _PAIRS_PER_STEP].T
+            both = present[left[i]] * present[right[j]]
+            x, y = _deviations(returns[left[i]], both), _deviations(returns[right[j]], both)
+            correlation[i, j] = np.vecdot(x, y) / np.sqrt(np.vecdot(x, x) * np.vecdot(y, y))
     return eligible & (correlation >= rules.min_correlation), common, np.minimum(correlation, 1)
 
 
-def _pearson(x: np.ndarray, y: np.ndarray) -> float:
-    return np.corrcoef(x, y)[0, 1] if np.ptp(x) and np.ptp(y) else np.nan
+def _deviations(rows: np.ndarray, counted: np.ndarray) -> np.ndarray:
+    """Each row less its mean over the counted dates. One that is constant there gives all zeros."""
+    shifted = (rows - np.take_along_axis(rows, counted.argmax(axis=1)[:, None], axis=1)) * counted
+    return shifted - counted * (shifted.sum(axis=1) / counted.sum(axis=1))[:, None]

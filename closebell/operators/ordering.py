@@ -128,7 +128,9 @@ def _size(group: WindowSpec) -> Column:
 
 
 def _number_groups(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
-    return _number_across_slices(df, [*by, *order]).frame.withColumn("_group", F.struct(*by))
+    # Sampling the range boundaries would otherwise compute the input a second time.
+    rows = materialize(df).frame
+    return _number_across_slices(rows, [*by, *order]).frame.withColumn("_group", F.struct(*by))
 
 
 def _number_across_slices(df: DataFrame, order: Order) -> Materialized:

@@ -1,9 +1,11 @@
 """Pair searches and connected components against brute force."""
 
+from collections import Counter
 from itertools import combinations
 from random import Random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from closebell.operators.components import connected_components, local_components
@@ -43,6 +45,31 @@ def test_steady_growth_links_only_where_its_wobble_does(spark):
     assert rows_of(correlated_pairs(bars, listings)) == [("A", "B", "Bonds", 130, pytest.approx(1))]
 
 
+def test_ragged_cloned_and_nearly_constant_series_equal_brute_force(spark, any_size):
+    random, bars = np.random.default_rng(3), []
+    theme, wobble = random.normal(0, 0.02, 200), random.normal(0, 1e-9, 200)
+    for number in range(24):
+        moves = theme + random.normal(0, 0.004 * (1 + number % 4), 200)
+        if number % 6 == 0:
+            moves = np.concatenate([theme[:20], 0.01 + wobble[20:] * (number > 0)])
+        closes = np.exp(np.cumsum(moves)).tolist()[number * 3 :]
+        for copy in range(1 + 3 * (number % 5 == 0)):
+            bars += [row for row in history(f"T{number}-{copy}", closes) if row[1].day != number]
+
+    closes = pd.DataFrame(bars).set_index([0, 1])[5]
+    returns = np.log(closes / closes.groupby(level=0).shift()).unstack(0)
+    correlations, expected = returns.corr(min_periods=126), []
+    for a, b in combinations(returns.columns, 2):
+        if correlations[a][b] >= 0.8:
+            common = len(returns[[a, b]].dropna())
+            expected.append((a, b, "Oil", common, pytest.approx(correlations[a][b])))
+    listings = frame(spark, PLAIN_LISTINGS, [listing(name, None, "Oil") for name in returns])
+    inputs = (frame(spark, PLAIN_BARS, bars), listings, LinkRules(block_rows=8))
+    assert rows_of(correlated_pairs(*inputs)) == expected
+    links = Counter(name for pair in expected for name in pair[:2])
+    assert dict(rows_of(comovement_groups(*inputs), "ticker", "links")) == links
+
+
 def test_similar_tickers_are_true_pairs_and_nearly_all_of_them(spark, data_dir):
     vectors = unit_returns(data_dir)
     cosines = np.triu(vectors.to_numpy() @ vectors.to_numpy().T, k=1)
