@@ -6,6 +6,7 @@ from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass
 from datetime import date
+from itertools import islice
 from typing import Any, get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,10 +45,12 @@ COMMANDS: dict[str, Callable[..., JobResult | StreamingQuery]] = {
     "retry-profiles": listings.retry_failed_profiles,
     "refresh": prices.refresh_bars,
     "refresh-panels": prices.refresh_bars_from_panels,
+    "load-wide": prices.load_wide_downloads,
     "reload": prices.reload_all_bars,
     "upsert": prices.upsert_revised_bars,
     "conform": prices.conform_feed,
     "screen": screening.screen_and_export,
+    "report": screening.export_report,
     "inspect": screening.inspect_tickers,
     "audit": maintenance.audit_history,
     "find-rebased": maintenance.find_rebased_histories,
@@ -66,6 +69,12 @@ COMMANDS: dict[str, Callable[..., JobResult | StreamingQuery]] = {
     "query": run_query,
 }
 
+_SCREENS = ("screen", "nightly", "cold-start")
+# Reports are printed whole. Of any other result only the first rows are, unless --show asks.
+_REPORTS = (*_SCREENS, "report", "inspect")
+_PREVIEW_ROWS = 50
+_ROWS_PER_PAGE = 1000
+
 _HELP = {
     "primary": "the main exchange's symbol directory, a text file or a folder of them",
     "other": "the other exchanges' symbol directory",
@@ -73,7 +82,8 @@ _HELP = {
     "responses": "the landed company lookups, as JSON lines",
     "feed": "the landed price downloads, as Parquet",
     "panels": "the landed wide price downloads, as Parquet",
-    "output": "the folder for watchlists and repair lists",
+    "downloads": "the landed Parquet or CSV files with columns like Close__ABC",
+    "output": "the folder for watchlists, reports and repair lists",
     "landing": "the folder that the stream watches",
     "progress": "the folder in which the stream records its progress",
     "interval": "keep running, with a batch every so often, like '5 minutes'",
@@ -94,8 +104,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if options.save:
         result.rows.write.parquet(options.save)
-    if options.show:
-        _for_reading(options.command, result.rows).show(options.show, truncate=False)
+    rows = _for_reading(options.command, result.rows)
+    if options.show is None:
+        _print_all(rows)
+    elif options.show:
+        rows.show(options.show, truncate=False)
 
 
 def build_parser() -> ArgumentParser:
@@ -108,7 +121,9 @@ def build_parser() -> ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         _add_options(command, job)
         if inspect.signature(job).return_annotation is JobResult:
-            command.add_argument("--show", type=int, default=50, metavar="N", help="rows to print")
+            rows = None if name in _REPORTS else _PREVIEW_ROWS
+            text = f"rows to print (default: {rows or 'all'})"
+            command.add_argument("--show", type=int, default=rows, metavar="N", help=text)
             command.add_argument("--save", metavar="FOLDER", help="write all rows there as Parquet")
     return parser
 
@@ -165,9 +180,18 @@ def _call(target: Callable, options: Namespace, spark: SparkSession) -> Any:
 
 
 def _for_reading(command: str, rows: DataFrame) -> DataFrame:
-    if command in ("screen", "nightly", "cold-start"):
+    if command in _SCREENS:
         return format_results(rows).orderBy("position")
     if command == "inspect":
         described = rows.select("ticker", "status", "sector", "industry")
         return described.join(format_inspection(rows), "ticker", "left").orderBy("ticker")
     return rows
+
+
+def _print_all(rows: DataFrame) -> None:
+    """Print aligned pages, fetching one partition at a time."""
+    remaining = (tuple(map(str, row)) for row in rows.toLocalIterator())
+    while page := list(islice(remaining, _ROWS_PER_PAGE)):
+        widths = [max(map(len, column)) for column in zip(rows.columns, *page)]
+        for cells in (rows.columns, *page):
+            print("  ".join(map(str.ljust, cells, widths)).rstrip())

@@ -31,5 +31,25 @@ def holds_string(parsed: str, key: str) -> Column:
     return F.schema_of_variant(_top_level_value(parsed, key)) == "STRING"
 
 
+def top_level_array(parsed: str, key: str) -> Column:
+    """The elements of the array under a top-level key as variants; null for any other value."""
+    return F.try_variant_get(parsed, f"$[0].{key}", "array<variant>")
+
+
+def string_member(element: Column, key: str) -> Column:
+    """The JSON string under an object's key; null for any other value."""
+    return _typed_member(element, key, "STRING", "string")
+
+
+def number_member(element: Column, key: str) -> Column:
+    """The JSON number under an object's key; null for any other value."""
+    return _typed_member(element, key, "BIGINT|DECIMAL|DOUBLE", "double")
+
+
+def _typed_member(element: Column, key: str, json_types: str, sql_type: str) -> Column:
+    found = F.schema_of_variant(F.try_variant_get(element, f"$.{key}", "variant"))
+    return F.when(found.rlike(f"^({json_types})"), F.try_variant_get(element, f"$.{key}", sql_type))
+
+
 def _top_level_value(parsed: str, key: str) -> Column:
     return F.try_variant_get(parsed, f"$[0].{key}", "variant")

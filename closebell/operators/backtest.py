@@ -4,7 +4,7 @@ Indicators are computed once. A bar's last known values hold until the ticker's
 criteria are tested per bar, and only the bars that pass are spread over the days they cover.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.config import ScreenRules
@@ -85,6 +85,55 @@ def forward_returns(
     )
 
 
+def portfolio_history(
+    bars: DataFrame, listings: DataFrame, rules: ScreenRules = ScreenRules()
+) -> DataFrame:
+    """Hold each day's leaders in equal weights until the next close, or cash if there are none.
+
+    Gives every market day but the first its ``holdings``, ``daily_return``, compounded ``equity``,
+    ``drawdown`` from the highest equity so far, and ``turnover``, the share of the portfolio that
+    is traded at its close. A price is the latest positive close. There are no costs.
+    """
+    calendar = market_days(bars)
+    price = f"last(IF(nanvl(close, 0) > 0, close, NULL)) IGNORE NULLS OVER ({_SO_FAR}) AS price"
+    priced = bars.selectExpr("*", price).selectExpr("*", f"lead(price) OVER ({BY_DATE}) AS later")
+    candidates = _daily_candidates(priced, listings, rules, calendar).selectExpr(
+        "*", "IF(day_no = until_day_no, nvl(later / price - 1, 0), 0) AS next_return"
+    )
+    held_before = "lag(day_no) OVER (PARTITION BY ticker ORDER BY day_no) = day_no - 1"
+    picks = (
+        screen_within(candidates, ["day_no"], keep=["next_return"])
+        .candidates.where("selected")
+        .selectExpr("day_no", "next_return", f"{held_before} AS stays")
+    )
+    # From here on there is one row per market day, which a single window can hold.
+    days = (
+        picks.unionByName(calendar.select("day_no", "date"), allowMissingColumns=True)
+        .groupBy("day_no")
+        .agg(
+            F.expr("max(date) AS date"),
+            F.expr("count(next_return) AS picks"),
+            F.expr("count_if(stays) AS stayed"),
+            F.expr("nvl(avg(next_return), 0) AS next_return"),
+        )
+    )
+    so_far = Window.orderBy("day_no")
+    return (
+        days.withColumn("holdings", F.lag("picks").over(so_far))
+        .withColumn("daily_return", F.lag("next_return").over(so_far))
+        .where("day_no > 0")
+        .withColumn("equity", F.product(1 + F.col("daily_return")).over(so_far))
+        .selectExpr(
+            "date",
+            "holdings",
+            "daily_return",
+            "equity",
+            "1 - equity / greatest(max(equity) OVER (ORDER BY day_no), 1) AS drawdown",
+            "nvl(1 - try_divide(stayed, greatest(picks, holdings)), 0) AS turnover",
+        )
+    )
+
+
 def _daily_candidates(
     bars: DataFrame, listings: DataFrame, rules: ScreenRules, calendar: DataFrame
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import week_start
-from closebell.operators.materialize import join_side, materialize
+from closebell.operators.materialize import JoinSide, join_side, materialize
 from closebell.operators.rolling import BY_DATE
 from closebell.schemas import BAR_COLUMNS, LISTING_VALUES, PRICES
 
@@ -74,7 +74,16 @@ def only_tickers(df: DataFrame, tickers: Tickers) -> DataFrame:
     """Keep the rows of the given tickers. Names given directly are pushed down to the scan."""
     if isinstance(tickers, DataFrame):
         return df.join(tickers.select("ticker"), "ticker", "left_semi")
-    return df.where(F.col("ticker").isin(_names(tickers)))
+    # One SQL text of hex literals needs no escaping, and no call to the JVM for each name.
+    names = ", ".join(f"string(X'{name.encode().hex()}')" for name in _names(tickers))
+    return df.where(f"ticker IN ({names})" if names else "FALSE")
+
+
+def lookup_keys(tickers: JoinSide, most_names: int = 500) -> Tickers:
+    """Distinct tickers as names, which scans can skip by, or as a frame if there are many."""
+    if tickers.rows > most_names:
+        return tickers.frame
+    return [row.ticker for row in tickers.frame.where("ticker IS NOT NULL").collect()]
 
 
 def lookup_bars(bars: DataFrame, listings: DataFrame, tickers: DataFrame) -> DataFrame:

@@ -27,10 +27,10 @@ def has_bad_key() -> Column:
     return F.isnull("ticker") | F.isnull(iso_date("date"))
 
 
-def usable_rows(feed: DataFrame, as_of: date | Column) -> DataFrame:
-    """The rows with a ticker, an open and a real date up to ``as_of``, with that date typed."""
-    # Tested as text, the date limit reaches the scan and the pattern is matched only once.
-    in_time = F.col("date") <= F.lit(as_of).cast("string")
+def usable_rows(feed: DataFrame, as_of: date | Column, since: date = date.min) -> DataFrame:
+    """The rows with a ticker, an open and a real date from ``since`` to ``as_of``, now typed."""
+    # Tested as text, the date limits reach the scan and the pattern is matched only once.
+    in_time = F.col("date").between(str(since), F.lit(as_of).cast("string"))
     return (
         without_nan(feed.where(looks_like_iso_date("date") & in_time))
         .withColumn("date", F.expr("try_cast(date AS DATE)"))

@@ -5,6 +5,7 @@ A ticker's *mark* is the date of its last stored bar. A listed ticker is ``new``
 """
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,15 +76,26 @@ def download_requests(plan: DataFrame) -> DataFrame:
 
 
 def due_tickers(listings: DataFrame, marks: DataFrame, rules: LoadRules) -> JoinSide:
-    """The new and stale tickers with the first date that each lacks, and their two counts."""
+    """The new and stale tickers with the first date that each lacks."""
     due = _first_missing_dates(listings, marks, rules).where("status != 'current'")
     return join_side(
         due,
         new_tickers=F.expr("count_if(status = 'new')"),
         stale_tickers=F.expr("count_if(status = 'stale')"),
+        first_wanted=F.expr(f"string(min(greatest(first_missing, DATE '{date.min}')))"),
     )
 
 
+def due_counts(due: JoinSide) -> dict[str, int]:
+    """The numbers of new and of stale tickers."""
+    return {name: due.metrics[name] for name in ("new_tickers", "stale_tickers")}
+
+
+def first_wanted_date(due: JoinSide, rules: LoadRules) -> date:
+    """The date before which no delivery is of use to a due ticker."""
+    return date.fromisoformat(due.metrics["first_wanted"] or str(rules.as_of))
+
+
 def missing_bars(rows: DataFrame, due: JoinSide, reduce: Reducer = newest_bars) -> DataFrame:
     """The delivered bars that the due tickers lack, with the ticker's ``status``.
 
@@ -91,8 +103,8 @@ def missing_bars(rows: DataFrame, due: JoinSide, reduce: Reducer = newest_bars)
     before that shuffle. A large one is joined after it, when no ticker is hot any more.
     """
     if due.is_broadcast:
-        rows = _from_first_missing_date(rows, due).drop("status")
-    return _from_first_missing_date(reduce(rows), due)
+        rows = _from_first_missing_date(rows, due.frame).drop("status")
+    return _from_first_missing_date(reduce(rows), due.frame)
 
 
 def first_deliveries(
@@ -103,10 +115,10 @@ def first_deliveries(
     Each download moves the ticker's mark, so a bar gets in only with its first delivery, and
     only if no earlier download brought a later date.
     """
-    wanted = join_side(_first_missing_dates(listings, marks, rules))
+    wanted = _first_missing_dates(listings, marks, rules)
     later_dates = "PARTITION BY ticker ORDER BY date DESC ROWS UNBOUNDED PRECEDING"
     return (
-        missing_bars(rows, wanted, _oldest_bars)
+        _from_first_missing_date(_oldest_bars(rows), wanted)
         .selectExpr("* EXCEPT (status)", f"min(download_id) OVER ({later_dates}) AS first_to_reach")
         .where("download_id = first_to_reach")
         .drop("first_to_reach")
@@ -186,8 +198,8 @@ def _first_missing_dates(listings: DataFrame, marks: DataFrame, rules: LoadRules
     )
 
 
-def _from_first_missing_date(rows: DataFrame, due: JoinSide) -> DataFrame:
-    return rows.join(due.frame, "ticker").where("date >= first_missing").drop("first_missing")
+def _from_first_missing_date(rows: DataFrame, due: DataFrame) -> DataFrame:
+    return rows.join(due, "ticker").where("date >= first_missing").drop("first_missing")
 
 
 def _oldest_bars(rows: DataFrame) -> DataFrame:

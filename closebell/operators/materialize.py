@@ -27,6 +27,7 @@ class JoinSide:
 
     frame: DataFrame
     is_broadcast: bool
+    rows: int
     metrics: dict[str, Any]
 
 
@@ -51,17 +52,19 @@ def join_side(df: DataFrame, **metrics: Column) -> JoinSide:
     It is broadcast only if its measured size allows. Otherwise the checkpoint leaves a plain
     shuffle on both sides of the join, which adaptive execution needs to split hot partitions.
     """
-    measured = materialize(df, _bytes=_total_bytes(df), **metrics)
+    measured = materialize(df, _bytes=total_bytes(df), **metrics)
     observed = dict(measured.metrics)
     fits = (observed.pop("_bytes") or 0) <= max_broadcast_bytes(df.sparkSession)
-    return JoinSide(F.broadcast(measured.frame) if fits else measured.frame, fits, observed)
+    frame = F.broadcast(measured.frame) if fits else measured.frame
+    return JoinSide(frame, fits, measured.rows, observed)
 
 
-def _total_bytes(df: DataFrame) -> Column:
+def total_bytes(df: DataFrame, where: str = "TRUE") -> Column:
+    """Aggregate: about how much memory the columns of ``df`` take as a broadcast."""
     terms = [str(_BYTES_PER_FIELD * len(df.columns))]
     for field in df.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif not isinstance(field.dataType, AtomicType):
             terms.append(f"coalesce(octet_length(to_json(`{field.name}`)), 0)")
-    return F.expr(f"sum({' + '.join(terms)})")
+    return F.expr(f"sum(IF({where}, {' + '.join(terms)}, 0))")

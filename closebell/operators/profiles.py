@@ -7,7 +7,15 @@ long descriptions nor a much-requested ticker weigh on a shuffle.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebell.functions.json_objects import holds_string, is_object, parse_sealed, top_level_text
+from closebell.functions.json_objects import (
+    holds_string,
+    is_object,
+    number_member,
+    parse_sealed,
+    string_member,
+    top_level_array,
+    top_level_text,
+)
 from closebell.schemas import PROFILE
 
 # What a profile holds when the provider has no name for it, and when the lookup failed.
@@ -110,6 +118,33 @@ def newest_summaries(responses: DataFrame) -> DataFrame:
     )
 
 
+def fund_exposure(listings: DataFrame, responses: DataFrame) -> DataFrame:
+    """Look through each fund to its sectors, by the newest response that lists its holdings.
+
+    A holding counts if it has a sector and a positive, finite weight. ``share`` is a sector's
+    part of all the weight that counts in the fund.
+    """
+
+    def typed(holding: Column) -> Column:
+        sector, weight = string_member(holding, "sector"), number_member(holding, "weight")
+        return F.struct(sector.alias("sector"), weight.alias("weight"))
+
+    holdings = top_level_array("parsed", "holdings")
+    held = F.when(F.expr("outcome = 'ok'"), F.transform(holdings, typed))
+    return (
+        _parse(responses)
+        .withColumn("held", held)
+        .groupBy("ticker")
+        .agg(F.expr("max_by(held, response_id) FILTER (WHERE held IS NOT NULL) AS held"))
+        .join(listings.where("asset_class = 'Fund'").select("ticker"), "ticker")
+        .select("ticker", F.inline("held"))
+        .where("sector != '' AND weight > 0 AND weight < double('infinity')")
+        .groupBy("ticker", "sector")
+        .agg(F.expr("count(*) AS holdings"), F.expr("sum(weight) AS weight"))
+        .selectExpr("*", "weight / sum(weight) OVER (PARTITION BY ticker) AS share")
+    )
+
+
 def _parse(responses: DataFrame) -> DataFrame:
     outcome = (
         F.when(F.isnotnull("error"), "failed")

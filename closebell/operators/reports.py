@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.criteria import EXCLUSIONS, MINIMUMS
 from closebell.functions.formats import (
+    csv_field,
     dollars,
     percent,
     watchlist_heading,
@@ -18,8 +19,6 @@ MISSING_IN_SCREEN = "N/A"
 MISSING_IN_INSPECTION = "N/A (Not enough data)"
 TREND_VERDICTS = {"PASS": "PASS (Above MA or MA is N/A)", "FAIL": "FAIL (Below MA)"}
 
-SYMBOLS_PER_LINE = 1_000_000
-
 
 def format_results(results: DataFrame) -> DataFrame:
     """The screen's leaders with every number formatted for reading."""
@@ -49,28 +48,31 @@ def format_inspection(inspection: DataFrame) -> DataFrame:
     )
 
 
-def build_watchlist(results: DataFrame, symbols_per_line: int = SYMBOLS_PER_LINE) -> DataFrame:
-    """The leaders as a comma-separated line, in sections by asset class and then by rank.
+def report_records(results: DataFrame) -> DataFrame:
+    """The formatted leaders as CSV: a ``line`` per ``position``, with the header at position 0."""
+    report = format_results(results)
+    columns = [name for name in report.columns if name != "position"]
+    header = results.sparkSession.range(1).select("id", F.lit(",".join(columns)))
+    line = F.concat_ws(",", *(csv_field(F.col(name)) for name in columns))
+    return report.select("position", line.alias("line")).union(header)
+
+
+def build_watchlist(results: DataFrame) -> DataFrame:
+    """The leaders as one comma-separated line, in sections by asset class and then by rank.
 
     For example ``###Funds,AMEX:FFF,###Stocks,NYSE:BBB,NASDAQ:AAA``. No leaders give no row.
-    A line is a single value that one task must hold, so leaders beyond ``symbols_per_line``
-    continue on further lines, each a complete watchlist, numbered by ``line_no``.
+    The line is a single value, so one task holds it, at about a dozen bytes per leader.
     """
-    tokens = results.select(
-        F.expr(f"(position - 1) DIV {symbols_per_line} + 1 AS line_no"),
-        "asset_class",
-        "position",
-        watchlist_symbol().alias("symbol"),
-    )
+    tokens = results.select("asset_class", "position", watchlist_symbol().alias("symbol"))
     symbols = F.expr("listagg(symbol, ',') WITHIN GROUP (ORDER BY position)")
-    sections = tokens.groupBy("line_no", "asset_class").agg(
+    sections = tokens.groupBy("asset_class").agg(
         F.concat_ws(",", watchlist_heading(), symbols).alias("section"),
         F.expr("count(*) AS ticker_count"),
     )
-    return sections.groupBy("line_no").agg(
+    return sections.agg(
         F.expr("listagg(section, ',') WITHIN GROUP (ORDER BY asset_class) AS watchlist"),
         F.expr("sum(ticker_count) AS ticker_count"),
-    )
+    ).where("ticker_count > 0")
 
 
 def _as_text(metric: str, missing: str) -> Column:

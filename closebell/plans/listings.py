@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from closebell.operators import profiles, universe
 from closebell.operators.materialize import materialize
 from closebell.plans.result import JobResult, finished
-from closebell.schemas import PROFILE
-from closebell.sources.landing import read_lines, read_profiles
+from closebell.schemas import PROFILE, PROFILE_QUARANTINE
+from closebell.sources.landing import damaged_lines, read_lines, read_profile_lines, sound_responses
 from closebell.sources.store import Store
 
 
@@ -40,29 +40,47 @@ def merge_universe(
 def enrich_listings(store: Store, responses: str) -> JobResult:
     """Fill each pending listing from its newest company lookup. Returns all listings.
 
-    Answered listings are no longer pending, so a later run takes up only the rest.
+    Answered listings are no longer pending, so a later run takes up only the rest. Damaged lines
+    go to the table ``profile_quarantine``, and leave their listing pending.
     """
     if not set(PROFILE) <= set(store.listings.stored_columns()):
         store.listings.replace(store.listings.read())
     listings = store.listings.read()
-    answers = read_profiles(store.spark.read, responses)
-    updated = store.listings.upsert(profiles.newest_profiles(listings, answers))
-    store.listings.compact_if_overgrown()
+    lines = read_profile_lines(store.spark.read, responses)
+    updated = store.listings.upsert(profiles.newest_profiles(listings, sound_responses(lines)))
+    store.listings.tidy()
     return finished(
         "enrich_listings",
         store.read_listings(),
         pending=profiles.pending_profiles(listings).count(),
         updated=updated.count,
+        quarantined=quarantine_damaged_lines(store, lines),
     )
 
 
 def retry_failed_profiles(store: Store, responses: str) -> JobResult:
     """Repair listings marked ``Error`` from any lookup that succeeded. Returns those listings."""
-    answers = read_profiles(store.spark.read, responses)
-    retried = materialize(profiles.retry_failed(store.read_listings(), answers))
+    lines = read_profile_lines(store.spark.read, responses)
+    retried = materialize(profiles.retry_failed(store.read_listings(), sound_responses(lines)))
     repaired = store.listings.upsert(retried.frame.where("response_id IS NOT NULL"))
-    rows = retried.frame.select("ticker", "attempts", "response_id", *PROFILE)
-    return finished("retry_failed_profiles", rows, failed=retried.rows, repaired=repaired.count)
+    store.listings.tidy()
+    return finished(
+        "retry_failed_profiles",
+        retried.frame.select("ticker", "attempts", "response_id", *PROFILE),
+        failed=retried.rows,
+        repaired=repaired.count,
+        quarantined=quarantine_damaged_lines(store, lines),
+    )
+
+
+def quarantine_damaged_lines(store: Store, lines: DataFrame) -> int:
+    """Store and count the distinct damaged response lines. Reading them again adds nothing."""
+    quarantine = store.table(PROFILE_QUARANTINE)
+    if not quarantine.exists():
+        return quarantine.replace(damaged_lines(lines), unless_empty=True).count
+    stored = quarantine.upsert(damaged_lines(lines))
+    quarantine.tidy()
+    return stored.count
 
 
 def _read_universe(store: Store, primary: str, other: str, line_end: str | None) -> DataFrame:

@@ -15,6 +15,7 @@ from closebell.plans.result import JobResult, finished
 from closebell.schemas import BAR_COLUMNS
 from closebell.sources.exports import INCOMPLETE_TICKERS, REBASED_TICKERS, write_ticker_list
 from closebell.sources.store import Store
+from closebell.sources.table import Table
 
 
 def audit_history(
@@ -46,15 +47,18 @@ def delete_ticker_bars(store: Store, tickers: Tickers) -> JobResult:
     matched = not store.read_bars(join_side(named.frame).frame).isEmpty()
     if matched:
         store.bars.drop_tickers(named.frame)
+        store.bars.tidy()
     return finished("delete_ticker_bars", store.read_bars(), named=named.rows, matched=matched)
 
 
 def clear_bars(store: Store) -> JobResult:
     """Remove every bar and keep the listings. Returns each table's size before and after."""
-    before = _describe_tables(store).selectExpr("table_name", "row_count AS rows_before")
-    store.bars.clear()
-    after = _describe_tables(store).withColumnRenamed("row_count", "rows_after")
-    return finished("clear_bars", before.join(after, "table_name"))
+    bars, listings = store.read_bars(), store.read_listings()
+    cleared = store.bars.clear()
+    sizes = _sizes(store.bars, bars, cleared.rows.columns).unionByName(
+        _sizes(store.listings, listings, store.listings.stored_columns())
+    )
+    return finished("clear_bars", sizes)
 
 
 def repair_history(
@@ -67,8 +71,10 @@ def repair_history(
     audited = _audit_every_ticker(store, output, load.as_of, audit)
     marks = audited.rows.select("ticker", "last_date", "flagged")
     due = loading.due_tickers(store.read_listings(), marks.where("NOT flagged"), load)
-    missing = loading.missing_bars(read_usable_rows(store, feed, load.as_of), due)
-    store.bars.drop_tickers(marks.where("flagged"), then_append=missing.drop("status"))
+    rows = read_usable_rows(store, feed, load.as_of, loading.first_wanted_date(due, load))
+    missing = loading.missing_bars(rows, due)
+    store.bars.drop_tickers(marks.where("flagged"), then_append=missing)
+    store.bars.tidy()
     origin = """CASE WHEN flagged THEN 'reloaded'
                      WHEN date <= last_date THEN 'kept'
                      ELSE 'appended' END"""
@@ -77,7 +83,7 @@ def repair_history(
         "repair_history",
         bars.selectExpr(*BAR_COLUMNS, f"{origin} AS origin"),
         **audited.report,
-        **due.metrics,
+        **loading.due_counts(due),
     )
 
 
@@ -105,14 +111,11 @@ def _audit_every_ticker(store: Store, output: str, as_of: date, audit: AuditRule
     )
 
 
-def _describe_tables(store: Store) -> DataFrame:
-    def describe(name: str, table: DataFrame) -> DataFrame:
-        return table.select(
-            F.lit(name).alias("table_name"),
-            F.expr("count(*) AS row_count"),
-            F.lit(",".join(table.columns)).alias("column_names"),
-        )
-
-    return describe(store.bars.layout.name, store.read_bars()).unionByName(
-        describe(store.listings.layout.name, store.read_listings())
+def _sizes(table: Table, before: DataFrame, columns: list[str]) -> DataFrame:
+    rows = before.selectExpr("TRUE AS is_old").union(table.read().selectExpr("FALSE"))
+    return rows.select(
+        F.lit(table.layout.name).alias("table_name"),
+        F.expr("count_if(is_old) AS rows_before"),
+        F.expr("count_if(NOT is_old) AS rows_after"),
+        F.lit(",".join(columns)).alias("column_names"),
     )

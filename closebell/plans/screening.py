@@ -9,11 +9,12 @@ from closebell.config import ScreenRules
 from closebell.operators import inspection
 from closebell.operators.bars import Tickers, ticker_frame
 from closebell.operators.materialize import materialize
-from closebell.operators.reports import build_watchlist
+from closebell.operators.ordering import number_rows
+from closebell.operators.reports import build_watchlist, report_records
 from closebell.operators.screen import momentum_screen
 from closebell.operators.snapshots import latest_snapshot
 from closebell.plans.result import JobResult, finished
-from closebell.sources.exports import watchlist_name, write_watchlist
+from closebell.sources.exports import report_name, watchlist_name, write_report, write_watchlist
 from closebell.sources.store import Store
 
 
@@ -27,24 +28,38 @@ def run_screen(store: Store, screen: ScreenRules = ScreenRules()) -> JobResult:
 
 def export_watchlist(results: DataFrame, output: str, as_of: date) -> JobResult:
     """Write a screen's leaders as the watchlist of ``as_of``; nothing if there are none."""
-    lines = materialize(build_watchlist(results))
-    if lines.rows:
-        write_watchlist(lines.frame, output, as_of)
+    line = materialize(build_watchlist(results))
+    if line.rows:
+        write_watchlist(line.frame, output, as_of)
     name = F.lit(watchlist_name(as_of)).alias("name")
-    return finished(
-        "export_watchlist", lines.frame.select(name, "watchlist", "ticker_count"), lines=lines.rows
-    )
+    return finished("export_watchlist", line.frame.select(name, "*"), written=bool(line.rows))
 
 
 def screen_and_export(
     store: Store, output: str, as_of: date, screen: ScreenRules = ScreenRules()
 ) -> JobResult:
-    """Rank the momentum leaders and write them as the dated watchlist. Returns the leaders."""
+    """Rank the momentum leaders and write the dated watchlist and report. Returns the leaders.
+
+    An empty screen writes neither.
+    """
     result = run_screen(store, screen)
-    export_watchlist(result.rows, output, as_of)
+    if result.report["found"]:
+        _write_exports(result.rows, output, as_of)
     return result
 
 
+def export_report(
+    store: Store, output: str, as_of: date, screen: ScreenRules = ScreenRules()
+) -> JobResult:
+    """Like the screen, but return the CSV report as read back, one row per record."""
+    result = run_screen(store, screen)
+    lines = store.spark.createDataFrame([], "position long, line string")
+    if result.report["found"]:
+        lines = number_rows(_write_exports(result.rows, output, as_of), ["file", "place"]).frame
+    name = F.lit(report_name(as_of)).alias("name")
+    return JobResult(lines.select(name, F.expr("position - 1 AS line_no"), "line"), result.report)
+
+
 def inspect_tickers(
     store: Store, tickers: Tickers | None = None, screen: ScreenRules = ScreenRules()
 ) -> JobResult:
@@ -55,3 +70,8 @@ def inspect_tickers(
         named = ticker_frame(store.spark, tickers)
         inspected = named.join(inspected, "ticker", "left").fillna({"status": "no_listing"})
     return JobResult(inspected, {})
+
+
+def _write_exports(leaders: DataFrame, output: str, as_of: date) -> DataFrame:
+    write_watchlist(build_watchlist(leaders), output, as_of)
+    return write_report(report_records(leaders), output, as_of)

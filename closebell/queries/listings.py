@@ -49,3 +49,9 @@ def retry_failed_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the listings marked Error from any lookup that succeeded."""
     run = Rehearsal(spark, data_dir)
     return listings.retry_failed_profiles(run.store, run.land_profiles()).rows
+
+
+def fund_sector_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the sectors that each fund holds, which the screen's exclusions cannot see."""
+    responses = read_input(spark, data_dir, PROFILE_RESPONSES)
+    return profiles.fund_exposure(read_listings(spark, data_dir), responses)

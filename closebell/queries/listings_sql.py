@@ -84,3 +84,22 @@ RETRY_FAILED_PROFILES = f"""
            if(s.ticker IS NULL, l.industry, s.industry) AS industry
     FROM listings l LEFT JOIN succeeded s ON l.ticker = s.ticker
     WHERE l.sector = 'Error'"""
+
+FUND_SECTOR_EXPOSURE = """
+    WITH newest AS (
+        SELECT ticker, arg_max(held, response_id) AS held
+        FROM (SELECT *, json_extract(if(json_valid(info), info, NULL), '$.holdings') AS held
+              FROM profile_responses)
+        WHERE error IS NULL AND json_type(held) = 'ARRAY'
+          AND ticker IN (SELECT ticker FROM listings WHERE asset_class = 'Fund')
+        GROUP BY ticker
+    ), elements AS (
+        SELECT ticker, json_extract_string(element, '$.sector') AS sector,
+               try_cast(json_extract_string(element, '$.weight') AS DOUBLE) AS amount
+        FROM (SELECT ticker, unnest(json_extract(held, '$[*]')) AS element FROM newest)
+        WHERE json_type(element, '$.sector') = 'VARCHAR'
+          AND json_type(element, '$.weight') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+    )
+    SELECT ticker, sector, count(*) AS holdings, sum(amount) AS weight,
+           weight / sum(weight) OVER (PARTITION BY ticker) AS share
+    FROM elements WHERE sector <> '' AND amount > 0 AND isfinite(amount) GROUP BY ticker, sector"""

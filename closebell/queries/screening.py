@@ -24,6 +24,12 @@ def screen_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.format_results(momentum_screen(spark, data_dir))
 
 
+def screen_report_export(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Write the whole report as dated CSV beside the watchlist, and show it as read back."""
+    run = Rehearsal(spark, data_dir)
+    return screening.export_report(run.store, run.output, as_of).rows
+
+
 def watchlist_export(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Write the leaders as a dated watchlist and show the line."""
     output = Rehearsal(spark, data_dir).output
@@ -92,6 +98,11 @@ def screen_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.forward_returns(*read_market(spark, data_dir))
 
 
+def screen_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow a portfolio that holds each day's leaders, with its value, drawdown and turnover."""
+    return backtest.portfolio_history(*read_market(spark, data_dir))
+
+
 def inspect_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every ticker's last bar against the six criteria."""
     return screening.inspect_tickers(Store(spark, data_dir)).rows

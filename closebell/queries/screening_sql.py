@@ -73,6 +73,19 @@ SCREEN_REPORT = f"""
            {_percents("N/A", "gain_1m", "gain_3m", "gain_6m")}, sector, industry
     FROM ({MOMENTUM_SCREEN})"""
 
+_REPORT_HEADER = (
+    "ticker,date,close,adr_percent,avg_dollar_volume,gain_1m,gain_3m,gain_6m,sector,industry"
+)
+
+SCREEN_REPORT_EXPORT = rf"""
+    WITH report AS ({SCREEN_REPORT})
+    SELECT 'scan_report_2025-06-29' AS name, * FROM (
+        SELECT position AS line_no, array_to_string(
+            [if(regexp_matches(v, '[,"\r\n]'), '"' || replace(v, '"', '""') || '"', coalesce(v, ''))
+             FOR v IN [{_REPORT_HEADER}]], ',') AS line
+        FROM report
+        UNION ALL SELECT 0, '{_REPORT_HEADER}' FROM report WHERE position = 1)"""
+
 WATCHLIST_EXPORT = f"""
     SELECT 'scan_results_2025-06-29' AS name,
            string_agg(section, ',' ORDER BY asset_class) AS watchlist,
@@ -221,6 +234,32 @@ SCREEN_FORWARD_RETURNS = f"""
            median(forward_return) AS median_return
     FROM {_DAILY_SCREENS} JOIN outcomes USING (ticker, screen_date) GROUP BY ALL"""
 
+SCREEN_BACKTEST = f"""
+    WITH days AS {MARKET_DAYS}, prices AS (
+        SELECT ticker, day_no, close FROM {BARS} JOIN days USING (date) WHERE close > 0
+    ), weights AS (
+        SELECT day_no, ticker, 1 / count(*) OVER (PARTITION BY day_no) AS weight
+        FROM days LEFT JOIN (SELECT day_no, ticker FROM {_DAILY_SCREENS} WHERE selected)
+        USING (day_no)
+    ), returns AS (
+        SELECT w.day_no + 1 AS day_no, count(w.ticker) AS holdings,
+               coalesce(avg(sold.close / bought.close - 1), 0) AS daily_return
+        FROM weights w
+        ASOF LEFT JOIN prices bought ON w.ticker = bought.ticker AND w.day_no >= bought.day_no
+        ASOF LEFT JOIN prices sold ON w.ticker = sold.ticker AND w.day_no + 1 >= sold.day_no
+        GROUP BY ALL
+    ), trades AS (
+        SELECT day_no, sum(abs(moved)) / 2 AS turnover
+        FROM (SELECT day_no, ticker, sum(weight) AS moved
+              FROM (FROM weights UNION ALL SELECT day_no + 1, ticker, -weight FROM weights)
+              GROUP BY ALL)
+        GROUP BY ALL
+    )
+    SELECT date, holdings, daily_return, equity,
+           1 - equity / greatest(1, max(equity) OVER (ORDER BY date)) AS drawdown, turnover
+    FROM (SELECT *, product(1 + daily_return) OVER (ORDER BY date) AS equity
+          FROM days JOIN returns USING (day_no) JOIN trades USING (day_no))"""
+
 INSPECT_TICKERS = f"""
     WITH last_bars AS {last_bars()}, judged AS (
         SELECT ticker, bar_count, sector, industry, date, {METRICS},

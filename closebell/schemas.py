@@ -21,11 +21,15 @@ METRICS = ("close", *INDICATORS)
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's name, the SQL type of each column, and the columns that identify a row."""
+    """A table's name, the SQL type of each column, and the columns that identify a row.
+
+    ``page_rows`` is the fewest rows that a keyed read can take from a file.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
+    page_rows: int = 1024
 
     @property
     def ddl(self) -> str:
@@ -105,6 +109,9 @@ LISTINGS = Layout(
 
 CONFORMED_FEED = Layout("conformed_feed", {**BARS.columns, "versions": "bigint"}, key=BAR_KEY)
 FEED_QUARANTINE = Layout("feed_quarantine", {**PRICE_FEED.columns, "reason": "string"})
+PROFILE_QUARANTINE = Layout(
+    "profile_quarantine", {"line": "string", "copies": "bigint"}, key=("line",)
+)
 SNAPSHOTS = Layout("snapshots", {"ticker": "string", **_METRIC_TYPES}, key=("ticker",))
 RECENT_BAR = Layout(
     "recent_bar",
@@ -118,6 +125,7 @@ LATEST_METRICS = Layout(
     "latest_metrics",
     {**SNAPSHOTS.columns, "history": f"array<struct<{RECENT_BAR.ddl}>>"},
     key=("ticker",),
+    page_rows=8,
 )
 SCREEN_RESULTS = Layout(
     "screen_results",

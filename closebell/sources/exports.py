@@ -3,12 +3,17 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Names of the exports within the output folder.
 WATCHLIST_FOLDER = "scan_results"
+REPORT_PREFIX = "scan_report"
 INCOMPLETE_TICKERS = "tickers_to_fix"
 REBASED_TICKERS = "tickers_to_reload"
 
+_RECORDS_PER_FILE = 100_000
+_CSV_RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
+
 
 def watchlist_name(as_of: date) -> str:
     """The name of the watchlist of a date."""
@@ -20,10 +25,28 @@ def watchlist_path(output: str, as_of: date) -> str:
     return f"{output}/{WATCHLIST_FOLDER}/{watchlist_name(as_of)}"
 
 
-def write_watchlist(lines: DataFrame, output: str, as_of: date) -> None:
-    """Write watchlist lines under their dated name, replacing an earlier export of that date."""
-    ordered = lines.orderBy("line_no").select("watchlist")
-    ordered.write.mode("overwrite").text(watchlist_path(output, as_of))
+def report_name(as_of: date) -> str:
+    """The name of the report of a date, which lies beside its watchlist."""
+    return f"{REPORT_PREFIX}_{as_of}"
+
+
+def write_watchlist(line: DataFrame, output: str, as_of: date) -> None:
+    """Write a watchlist under its dated name, replacing an earlier export of that date."""
+    line.select("watchlist").write.mode("overwrite").text(watchlist_path(output, as_of))
+
+
+def write_report(records: DataFrame, output: str, as_of: date) -> DataFrame:
+    """Write CSV records by ``position``, replacing an earlier report of that date.
+
+    Returns each ``line`` as read back, with its ``file`` and its ``place`` there. A record may
+    hold line breaks, so the files are kept small and read whole.
+    """
+    path = f"{output}/{WATCHLIST_FOLDER}/{report_name(as_of)}"
+    writer = records.orderBy("position").select("line").write.mode("overwrite")
+    writer.option("maxRecordsPerFile", _RECORDS_PER_FILE).text(path)
+    lines = F.posexplode(F.regexp_extract_all("value", F.lit(_CSV_RECORD))).alias("place", "line")
+    files = records.sparkSession.read.text(path, wholetext=True)
+    return files.select(F.expr("_metadata.file_name AS file"), lines)
 
 
 def write_ticker_list(tickers: DataFrame, output: str, name: str) -> str:

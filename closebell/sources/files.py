@@ -1,6 +1,9 @@
 """The few file operations that Spark has no API for, on any file system that Hadoop can reach."""
 
+import os
 from collections.abc import Iterator
+from contextlib import closing
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -17,19 +20,36 @@ class Location:
         """Whether anything is stored here."""
         return self._system.exists(self._path)
 
-    def size(self) -> int:
-        """The bytes stored at or below this location."""
-        return self._system.getContentSummary(self._path).getLength()
-
     def matches_descending(self) -> Iterator[str]:
         """The paths that match this location as a glob pattern, last first."""
         statuses = self._system.globStatus(self._path) or []
         for index in reversed(range(len(statuses))):
             yield statuses[index].getPath().toString()
 
-    def touch(self) -> None:
-        """Create an empty file, which must not exist yet."""
-        self._system.create(self._path, False).close()
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def publish(self, text: str) -> bool:
+        """Make a small file appear whole, unless it exists. Returns whether this call made it."""
+        draft = Location(self._spark, f"{self._path.getParent()}/_draft-{uuid4().hex}")
+        try:
+            with closing(self._system.create(draft._path, False)) as stream:
+                stream.write(text.encode())
+            if self._system.getUri().getScheme() != "file":
+                return not self.exists() and self._system.rename(draft._path, self._path)
+            # A local rename would replace an existing file, which a link never does.
+            os.link(draft._local_path(), self._local_path())
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            draft.remove()
+
+    def remove(self) -> None:
+        """Remove a file or folder. The library does this only to those that it has just made."""
+        self._system.delete(self._path, True)
 
     def make_temporary_folder(self) -> None:
         """Create a new folder that is removed again when the Spark application exits."""
@@ -37,3 +57,6 @@ class Location:
             raise FileExistsError(str(self._path))
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    def _local_path(self) -> str:
+        return self._system.makeQualified(self._path).toUri().getPath()

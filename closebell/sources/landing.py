@@ -21,13 +21,28 @@ def read_price_panels(reader: Reader, path: str) -> DataFrame:
     return _declare(reader, PRICE_PANELS).parquet(path)
 
 
-def read_profiles(reader: Reader, path: str) -> DataFrame:
+def read_profile_lines(reader: Reader, path: str) -> DataFrame:
     """Answers to company lookups in JSON lines files, as a batch or a stream.
 
-    A line too damaged to name its ticker is skipped, which leaves that listing pending.
+    Each ``line`` comes with its ``response``, which is null if the line is malformed or lacks its
+    id or ticker. Blank lines are skipped.
     """
-    responses = _declare(reader, PROFILE_RESPONSES).json(path, mode="DROPMALFORMED")
-    return responses.where("response_id IS NOT NULL AND ticker IS NOT NULL")
+    parsed = f"from_json(value, '{PROFILE_RESPONSES.ddl}, _corrupt_record string')"
+    sound = "r -> r._corrupt_record IS NULL AND r.response_id IS NOT NULL AND r.ticker IS NOT NULL"
+    lines = reader.option("recursiveFileLookup", "true").text(path).where(r"value RLIKE r'\S'")
+    # Through a generator each line is parsed once, and not again for every field that is used.
+    response = f"explode_outer(filter(array({parsed}), {sound}))"
+    return lines.selectExpr("value AS line", f"{response} AS response")
+
+
+def sound_responses(lines: DataFrame) -> DataFrame:
+    """The responses among the result of :func:`read_profile_lines`."""
+    return lines.where("response IS NOT NULL").select("response.*").drop("_corrupt_record")
+
+
+def damaged_lines(lines: DataFrame) -> DataFrame:
+    """The other lines, each once, with the number of its ``copies``."""
+    return lines.where("response IS NULL").groupBy("line").count().toDF("line", "copies")
 
 
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:

@@ -1,29 +1,35 @@
 """Parquet tables that change all or nothing.
 
 Parquet files cannot be updated in place, and overwriting a folder that is being read loses it.
-Each change is therefore written to a folder of its own, which counts once it holds a marker::
+Each change is therefore written to a folder of its own, which counts once a marker lists it::
 
     daily_bars/change=0000000001-replace-9f2c41d7/
     daily_bars/change=0000000002-append-03b7e6aa/
     daily_bars/change=0000000003-upsert-c81d90f2/
+    daily_bars/_commits/0000000003
 
 A table is its latest ``replace`` plus the changes after it, put together with a union and
-anti-joins. A change costs what it writes and not a rewrite of the table, a stopped job leaves
-nothing visible, and nothing is ever deleted. Each table takes one writer at a time.
+anti-joins. A change costs what it writes, and a stopped job leaves nothing visible. There is one
+marker per number, so of two writers that start from the same state only one succeeds.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.operators.bars import Tickers, only_tickers
+from closebell.operators.materialize import total_bytes
 from closebell.schemas import Layout
+from closebell.session import max_broadcast_bytes
 from closebell.sources.files import Location
 
-_MARKER = "_COMMITTED"
+MAX_CHANGES = 16
+
 _CLEAR, _REPLACE, _APPEND, _UPSERT, _DROP = "clear", "replace", "append", "upsert", "drop"
 _STARTS_AFRESH = (_CLEAR, _REPLACE)
 
@@ -40,11 +46,12 @@ class Written:
     count: int
 
 
-@dataclass(frozen=True)
-class _Change:
+class _Change(NamedTuple):
     number: int
     kind: str
-    folder: str
+    name: str
+    rows: int
+    key_bytes: int
 
 
 def empty_frame(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -57,8 +64,8 @@ class Table:
     """A stored table.
 
     Until it is first replaced, it builds on ``origin`` or else on the plain Parquet data at
-    ``<path>.parquet``, without copying or changing either. Written rows may have more columns
-    than the layout, which reads ignore, or fewer, which read as null.
+    ``<path>.parquet``, without copying or changing either. Columns that the layout lacks are not
+    stored, and those that written rows lack read as null.
     """
 
     def __init__(
@@ -68,6 +75,7 @@ class Table:
         self.layout = layout
         self.path = path
         self._origin = origin
+        self._own_names: list[str] = []
 
     def exists(self) -> bool:
         """Whether the table can be read."""
@@ -81,37 +89,33 @@ class Table:
     def read(self, tickers: Tickers | None = None) -> DataFrame:
         """The table as it is now. Later changes do not affect the returned frame.
 
-        Naming ``tickers`` narrows every scan to them before the changes are joined in.
+        Naming ``tickers`` narrows every scan to them before the changes are joined in. Files are
+        in key order, so a list of names skips all but the pages that hold them.
         """
-        base, changes = self._base_and_changes()
-
-        def narrow(rows: DataFrame) -> DataFrame:
-            return rows if tickers is None else only_tickers(rows, tickers)
-
+        base, changes = self._base_and_changes(self._live_changes())
         if isinstance(base, Table):
             rows = base.read(tickers)
         else:
-            rows = narrow(self.spark.read.schema(self.layout.ddl).parquet(base))
-        if not changes:
-            return rows.select(*self.layout.columns)
-
-        rows = rows.withColumn("change", F.lit(0))
-        if earlier := changes[:-1]:
-            rows = rows.unionByName(narrow(self._added_by(earlier)))
-        if upserts := [change for change in changes if change.kind == _UPSERT]:
-            rows = _not_superseded(rows, narrow(self._scan(upserts)), self.layout.key)
-        if drops := [change for change in changes if change.kind == _DROP]:
-            rows = _not_superseded(rows, self._scan(drops).where("dropped"), ["ticker"])
-        # Nothing can have superseded the rows of the last change, so they skip the joins.
-        return rows.unionByName(narrow(self._added_by(changes[-1:]))).select(*self.layout.columns)
+            rows = _narrowed(self.spark.read.schema(self.layout.ddl).parquet(base), tickers)
+        if changes:
+            rows = rows.withColumn("change", F.lit(0))
+            if earlier := changes[:-1]:
+                rows = rows.unionByName(self._added_by(earlier, tickers))
+            # Nothing can have superseded the rows of the last change, so they skip the joins.
+            last = self._added_by(changes[-1:], tickers)
+            rows = self._surviving(rows, changes, tickers).unionByName(last)
+        return rows.select(*self.layout.columns)
 
     def stored_columns(self) -> list[str]:
         """The columns that the table's base files really hold."""
         return self.spark.read.parquet(self._base_folder()).columns
 
-    def clear(self) -> None:
-        """Remove all rows and keep the columns."""
-        self._commit(_CLEAR, empty_frame(self.spark, self.layout), skip_empty=False)
+    def clear(self) -> Written:
+        """Remove all rows and keep the stored columns."""
+        stored = self.stored_columns() if self.exists() else self.layout.columns
+        columns = [name for name in stored if name in self.layout.columns]
+        nothing = empty_frame(self.spark, self.layout).select(*columns)
+        return self._commit(_CLEAR, nothing, skip_empty=False)
 
     def replace(self, rows: DataFrame, unless_empty: bool = False) -> Written:
         """Make ``rows`` the whole table."""
@@ -134,54 +138,102 @@ class Table:
 
     def compact(self) -> Written:
         """Rewrite the table in key order, so that reads need no joins and can skip files."""
-        key = self.layout.key
-        return self.replace(self.read().repartitionByRange(key[0]).sortWithinPartitions(*key))
+        return self.replace(self.read().repartitionByRange(self.layout.key[0]))
 
-    def compact_if_overgrown(self, min_changes: int = 16) -> None:
-        """Compact once many changes outweigh the base, which keeps the total rewriting linear."""
-        _, changes = self._base_and_changes()
-        if len(changes) >= min_changes:
-            changed_bytes = sum(Location(self.spark, change.folder).size() for change in changes)
-            if changed_bytes > Location(self.spark, self._base_folder()).size():
-                self.compact()
+    def tidy(self, max_changes: int = MAX_CHANGES) -> None:
+        """Keep reads cheap. Every job and stream calls this after it has changed a table.
+
+        Once the pending keys are too many to broadcast, every read would shuffle the table, so it
+        is compacted. Short of that, ``max_changes`` changes are folded without touching the base.
+        """
+        live = self._live_changes()
+        _, changes = self._base_and_changes(live)
+        if not self._keys_fit(changes):
+            self.compact()
+        elif len(changes) >= max_changes:
+            # A change that outweighs all later ones stays, so that rows are seldom folded again.
+            for _ in range(max_changes // 2):
+                if changes[0].rows > sum(change.rows for change in changes[1:]):
+                    changes = changes[1:]
+            self._publish(live[: -len(changes)], self._folded(changes))
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished changes. They can be removed while no job is running."""
-        live = {change.folder for change in self._live_changes()}
+        live = {change.name for change in self._live_changes()}
         folders = Location(self.spark, f"{self.path}/change=*").matches_descending()
-        return sorted(set(folders) - live)
+        return sorted(folder for folder in folders if folder.rpartition("/")[2] not in live)
+
+    def discard_own_superseded(self, keep: int = 2 * MAX_CHANGES) -> None:
+        """Remove superseded folders that this object wrote, but for the ``keep`` newest.
+
+        Those stay for readers that are still at work.
+        """
+        if len(self._own_names) > keep:
+            live = {change.name for change in self._live_changes()}
+            superseded = [name for name in reversed(self._own_names) if name not in live]
+            for name in superseded[keep:]:
+                self._discard(name)
 
     def _live_changes(self) -> list[_Change]:
         """The committed changes from the latest fresh start on, oldest first."""
-        changes = []
-        for marker in Location(self.spark, f"{self.path}/change=*/{_MARKER}").matches_descending():
-            folder = marker.removesuffix(f"/{_MARKER}")
-            number, kind, _ = folder.rpartition("=")[2].split("-")
-            changes.append(_Change(int(number), kind, folder))
-            if kind in _STARTS_AFRESH:
-                break
-        return changes[::-1]
-
-    def _base_and_changes(self) -> tuple["str | Table", list[_Change]]:
-        changes = self._live_changes()
-        if changes and changes[0].kind in _STARTS_AFRESH:
-            return changes[0].folder, changes[1:]
-        return self._origin or f"{self.path}.parquet", changes
+        markers = Location(self.spark, f"{self.path}/_commits/[0-9]*").matches_descending()
+        newest = next(markers, None)
+        listed = json.loads(Location(self.spark, newest).read_text()) if newest else []
+        return [_Change(*fields) for fields in listed]
+
+    def _base_and_changes(self, live: list[_Change]) -> tuple["str | Table", list[_Change]]:
+        if live and live[0].kind in _STARTS_AFRESH:
+            return f"{self.path}/{live[0].name}", live[1:]
+        return self._origin or f"{self.path}.parquet", live
 
     def _base_folder(self) -> str:
-        base, _ = self._base_and_changes()
+        base, _ = self._base_and_changes(self._live_changes())
         return base._base_folder() if isinstance(base, Table) else base
 
-    def _scan(self, changes: Sequence[_Change]) -> DataFrame:
-        return (
+    def _keys_fit(self, changes: Sequence[_Change]) -> bool:
+        key_bytes = sum(change.key_bytes for change in changes)
+        return key_bytes <= max(max_broadcast_bytes(self.spark), 0)
+
+    def _scan(self, changes: Sequence[_Change], tickers: Tickers | None = None) -> DataFrame:
+        rows = (
             self.spark.read.schema(f"{self.layout.ddl}, dropped boolean, change string")
             .option("basePath", self.path)
-            .parquet(*(change.folder for change in changes))
+            .parquet(*(f"{self.path}/{change.name}" for change in changes))
             .withColumn("change", F.expr("int(substring_index(change, '-', 1))"))
         )
-
-    def _added_by(self, changes: Sequence[_Change]) -> DataFrame:
-        return self._scan(changes).where("dropped IS NULL").drop("dropped")
+        return _narrowed(rows, tickers)
+
+    def _added_by(self, changes: Sequence[_Change], tickers: Tickers | None = None) -> DataFrame:
+        return self._scan(changes, tickers).where("dropped IS NULL").drop("dropped")
+
+    def _surviving(
+        self, rows: DataFrame, changes: Sequence[_Change], tickers: Tickers | None = None
+    ) -> DataFrame:
+        """The rows whose key no later one of ``changes`` has upserted or dropped."""
+        for kind, key in ((_UPSERT, self.layout.key), (_DROP, ["ticker"])):
+            if newer := [change for change in changes if change.kind == kind]:
+                keys = self._scan(newer, tickers).where("dropped" if kind == _DROP else "TRUE")
+                keys = keys.selectExpr(*(f"{name} AS newer_{name}" for name in (*key, "change")))
+                same_key = " AND ".join(f"{name} = newer_{name}" for name in key)
+                rows = rows.join(
+                    F.broadcast(keys) if self._keys_fit(newer) else keys,
+                    F.expr(f"{same_key} AND change < newer_change"),
+                    "left_anti",
+                )
+        return rows
+
+    def _folded(self, changes: list[_Change]) -> list[_Change]:
+        """Write one change per kind to the same effect. They share a number, and drops go first."""
+        folded = []
+        for kind in (_DROP, _UPSERT, _APPEND):
+            if own := [change for change in changes if change.kind == kind]:
+                rows = self._surviving(self._added_by(own), changes)
+                if kind == _DROP:
+                    tickers = self._scan(own).where("dropped").select("ticker", "dropped")
+                    rows = rows.unionByName(tickers.distinct(), allowMissingColumns=True)
+                ranges = rows.repartitionByRange(self.layout.key[0])
+                folded.append(self._write(changes[-1].number + 1, kind, ranges)[0])
+        return folded
 
     def _commit(
         self,
@@ -194,24 +246,49 @@ class Table:
         # The first rows of an empty table are all of it.
         if earlier and earlier[-1].kind == _CLEAR and kind in (_APPEND, _UPSERT):
             kind = _REPLACE
-        number = earlier[-1].number + 1 if earlier else 1
-        folder = f"{self.path}/change={number:010d}-{kind}-{uuid4().hex[:8]}"
-        observation = Observation()
-        rows.observe(observation, F.expr("count(*) AS count")).write.parquet(folder)
-        read_back = self.spark.read.schema(rows.schema).parquet(folder)
-        written = Written(read_back, observation.get["count"])
+        change, written = self._write(earlier[-1].number + 1 if earlier else 1, kind, rows, check)
         if skip_empty and not written.count:
-            return written
-        if check:
-            check(written.rows)
-        if self._live_changes() != earlier:
-            raise ConcurrentWriteError(f"{self.path} changed while {folder} was being written")
-        Location(self.spark, f"{folder}/{_MARKER}").touch()
+            self._discard(change.name)
+            return Written(written.rows.limit(0), 0)
+        self._publish([] if kind in _STARTS_AFRESH else earlier, [change])
         return written
 
-
-def _not_superseded(rows: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in a later change of ``newer``."""
-    same_key = " AND ".join(f"{column} = newer_{column}" for column in key)
-    keys = newer.selectExpr(*(f"{column} AS newer_{column}" for column in (*key, "change")))
-    return rows.join(keys, F.expr(f"{same_key} AND change < newer_change"), "left_anti")
+    def _write(
+        self, number: int, kind: str, rows: DataFrame, check: Callable | None = None
+    ) -> tuple[_Change, Written]:
+        name = f"change={number:010d}-{kind}-{uuid4().hex}"
+        folder, observation = f"{self.path}/{name}", Observation()
+        rows = rows.drop(*set(rows.columns) - {*self.layout.columns, "dropped"})
+        key = [column for column in self.layout.key if column in rows.columns]
+        if kind == _DROP:
+            key_bytes = total_bytes(rows.select("ticker"), where="dropped").alias("key_bytes")
+        else:
+            key_bytes = total_bytes(rows.select(key if kind == _UPSERT else [])).alias("key_bytes")
+        ordered = rows.sortWithinPartitions(*key) if key else rows
+        writer = ordered.observe(observation, F.expr("count(*) AS count"), key_bytes).write
+        self._own_names.append(name)
+        try:
+            writer.option("parquet.page.row.count.limit", self.layout.page_rows).parquet(folder)
+            count, size = observation.get["count"], observation.get["key_bytes"] or 0
+            written = Written(self.spark.read.schema(rows.schema).parquet(folder), count)
+            if check and count:
+                check(written.rows)
+        except Exception:
+            self._discard(name)
+            raise
+        return _Change(number, kind, name, count, size), written
+
+    def _publish(self, kept: list[_Change], new: list[_Change]) -> None:
+        marker = Location(self.spark, f"{self.path}/_commits/{new[0].number:010d}")
+        if not marker.publish(json.dumps([*kept, *new])):
+            for change in new:
+                self._discard(change.name)
+            raise ConcurrentWriteError(f"{self.path} changed while {new[0].name} was being written")
+
+    def _discard(self, name: str) -> None:
+        self._own_names.remove(name)
+        Location(self.spark, f"{self.path}/{name}").remove()
+
+
+def _narrowed(rows: DataFrame, tickers: Tickers | None) -> DataFrame:
+    return rows if tickers is None else only_tickers(rows, tickers)

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from closebell.config import LoadRules
+from closebell.operators.bars import Tickers, lookup_keys
 from closebell.operators.feed import newest_bars, usable_rows
 from closebell.operators.loading import first_deliveries, high_water_marks
 from closebell.operators.materialize import join_side, materialize
 from closebell.schemas import BAR_KEY
 from closebell.sources.landing import read_price_feed
 from closebell.sources.store import Store
-from closebell.streaming.runner import Stream
+from closebell.streaming.runner import Stream, keep_up
 
 
 def stream_refresh_bars(
@@ -37,7 +38,7 @@ def stream_refresh_bars(
         if appended.count:
             dates = marks.toDF(*BAR_KEY).unionByName(appended.rows.select(*BAR_KEY))
             marks = materialize(high_water_marks(dates)).frame
-        store.bars.compact_if_overgrown()
+        keep_up(store.bars)
 
     return stream.start(landing_feed(store, stream), append)
 
@@ -55,22 +56,31 @@ def landing_feed(store: Store, stream: Stream) -> DataFrame:
     return read_price_feed(stream.reader(store.spark), stream.landing)
 
 
-def merge_batch(store: Store, batch: DataFrame, as_of: date) -> DataFrame:
+def merge_batch(store: Store, batch: DataFrame, as_of: date) -> Tickers:
     """Upsert a batch's newest bars, except where the store has that download or a newer one.
 
-    Returns all tickers that the batch names, so that a replay returns the same.
+    Returns all tickers that the batch has bars of, so that a replay returns the same.
     """
+    rows = usable_rows(batch, as_of)
     touched = join_side(
-        batch.groupBy("ticker").agg(F.expr("min(download_id) AS oldest")), oldest=F.min("oldest")
+        rows.groupBy("ticker").agg(
+            F.expr("min(download_id) AS oldest"),
+            F.expr("min(date) AS first_date"),
+            F.expr("max(date) AS last_date"),
+        ),
+        oldest=F.min("oldest"),
+        first_date=F.expr("string(min(first_date))"),
+        last_date=F.expr("string(max(last_date))"),
     )
-    # Parquet statistics let this filter skip all files that earlier downloads have left.
+    tickers = lookup_keys(touched)
+    dates = (F.lit(touched.metrics[name]).cast("date") for name in ("first_date", "last_date"))
+    # Parquet statistics let these filters skip the files and pages that the batch cannot affect.
     rivals = (
-        store.bars.read()
-        .where(F.col("download_id") >= touched.metrics["oldest"])
+        store.bars.read(tickers)
+        .where((F.col("download_id") >= touched.metrics["oldest"]) & F.col("date").between(*dates))
         .selectExpr(*(f"{name} AS stored_{name}" for name in (*BAR_KEY, "download_id")))
     )
     outdated = "ticker = stored_ticker AND date = stored_date AND download_id <= stored_download_id"
-    newest = newest_bars(usable_rows(batch, as_of))
-    store.bars.upsert(newest.join(rivals, F.expr(outdated), "left_anti"))
-    store.bars.compact_if_overgrown()
-    return touched.frame
+    store.bars.upsert(newest_bars(rows).join(rivals, F.expr(outdated), "left_anti"))
+    keep_up(store.bars)
+    return tickers

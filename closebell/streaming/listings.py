@@ -4,17 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from closebell.operators.profiles import first_settled_profiles
-from closebell.sources.landing import read_profiles
+from closebell.plans.listings import quarantine_damaged_lines
+from closebell.sources.landing import read_profile_lines, sound_responses
 from closebell.sources.store import Store
-from closebell.streaming.runner import Stream
+from closebell.streaming.runner import Stream, keep_up
 
 
 def stream_enrich_listings(store: Store, stream: Stream) -> StreamingQuery:
-    """Give each pending listing the first answer that settles it. Answers must land in order."""
+    """Give each pending listing the first answer that settles it. Answers must land in order.
+
+    Damaged lines go to the table ``profile_quarantine``.
+    """
     store.listings.create()
 
-    def update(batch: DataFrame) -> None:
-        store.listings.upsert(first_settled_profiles(store.listings.read(), batch))
-        store.listings.compact_if_overgrown()
+    def update(lines: DataFrame) -> None:
+        store.listings.upsert(first_settled_profiles(store.listings.read(), sound_responses(lines)))
+        quarantine_damaged_lines(store, lines)
+        keep_up(store.listings)
 
-    return stream.start(read_profiles(stream.reader(store.spark), stream.landing), update)
+    return stream.start(read_profile_lines(stream.reader(store.spark), stream.landing), update)

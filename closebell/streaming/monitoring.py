@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from closebell.config import AuditRules
+from closebell.operators.bars import lookup_keys
 from closebell.operators.feed import (
     download_totals,
     hourly_totals,
@@ -14,13 +15,13 @@ from closebell.operators.feed import (
     revised_closes,
     usable_rows,
 )
-from closebell.operators.materialize import materialize
+from closebell.operators.materialize import join_side, materialize
 from closebell.operators.quality import is_incomplete
 from closebell.schemas import BAR_KEY, DOWNLOAD_TOTALS, FEED_HISTORIES, LAST_CLOSES, REVISION_ALERTS
 from closebell.sources.store import Store
 from closebell.sources.table import Table
 from closebell.streaming.bars import landing_feed
-from closebell.streaming.runner import Stream
+from closebell.streaming.runner import Stream, keep_up
 
 
 def stream_feed_monitor(store: Store, stream: Stream) -> StreamingQuery:
@@ -76,16 +77,17 @@ def stream_revision_alerts(store: Store, stream: Stream) -> StreamingQuery:
             oldest=F.min("download_id"),
             first_date=F.expr("string(min(date))"),
         )
+        tickers = lookup_keys(join_side(deliveries.frame.select("ticker").distinct()))
         is_earlier = F.col("download_id") < deliveries.metrics["oldest"]
         in_reach = F.col("date") >= F.lit(deliveries.metrics["first_date"]).cast("date")
         # The alerts go first: a replay then either finds them stored or can still derive them.
-        revisions = revised_closes(deliveries, last_closes.read().where(is_earlier & in_reach))
-        raised = alerts.read().where(~is_earlier)
+        known = last_closes.read(tickers).where(is_earlier & in_reach)
+        revisions = revised_closes(deliveries, known)
+        raised = alerts.read(tickers).where(~is_earlier)
         alerts.append(revisions.join(raised, list(REVISION_ALERTS.key), "left_anti"))
         newest = pick_row("download_id", ["download_id", "close"])
         last_closes.upsert(deliveries.frame.groupBy(*BAR_KEY).agg(*newest))
-        alerts.compact_if_overgrown()
-        last_closes.compact_if_overgrown()
+        keep_up(alerts, last_closes)
 
     return stream.start(landing_feed(store, stream), update)
 
@@ -96,6 +98,6 @@ def _mirror_aggregate(aggregate: DataFrame, table: Table, stream: Stream) -> Str
 
     def upsert(changed: DataFrame) -> None:
         table.upsert(changed)
-        table.compact_if_overgrown()
+        keep_up(table)
 
     return stream.start(aggregate, upsert, mode="update")

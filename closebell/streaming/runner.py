@@ -12,6 +12,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from closebell.sources.table import Table
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -49,3 +51,10 @@ class Stream:
             .trigger(**pace)
             .start()
         )
+
+
+def keep_up(*tables: Table) -> None:
+    """End a batch, so that neither live nor superseded folders pile up while a stream runs."""
+    for table in tables:
+        table.tidy()
+        table.discard_own_superseded()

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from closebell.config import ScreenRules, Windows
+from closebell.operators.bars import lookup_keys
 from closebell.operators.feed import newest_bars, usable_rows
+from closebell.operators.materialize import join_side
 from closebell.operators.reports import build_watchlist
 from closebell.operators.screen import momentum_screen
 from closebell.operators.snapshots import last_bar_columns, latest_snapshot, merge_histories
@@ -16,7 +18,7 @@ from closebell.schemas import LATEST_METRICS, SCREEN_RESULTS, SNAPSHOTS
 from closebell.sources.exports import write_watchlist
 from closebell.sources.store import Store
 from closebell.streaming.bars import landing_feed, merge_batch
-from closebell.streaming.runner import Stream
+from closebell.streaming.runner import Stream, keep_up
 
 
 def stream_latest_metrics(
@@ -31,10 +33,11 @@ def stream_latest_metrics(
     metrics.create()
 
     def update(batch: DataFrame) -> None:
-        delivered = newest_bars(usable_rows(batch, stream.today()))
-        histories = merge_histories(metrics.read(), delivered, windows.longest)
+        rows = usable_rows(batch, stream.today())
+        touched = lookup_keys(join_side(rows.select("ticker").distinct()))
+        histories = merge_histories(metrics.read(touched), newest_bars(rows), windows.longest)
         metrics.upsert(histories.selectExpr("*", *last_bar_columns(windows)))
-        metrics.compact_if_overgrown()
+        keep_up(metrics)
 
     return stream.start(landing_feed(store, stream), update)
 
@@ -63,8 +66,8 @@ def stream_momentum_screen(
         touched = merge_batch(store, batch, as_of)
         outdated = None if snapshots.read().isEmpty() else touched
         snapshots.upsert(latest_snapshot(store.read_bars(outdated), screen.windows))
-        snapshots.compact_if_overgrown()
         leaders = momentum_screen(snapshots.read(), store.read_listings(), screen).results
         write_watchlist(build_watchlist(results.replace(leaders).rows), output, as_of)
+        keep_up(snapshots, results)
 
     return stream.start(landing_feed(store, stream), update)

@@ -1,6 +1,8 @@
 """Helpers that build small inputs and read small results."""
 
 import json
+import os
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
@@ -128,19 +130,35 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stage_totals(spark: SparkSession, event_log_dir: Path) -> Iterator[Counter]:
+    """Afterwards holds the enclosed stages' metrics, like ``input.recordsRead``."""
+    listeners, totals = spark.sparkContext._jsc.sc().listenerBus(), Counter()
+    listeners.waitUntilEmpty()
+    with next(event_log_dir.glob("local-*")).open() as events:
+        events.seek(0, os.SEEK_END)
+        yield totals
+        listeners.waitUntilEmpty()
+        for event in events:
+            if event.startswith('{"Event":"SparkListenerStageCompleted"'):
+                for metric in json.loads(event)["Stage Info"]["Accumulables"]:
+                    if metric["Name"].startswith("internal.metrics."):
+                        totals[metric["Name"].removeprefix("internal.metrics.")] += metric["Value"]
+
+
 @contextmanager
 def stop_at_commit(number: int, published: bool = False) -> Iterator[None]:
     """Make the enclosed job die just before, or just after, it publishes its n-th change."""
-    commits, touch = count(1), Location.touch
+    commits, really_publish = count(1), Location.publish
 
-    def publish(marker: Location) -> None:
-        dies = next(commits) == number
-        if published or not dies:
-            touch(marker)
-        if dies:
-            raise InterruptedError("stopped by the test")
+    def publish(marker: Location, text: str) -> bool:
+        if next(commits) != number:
+            return really_publish(marker, text)
+        if published:
+            really_publish(marker, text)
+        raise InterruptedError("stopped by the test")
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Location, "touch", publish)
+        patch.setattr(Location, "publish", publish)
         with pytest.raises((InterruptedError, StreamingQueryException), match="by the test"):
             yield

@@ -15,11 +15,10 @@ from tests.builders import AS_IF_LARGE, settings
 JVM_OPTIONS = (
     "-Xms2g -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 )
-# The event log is kept only for the plans in it.
+# The event log is kept only for the plans and the totals of the stages in it.
 UNLOGGED_EVENTS = [
     "SparkListenerJobStart",
     "SparkListenerStageSubmitted",
-    "SparkListenerStageCompleted",
     "SparkListenerTaskStart",
     "SparkListenerTaskEnd",
     "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
@@ -56,13 +55,26 @@ def spark(event_log_dir) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def samples() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def sample_dir(samples) -> str:
+    return f"{samples}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(samples) -> str:
+    return f"{samples}/sf0.1"
+
+
+@pytest.fixture
+def market(spark, tmp_path):
+    """Writes a data folder with the given tables, and returns the arguments of a query on it."""
+    return lambda **tables: (spark, odd_market.write(tmp_path, tables))
 
 
 @pytest.fixture(scope="session")

@@ -195,6 +195,11 @@ def _responses(random: Random) -> list[tuple]:
         )
         for number in range(220)
     ]
+    weights = [0.25, 1, 2e-3, 0, -1.0, "1", None, [1]]
+    for number, ticker in enumerate(TICKERS[::2]):
+        sectors = random.choices(["Energy", "energy", "Café", "", None, 1], k=12)
+        holdings = [{"sector": sector, "weight": random.choice(weights)} for sector in sectors]
+        rows.append(response(-99 - number, ticker, json.dumps({"holdings": [*holdings, None, 1]})))
     return rows + rows[:30]
 
 

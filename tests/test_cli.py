@@ -1,5 +1,9 @@
 """The command line, and the routines run through it. The input files are made up for the tests."""
 
+import csv
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from closebell.cli import COMMANDS, build_parser, main
@@ -42,6 +46,28 @@ def test_screen_options_reach_the_rules(store, tmp_path, capsys):
     assert text_of(tmp_path / "scan_results" / "scan_results_2025-06-29") == "###Stocks,NYSE:A\n"
 
 
+def test_the_whole_report_is_printed_and_exported_in_rank_order(store, tmp_path, capsys, any_size):
+    tickers = [f"T{number:02d}" for number in range(70)]
+    bars = [row for n, name in enumerate(tickers) for row in history(name, [8.0] * 20 + [8.0 + n])]
+    seed_store(store, bars, map(listing, tickers))
+    options = ["--as-of=2025-06-29", "--quantile-1m=0"]
+    main(["screen", "--store", store.root, f"--output={tmp_path}", *options])
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()][1:] == tickers[::-1]
+    exported = text_of(tmp_path / "scan_results" / "scan_report_2025-06-29").splitlines()
+    records = list(csv.DictReader(exported))
+    assert [record["ticker"] for record in records] == tickers[::-1]
+    assert (records[0]["avg_dollar_volume"], records[0]["gain_1m"]) == ("$308,000,000", "862.50%")
+
+
+@pytest.mark.parametrize("command", ["refresh-panels --panels", "load-wide --downloads"])
+def test_a_file_with_a_column_per_field_and_ticker_loads(store, tmp_path, command):
+    seed_store(store, listings=[listing("ABC")])
+    wide = pa.table({"Date": [str(FRIDAY)], "Open__ABC": [1.0], "Close__ABC": [2.0]})
+    pq.write_table(wide, tmp_path / "7.parquet")
+    main([*command.split(), f"{tmp_path}/7.parquet", "--store", store.root, "--as-of=2025-06-29"])
+    assert rows_of(store.read_bars()) == [("ABC", FRIDAY, 1.0, None, None, 2.0, None)]
+
+
 def test_inspect_reads_a_ticker_list(store, tmp_path, capsys):
     seed_store(store, [bar("WANTED", FRIDAY), bar("OTHER", FRIDAY)], [listing("WANTED")])
     (tmp_path / "list.txt").write_text("WANTED\n")

@@ -11,7 +11,7 @@ from closebell.plans.listings import (
     merge_universe,
     retry_failed_profiles,
 )
-from closebell.schemas import Layout
+from closebell.schemas import PROFILE_QUARANTINE, Layout
 from closebell.sources.landing import read_lines
 from tests.builders import (
     history,
@@ -100,13 +100,13 @@ def test_enrichment_keeps_finished_listings_and_does_the_rest(store, tmp_path):
         response(5, "E", '{"sector": "Energy"}'),
     ]
     landing = write_responses(tmp_path / "landing", "first", answers)
-    assert enrich_listings(store, landing).report == {"pending": 4, "updated": 3}
-    assert enrich_listings(store, landing).report == {"pending": 2, "updated": 0}
+    assert enrich_listings(store, landing).report == {"pending": 4, "updated": 3, "quarantined": 0}
+    assert enrich_listings(store, landing).report == {"pending": 2, "updated": 0, "quarantined": 0}
 
     later = [response(6 + n, ticker, '{"sector": "New"}') for n, ticker in enumerate("ABC")]
     write_responses(tmp_path / "landing", "second", later)
     (tmp_path / "landing" / "cut.json").write_text('{"response_id": 9, "ticker": "D", "info": "{')
-    assert enrich_listings(store, landing).report == {"pending": 2, "updated": 1}
+    assert enrich_listings(store, landing).report == {"pending": 2, "updated": 1, "quarantined": 1}
     assert rows_of(store.read_listings()) == [
         listing("A", "N/A", "N/A"),
         listing("B", "New", "N/A"),
@@ -116,6 +116,17 @@ def test_enrichment_keeps_finished_listings_and_does_the_rest(store, tmp_path):
     ]
 
 
+def test_damaged_lines_are_quarantined_once_and_counted(store, tmp_path):
+    # These lines are deliberately damaged.
+    damaged = ["<html>", '{"response_id": "x", "ticker": "A"}', '{"response_id": 1}']
+    (tmp_path / "landing").write_text("\n".join([*damaged, " ", "<html>"]))
+    seed_store(store, listings=[listing("A")])
+    for job in (enrich_listings, retry_failed_profiles):
+        assert job(store, f"{tmp_path}/landing").report["quarantined"] == 3
+        assert rows_of(store.table(PROFILE_QUARANTINE).read()) == list(zip(damaged, [2, 1, 1]))
+    assert rows_of(store.read_listings()) == [listing("A")]
+
+
 def test_enrichment_adds_missing_profile_columns(store, tmp_path):
     narrow = Layout("listings", dict.fromkeys(["ticker", "exchange", "asset_class"], "string"))
     rows = [listing(name)[:3] for name in "AB"]
@@ -135,7 +146,8 @@ def test_a_retry_repairs_failed_listings_and_no_others(store, tmp_path):
         response(4, "C", '{"sector": "Energy"}'),
     ]
     landing = write_responses(tmp_path / "landing", "only", answers)
-    assert retry_failed_profiles(store, landing).report == {"failed": 2, "repaired": 1}
+    report = retry_failed_profiles(store, landing).report
+    assert report == {"failed": 2, "repaired": 1, "quarantined": 0}
     assert rows_of(store.read_listings()) == [
         listing("A", "Energy", "N/A"),
         listing("B", "Error", "Tools"),

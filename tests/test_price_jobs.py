@@ -1,24 +1,29 @@
 """Jobs that load, audit and repair bars: their effect on the store, reruns and stops."""
 
 from datetime import date, timedelta
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from closebell.config import AuditRules, LoadRules
 from closebell.operators.loading import download_requests, fetch_plan, high_water_marks
-from closebell.operators.panels import panels_from_columns, unpivot_panels
 from closebell.plans import maintenance, prices
-from closebell.schemas import CONFORMED_FEED, FEED_QUARANTINE, PRICE_FEED, PRICE_PANELS
+from closebell.schemas import BARS, CONFORMED_FEED, FEED_QUARANTINE, PRICE_FEED, PRICE_PANELS
 from closebell.sources.landing import read_ticker_list
 from tests.builders import (
     NAN,
+    PLAIN_BARS,
     SUNDAY,
+    arrow_table,
     bar,
     delivery,
     history,
     listing,
     rows_of,
     seed_store,
+    stage_totals,
     stop_at_commit,
     text_of,
     weekdays,
@@ -52,6 +57,10 @@ def feed(store, tmp_path) -> str:
     return write_parquet(tmp_path / "feed.parquet", PRICE_FEED, rows)
 
 
+def stored_schemas(store) -> list[pa.Schema]:
+    return [pq.read_schema(file) for file in Path(store.bars.path).rglob("*.parquet")]
+
+
 @pytest.mark.parametrize(("day", "required"), [(5, 5), (6, 5), (7, 5), (8, 8)])
 def test_weekends_roll_back_to_friday(day, required):
     assert LoadRules(date(2024, 1, day)).required_date == date(2024, 1, required)
@@ -73,31 +82,70 @@ def test_a_refresh_appends_each_missing_bar_once_despite_a_stop(store, feed):
     with stop_at_commit(1):
         prices.refresh_bars(store, feed, LOAD)
     assert rows_of(store.read_bars()) == STORED
+    left_by_the_stop = store.bars.unused_folders()
 
     report = prices.refresh_bars(store, feed, LOAD).report
     assert report == {"new_tickers": 1, "stale_tickers": 1, "bars_appended": 2}
     assert prices.refresh_bars(store, feed, LOAD).report["bars_appended"] == 0
     assert rows_of(store.read_bars()) == sorted(STORED + APPENDED)
+    assert {tuple(schema.names) for schema in stored_schemas(store)} == {tuple(BARS.columns)}
+    assert store.bars.unused_folders() == left_by_the_stop
+
+
+def test_a_refresh_skips_feed_files_that_end_before_the_oldest_mark(store, tmp_path, event_log_dir):
+    seed_store(store, [bar("A", THU)], [listing("A")])
+    old = [delivery(1, "A", day) for day in weekdays(500, last=THU)]
+    write_parquet(tmp_path / "feed" / "old.parquet", PRICE_FEED, old)
+    write_parquet(tmp_path / "feed" / "new.parquet", PRICE_FEED, [delivery(2, "A", FRI)])
+    with stage_totals(store.spark, event_log_dir) as totals:
+        assert prices.refresh_bars(store, f"{tmp_path}/feed", LOAD).report["bars_appended"] == 1
+    assert 0 < totals["input.recordsRead"] < 20
 
 
 def test_a_refresh_from_panels_appends_once(store, feed, tmp_path):
     panel = (1, THU, ["STALE", "STALE"], *([value, 1.0] for value in bar("STALE", THU)[2:]))
     panels = write_parquet(tmp_path / "panels.parquet", PRICE_PANELS, [panel, panel])
+    with stop_at_commit(1):
+        prices.refresh_bars_from_panels(store, panels, LOAD)
+    assert rows_of(store.read_bars()) == STORED
+
     for appended in (1, 0):
         assert prices.refresh_bars_from_panels(store, panels, LOAD).rows.count() == appended
     assert rows_of(store.read_bars()) == [*STORED, bar("STALE", THU)]
 
 
-def test_downloads_with_a_column_per_field_and_ticker_are_reshaped(spark):
-    columns = "date string, Open__A double, Close__A double, Extra__A double, `Open__B.C` double"
-    rows = [(str(MON), 1.0, 2.0, 9.0, None), (str(TUE), NAN, 2.0, 9.0, 3.0)]
-    wide = spark.createDataFrame(rows, columns)
-    assert rows_of(unpivot_panels(panels_from_columns(wide, panel_id=4))) == [
-        (4, "A", MON, 1.0, None, None, 2.0, None),
-        (4, "B.C", TUE, 3.0, None, None, None, None),
+def test_every_wide_file_is_accounted_for_and_the_newest_one_wins(store, feed, tmp_path):
+    landing = tmp_path / "wide"
+    landing.mkdir()
+    first = {"Close__STALE": [2.0, 3.0, 4.0], "Date": [WED, THU, FRI], "Open__STALE": [1.0] * 3}
+    first |= {"Adj Close__STALE": [9.0] * 3, "open__NEW": [1.0] * 3, "Open__B.C": [NAN, None, 1.0]}
+    pq.write_table(pa.table(first), landing / "download_1.parquet")
+    (landing / "2.csv").write_text(f"Date,Volume__STALE,Open__STALE\n{FRI},7.9,5\n")
+    (landing / "3.csv").write_text(f"Date,Open,Close\n{FRI},1,2\n")
+    # This file is deliberately cut off.
+    (landing / "4.parquet").write_bytes(b"PAR1")
+
+    with stop_at_commit(1):
+        prices.load_wide_downloads(store, str(landing), LOAD)
+    assert rows_of(prices.load_wide_downloads(store, str(landing), LOAD).rows) == [
+        (1, "loaded", 2, 4, 1, 3.0),
+        (2, "loaded", 1, 1, 1, None),
+        (3, "unknown_layout", 0, 0, 0, None),
+        (4, "unknown_layout", 0, 0, 0, None),
     ]
-    with pytest.raises(ValueError, match="no column"):
-        panels_from_columns(wide.select("date"), panel_id=4)
+    report = prices.load_wide_downloads(store, str(landing), LOAD).report
+    assert (report["bars_appended"], report["unknown_files"]) == (0, 2)
+    assert rows_of(store.read_bars()) == [
+        *STORED,
+        ("STALE", THU, 1.0, None, None, 3.0, None),
+        ("STALE", FRI, 5.0, None, None, None, 7),
+    ]
+
+
+def test_panels_of_an_unknown_layout_are_an_error(store, feed, tmp_path):
+    pq.write_table(pa.table({"Date": [FRI], "Price": [1.0]}), tmp_path / "1.parquet")
+    with pytest.raises(ValueError, match="unknown or mixed layouts"):
+        prices.refresh_bars_from_panels(store, f"{tmp_path}/1.parquet", LOAD)
 
 
 def test_an_upsert_fills_holes_and_replaces_revisions_once(store, feed):
@@ -112,6 +160,11 @@ def test_an_upsert_fills_holes_and_replaces_revisions_once(store, feed):
 
 
 def test_a_reload_replaces_the_bars_and_keeps_the_listings(store, feed):
+    for job in (lambda: prices.reload_all_bars(store, feed, LOAD), store.bars.clear):
+        with stop_at_commit(1):
+            job()
+    assert rows_of(store.read_bars()) == STORED
+
     for _ in range(2):
         prices.reload_all_bars(store, feed, LOAD)
     revised = [bar("CURRENT", date(2025, 6, 28)), bar("STALE", TUE), bar("STALE", WED, 7.0)]
@@ -170,11 +223,18 @@ def test_a_delete_takes_a_list_or_one_ticker_and_reports_matches(spark, store, f
 
 
 def test_clearing_keeps_the_columns_and_the_listings(store, feed):
-    types = store.read_bars().dtypes
     for bars_before in (3, 0):
-        sizes = rows_of(maintenance.clear_bars(store).rows.drop("column_names"))
-        assert sizes == [("daily_bars", bars_before, 0), ("listings", 3, 3)]
-    assert store.read_bars().dtypes == types
+        assert rows_of(maintenance.clear_bars(store).rows) == [
+            ("daily_bars", bars_before, 0, "ticker,date,open,high,low,close,volume"),
+            ("listings", 3, 3, "ticker,exchange,asset_class,sector,industry"),
+        ]
+    assert stored_schemas(store) == [arrow_table(PLAIN_BARS, []).schema] * 2
+
+
+def test_a_stopped_compaction_leaves_the_old_table(store, feed):
+    with stop_at_commit(1):
+        maintenance.compact_bars(store)
+    assert rows_of(store.read_bars()) == rows_of(maintenance.compact_bars(store).rows) == STORED
 
 
 def test_a_repair_deletes_and_reloads_in_one_change(store, feed, tmp_path):

@@ -8,7 +8,12 @@ from closebell.config import ScreenRules, Windows
 from closebell.functions.formats import dollars, percent, whole_dollars
 from closebell.operators.reports import build_watchlist, format_inspection
 from closebell.operators.screen import momentum_screen, screen_outcomes
-from closebell.plans.screening import inspect_tickers, run_screen, screen_and_export
+from closebell.plans.screening import (
+    export_watchlist,
+    inspect_tickers,
+    run_screen,
+    screen_and_export,
+)
 from closebell.schemas import SNAPSHOTS, Layout
 from tests.builders import (
     FRIDAY,
@@ -95,15 +100,18 @@ def test_new_issues_need_21_bars_and_stopped_tickers_stay(store):
 
 def test_the_watchlist_has_sections_by_asset_class_in_rank_order(spark):
     assert rows_of(build_watchlist(frame(spark, RANKED, LEADERS))) == [
-        (1, "###Funds,AMEX:FFF,###Stocks,NYSE:BBB,NASDAQ:AAA", 3)
+        ("###Funds,AMEX:FFF,###Stocks,NYSE:BBB,NASDAQ:AAA", 3)
     ]
 
 
-def test_a_very_long_watchlist_continues_on_further_lines(spark):
-    assert rows_of(build_watchlist(frame(spark, RANKED, LEADERS), symbols_per_line=2)) == [
-        (1, "###Stocks,NYSE:BBB,NASDAQ:AAA", 2),
-        (2, "###Funds,AMEX:FFF", 1),
-    ]
+def test_over_a_million_leaders_are_still_one_line(spark, tmp_path):
+    leaders = spark.range(1, 1_000_003).selectExpr(
+        "id AS position", "'Stock' AS asset_class", "'N' AS exchange", "string(id) AS ticker"
+    )
+    exported = export_watchlist(leaders, str(tmp_path), SUNDAY).rows
+    assert rows_of(exported, "ticker_count") == [(1_000_002,)]
+    [line] = text_of(tmp_path / "scan_results" / "scan_results_2025-06-29").splitlines()
+    assert line.count("###") == 1 and line.endswith(",N:1000000,N:1000001,N:1000002")
 
 
 def test_a_rerun_replaces_the_watchlist_and_an_empty_screen_writes_none(store, tmp_path):

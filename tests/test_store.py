@@ -1,15 +1,30 @@
 """Stored tables: what a change does, and what a failed or stopped one leaves behind."""
 
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
+from random import Random
+from threading import Barrier
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from closebell.schemas import BARS
+from closebell.session import MAX_BROADCAST_BYTES
+from closebell.sources.files import Location
 from closebell.sources.store import KeyViolationError, Store
 from closebell.sources.table import ConcurrentWriteError
-from tests.builders import PLAIN_BARS, bar, frame, rows_of, seed_store, weekdays
+from tests.builders import (
+    PLAIN_BARS,
+    bar,
+    frame,
+    rows_of,
+    seed_store,
+    settings,
+    stop_at_commit,
+    weekdays,
+)
 
 MON, TUE, WED = weekdays(5)[:3]
 
@@ -63,7 +78,7 @@ def test_an_append_may_fill_a_hole(store, bars):
 
 def test_a_write_that_fails_leaves_the_old_table(store, bars):
     seed_store(store, [bar("A", MON)])
-    failing = bars(bar("B", MON)).repartition(2).selectExpr("*", "string(raise_error(ticker)) AS x")
+    failing = bars(bar("B", MON)).repartition(2).selectExpr("string(raise_error(ticker)) AS ticker")
     with pytest.raises(PySparkException):
         store.bars.replace(failing)
     assert rows_of(store.read_bars()) == [bar("A", MON)]
@@ -94,10 +109,78 @@ def test_a_store_laid_over_another_leaves_it_alone(spark, store, bars, tmp_path)
     assert set(Path(store.root).rglob("*")) == files
 
 
-def test_a_table_is_compacted_once_its_changes_outweigh_it(store, bars):
+def test_of_many_racing_commits_exactly_one_wins(spark, tmp_path):
+    def publish(writer: int) -> bool:
+        marker = Location(spark, f"{tmp_path}/marker")
+        together.wait()
+        return marker.publish(str(writer))
+
+    together = Barrier(8)
+    with ThreadPoolExecutor(8) as pool:
+        [winner] = [writer for writer, won in enumerate(pool.map(publish, range(8))) if won]
+    assert [path.read_text() for path in tmp_path.iterdir()] == [str(winner)]
+
+
+def test_an_empty_or_rejected_change_leaves_no_folder(store, bars):
+    seed_store(store, [bar("A", MON)])
+    assert store.bars.upsert(bars()).rows.collect() == []
+    with pytest.raises(KeyViolationError):
+        store.append_bars(bars(bar("A", MON)))
+    assert not list(Path(store.bars.path).glob("change=*"))
+
+
+def live_folders(table) -> set[Path]:
+    return {Path(file).parent for file in table.read().inputFiles()}
+
+
+def test_many_small_changes_are_folded_and_the_base_is_left_alone(store, bars):
+    expected = {(name, day): 10.0 for name in "ABCD" for day in weekdays(300)}
+    seed_store(store, [bar(*key) for key in expected])
+    [base], random = live_folders(store.bars), Random(3)
+    for number, kind in enumerate("uuadauudaaudduau"):
+        key, close = (random.choice("ABC"), random.choice([MON, TUE])), float(number)
+        if kind == "a":
+            key = (key[0], date(2026, 1, 1 + number))
+            store.bars.append(bars(bar(*key, close)))
+        elif kind == "u":
+            store.bars.upsert(bars(bar(*key, close)))
+        else:
+            store.bars.drop_tickers(bars(bar(*key)), then_append=bars(bar(*key, close)))
+            expected = {old: value for old, value in expected.items() if old[0] != key[0]}
+        expected[key] = close
+        store.bars.tidy(max_changes=6)
+        assert base in (folders := live_folders(store.bars)) and len(folders) <= 7
+        if number % 3 == 0:
+            assert rows_of(store.read_bars()) == sorted(bar(*k, v) for k, v in expected.items())
+
+
+def test_a_stop_while_folding_loses_nothing(store, bars):
     seed_store(store, [bar("A", MON)])
-    for close, unused in [(1.0, 0), (2.0, 0), (3.0, 3)]:
+    store.bars.append(bars(bar("B", MON)))
+    for close in (1.0, 2.0):
         store.bars.upsert(bars(bar("A", MON, close)))
-        store.bars.compact_if_overgrown(min_changes=3)
-        assert len(store.bars.unused_folders()) == unused
+    for published, folders in [(False, 4), (True, 3)]:
+        with stop_at_commit(1, published):
+            store.bars.tidy(max_changes=3)
+        assert len(live_folders(store.bars)) == folders
+        assert rows_of(store.read_bars()) == [bar("A", MON, 2.0), bar("B", MON)]
+
+
+def test_the_base_is_rewritten_once_the_pending_keys_are_too_many_to_broadcast(spark, store, bars):
+    seed_store(store, [bar("A", MON)])
+    with settings(spark, {MAX_BROADCAST_BYTES: "50"}):
+        for day, folders in [(MON, 2), (TUE, 1)]:
+            store.bars.upsert(bars(bar("A", day, 3.0)))
+            store.bars.tidy()
+            assert len(live_folders(store.bars)) == folders
+    assert rows_of(store.read_bars()) == [bar("A", MON, 3.0), bar("A", TUE, 3.0)]
+
+
+def test_only_superseded_folders_of_the_same_writer_are_discarded(spark, store, bars):
+    Store(spark, store.root).bars.replace(bars(bar("A", MON)))
+    for close in (1.0, 2.0, 3.0):
+        store.bars.replace(bars(bar("A", MON, close)))
+    foreign, _, newest = store.bars.unused_folders()
+    store.bars.discard_own_superseded(keep=1)
+    assert store.bars.unused_folders() == [foreign, newest]
     assert rows_of(store.read_bars()) == [bar("A", MON, 3.0)]

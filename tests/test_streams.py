@@ -2,6 +2,7 @@
 
 import os
 from dataclasses import replace
+from functools import partial
 from itertools import count
 from pathlib import Path
 
@@ -23,6 +24,7 @@ from tests.builders import (
     response,
     rows_of,
     seed_store,
+    stage_totals,
     stop_at_commit,
     text_of,
     weekdays,
@@ -168,3 +170,27 @@ def test_each_revision_is_alerted_once_whenever_the_stream_stops(store, stream,
         ("A", MON, 3, 2, 1.0, 3.0),
         ("A", MON, 4, 3, 3.0, 1.0),
     ]
+
+
+@pytest.mark.parametrize(
+    ("start", "state_rows", "download"),
+    [
+        (stream_momentum_screen, 300 * 400, 1),
+        (stream_latest_metrics, 300, 1),
+        (monitoring.stream_revision_alerts, 300 * 400, 9),
+    ],
+)
+def test_an_old_bar_of_one_ticker_costs_a_small_part_of_the_state(
+    store, stream, land, tmp_path, event_log_dir, start, state_rows, download
+):
+    if start is stream_momentum_screen:
+        start = partial(start, output=str(tmp_path))
+    tickers, days = [f"T{number:03d}" for number in range(300)], weekdays(400)
+    seed_store(store, listings=map(listing, tickers))
+    land(*(delivery(5, ticker, day) for day in days for ticker in tickers))
+    start(store, stream).awaitTermination()
+    land(delivery(download, "T150", days[0], 11.0))
+    with stage_totals(store.spark, event_log_dir) as totals:
+        start(store, stream).awaitTermination()
+    assert 0 < totals["input.recordsRead"] < state_rows / 10
+    assert totals["shuffle.write.recordsWritten"] < state_rows / 10
