@@ -13,6 +13,8 @@ from closebell.sources.files import Location
 # For columns of hashes or token ids: dictionaries would not pay, and readers hold a row group.
 BULK_PARQUET = {"parquet.enable.dictionary": "false", "parquet.block.size": str(16 * 1024 * 1024)}
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def carry(df: DataFrame, *working: Column | str) -> DataFrame:
     """Set all columns aside in the struct ``row``, where no ``working`` column can clash."""
@@ -48,10 +50,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Cut the lineage of a bulky frame. Unlike a checkpoint, the copy is read by column."""
-    path = f"{scratch_folder(df.sparkSession, purpose)}/rows"
-    df.write.options(**BULK_PARQUET).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Cut the lineage of a bulky frame. Unlike a checkpoint, the copy is read by column.
+
+    The shuffle files of the write are of no further use, and are freed as soon as it ends.
+    """
+    spark = df.sparkSession
+    path = f"{scratch_folder(spark, purpose)}/rows"
+    setting = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.options(**BULK_PARQUET).parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, setting)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

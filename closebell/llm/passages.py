@@ -6,7 +6,9 @@
 3. Each source hands out just the excerpts that chains point at.
 4. Each document is aligned with its excerpts, and loses the passages that are long enough.
 
-Every list that is collected belongs to one document and is bounded by its length.
+Every list that is collected belongs to one document and is bounded by its length. Both sides of
+every join grow with the corpus, so none is broadcast. They are stored first, which leaves a plain
+shuffle in which adaptive execution can split a hot seed or source.
 """
 
 import re
@@ -25,7 +27,6 @@ from closebell.llm.chaining import Alignment, Match, align_chain, collinear_chai
 from closebell.llm.frames import carry, release, stored
 from closebell.llm.ragged import Ragged, offsets_of
 from closebell.llm.seeds import SEEDS, SeedShape, sample_seeds
-from closebell.operators.materialize import join_side
 
 # A version tells apart different texts under one id.
 _IDENTITY = ("bigint(doc_id) AS doc_id", "hash(text) AS version")
@@ -75,7 +76,7 @@ def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     texts = docs.selectExpr(*_IDENTITY, "text").where("doc_id IS NOT NULL")
     requests = _chained(_seed_matches(texts, rules), rules)
     excerpts = (
-        _excerpts(texts.join(join_side(requests).frame, _KEY), rules)
+        _excerpts(texts.join(stored(requests, "requests"), _KEY), rules)
         .groupBy(*_KEY)
         .agg(F.expr("array_sort(collect_set(struct(source_id, first, chain, words))) AS excerpts"))
     )
@@ -106,7 +107,7 @@ def _seed_matches(texts: DataFrame, rules: PassageRules) -> DataFrame:
     seeds = stored(texts.mapInArrow(sample, SEEDS), "seeds")
     # Most seeds occur once. Counting them first keeps the rest of their columns out of one shuffle.
     repeated = seeds.groupBy("seed").count().where("count > 1").select("seed")
-    shared = stored(seeds.join(join_side(repeated).frame, "seed", "left_semi"), "seeds")
+    shared = stored(seeds.join(stored(repeated, "seeds"), "seed", "left_semi"), "seeds")
     # A source that repeats a seed is matched at its first and its last place.
     sources = (
         shared.groupBy("seed")
@@ -123,7 +124,7 @@ def _seed_matches(texts: DataFrame, rules: PassageRules) -> DataFrame:
         )
     )
     return (
-        shared.join(join_side(sources).frame, "seed")
+        shared.join(stored(sources, "seeds"), "seed")
         .where("source_id < doc_id")
         .withColumn("there", F.expr("explode(array_distinct(array(first_start, last_start)))"))
         .groupBy("source_id", "source_version", *_KEY)
