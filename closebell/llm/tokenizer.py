@@ -9,7 +9,6 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -23,8 +22,8 @@ from closebell.llm.ragged import Ragged, offsets_of
 ID_TYPE = np.dtype("<u4")
 
 _CHUNK_BYTES = 4 * 1024 * 1024
-_CACHE_BYTES = 64 * 1024 * 1024
-_WORDS_PER_CALL = 2048
+_CACHE_BYTES = 32 * 1024 * 1024
+_LATIN_TO_CYRILLIC = range(0x530)
 
 # Steps of a tokenizer definition that act on each word by itself.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -37,11 +36,11 @@ _WORD_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
 ]
-# Those splitters never join a visible character to white space, or a letter to punctuation. Nor
-# do they join anything to a following space that stands before a letter or other non-space.
-_CUT_BETWEEN = rb"[!-~][ \n]|[A-Za-z][,.;:!?]"
-_CUT_BEFORE = rb" [A-Za-z\xc3-\xe0\xe4-\xed]"
-_UNCUT_SPECIAL_TOKEN = r"<[^\s,.;:!?]*"
+# Those splitters never join a visible character to white space, or a letter to punctuation. The
+# space or line feed right before a word never joins what precedes it; the line feed stays alone.
+_NOT_A_SPACE = rb"[A-Za-z\xc3-\xe0\xe4-\xed]"
+_CUT_BETWEEN = rb"[!-~][ \n]|[A-Za-z][!-/:;?@]|\n" + _NOT_A_SPACE
+_CUT_BEFORE = rb"[ \n]" + _NOT_A_SPACE
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -81,6 +80,9 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._spellings = _spellings(self._tokenizer) if by_words else {}
+        letters = "".join(filter(str.isalpha, map(chr, self._spellings)))
+        self._is_plain = re.compile(f" ?[{letters}]+" if letters else "(?!)").fullmatch
         self._cache_bytes = cache_bytes
         self._words = pa.array([], pa.large_string())
         self._ids = Ragged(np.empty(0, ID_TYPE), offsets_of([]))
@@ -90,9 +92,10 @@ class WordEncoder:
         data = texts.values
         is_cut = np.zeros(len(data) + 1, bool)
         kinds = self._cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
-        is_cut[1:-1] = kinds & 1
-        is_cut[:-2] |= kinds > 1
         is_cut[texts.offsets] = True
+        # A pair of bytes from two different texts says nothing about either.
+        is_cut[:-2] |= (kinds > 1) & ~is_cut[1:-1]
+        is_cut[1:-1] |= (kinds & 1).view(bool)
         cuts = np.flatnonzero(is_cut)
         words = Ragged(data, cuts).to_texts().dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices.to_numpy())
@@ -116,14 +119,29 @@ class WordEncoder:
         return grown.take(slots)
 
     def _tokenize(self, words: pa.Array) -> Ragged:
-        values, lengths = [np.empty(0, ID_TYPE)], []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            lengths.extend(map(len, ids))
-            values.append(np.fromiter(chain.from_iterable(ids), ID_TYPE))
-        return Ragged(np.concatenate(values), offsets_of(lengths))
+        """A word of plain letters goes straight to the model, which is four times as fast."""
+        model, ids, offsets = self._tokenizer.model, [], [0]
+        for word in words.to_numpy(zero_copy_only=False):
+            if self._is_plain(word):
+                ids += [token.id for token in model.tokenize(word.translate(self._spellings))]
+            else:
+                ids += self._tokenizer.encode(word, add_special_tokens=False).ids
+            offsets.append(len(ids))
+        return Ragged(np.array(ids, ID_TYPE), np.array(offsets))
+
+
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How a leading space, and each letter that stays within a word, is written for the model."""
+
+    def split(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    spellings = {ord(" "): split(" a")[0][:-1]}
+    for letter in filter(str.isalpha, map(chr, _LATIN_TO_CYRILLIC)):
+        if len(words := split(f"a{letter}a")) == 1 and words[0][0] == words[0][-1] == "a":
+            spellings[ord(letter)] = words[0][1:-1]
+    return spellings
 
 
 def _byte_pairs(pattern: bytes) -> np.ndarray:
@@ -139,9 +157,10 @@ def _works_word_by_word(definition: dict) -> bool:
     return (
         all(step in _LOCAL_NORMALIZERS for step in normalizers)
         and any(known.items() <= first.items() for known in _WORD_SPLITTERS)
-        and all(step["type"] == "ByteLevel" for step in later)
+        and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in later)
         and all(
-            re.fullmatch(_UNCUT_SPECIAL_TOKEN, token["content"])
+            re.fullmatch(r"<\S*", token["content"])
+            and not re.search(_CUT_BETWEEN, token["content"].encode())
             and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in definition.get("added_tokens", [])
         )

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -47,6 +47,8 @@ def test_cached_words_give_the_ids_of_whole_texts(name, splitter):
     encoder = WordEncoder(json.dumps(definition), cache_bytes=5000)
 
     @given(TEXTS)
+    @example([f"{c} {c}{c} A{c}b{c}." for c in map(chr, range(0x600))])
+    @example(["\n\n", "A \n", "b\n\nc"])
     @settings(max_examples=400, deadline=None, derandomize=True)
     def compare(texts):
         encoded = encoder.encode(Ragged.of_texts(pa.array(texts, pa.string())), end_id=7)
