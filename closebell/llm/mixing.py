@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.llm.frames import carry, release, row_key
+from closebell.llm.frames import carry, release, row_key, stored
 from closebell.llm.splitting_tree import deal_quotas
 from closebell.operators.materialize import join_side, materialize
 from closebell.operators.ordering import number_rows
@@ -27,6 +27,7 @@ _WORD = r"[^\x20\x09-\x0D]+"
 # Each source has a lane of the tree to itself. Beyond this many they share lanes, end to end.
 _LANES = 256
 _BLOCKS_PER_BAND = 4096
+_COPIES_PER_STEP = 65536
 
 
 @dataclass(frozen=True)
@@ -80,14 +81,15 @@ class Mix:
         )
         distinct = materialize(
             sized.groupBy(*sized.columns).agg(F.count("*").alias("copies")),
-            repeated=F.expr("count_if(copies > 1)"),
+            most_copies=F.max("copies"),
         )
-        self._has_repeats = bool(distinct.metrics["repeated"])
+        most_copies = distinct.metrics["most_copies"] or 0
+        self._has_repeats = most_copies > 1
         sources = join_side(_targets(distinct.frame, weights, rules), words=F.sum("target"))
         self.shards = max(1, math.ceil(round(sources.metrics["words"] or 0) / rules.shard_words))
         self._rows = materialize(
-            distinct.frame.join(sources.frame, "origin")
-            .selectExpr("*", "explode(sequence(1, copies)) AS copy")
+            _each_copy(distinct.frame, most_copies)
+            .join(sources.frame, "origin")
             .selectExpr("*", f"xxhash64({rules.seed}L, key, copy) AS luck")
             .selectExpr("* EXCEPT (origin, copies, copy)", "pmod(luck, blocks) AS block")
         ).frame
@@ -104,7 +106,7 @@ class Mix:
         """The drawn rows with their ``shard`` and ``slot``, each shard a shuffled partition."""
         rows = carry(self._docs, row_key(self._docs).alias("key"))
         if self._has_repeats:
-            rows = rows.dropDuplicates(["key"])
+            rows = stored(rows.dropDuplicates(["key"]), "rows")
         draws = self._draws.selectExpr("key.*", "shard", "xxhash64(luck, pass) AS turn")
         drawn = rows.join(join_side(draws).frame, F.expr("key.id <=> id AND key.digest = digest"))
         shuffled = drawn.repartitionById(self.shards, "shard").sortWithinPartitions("shard", "turn")
@@ -114,6 +116,16 @@ class Mix:
         return release(shuffled, shard=F.col("shard"), slot=slot)
 
 
+def _each_copy(distinct: DataFrame, most_copies: int) -> DataFrame:
+    """Repeat each row with a ``copy`` number, sharing a crowd of copies among many tasks."""
+    steps = distinct.selectExpr("*", f"explode(sequence(1, copies, {_COPIES_PER_STEP})) AS step")
+    if most_copies > _COPIES_PER_STEP:
+        tasks = distinct.sparkSession.sparkContext.defaultParallelism
+        steps = steps.repartition(tasks, "key", "step")
+    last = f"least(step + {_COPIES_PER_STEP - 1}, copies)"
+    return steps.selectExpr(*distinct.columns, f"explode(sequence(step, {last})) AS copy")
+
+
 def _targets(rows: DataFrame, weights: Weights, rules: MixRules) -> DataFrame:
     """A row per source, with its ``target`` as full ``passes`` and a ``rest`` of words."""
     totals = rows.groupBy("origin").agg(

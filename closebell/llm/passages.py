@@ -74,6 +74,8 @@ def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     rows get equal results. No rows give no rows.
     """
     texts = docs.selectExpr(*_IDENTITY, "text").where("doc_id IS NOT NULL")
+    if not texts.groupBy("doc_id").count().where("count > 1").isEmpty():
+        texts = stored(texts.distinct(), "texts")
     requests = _chained(_seed_matches(texts, rules), rules)
     excerpts = (
         _excerpts(texts.join(stored(requests, "requests"), _KEY), rules)

@@ -14,10 +14,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.llm.frames import carry, release
+from closebell.llm.frames import carry, release, stored
 from closebell.operators.materialize import materialize
 
-# A key is a hash of the text followed by a hash of the id, so equal texts are neighbours.
+# A key is a hash of the text followed by a hash of the row's id, so equal texts are neighbours.
 _TEXT_BITS, _ID_BITS = 40, 20
 _MOST_BITS_PER_PASS = 10
 _PROBES_PER_PASS = 1 << 16
@@ -54,28 +54,30 @@ def shard_by_bytes(
     side, and are parted only where the balance needs it. A shard is sorted in parts of about
     ``part_bytes``, so it can be far larger than a task.
 
-    The result depends on ids and texts only. Null ids are like any other. Rows equal in both stay
-    together, in consecutive slots. With few rows some shards are empty; no rows give no rows.
+    Null ids are like any other, and each repeated row gets its own slot. The result depends on ids
+    and texts only, unless rows equal in both have to be parted; then all rows are first numbered
+    and stored. With few rows some shards are empty; no rows give no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    keyed = carry(
-        docs,
-        F.expr(
-            f"shiftleft(shiftrightunsigned(xxhash64(text), {64 - _TEXT_BITS}), {_ID_BITS})"
-            f" | shiftrightunsigned(xxhash64(bigint(doc_id)), {64 - _ID_BITS}) AS key"
-        ),
-        F.expr("coalesce(octet_length(text), 0) + 1L AS size"),
-    )
-    sizes = materialize(keyed.select("key", "size"), bytes=F.sum("size"))
+    keyed = _keyed(carry(docs, F.expr("bigint(doc_id) AS id")))
+    sizes = materialize(keyed.select("key", "size"), bytes=F.sum("size"), largest=F.max("size"))
     share = (sizes.metrics["bytes"] or 0) / shards
     parts = int(share // part_bytes) + 1
     # Splitters inside a shard only even out the tasks, and may be rough.
     goals = [
         Goal(share * number / parts, share / parts / 4 if number % parts else share * tolerance / 2)
-        for number in range(1, shards * parts)
+        for number in range(1, shards * parts if share else 0)
     ]
-    starts = [Boundary(0, 0, 0), *sorted(find_splitters(sizes.frame, goals if share else []))]
+    splitters = find_splitters(sizes.frame, goals)
+    misses = (
+        abs(splitter.bytes - goal.bytes) > max(goal.slack, sizes.metrics["largest"] / 2)
+        for splitter, goal in zip(splitters, goals)
+    )
+    if any(misses):
+        keyed = _keyed(stored(carry(docs, F.monotonically_increasing_id().alias("id")), "rows"))
+        splitters = find_splitters(materialize(keyed.select("key", "size")).frame, goals)
+    starts = [Boundary(0, 0, 0), *sorted(splitters)]
 
     rows_below = _constants([start.rows for start in starts])
     place = F.row_number().over(Window.partitionBy("part").orderBy("key", "row.doc_id", "row.text"))
@@ -117,6 +119,15 @@ def find_splitters(sizes: DataFrame, goals: Sequence[Goal]) -> list[Boundary]:
     return [found[goal] for goal in goals]
 
 
+def _keyed(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(
+        "row",
+        f"shiftleft(shiftrightunsigned(xxhash64(row.text), {64 - _TEXT_BITS}), {_ID_BITS})"
+        f" | shiftrightunsigned(xxhash64(id), {64 - _ID_BITS}) AS key",
+        "coalesce(octet_length(row.text), 0) + 1L AS size",
+    )
+
+
 def _histogram(sizes: DataFrame, starts: set[Boundary], shift: int, finer: int) -> list[_Interval]:
     """Cut the ``2^shift`` keys from each start into intervals of ``2^finer``, empty ones aside."""
     reached = {start.key >> shift: start for start in starts}

@@ -92,7 +92,9 @@ def write_token_files(
 
     (
         docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS digest", "text")
-        .repartitionByRange("doc_id", "digest")
+        # Equal rows can lie in any order, so a crowd of them is split by where they came from.
+        .withColumn("origin", F.spark_partition_id())
+        .repartitionByRange("doc_id", "digest", "origin")
         .sortWithinPartitions("doc_id", "digest")
         .select("doc_id", F.make_valid_utf8("text").alias("text"))
         .mapInArrow(encode, from_arrow_schema(_BLOCKS))

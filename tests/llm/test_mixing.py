@@ -85,7 +85,8 @@ def test_a_hot_source_in_many_bands_and_shards_is_mixed_the_same_twice(spark, mo
     assert all(row.taken == row.size * times[row.doc_id] for row in first.ledger().collect())
 
 
-def test_odd_rows(spark, as_if_large):
+def test_odd_rows(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(mixing, "_COPIES_PER_STEP", 16)
     rows = ODD_DOCUMENTS + [(50, "one two", None, "copies")] * 40
     weights = named_weights({None: 100, "copies": 1, "": 100})
     words = sum(size_of(text) for _, text, *_ in rows)

@@ -63,6 +63,11 @@ def test_a_huge_group_of_copies_is_split_and_the_documents_move_once(spark, caps
     assert rows_of(sharded, *columns) == rows_of(again, *columns)
 
 
+def test_a_crowd_of_rows_equal_in_every_column_is_split(spark):
+    docs = documents(spark, [(None, "same")] * 900 + [(n, prose(n, 2)) for n in range(300)])
+    assert_balanced(shard_by_bytes(docs, 8).select("size", "shard", "slot").toPandas(), 8)
+
+
 @pytest.mark.parametrize("shards", [1, 3, 20])
 def test_odd_rows(spark, shards):
     docs = documents(spark, ODD_DOCUMENTS).withColumnRenamed("lang", "SIZE")

@@ -105,6 +105,14 @@ def test_odd_rows_round_trip_and_can_be_fetched_at_random(spark, tmp_path, as_if
     assert rows_of(read_token_files(spark, folder, [4, 6, 8]), "doc_id") == [(4,), (6,), (6,)]
 
 
+def test_a_crowd_of_equal_rows_is_written_by_several_tasks(spark, tmp_path, as_if_large):
+    docs = spark.range(600, numPartitions=6).selectExpr("1 AS doc_id", "'a' AS text")
+    write_token_files(docs, str(tmp_path), vocabulary_file(BYTE_BPE), 0)
+    assert pq.read_table(tmp_path / "parts").num_rows == 3
+    starts = rows_of(read_token_files(spark, str(tmp_path)), "start")
+    assert starts == [(2 * number,) for number in range(600)]
+
+
 def test_no_rows_give_files_without_documents(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), vocabulary_file(BYTE_BPE), 0)
     assert read_token_files(spark, str(tmp_path)).collect() == []
