@@ -108,8 +108,9 @@ def _sample(
     seeds = hashes[starts]
     yield shape.length, *_thinned(starts, seeds, depths, window)
 
-    turns = starts[:-1][seeds[:-1] == seeds[1:]]
-    turns = turns[np.pad(starts_a_run, (0, shape.run))[turns]]
+    comes_again = seeds == hashes.take(starts + 1, mode="wrap")
+    comes_again[:-1] |= seeds[:-1] == seeds[1:]
+    turns = starts[comes_again & np.pad(starts_a_run, (0, shape.run))[starts]]
     if len(turns):
         yield shape.run, *_thinned(turns, _kmer_hashes(words, shape.run)[turns], depths, window)
 

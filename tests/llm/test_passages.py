@@ -123,6 +123,11 @@ def test_a_passage_in_every_document_and_a_repetitive_copy(spark, as_if_large):
     assert [row.removed_words for row in rows] == [0] + [70] * 299 + [0, 1000]
 
 
+def test_fifty_times_one_word_is_a_source_although_a_shorter_run_is_older(spark):
+    rows = cleaned(spark, *(f"a{n} {'the ' * n}b{n}" for n in (40, 50, 60)))
+    assert [row.removed_words for row in rows] == [0, 0, 60]
+
+
 def test_odd_rows(spark):
     copies = [(8, prose(2, 60)), (8, prose(2, 60)), (9, prose(4, 40_000))]
     unchanged = [*(row[:2] for row in ODD_DOCUMENTS), (None, prose(2, 60))]
