@@ -6,7 +6,7 @@ import pytest
 from closebell.llm import queries
 from closebell.llm.embedding_dedup import LinkRules, embedding_components
 from closebell.llm.lattice import ROOTS, LatticeTables, nearest_e8, share_a_cell
-from closebell.llm.tiles import compare_within_buckets
+from closebell.llm.tiles import NO_CLIQUE, compare_within_buckets
 from closebell.llm.vectors import unit_rows
 from tests.builders import NAN, rows_of
 from tests.llm.corpus import embeddings, least_reachable
@@ -72,7 +72,8 @@ def test_a_crowded_bucket_is_tiled_and_its_clique_is_not_compared(spark):
         sides = len(tile.members["node"][tile.left]), len(tile.members["node"][tile.right])
         return {"node": [max(sides)], "pairs": [len(tile.pairs(np.ones(sides, bool))[0])]}
 
-    members = spark.range(1030).selectExpr("0L bucket", "id node", "IF(id < 30, -1, 4) clique")
+    rows = [(0, node, NO_CLIQUE if node < 30 else 4) for node in range(1030)]
+    members = spark.createDataFrame(rows, "bucket long, node long, clique int")
     tiles = compare_within_buckets(members, measure, "node long, pairs long", 20).toPandas()
     assert tiles.node.max() < 40 and tiles.pairs.sum() == 30 * 29 // 2 + 30 * 1000
 
