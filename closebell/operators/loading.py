@@ -108,14 +108,16 @@ def missing_bars(rows: DataFrame, due: JoinSide, reduce: Reducer = newest_bars)
 
 
 def first_deliveries(
-    rows: DataFrame, listings: DataFrame, marks: DataFrame, rules: LoadRules
+    rows: DataFrame, listings: DataFrame, marks: JoinSide, rules: LoadRules
 ) -> DataFrame:
     """The bars that loading the downloads one by one, in order, would append.
 
     Each download moves the ticker's mark, so a bar gets in only with its first delivery, and
     only if no earlier download brought a later date.
     """
-    wanted = _first_missing_dates(listings, marks, rules)
+    if marks.is_broadcast:
+        rows = rows.join(marks.frame, "ticker", "left").where("(date <= last_date) IS NOT TRUE")
+    wanted = _first_missing_dates(listings, marks.frame, rules)
     later_dates = "PARTITION BY ticker ORDER BY date DESC ROWS UNBOUNDED PRECEDING"
     return (
         _from_first_missing_date(_oldest_bars(rows), wanted)

@@ -1,6 +1,7 @@
 """Jobs that maintain the stored listings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from closebell.operators import profiles, universe
 from closebell.operators.materialize import materialize
@@ -47,14 +48,18 @@ def enrich_listings(store: Store, responses: str) -> JobResult:
         store.listings.replace(store.listings.read())
     listings = store.listings.read()
     lines = read_profile_lines(store.spark.read, responses)
-    updated = store.listings.upsert(profiles.newest_profiles(listings, sound_responses(lines)))
+    seen = Observation()
+    answers = sound_responses(lines.observe(seen, F.expr("count_if(response IS NULL) AS damaged")))
+    updated = store.listings.upsert(profiles.newest_profiles(listings, answers))
     store.listings.tidy()
+    # An update has read every line, so if it met no damage a second pass would find none.
+    is_clean = updated.count and not seen.get["damaged"]
     return finished(
         "enrich_listings",
         store.read_listings(),
         pending=profiles.pending_profiles(listings).count(),
         updated=updated.count,
-        quarantined=quarantine_damaged_lines(store, lines),
+        quarantined=0 if is_clean else quarantine_damaged_lines(store, lines),
     )
 
 

@@ -10,7 +10,7 @@ from closebell.config import LoadRules
 from closebell.operators.bars import Tickers, lookup_keys
 from closebell.operators.feed import newest_bars, usable_rows
 from closebell.operators.loading import first_deliveries, high_water_marks
-from closebell.operators.materialize import join_side, materialize
+from closebell.operators.materialize import join_side
 from closebell.schemas import BAR_KEY
 from closebell.sources.landing import read_price_feed
 from closebell.sources.store import Store
@@ -27,17 +27,15 @@ def stream_refresh_bars(
     """
     store.create_tables()
     # The store is scanned once. After that the marks advance with what each batch appends.
-    marks = materialize(high_water_marks(store.read_bars())).frame
+    stored = store.read_bars().select(*BAR_KEY)
 
     def append(batch: DataFrame) -> None:
-        nonlocal marks
-        rules = LoadRules(stream.today(), backfill_days)
+        nonlocal stored
+        rules, marks = LoadRules(stream.today(), backfill_days), join_side(high_water_marks(stored))
         rows = usable_rows(batch, rules.as_of)
         bars = first_deliveries(rows, store.read_listings(), marks, rules)
-        appended = store.append_bars(bars, marks)
-        if appended.count:
-            dates = marks.toDF(*BAR_KEY).unionByName(appended.rows.select(*BAR_KEY))
-            marks = materialize(high_water_marks(dates)).frame
+        appended = store.append_bars(bars, marks.frame)
+        stored = appended.rows.select(*BAR_KEY).union(marks.frame)
         keep_up(store.bars)
 
     return stream.start(landing_feed(store, stream), append)
