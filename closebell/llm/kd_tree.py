@@ -1,8 +1,42 @@
-"""A kd-tree over a few dimensions that hands out a query's neighbours in growing shells."""
+"""A kd-tree over a few dimensions that hands out a query's neighbours in growing shells.
+
+Its top levels divide a table among tasks, and each task builds the levels below for its own rows.
+"""
 
 import numpy as np
 
 
+class KdCells:
+    """The top ``depth`` levels of a kd-tree, cut at the medians of a sample.
+
+    The cells fill the whole space, so a poor sample makes them uneven but loses no point.
+    """
+
+    def __init__(self, sample: np.ndarray, depth: int) -> None:
+        self._levels: list[tuple[np.ndarray, np.ndarray]] = []
+        self._highs = np.full((1, sample.shape[1]), np.inf)
+        self._lows = -self._highs
+        for _ in range(depth):
+            parents, homes = np.arange(len(self._lows)), self.locate(sample)
+            planes = (_median_plane(sample[homes == parent]) for parent in parents)
+            axes, cuts = map(np.array, zip(*planes))
+            self._levels.append((axes, cuts))
+            self._lows, self._highs = self._lows.repeat(2, axis=0), self._highs.repeat(2, axis=0)
+            np.minimum.at(self._highs, (2 * parents, axes), cuts)
+            np.maximum.at(self._lows, (2 * parents + 1, axes), cuts)
+
+    def locate(self, points: np.ndarray) -> np.ndarray:
+        """The cell of each point."""
+        cells = np.zeros(len(points), np.int32)
+        for axes, cuts in self._levels:
+            cells = 2 * cells + (points[np.arange(len(points)), axes[cells]] > cuts[cells])
+        return cells
+
+    def within(self, point: np.ndarray, radius: float) -> np.ndarray:
+        """The cells that come within a squared distance of ``radius``."""
+        return np.flatnonzero(_to_boxes(point, self._lows, self._highs) <= radius)
+
+
 class KdTree:
     """Points halved at the median of their widest axis until ``leaf_rows`` or fewer are left.
 
@@ -35,8 +69,7 @@ class Cursor:
 
     def __init__(self, tree: KdTree, point: np.ndarray) -> None:
         self._tree, self._point = tree, point
-        gaps = point - point.clip(tree.lows, tree.highs)
-        self._to_leaves = np.einsum("ij,ij->i", gaps, gaps)
+        self._to_leaves = _to_boxes(point, tree.lows, tree.highs)
         self._rows, self._distances = np.empty(0, int), np.empty(0)
         self.remaining = tree.size
 
@@ -61,3 +94,16 @@ class Cursor:
         self._rows = np.concatenate([self._rows, tree.rows[leaves].ravel()])
         self._distances = np.concatenate([self._distances, distances])
         self._to_leaves[leaves] = np.nan
+
+
+def _median_plane(points: np.ndarray) -> tuple[int, float]:
+    """The axis along which the points vary most, and their median there."""
+    if not len(points):
+        return 0, 0.0
+    axis = int(points.var(axis=0).argmax())
+    return axis, float(np.median(points[:, axis]))
+
+
+def _to_boxes(point: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    gaps = point - point.clip(lows, highs)
+    return np.einsum("ij,ij->i", gaps, gaps)

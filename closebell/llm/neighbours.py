@@ -6,41 +6,60 @@ verifies what it meets. It stops once a vector nearer than its k-th would, with
 confidence, have been met already. See Sun et al., "SRS: Solving c-Approximate Nearest Neighbor
 Queries in High Dimensional Euclidean Space with a Tiny Index" (2014).
 
-The vectors are hashed to shards of bounded size, each with its own tree. Every block of queries
-visits every shard, and only each visit's best rows are shuffled again.
+The top of the tree cuts the table into cells, and a crowded cell is hashed into shards of bounded
+size. A query first searches the shard that holds it. The stopping radius found there decides which
+other cells it visits, and a visit returns only rows that can still be among its best.
 """
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from closebell.llm.kd_tree import Cursor, KdTree
+from closebell.llm.kd_tree import Cursor, KdCells, KdTree
 from closebell.llm.tiles import to_numpy
 from closebell.llm.vectors import checked_vectors, unit_rows
-from closebell.operators.materialize import materialize
+from closebell.operators.materialize import Materialized, join_side, materialize
 
 _RADIUS_GROWTH = 1.6
 # Squared distances below this are rounding noise.
 _LEAST_RADIUS = 1e-9
+# The squares of shorter vectors underflow.
+_LEAST_LENGTH = 1e-150
+_SAMPLES_PER_CELL = 32
+_SHARD = ["cell", "part"]
+_FIRST_RESULTS = pa.schema(
+    {
+        "vec_id": pa.int64(),
+        "ids": pa.list_(pa.int64()),
+        "scores": pa.list_(pa.float64()),
+        "least_score": pa.float64(),
+        "radius": pa.float64(),
+        "cells": pa.list_(pa.int32()),
+    }
+)
 
 
 @dataclass(frozen=True)
 class SearchRules:
     """How many ``neighbours`` to find, each with at least the probability ``confidence``.
 
-    The index has an even number of ``projections``. A task holds about ``shard_rows`` vectors and
-    ``query_rows`` queries.
+    The index has an even number of ``projections`` and holds every row. Its cells are fitted on
+    about ``sample_rows`` of them. A task holds about ``shard_rows`` vectors and ``query_rows``
+    visiting queries.
     """
 
     neighbours: int = 20
     confidence: float = 0.95
     projections: int = 12
     shard_rows: int = 16384
-    query_rows: int = 8192
+    query_rows: int = 2048
+    sample_rows: int = 131072
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -50,6 +69,13 @@ class SearchRules:
             raise ValueError("the number of projections must be even")
 
 
+class Bound(NamedTuple):
+    """The score of a query's k-th neighbour so far, and the radius at which it may stop."""
+
+    least_score: float = -math.inf
+    radius: float = math.inf
+
+
 def nearest_neighbours(
     embeddings: DataFrame, is_query: Column, rules: SearchRules = SearchRules()
 ) -> DataFrame:
@@ -61,77 +87,98 @@ def nearest_neighbours(
     id count once, with the greatest of their vectors. Short vectors are filled up with zeros. No
     rows give no rows.
     """
-    usable = checked_vectors(embeddings).frame.where("vector IS NOT NULL")
-    indexed = materialize(
-        usable.groupBy("vec_id").agg(F.max("vector").alias("vector")), queries=F.count_if(is_query)
+    checked = checked_vectors(embeddings)
+    usable = materialize(
+        checked.frame.where("vector IS NOT NULL")
+        .groupBy("vec_id")
+        .agg(F.max("vector").alias("vector"))
+        .withColumn("is_query", is_query.eqNullSafe(True)),
+        longest=F.expr("sqrt(max(aggregate(vector, 0D, (sum, x) -> sum + double(x) * x)))"),
     )
-    shards = indexed.rows // rules.shard_rows + 1
-    blocks = (indexed.metrics["queries"] or 0) // rules.query_rows + 1
-
-    def visits(rows: DataFrame, shard: str, block: str) -> DataFrame:
-        places = (f"{shard} AS shard", f"{block} AS block")
-        return rows.selectExpr("vec_id AS id", "vector AS v", *places)
-
-    def search(candidates: pa.Table, queries: pa.Table) -> pa.Table:
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        if candidates.num_rows and queries.num_rows:
-            index = ProjectedIndex(*_ids_and_vectors(candidates), rules)
-            for query_id, query in zip(*_ids_and_vectors(queries)):
-                ids, scores = index.search(query, query_id)
-                found.append((np.full(len(ids), query_id), ids, scores))
-        return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
-
-    own, each = "pmod(hash(vec_id), {})".format, "explode(sequence(0, {} - 1))".format
-    candidates = visits(indexed.frame, own(shards), each(blocks))
-    queries = visits(indexed.frame.where(is_query), each(shards), own(blocks))
+    projection = Projection(checked.metrics["dimensions"], usable.metrics["longest"] or 0, rules)
+    cells = _fitted_cells(usable, projection, rules)
+    shards, rows = _sharded(usable.frame, projection, cells, rules)
+    queries = materialize(_search_own_shards(rows, projection, cells, rules)).frame
+    own = queries.selectExpr(
+        "vec_id AS query_id", "inline(arrays_zip(ids, scores)) AS (vec_id, score)"
+    )
+    others = _search_visited_shards(rows, _visits(queries, shards), projection, rules)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (
-        candidates.groupBy("shard", "block")
-        .cogroup(queries.groupBy("shard", "block"))
-        .applyInArrow(search, "query_id long, vec_id long, score double")
+        own.unionByName(others)
         .select("query_id", rank.alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= rules.neighbours)
     )
 
 
-class ProjectedIndex:
-    """One shard's vectors, and a kd-tree of their projections. ``verified`` counts inner products.
+class Projection:
+    """Maps vectors no longer than ``longest``, and queries, to a few Gaussian coordinates.
 
-    One more coordinate lifts the vectors onto the unit sphere, where a larger inner product with
-    a query means a smaller distance from it.
+    One more coordinate first lifts the vectors onto the unit sphere, where a larger inner product
+    with a query means a smaller distance from it.
     """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, rules: SearchRules) -> None:
-        self._ids, self._vectors, self._wanted = ids, vectors, rules.neighbours
-        scaled = vectors / np.abs(vectors).max()
-        norms = (scaled**2).sum(axis=1, keepdims=True)
-        self._lifted = np.hstack([scaled, np.sqrt(norms.max() - norms)]) / np.sqrt(norms.max())
-        shape = (self._lifted.shape[1], rules.projections)
-        self._projection = np.random.default_rng(rules.seed).standard_normal(shape)
-        self._tree = KdTree(self._lifted @ self._projection)
+    def __init__(self, dimensions: int, longest: float, rules: SearchRules) -> None:
+        shape = (dimensions + 1, rules.projections)
+        self._matrix = np.random.default_rng(rules.seed).standard_normal(shape)
+        self._longest = max(longest, _LEAST_LENGTH)
         self._stretch = chi_square_quantile(rules.confidence, rules.projections)
+
+    def of_vectors(self, vectors: np.ndarray) -> np.ndarray:
+        """The point of each row, which is the same whichever others it is passed with."""
+        scaled = vectors.astype(np.float64) / self._longest
+        heights = np.sqrt((1 - (scaled**2).sum(axis=1)).clip(min=0))
+        return np.einsum("nd,dm->nm", np.column_stack([scaled, heights]), self._matrix)
+
+    def of_queries(self, directions: np.ndarray) -> np.ndarray:
+        """The points of one or more queries of length 1."""
+        return directions @ self._matrix[:-1]
+
+    def stopping_radius(self, direction: np.ndarray, vector: np.ndarray) -> float:
+        """The squared radius in which a better row than ``vector`` lies, with the confidence."""
+        distance = max(2 - 2 * float(direction @ (vector / self._longest)), 0)
+        return self._stretch * distance + _LEAST_RADIUS
+
+
+class ProjectedIndex:
+    """A shard's vectors, and a kd-tree of their projections. ``verified`` counts inner products."""
+
+    def __init__(
+        self, ids: np.ndarray, vectors: np.ndarray, projection: Projection, neighbours: int
+    ) -> None:
+        self._ids, self._vectors, self._wanted = ids, vectors, neighbours
+        self._projection = projection
+        self._tree = KdTree(projection.of_vectors(vectors))
         self.verified = 0
 
-    def search(self, query: np.ndarray, own_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best rows found, best first, other than ``own_id``."""
-        lifted = np.append(unit_rows(query[None]), 0)
-        cursor = Cursor(self._tree, lifted @ self._projection)
+    def search(
+        self, query: np.ndarray, own_id: int, bound: Bound = Bound()
+    ) -> tuple[np.ndarray, np.ndarray, Bound]:
+        """The ids and scores of the best rows found, best first, other than ``own_id``.
+
+        Only rows that meet the ``bound`` from another shard count. The new bound is returned too.
+        """
+        [direction] = unit_rows(query[None])
+        cursor = Cursor(self._tree, self._projection.of_queries(direction))
         best, scores = np.empty(0, int), np.empty(0)
-        radius, enough = max(cursor.first_radius(self._wanted), _LEAST_RADIUS), math.inf
+        radius = bound.radius / _RADIUS_GROWTH
+        if radius == math.inf:
+            radius = max(cursor.first_radius(self._wanted), _LEAST_RADIUS)
         while cursor.remaining:
             met = cursor.advance(radius)
             met = met[self._ids[met] != own_id]
             self.verified += len(met)
             # Unlike a blocked product, this gives equal vectors equal scores wherever they lie.
             exact = np.einsum("ij,j->i", self._vectors.take(met, axis=0), query)
-            best, scores = self._best(np.append(best, met), np.append(scores, exact))
+            good = ~(exact < bound.least_score)
+            best, scores = self._best(np.append(best, met[good]), np.append(scores, exact[good]))
             if len(best) == self._wanted:
-                farthest = ((self._lifted[best[-1]] - lifted) ** 2).sum()
-                enough = self._stretch * farthest + _LEAST_RADIUS
-            if radius >= enough:
+                enough = self._projection.stopping_radius(direction, self._vectors[best[-1]])
+                bound = Bound(float(scores[-1]), enough)
+            if radius >= bound.radius:
                 break
-            radius = min(radius * _RADIUS_GROWTH, enough)
-        return self._ids[best], scores
+            radius = min(radius * _RADIUS_GROWTH, bound.radius)
+        return self._ids[best], scores, bound
 
     def _best(self, rows: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if len(rows) > self._wanted:
@@ -152,6 +199,118 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
-def _ids_and_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    ordered = rows.sort_by("id")
-    return ordered["id"].to_numpy(), to_numpy(ordered["v"].combine_chunks()).astype(np.float64)
+def _fitted_cells(usable: Materialized, projection: Projection, rules: SearchRules) -> KdCells:
+    """Cells of about a shard each, or as many as the sample can shape."""
+
+    @F.arrow_udf("array<double>")
+    def project(vectors: pa.Array) -> pa.Array:
+        return pa.array(list(projection.of_vectors(to_numpy(vectors))))
+
+    wanted = min(usable.rows / rules.shard_rows, rules.sample_rows / _SAMPLES_PER_CELL)
+    if wanted <= 1:
+        return KdCells(np.empty((0, rules.projections)), depth=0)
+    step = math.ceil(usable.rows / rules.sample_rows)
+    sample = usable.frame.where(f"pmod(xxhash64(vec_id), {step}) = 0").select(project("vector"))
+    points = sample.toArrow()[0].combine_chunks().flatten().to_numpy()
+    return KdCells(points.reshape(-1, rules.projections), math.ceil(math.log2(wanted)))
+
+
+def _sharded(
+    usable: DataFrame, projection: Projection, cells: KdCells, rules: SearchRules
+) -> tuple[DataFrame, DataFrame]:
+    """The number of ``parts`` of each filled ``cell``, and the rows with their cell and part."""
+
+    @F.arrow_udf("int")
+    def locate(vectors: pa.Array) -> pa.Array:
+        return pa.array(cells.locate(projection.of_vectors(to_numpy(vectors))))
+
+    placed = materialize(usable.withColumn("cell", locate("vector"))).frame
+    parts = F.expr(f"int(ceil(count(*) / {rules.shard_rows})) AS parts")
+    shards = join_side(placed.groupBy("cell").agg(parts)).frame
+    part = "pmod(hash(vec_id), parts) AS part"
+    return shards, placed.join(shards, "cell").selectExpr(*placed.columns, part)
+
+
+def _search_own_shards(
+    rows: DataFrame, projection: Projection, cells: KdCells, rules: SearchRules
+) -> DataFrame:
+    """For each query, what its own shard gives, the bound from that, and the cells in reach."""
+    carried = rows.select("vector", *_SHARD).schema
+
+    def search(shard: pa.Table) -> pa.Table:
+        queries, found = shard.filter(shard["is_query"]).sort_by("vec_id"), []
+        if queries.num_rows:
+            index = _index_of(shard, projection, rules)
+            vectors = _vectors(queries["vector"])
+            points = projection.of_queries(unit_rows(vectors))
+            for query_id, query, point in zip(queries["vec_id"].to_pylist(), vectors, points):
+                ids, scores, bound = index.search(query, query_id)
+                reached = cells.within(point, bound.radius).astype(np.int32)
+                found.append((query_id, ids, scores, *bound, reached))
+        results = pa.array(found, pa.struct(_FIRST_RESULTS)).flatten()
+        columns = results + queries.select(carried.names).columns
+        return pa.table(columns, _FIRST_RESULTS.names + carried.names)
+
+    schema = from_arrow_schema(_FIRST_RESULTS)
+    for field in carried:
+        schema.add(field.name, field.dataType)
+    return rows.groupBy(*_SHARD).applyInArrow(search, schema)
+
+
+def _visits(queries: DataFrame, shards: DataFrame) -> DataFrame:
+    """A row for each query and each shard in its reach, other than its own."""
+    return (
+        queries.selectExpr(
+            "vec_id AS query_id",
+            "vector AS query",
+            *Bound._fields,
+            "struct(cell, part) AS own",
+            "explode(cells) AS cell",
+        )
+        .join(shards, "cell")
+        .withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+        .where("struct(cell, part) != own")
+        .drop("own", "parts")
+    )
+
+
+def _search_visited_shards(
+    rows: DataFrame, visits: DataFrame, projection: Projection, rules: SearchRules
+) -> DataFrame:
+    """What the visits find. A shard is shuffled once per block of its visitors, if it has any."""
+
+    def search(shard: pa.Table, visitors: pa.Table) -> pa.Table:
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        if shard.num_rows and visitors.num_rows:
+            index, queries = _index_of(shard, projection, rules), _vectors(visitors["query"])
+            bounds = map(Bound, *(visitors[name].to_pylist() for name in Bound._fields))
+            for query_id, query, bound in zip(visitors["query_id"].to_pylist(), queries, bounds):
+                ids, scores, _ = index.search(query, query_id, bound)
+                found.append((np.full(len(ids), query_id), ids, scores))
+        return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+
+    count = F.expr(f"int(ceil(count(*) / {rules.query_rows})) AS blocks")
+    blocks = join_side(visits.groupBy(*_SHARD).agg(count)).frame
+
+    def in_blocks(df: DataFrame, block: str, *columns: str) -> GroupedData:
+        # The aliases tell apart the keys of the two sides, which descend from one frame.
+        keys = (*(f"{name} AS {name}" for name in _SHARD), f"{block} AS block")
+        return df.join(blocks, _SHARD).selectExpr(*keys, *columns).groupBy(*_SHARD, "block")
+
+    return (
+        in_blocks(rows, "explode(sequence(0, blocks - 1))", "vec_id", "vector")
+        .cogroup(
+            in_blocks(visits, "pmod(hash(query_id), blocks)", "query_id", "query", *Bound._fields)
+        )
+        .applyInArrow(search, "query_id long, vec_id long, score double")
+    )
+
+
+def _index_of(shard: pa.Table, projection: Projection, rules: SearchRules) -> ProjectedIndex:
+    ordered = shard.sort_by("vec_id")
+    ids, vectors = ordered["vec_id"].to_numpy(), _vectors(ordered["vector"])
+    return ProjectedIndex(ids, vectors, projection, rules.neighbours)
+
+
+def _vectors(column: pa.ChunkedArray) -> np.ndarray:
+    return to_numpy(column.combine_chunks()).astype(np.float64)

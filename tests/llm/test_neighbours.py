@@ -5,10 +5,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from closebell.llm import queries
-from closebell.llm.kd_tree import Cursor, KdTree
+from closebell.llm import neighbours, queries
+from closebell.llm.kd_tree import Cursor, KdCells, KdTree
 from closebell.llm.neighbours import (
     ProjectedIndex,
+    Projection,
     SearchRules,
     chi_square_quantile,
     nearest_neighbours,
@@ -30,6 +31,13 @@ def recall(found, vectors: np.ndarray) -> float:
     return np.mean(hits)
 
 
+def clustered_vectors() -> np.ndarray:
+    """A hundred clusters of 50 unit vectors, one after the other."""
+    random = np.random.default_rng(2)
+    centres = np.repeat(random.normal(size=(100, 64)), 50, axis=0)
+    return unit_rows(centres + random.normal(0, 0.2, centres.shape))
+
+
 def test_recall_on_the_sample(spark, large_sample_dir):
     table = pq.read_table(f"{large_sample_dir}/embeddings.parquet").sort_by("vec_id")
     vectors = np.array(table["embedding"].to_pylist())
@@ -56,11 +64,41 @@ def test_a_cursor_returns_each_point_once_in_its_shell():
     assert cursor.remaining == 0
 
 
+@pytest.mark.parametrize("sample_rows", [0, 3, 500])
+def test_the_cells_in_reach_hold_every_point_in_reach(sample_rows):
+    points = np.random.default_rng(3).normal(size=(2000, 4)).round(1)
+    cells = KdCells(points[:sample_rows], depth=5)
+    for query in points[:50]:
+        near = points[((points - query) ** 2).sum(axis=1) <= 0.505]
+        assert np.isin(cells.locate(near), cells.within(query, 0.505)).all()
+
+
+def test_clustered_queries_skip_most_shards(spark, monkeypatch):
+    shares, plan_visits = [], neighbours._visits
+
+    def counted(searched, shards):
+        visits = plan_visits(searched, shards)
+        shares.append(visits.count() / searched.count() / shards.agg(F.sum("parts")).first()[0])
+        return visits
+
+    monkeypatch.setattr(neighbours, "_visits", counted)
+    vectors, rules = clustered_vectors(), SearchRules(shard_rows=80)
+    table = embeddings(spark, enumerate(vectors))
+    assert recall(nearest_neighbours(table, F.expr("vec_id % 20 = 0"), rules), vectors) >= 0.95
+    assert shares[0] < 0.75
+
+
+def test_a_bound_from_another_shard_spares_the_verification():
+    vectors, projection = clustered_vectors(), Projection(64, 1, SearchRules())
+    own = ProjectedIndex(np.arange(50), vectors[:50], projection, 20)
+    other = ProjectedIndex(np.arange(50, 5000), vectors[50:], projection, 20)
+    *_, bound = own.search(vectors[0], 0)
+    assert len(other.search(vectors[0], 0, bound)[0]) == 0 and other.verified < 50
+
+
 def test_the_search_stops_early_on_clustered_vectors():
-    random = np.random.default_rng(2)
-    centres = np.repeat(random.normal(size=(100, 64)), 50, axis=0)
-    vectors = unit_rows(centres + random.normal(0, 0.2, centres.shape))
-    index = ProjectedIndex(np.arange(5000), vectors, SearchRules())
+    vectors = clustered_vectors()
+    index = ProjectedIndex(np.arange(5000), vectors, Projection(64, 1, SearchRules()), 20)
     for query in range(0, 5000, 50):
         assert (index.search(vectors[query], query)[0] // 50).tolist() == [query // 50] * 20
     assert index.verified < 0.05 * 100 * 5000
@@ -77,6 +115,14 @@ def test_ties_in_a_crowd_of_copies_go_to_the_smaller_ids(spark):
     assert rows_of(found, "rank", "vec_id") == [(1, 0), (2, 2), (3, 3)]
 
 
+@pytest.mark.parametrize("scale", [1e-160, 1e150])
+def test_extreme_lengths_keep_their_order(spark, scale):
+    rows = [(0, [1.0, 0.0]), *((number, [number * scale, 1e9 * scale]) for number in range(1, 9))]
+    rules = SearchRules(8, shard_rows=3)
+    found = nearest_neighbours(embeddings(spark, rows), F.expr("vec_id = 0"), rules)
+    assert rows_of(found, "rank", "vec_id") == [(rank, 9 - rank) for rank in range(1, 9)]
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_all_come_back(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [NAN, 1.0], [1.0, float("-inf")]]
     rows = [(10, [1.0, 2.0]), (10, [1.0, 2.0]), (11, [-3.0]), (13, [0.0, 4.0]), (None, [9.0, 9.0])]
