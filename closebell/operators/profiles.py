@@ -51,6 +51,8 @@ def resolve_profiles(responses: DataFrame) -> DataFrame:
     """Turn each response into an ``outcome`` (``ok``, ``malformed``, ``failed``) and a profile.
 
     An absent key gives ``N/A``, a JSON null stays null, and any outcome but ``ok`` gives ``Error``.
+    Of doubled keys the last counts, in a session from :func:`closebell.session.session_builder`.
+    Under Spark's defaults they make a response ``malformed``.
     """
     return _parse(responses).select(
         "response_id",

@@ -21,6 +21,8 @@ def session_builder(app_name: str = "closebell") -> SparkSession.Builder:
             ),
             # A routine, or one batch of a stream, generates more classes than the default holds.
             "spark.sql.codegen.cache.maxEntries": "2000",
+            # A key that is doubled somewhere in a company lookup should not spoil all of it.
+            "spark.sql.variant.allowDuplicateKeys": "true",
             # Recording the call site of each column operation costs milliseconds per operation.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         }
