@@ -1,7 +1,8 @@
 """Removing passages that repeat, word for word or nearly, what an earlier document says.
 
 1. Sampled word k-mers, the *seeds*, are joined to their first occurrence in the corpus. A passage
-   in a million documents thus gives a million matches, and not their square.
+   in a million documents thus gives a million matches, and not their square. Where the words
+   around a seed vary, whole runs are joined too, so that no verbatim passage is lost.
 2. The matches between a document and one source are chained (see :mod:`closebell.llm.chaining`).
 3. Each source hands out just the excerpts that chains point at.
 4. Each document is aligned with its excerpts, and loses the passages that are long enough.
@@ -26,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from closebell.llm.chaining import Alignment, Match, align_chain, collinear_chains, merge_seeds
 from closebell.llm.frames import carry, release, stored
 from closebell.llm.ragged import Ragged, offsets_of
-from closebell.llm.seeds import SEEDS, SeedShape, sample_seeds
+from closebell.llm.seeds import SEEDS, SEEDS_IN_CONTEXT, SeedShape, sample_seeds, whole_runs
 
 # A version tells apart different texts under one id.
 _IDENTITY = ("bigint(doc_id) AS doc_id", "hash(text) AS version")
@@ -46,18 +47,23 @@ _EXCERPT_BYTES_PER_BATCH = 4 * 1024 * 1024
 class PassageRules:
     """A passage has ``min_words`` or more, and per word at most ``1 - min_identity`` edits.
 
-    Short seeds find edited passages. Long ones find a passage whose every phrase is older than
-    the whole. ``gap_cost`` is paid per word that a chain skips, a gap with over ``max_gap_edits``
-    ends a passage, and an alignment may run ``margin`` words past its chain.
+    ``short_seeds`` find edited passages. ``gap_cost`` is paid per word that a chain skips, a gap
+    with over ``max_gap_edits`` ends a passage, and an alignment may run ``margin`` words past its
+    chain.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seeds: tuple[SeedShape, ...] = (SeedShape(length=8, run=22), SeedShape(length=26, run=50))
+    short_seeds: SeedShape = SeedShape(length=8, run=22)
     gap_cost: float = 0.05
     max_gap_edits: int = 12
     margin: int = 64
 
+    @property
+    def long_seeds(self) -> SeedShape:
+        """Seeds of which every verbatim passage has one."""
+        return SeedShape(self.min_words // 2 + 1, self.min_words, with_context=True)
+
 
 def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Cut from each whole ``text`` the passages that a document with a smaller ``doc_id`` has.
@@ -65,9 +71,9 @@ def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     Words lie between ASCII white space and compare with A to Z in lower case. Every row comes back
     with its remaining ``text``, ``removed_words`` and ``passages``. A passage has its
     ``source_doc_id``, word positions ``start`` to ``end`` and ``source_start`` to ``source_end``
-    in the original texts, and the ``edits`` between the two. Only the first holder of each seed
-    serves as a source, so a passage barely over the limit can be missed if an older document has
-    all but a few of its words.
+    in the original texts, and the ``edits`` between the two. Every verbatim repeat of
+    ``min_words`` goes, barring a collision of 64-bit hashes. An edited one is found if it shares a
+    seed with a source that is the first to hold that seed.
 
     Null, empty and short texts stay as they are. A row with a null id takes no part. Rows that
     share an id are not compared with each other, so repeats within a document stay, and repeated
@@ -76,7 +82,7 @@ def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     texts = docs.selectExpr(*_IDENTITY, "text").where("doc_id IS NOT NULL")
     if not texts.groupBy("doc_id").count().where("count > 1").isEmpty():
         texts = stored(texts.distinct(), "texts")
-    requests = _chained(_seed_matches(texts, rules), rules)
+    requests = _chained(_seed_matches(_shared_seeds(texts, rules)), rules)
     excerpts = (
         _excerpts(texts.join(stored(requests, "requests"), _KEY), rules)
         .groupBy(*_KEY)
@@ -99,17 +105,55 @@ def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     )
 
 
-def _seed_matches(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """For each document and source, the ``matches`` of seeds that the source was first to hold."""
+def _shared_seeds(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """The sampled seeds that recur, and as further seeds their contexts and contested runs."""
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from sample_seeds(batch, rules.seeds)
+            yield from sample_seeds(batch, (rules.short_seeds, rules.long_seeds))
+
+    sampled = _recurring(texts.mapInArrow(sample, SEEDS_IN_CONTEXT))
+    contexts = sampled.where("context IS NOT NULL").selectExpr(
+        *_KEY,
+        "start - words_before AS start",
+        "context_length AS length",
+        "context AS seed",
+        "seed AS anchor",
+    )
+    runs = _recurring(_contested_runs(texts, contexts, rules.min_words))
+    return runs.union(sampled.select(runs.columns)).union(contexts.select(runs.columns))
+
 
-    seeds = stored(texts.mapInArrow(sample, SEEDS), "seeds")
-    # Most seeds occur once. Counting them first keeps the rest of their columns out of one shuffle.
+def _recurring(seeds: DataFrame) -> DataFrame:
+    """Most seeds occur once. Counting them first keeps their other columns out of one shuffle."""
+    seeds = stored(seeds, "seeds")
     repeated = seeds.groupBy("seed").count().where("count > 1").select("seed")
-    shared = stored(seeds.join(stored(repeated, "seeds"), "seed", "left_semi"), "seeds")
+    return stored(seeds.join(stored(repeated, "seeds"), "seed", "left_semi"), "seeds")
+
+
+def _contested_runs(texts: DataFrame, contexts: DataFrame, run: int) -> DataFrame:
+    """Every run within the first holder of each context, for the anchors with several contexts.
+
+    A repeated run lies in a context of the same anchor in both documents. Either the later context
+    has an earlier holder and matches as a whole, or the two differ and both list the run here.
+    """
+    firsts = stored(contexts.groupBy("anchor", "seed").agg(F.expr("min(doc_id) doc_id")), "seeds")
+    anchors = stored(firsts.groupBy("anchor").count().where("count > 1"), "seeds")
+    wanted = (
+        contexts.join(firsts.join(anchors, "anchor", "left_semi"), ["seed", "doc_id"], "left_semi")
+        .groupBy(*_KEY)
+        .agg(F.expr(f"flatten(collect_set(sequence(start, start + length - {run}))) AS starts"))
+    )
+
+    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from whole_runs(batch, run)
+
+    return texts.join(stored(wanted, "seeds"), _KEY).mapInArrow(list_runs, SEEDS)
+
+
+def _seed_matches(shared: DataFrame) -> DataFrame:
+    """For each document and source, the ``matches`` of seeds that the source was first to hold."""
     # A source that repeats a seed is matched at its first and its last place.
     sources = (
         shared.groupBy("seed")

@@ -2,18 +2,21 @@
 
 This is winnowing: of each window of consecutive k-mers, the one with the least hash is taken. See
 Schleimer, Wilkerson and Aiken, "Winnowing: Local Algorithms for Document Fingerprinting" (2003).
+
+The runs for which one k-mer is taken overlap, and together form its *context*. So two texts that
+share a run have it within a context of the same seed.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from closebell.llm.ragged import Ragged
+from closebell.llm.ragged import Ragged, offsets_of
 
 SEEDS = "doc_id long, version int, start int, length short, seed long"
+SEEDS_IN_CONTEXT = f"{SEEDS}, words_before short, context_length short, context long"
 
 _CHUNK_BYTES = 1024 * 1024
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -29,26 +32,52 @@ class SeedShape(NamedTuple):
 
     length: int
     run: int
+    with_context: bool = False
 
 
 def sample_seeds(batch: pa.RecordBatch, shapes: Sequence[SeedShape]) -> Iterator[pa.RecordBatch]:
-    """The seeds of a batch of ``doc_id``, ``version`` and ``text``, with the columns ``SEEDS``."""
+    """The seeds of a batch of ``doc_id``, ``version`` and ``text``, as ``SEEDS_IN_CONTEXT``.
+
+    The context columns are null for shapes that do not ask for them.
+    """
     for first, texts in Ragged.of_texts(batch["text"]).chunks(_CHUNK_BYTES):
         words = _word_hashes(texts)
         holders = np.repeat(np.arange(len(words)), words.lengths)
         depths = np.arange(len(holders)) - words.offsets[holders]
-        samples = (_sample(words.values, depths, s) for s in shapes if s.run <= len(depths))
-        for length, starts, seeds in chain.from_iterable(samples):
-            rows = first + holders[starts]
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(rows),
-                    "version": batch["version"].take(rows),
-                    "start": depths[starts].astype(np.int32),
-                    "length": np.full(len(rows), length, np.int16),
-                    "seed": seeds.view(np.int64),
-                }
-            )
+        for shape in shapes:
+            if shape.run <= len(depths):
+                starts, columns = _sample(words.values, depths, shape)
+                rows = first + holders[starts]
+                yield _seed_rows(batch, rows, depths[starts], shape.length, **columns)
+
+
+def whole_runs(batch: pa.RecordBatch, run: int) -> Iterator[pa.RecordBatch]:
+    """As ``SEEDS``, the runs of ``run`` words that begin at the listed ``starts`` of each text."""
+    listed = batch["starts"]
+    wanted = Ragged(listed.flatten().to_numpy(), offsets_of(listed.value_lengths()))
+    for first, texts in Ragged.of_texts(batch["text"]).chunks(_CHUNK_BYTES):
+        words, starts = _word_hashes(texts), wanted.slice(first, first + len(texts))
+        holders = np.repeat(np.arange(len(texts)), starts.lengths)
+        seeds = _kmer_hashes(words.values, run)[words.offsets[holders] + starts.values]
+        yield _seed_rows(batch, first + holders, starts.values, run, seed=seeds.view(np.int64))
+
+
+def _seed_rows(
+    batch: pa.RecordBatch,
+    rows: np.ndarray,
+    starts: np.ndarray,
+    length: int,
+    **columns: np.ndarray | pa.Array,
+) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "doc_id": batch["doc_id"].take(rows),
+            "version": batch["version"].take(rows),
+            "start": starts.astype(np.int32),
+            "length": np.full(len(rows), length, np.int16),
+            **columns,
+        }
+    )
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -93,34 +122,37 @@ def _kmer_hashes(words: np.ndarray, length: int) -> np.ndarray:
 
 def _sample(
     words: np.ndarray, depths: np.ndarray, shape: SeedShape
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """A length, with the starts and hashes of such seeds. ``depths`` counts words within a text.
-
-    In text that repeats itself, as in "na na na", every turn has the same seed however long it
-    goes on. Such stretches are also sampled by whole runs, which tell long ones from short ones.
-    """
+) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """The starts of a shape's seeds, and their hashes and contexts. ``depths`` count per text."""
     window = shape.run - shape.length + 1
     hashes = _kmer_hashes(words, shape.length)
     ranked = hashes & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint64)
-    starts_a_run = depths[shape.run - 1 :] >= shape.run - 1
-    least = (_sliding(ranked, window, np.minimum)[starts_a_run] & _LOW_HALF).view(np.int64)
-    starts = least[np.diff(least, prepend=-1) > 0]
-    seeds = hashes[starts]
-    yield shape.length, *_thinned(starts, seeds, depths, window)
-
-    comes_again = seeds == hashes.take(starts + 1, mode="wrap")
-    comes_again[:-1] |= seeds[:-1] == seeds[1:]
-    turns = starts[comes_again & np.pad(starts_a_run, (0, shape.run))[starts]]
-    if len(turns):
-        yield shape.run, *_thinned(turns, _kmer_hashes(words, shape.run)[turns], depths, window)
-
-
-def _thinned(
-    starts: np.ndarray, seeds: np.ndarray, depths: np.ndarray, window: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Of equal seeds in a row keep the first, the last, and one per window in between."""
-    continues = (seeds[1:] == seeds[:-1]) & (np.diff(starts) == np.diff(depths[starts]))
+    runs = np.flatnonzero(depths[shape.run - 1 :] >= shape.run - 1)
+    least = (_sliding(ranked, window, np.minimum)[runs] & _LOW_HALF).view(np.int64)
+    changes = np.flatnonzero(np.diff(least, prepend=-1))
+    starts, first_runs = least[changes], runs[changes]
+    later_runs = np.diff(changes, append=len(runs)) - 1
+    seeds = contexts = hashes[starts]
+    if shape.with_context:
+        # The first and the last run overlap, so with their distance they stand for the whole.
+        whole = _kmer_hashes(words, shape.run)
+        opening = _mixed(whole[first_runs] + later_runs.view(np.uint64))
+        contexts = _mixed(opening + whole[first_runs + later_runs])
+
+    kept = ~_is_spare(starts, contexts, depths, window)
+    is_null = np.full(kept.sum(), not shape.with_context)
+    return starts[kept], {
+        "seed": pa.array(seeds[kept].view(np.int64)),
+        "words_before": pa.array((starts - first_runs)[kept], pa.int16(), is_null),
+        "context_length": pa.array(shape.run + later_runs[kept], pa.int16(), is_null),
+        "context": pa.array(contexts[kept].view(np.int64), mask=is_null),
+    }
+
+
+def _is_spare(starts: np.ndarray, keys: np.ndarray, depths: np.ndarray, window: int) -> np.ndarray:
+    """Of equal keys in a row, as in "na na na", the first, the last and one per window will do."""
+    continues = (keys[1:] == keys[:-1]) & (np.diff(starts) == np.diff(depths[starts]))
     continues &= np.diff(starts) <= window
     is_spare = np.zeros(len(starts), bool)
     is_spare[1:-1] = (continues & (np.diff(depths[starts] // window) == 0))[:-1] & continues[1:]
-    return starts[~is_spare], seeds[~is_spare]
+    return is_spare

@@ -8,7 +8,7 @@ import pytest
 
 from closebell.llm import queries
 from closebell.llm.chaining import Match, collinear_chains, edit_distance, merge_seeds
-from closebell.llm.passages import drop_repeated_passages
+from closebell.llm.passages import PassageRules, drop_repeated_passages
 from closebell.llm.seeds import SeedShape, sample_seeds
 from tests.builders import rows_of
 from tests.llm.corpus import (
@@ -30,6 +30,20 @@ def plain_edit_distance(a, b) -> int:
     return costs[-1]
 
 
+def verbatim_repeats(words: dict[int, list], run: int = 50) -> dict[int, set[int]]:
+    """Per document, the positions of the words in any run that a smaller id has too."""
+    first_holder, repeated = {}, defaultdict(set)
+    for doc_id, own in sorted(words.items()):
+        for start in range(len(own) - run + 1):
+            if first_holder.setdefault(hash(tuple(own[start : start + run])), doc_id) < doc_id:
+                repeated[doc_id].update(range(start, start + run))
+    return repeated
+
+
+def removed_positions(row) -> set[int]:
+    return {at for passage in row.passages for at in range(passage.start, passage.end)}
+
+
 def cleaned(spark, *texts):
     return drop_repeated_passages(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
 
@@ -74,17 +88,13 @@ def test_every_shared_run_has_a_shared_seed():
 
 def test_the_sample_loses_every_verbatim_repeat_and_only_true_passages(spark, large_sample_dir):
     words = {row[0]: row[1].encode().lower().split() for row in sample_documents(large_sample_dir)}
-    first_holder, repeated = {}, defaultdict(set)
-    for doc_id, own in sorted(words.items()):
-        for start in range(len(own) - 49):
-            if first_holder.setdefault(hash(tuple(own[start : start + 50])), doc_id) < doc_id:
-                repeated[doc_id].update(range(start, start + 50))
+    repeated = verbatim_repeats(words)
 
     rows = drop_repeated_passages(queries.read_documents(spark, large_sample_dir)).collect()
     assert len(rows) == len(words) and len(repeated) > 1000
     for row in rows:
         own = words[row.doc_id]
-        removed = {at for passage in row.passages for at in range(passage.start, passage.end)}
+        removed = removed_positions(row)
         assert removed >= repeated[row.doc_id] and len(removed) == row.removed_words
         kept = [word for at, word in enumerate(own) if at not in removed]
         assert row.text.encode().lower().split() == kept
@@ -117,6 +127,32 @@ def test_a_passage_is_found_although_all_its_phrases_are_older(spark):
     assert [row.removed_words for row in rows] == [0] * 38 + [60]
 
 
+def test_a_passage_is_found_although_all_but_its_ends_are_older(spark):
+    passages = [prose(100 + n, 50).split() for n in range(20)]
+    older = [f"c d {' '.join(passage[1:-1])} e f" for passage in passages]
+    whole = [f"a{turn} {' '.join(passage)} b{turn}" for turn in range(2) for passage in passages]
+    assert [row.removed_words for row in cleaned(spark, *older, *whole)] == [0] * 40 + [50] * 20
+
+
+@pytest.mark.parametrize("min_words", [15, 50])
+def test_no_verbatim_repeat_survives_among_overlapping_and_periodic_texts(spark, min_words):
+    random = Random(min_words)
+    stock = [prose(7, 40 * min_words).split(), random.choices("xy", [15, 1], k=10 * min_words)]
+    stock += [prose(period, period).split() * 3 * min_words for period in (1, 2, 3, 7, 30)]
+
+    def excerpt() -> list[str]:
+        (text,) = random.choices(stock, [6, 3, 1, 1, 1, 1, 1])
+        start = random.randrange(len(text) - min_words)
+        return text[start : start + min_words + random.randint(-8, 3)]
+
+    words = {doc_id: excerpt() + excerpt() + excerpt() for doc_id in range(400)}
+    repeated = verbatim_repeats(words, min_words)
+    docs = documents(spark, [(doc_id, " ".join(own)) for doc_id, own in words.items()])
+    rows = drop_repeated_passages(docs, PassageRules(min_words=min_words)).collect()
+    assert len(rows) == len(words) and len(repeated) > 100
+    assert not [row.doc_id for row in rows if repeated[row.doc_id] - removed_positions(row)]
+
+
 def test_a_passage_in_every_document_and_a_repetitive_copy(spark, as_if_large):
     texts = [f"a{n} b{n} {prose(6, 70)} c{n} d{n}" for n in range(300)]
     rows = cleaned(spark, *texts, "spam " * 1000, "spam " * 1000)
