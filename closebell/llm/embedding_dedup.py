@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 from closebell.llm.frames import label_components
 from closebell.llm.lattice import LatticeTables, share_a_cell
 from closebell.llm.tiles import NO_CLIQUE, Columns, Tile, compare_within_buckets, to_numpy
-from closebell.llm.vectors import checked_vectors, unit_rows
+from closebell.llm.vectors import VECTOR_DIGEST, checked_vectors, unit_rows
 from closebell.operators.materialize import join_side, materialize
 
 _ROWS_PER_STEP = 1024
 _SAMPLES_PER_CLIQUE = 8
-_DIGEST = ("xxhash64(vector) AS digest_a", "xxhash64(1, vector) AS digest_b")
 
 
 @dataclass(frozen=True)
@@ -58,7 +57,7 @@ def embedding_components(embeddings: DataFrame, rules: LinkRules = LinkRules())
     checked = checked_vectors(embeddings)
     distinct = materialize(
         checked.frame.where("vector IS NOT NULL")
-        .selectExpr("*", *_DIGEST)
+        .selectExpr("*", *VECTOR_DIGEST)
         .groupBy("digest_a", "digest_b", "vector")
         .agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
         .sortWithinPartitions("digest_a", "digest_b")
@@ -89,7 +88,7 @@ def embedding_components(embeddings: DataFrame, rules: LinkRules = LinkRules())
         .selectExpr("digest_a", "digest_b", "component_id", "copies - 1 + nvl(links, 0) AS n_links")
     )
     return (
-        checked.frame.selectExpr("vec_id", *_DIGEST)
+        checked.frame.selectExpr("vec_id", *VECTOR_DIGEST)
         .join(join_side(labels).frame, ["digest_a", "digest_b"], "left")
         .withColumn("component_id", F.coalesce("component_id", "vec_id"))
         .selectExpr("vec_id", "nvl(n_links, 0) AS n_links", "component_id")

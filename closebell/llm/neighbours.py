@@ -9,6 +9,9 @@ Queries in High Dimensional Euclidean Space with a Tiny Index" (2014).
 The top of the tree cuts the table into cells, and a crowded cell is hashed into shards of bounded
 size. A query first searches the shard that holds it. The stopping radius found there decides which
 other cells it visits, and a visit returns only rows that can still be among its best.
+
+Equal vectors tie, and ties go to the smaller id, so of a crowd of copies no result can hold any
+but the first k + 1. The last of those stands in for all later ones, in the index and as a query.
 """
 
 import math
@@ -23,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from closebell.llm.kd_tree import Cursor, KdCells, KdTree
 from closebell.llm.tiles import to_numpy
-from closebell.llm.vectors import checked_vectors, unit_rows
+from closebell.llm.vectors import VECTOR_DIGEST, checked_vectors, unit_rows
 from closebell.operators.materialize import Materialized, join_side, materialize
 
 _RADIUS_GROWTH = 1.6
@@ -96,19 +99,9 @@ def nearest_neighbours(
         longest=F.expr("sqrt(max(aggregate(vector, 0D, (sum, x) -> sum + double(x) * x)))"),
     )
     projection = Projection(checked.metrics["dimensions"], usable.metrics["longest"] or 0, rules)
-    cells = _fitted_cells(usable, projection, rules)
-    shards, rows = _sharded(usable.frame, projection, cells, rules)
-    queries = materialize(_search_own_shards(rows, projection, cells, rules)).frame
-    own = queries.selectExpr(
-        "vec_id AS query_id", "inline(arrays_zip(ids, scores)) AS (vec_id, score)"
-    )
-    others = _search_visited_shards(rows, _visits(queries, shards), projection, rules)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return (
-        own.unionByName(others)
-        .select("query_id", rank.alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= rules.neighbours)
-    )
+    entries, queries = _with_stand_ins(usable, rules.neighbours)
+    found = materialize(_search(entries, projection, rules)).frame
+    return queries.join(found, "searched_id").drop("searched_id")
 
 
 class Projection:
@@ -199,6 +192,48 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
+def _with_stand_ins(usable: Materialized, neighbours: int) -> tuple[Materialized, DataFrame]:
+    """The entries of the index, and for each ``query_id`` the ``searched_id`` that answers it."""
+    digest = ["digest_a", "digest_b"]
+    rows = usable.frame.selectExpr("*", *VECTOR_DIGEST)
+    place = F.row_number().over(Window.partitionBy(*digest).orderBy("vec_id"))
+    stand_ins = rows.select(*digest, F.col("vec_id").alias("stand_in"), place.alias("place"))
+    crowds = join_side(
+        rows.groupBy(*digest)
+        .agg(F.count("*").alias("copies"), F.expr("max(vec_id) FILTER (WHERE is_query) last_query"))
+        .where(f"copies > {neighbours + 1}")
+        .join(stand_ins.where(f"place = {neighbours + 1}"), digest),
+        represented=F.expr("nvl(sum(copies - place), 0)"),
+    )
+    marked = rows.join(crowds.frame, digest, "left").withColumn(
+        "searched_id", F.least("vec_id", "stand_in")
+    )
+    entries = marked.where("vec_id = searched_id").selectExpr(
+        "vec_id",
+        "vector",
+        "is_query OR (vec_id = stand_in AND vec_id < last_query) IS TRUE AS is_query",
+    )
+    queries = marked.where("is_query").selectExpr("vec_id AS query_id", "searched_id")
+    return Materialized(entries, usable.rows - crowds.metrics["represented"], {}), queries
+
+
+def _search(entries: Materialized, projection: Projection, rules: SearchRules) -> DataFrame:
+    """The ranked neighbours of each entry that is a query, under its ``searched_id``."""
+    cells = _fitted_cells(entries, projection, rules)
+    shards, rows = _sharded(entries.frame, projection, cells, rules)
+    queries = materialize(_search_own_shards(rows, projection, cells, rules)).frame
+    own = queries.selectExpr(
+        "vec_id AS query_id", "inline(arrays_zip(ids, scores)) AS (vec_id, score)"
+    )
+    others = _search_visited_shards(rows, _visits(queries, shards), projection, rules)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return (
+        own.unionByName(others)
+        .select(F.col("query_id").alias("searched_id"), rank.alias("rank"), "vec_id", "score")
+        .where(F.col("rank") <= rules.neighbours)
+    )
+
+
 def _fitted_cells(usable: Materialized, projection: Projection, rules: SearchRules) -> KdCells:
     """Cells of about a shard each, or as many as the sample can shape."""
 

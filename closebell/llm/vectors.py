@@ -7,6 +7,9 @@ from pyspark.sql.types import FloatType
 
 from closebell.operators.materialize import Materialized, materialize
 
+# Two columns that together tell equal vectors from all others.
+VECTOR_DIGEST = ("xxhash64(vector) AS digest_a", "xxhash64(1, vector) AS digest_b")
+
 _IS_USABLE = (
     "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     " AND exists(embedding, x -> x != 0)"

@@ -115,6 +115,38 @@ def test_ties_in_a_crowd_of_copies_go_to_the_smaller_ids(spark):
     assert rows_of(found, "rank", "vec_id") == [(1, 0), (2, 2), (3, 3)]
 
 
+def test_ties_among_distinct_vectors_in_many_shards_go_to_the_smaller_ids(spark):
+    # These differ too little to be projected apart, so their cell is hashed into shards.
+    tied = embeddings(spark, [(number, [1.0, (number - 1) * 1e-30]) for number in range(600)])
+    found = nearest_neighbours(tied, F.expr("vec_id = 1"), SearchRules(3, shard_rows=200))
+    assert rows_of(found, "rank", "vec_id") == [(1, 0), (2, 2), (3, 3)]
+
+
+def test_a_crowd_of_copies_is_searched_once_with_the_exact_result(spark, any_size, monkeypatch):
+    indexed, search = [], neighbours._search
+
+    def counted(entries, *rest):
+        indexed.extend([entries.rows, entries.frame.count()])
+        return search(entries, *rest)
+
+    monkeypatch.setattr(neighbours, "_search", counted)
+    random = np.random.default_rng(4)
+    distinct = 9 * np.eye(6) + random.integers(-2, 3, (6, 6))
+    vectors = random.permutation(np.repeat(distinct, [1, 3, 4, 5, 6, 900], axis=0))
+    rules = SearchRules(3, confidence=1 - 1e-9, shard_rows=8)
+    table = embeddings(spark, enumerate(vectors))
+    found = nearest_neighbours(table, F.expr("vec_id % 3 > 0"), rules)
+
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    assert set(rows_of(found)) == {
+        (query, rank, other, scores[query, other])
+        for query in np.flatnonzero(np.arange(len(vectors)) % 3)
+        for rank, other in enumerate(np.argsort(-scores[query], kind="stable")[:3], start=1)
+    }
+    assert found.count() == 3 * 612 and indexed == [20, 20]
+
+
 @pytest.mark.parametrize("scale", [1e-160, 1e150])
 def test_extreme_lengths_keep_their_order(spark, scale):
     rows = [(0, [1.0, 0.0]), *((number, [number * scale, 1e9 * scale]) for number in range(1, 9))]
