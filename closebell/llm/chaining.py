@@ -16,6 +16,8 @@ Words = Sequence[bytes]
 _NO_CHAIN = (float("-inf"), -1)
 # An extension is given up once it has fallen this many edits below its best.
 _DROP_EDITS = 3
+# An alignment with edits to spare also takes in ends where half of the words are equal.
+_END_EDIT_COST = 2 - 1e-9
 
 
 class Match(NamedTuple):
@@ -132,15 +134,22 @@ def align_chain(
             cut = low + inner.index(worst)
             pending += [(cut + 1, high), (low, cut)]
             continue
-        back = _extend(words, source, first.start - 1, first.source_start - 1, -1, edit_cost)
-        ahead = _extend(words, source, last.end, last.source_end, 1, edit_cost)
-        yield Alignment(
-            first.start - back[0],
-            last.end + ahead[0],
-            first.source_start - back[1],
-            last.source_end + ahead[1],
-            back[2] + sum(inner) + ahead[2],
-        )
+        core = Alignment(first.start, last.end, first.source_start, last.source_end, sum(inner))
+        found = _widened(core, words, source, edit_cost)
+        wider = _widened(found, words, source, _END_EDIT_COST)
+        yield wider if wider.edits * edit_cost <= wider.end - wider.start else found
+
+
+def _widened(core: Alignment, words: Words, source: Words, edit_cost: float) -> Alignment:
+    back = _extend(words, source, core.start - 1, core.source_start - 1, -1, edit_cost)
+    ahead = _extend(words, source, core.end, core.source_end, 1, edit_cost)
+    return Alignment(
+        core.start - back[0],
+        core.end + ahead[0],
+        core.source_start - back[1],
+        core.source_end + ahead[1],
+        back[2] + core.edits + ahead[2],
+    )
 
 
 def edit_distance(a: Words, b: Words, limit: int) -> int:

@@ -5,7 +5,9 @@
    around a seed vary, whole runs are joined too, so that no verbatim passage is lost.
 2. The matches between a document and one source are chained (see :mod:`closebell.llm.chaining`).
 3. Each source hands out just the excerpts that chains point at.
-4. Each document is aligned with its excerpts, and loses the passages that are long enough.
+4. Each document is aligned with its excerpts, which grow while an alignment reaches their edge.
+5. The words that remain are searched in full (see :mod:`closebell.llm.edited_passages`), and the
+   seeds of what is found there go through steps 2 to 4, which joins the parts of a long passage.
 
 Every list that is collected belongs to one document and is bounded by its length. Both sides of
 every join grow with the corpus, so none is broadcast. They are stored first, which leaves a plain
@@ -15,7 +17,7 @@ shuffle in which adaptive execution can split a hot seed or source.
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import reduce
 from itertools import compress
 
 import numpy as np
@@ -25,9 +27,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from closebell.llm.chaining import Alignment, Match, align_chain, collinear_chains, merge_seeds
+from closebell.llm.edited_passages import edited_passages
 from closebell.llm.frames import carry, release, stored
+from closebell.llm.passage_rules import PassageRules
 from closebell.llm.ragged import Ragged, offsets_of
-from closebell.llm.seeds import SEEDS, SEEDS_IN_CONTEXT, SeedShape, sample_seeds, whole_runs
+from closebell.llm.seeds import SEEDS, SEEDS_IN_CONTEXT, sample_seeds, whole_runs
 
 # A version tells apart different texts under one id.
 _IDENTITY = ("bigint(doc_id) AS doc_id", "hash(text) AS version")
@@ -35,34 +39,16 @@ _DOCUMENT = {"doc_id": pa.int64(), "version": pa.int32()}
 _KEY = list(_DOCUMENT)
 _REQUEST = _DOCUMENT | {"chain": pa.binary()}
 _REQUESTS = pa.schema(_DOCUMENT | {"requests": pa.list_(pa.struct(_REQUEST))})
+_SOURCE = {"source_id": pa.int64(), "source_version": pa.int32()}
 _EXCERPTS = pa.schema(
-    _REQUEST | {"source_id": pa.int64(), "first": pa.int32(), "words": pa.binary()}
+    _REQUEST | _SOURCE | {"first": pa.int32(), "words": pa.binary(), "goes_on": pa.bool_()}
 )
 _PASSAGE = pa.struct(dict.fromkeys(("source_doc_id", *Alignment._fields), pa.int64()))
+_UNFINISHED = pa.struct(_SOURCE | {"chain": pa.binary()})
+_ALIGNED = pa.struct({"passages": pa.list_(_PASSAGE), "unfinished": pa.list_(_UNFINISHED)})
 _CLEANED = pa.struct({"text": pa.binary(), "removed": pa.int64(), "passages": pa.list_(_PASSAGE)})
 _EXCERPT_BYTES_PER_BATCH = 4 * 1024 * 1024
-
-
-@dataclass(frozen=True)
-class PassageRules:
-    """A passage has ``min_words`` or more, and per word at most ``1 - min_identity`` edits.
-
-    ``short_seeds`` find edited passages. ``gap_cost`` is paid per word that a chain skips, a gap
-    with over ``max_gap_edits`` ends a passage, and an alignment may run ``margin`` words past its
-    chain.
-    """
-
-    min_words: int = 50
-    min_identity: float = 0.8
-    short_seeds: SeedShape = SeedShape(length=8, run=22)
-    gap_cost: float = 0.05
-    max_gap_edits: int = 12
-    margin: int = 64
-
-    @property
-    def long_seeds(self) -> SeedShape:
-        """Seeds of which every verbatim passage has one."""
-        return SeedShape(self.min_words // 2 + 1, self.min_words, with_context=True)
+_MARGIN_GROWTH = 8
 
 
 def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -72,8 +58,9 @@ def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     with its remaining ``text``, ``removed_words`` and ``passages``. A passage has its
     ``source_doc_id``, word positions ``start`` to ``end`` and ``source_start`` to ``source_end``
     in the original texts, and the ``edits`` between the two. Every verbatim repeat of
-    ``min_words`` goes, barring a collision of 64-bit hashes. An edited one is found if it shares a
-    seed with a source that is the first to hold that seed.
+    ``min_words`` goes, barring a collision of 64-bit hashes. An edited one is sought through
+    every unedited run of ``rules.seed_length`` words that no other passage covers, in all earlier
+    documents that hold the run. That search compares words by 31 bits of their hashes.
 
     Null, empty and short texts stay as they are. A row with a null id takes no part. Rows that
     share an id are not compared with each other, so repeats within a document stay, and repeated
@@ -82,23 +69,24 @@ def drop_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     texts = docs.selectExpr(*_IDENTITY, "text").where("doc_id IS NOT NULL")
     if not texts.groupBy("doc_id").count().where("count > 1").isEmpty():
         texts = stored(texts.distinct(), "texts")
-    requests = _chained(_seed_matches(_shared_seeds(texts, rules)), rules)
-    excerpts = (
-        _excerpts(texts.join(stored(requests, "requests"), _KEY), rules)
-        .groupBy(*_KEY)
-        .agg(F.expr("array_sort(collect_set(struct(source_id, first, chain, words))) AS excerpts"))
+    sampled = _aligned(texts, _seed_matches(_shared_seeds(texts, rules)), rules)
+    edited = edited_passages(texts, _by_document(sampled), rules)
+    matches = edited.groupBy(*_SOURCE, *_KEY).agg(
+        F.expr(f"flatten(collect_set(array(here, there, {rules.seed_length}))) AS matches")
     )
+    parts = edited.withColumnRenamed("source_id", "source_doc_id").select(sampled.columns)
+    found = _by_document(sampled.union(parts).union(_aligned(texts, matches, rules)))
 
     @F.arrow_udf(from_arrow_type(_CLEANED))
-    def clean(texts: pa.Array, excerpts: pa.Array) -> pa.Array:
-        rows = zip(texts.cast(pa.large_binary()), excerpts)
-        cleaned = (_clean(text.as_py() or b"", own.as_py() or [], rules) for text, own in rows)
+    def clean(texts: pa.Array, passages: pa.Array) -> pa.Array:
+        rows = zip(texts.cast(pa.large_binary()), passages)
+        cleaned = (_clean(text.as_py(), own.as_py()) for text, own in rows)
         return pa.array(cleaned, _CLEANED, size=len(texts))
 
     return release(
         carry(docs, *map(F.expr, _IDENTITY))
-        .join(stored(excerpts, "excerpts"), _KEY, "left")
-        .withColumn("cut", clean(F.expr("IF(excerpts IS NULL, NULL, row.text)"), "excerpts")),
+        .join(found, _KEY, "left")
+        .withColumn("cut", clean(F.expr("IF(passages IS NULL, NULL, row.text)"), "passages")),
         text=F.expr("nvl(string(cut.text), row.text)"),
         removed_words=F.expr("nvl(cut.removed, 0)"),
         passages=F.expr("nvl(cut.passages, array())"),
@@ -178,6 +166,40 @@ def _seed_matches(shared: DataFrame) -> DataFrame:
     )
 
 
+def _by_document(passages: DataFrame) -> DataFrame:
+    own = F.collect_set(F.struct(*(field.name for field in _PASSAGE))).alias("passages")
+    return stored(passages.groupBy(*_KEY).agg(own), "passages")
+
+
+def _aligned(texts: DataFrame, pairs: DataFrame, rules: PassageRules) -> DataFrame:
+    """A row for each passage along the chains of the pairs' matches."""
+
+    @F.arrow_udf(from_arrow_type(_ALIGNED))
+    def align(texts: pa.Array, excerpts: pa.Array) -> pa.Array:
+        rows = zip(texts.cast(pa.large_binary()), excerpts)
+        aligned = (_align(text.as_py(), own.as_py(), rules) for text, own in rows)
+        return pa.array(aligned, _ALIGNED, size=len(texts))
+
+    excerpt = "struct(source_id, first, chain, words, source_version, goes_on)"
+    requests, margin, found = stored(_chained(pairs, rules), "requests"), rules.margin, []
+    while not found or not requests.isEmpty():
+        excerpts = (
+            _excerpts(texts.join(requests, _KEY), margin)
+            .groupBy(*_KEY)
+            .agg(F.expr(f"array_sort(collect_set({excerpt})) AS excerpts"))
+        )
+        joined = texts.join(stored(excerpts, "excerpts"), _KEY)
+        aligned = stored(joined.select(*_KEY, align("text", "excerpts").alias("own")), "passages")
+        found.append(aligned.select(*_KEY, F.inline("own.passages")))
+        requests = aligned.select(*_KEY, F.inline("own.unfinished")).selectExpr(
+            "array(struct(doc_id, version, chain)) AS requests",
+            "source_id AS doc_id",
+            "source_version AS version",
+        )
+        margin = _MARGIN_GROWTH * max(margin, 1)
+    return reduce(DataFrame.union, found)
+
+
 def _chained(pairs: DataFrame, rules: PassageRules) -> DataFrame:
     """Chain each pair's matches. A row holds the ``requests`` of one batch to one source."""
 
@@ -201,21 +223,22 @@ def _matches(chain: bytes, source_shift: int = 0) -> list[Match]:
     return [Match(start, there - source_shift, length) for start, there, length in rows]
 
 
-def _excerpts(sources: DataFrame, rules: PassageRules) -> DataFrame:
+def _excerpts(sources: DataFrame, margin: int) -> DataFrame:
     """Answer each request with the source's ``words`` around its chain, from word ``first`` on."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for batch in batches:
             texts = batch["text"].cast(pa.large_binary())
-            doc_ids = batch["doc_id"].tolist()
-            for source_id, text, requests in zip(doc_ids, texts, batch["requests"]):
-                words = text.as_py().lower().split()
+            names = zip(batch["doc_id"].tolist(), batch["version"].tolist())
+            for name, text, requests in zip(names, texts, batch["requests"]):
+                source, words = dict(zip(_SOURCE, name)), text.as_py().lower().split()
                 for request in requests.as_py():
                     chain = _matches(request["chain"])
-                    first = max(chain[0].source_start - rules.margin, 0)
-                    excerpt = b" ".join(words[first : chain[-1].source_end + rules.margin])
-                    rows.append(dict(request, source_id=source_id, first=first, words=excerpt))
+                    first = max(chain[0].source_start - margin, 0)
+                    stop = chain[-1].source_end + margin
+                    excerpt, goes_on = b" ".join(words[first:stop]), stop < len(words)
+                    rows.append(dict(request | source, first=first, words=excerpt, goes_on=goes_on))
                     if (size := size + len(excerpt)) >= _EXCERPT_BYTES_PER_BATCH:
                         yield pa.RecordBatch.from_pylist(rows, _EXCERPTS)
                         rows, size = [], 0
@@ -224,24 +247,50 @@ def _excerpts(sources: DataFrame, rules: PassageRules) -> DataFrame:
     return sources.mapInArrow(cut, from_arrow_schema(_EXCERPTS))
 
 
-def _clean(text: bytes, excerpts: list[dict], rules: PassageRules) -> tuple | None:
-    """The text without its passages, the number of words removed, and the passages, if any."""
+def _align(text: bytes, excerpts: list[dict], rules: PassageRules) -> tuple[list, list]:
+    """The passages of a text, and the chains whose alignment needs a longer excerpt."""
     words = text.lower().split()
-    is_removed, passages = np.zeros(len(words), bool), []
+    is_removed, passages, unfinished = np.zeros(len(words), bool), [], []
     chains = [(_matches(excerpt["chain"], excerpt["first"]), excerpt) for excerpt in excerpts]
     for chain, excerpt in sorted(chains, key=lambda pair: pair[0][0].start - pair[0][-1].end):
         if is_removed[max(chain[0].start - rules.margin, 0) : chain[-1].end + rules.margin].all():
             continue
         source, first = excerpt["words"].split(), excerpt["first"]
-        aligned = align_chain(words, source, chain, rules.min_identity, rules.max_gap_edits)
+        aligned = list(align_chain(words, source, chain, rules.min_identity, rules.max_gap_edits))
+        room = [found.source_start for found in aligned if first]
+        room += [len(source) - found.source_end for found in aligned if excerpt["goes_on"]]
+        if room and min(room) <= rules.max_gap_edits:
+            unfinished.append((excerpt["source_id"], excerpt["source_version"], excerpt["chain"]))
         for start, end, source_start, source_end, edits in aligned:
             if end - start >= rules.min_words and not is_removed[start:end].all():
                 is_removed[start:end] = True
                 there = (first + source_start, first + source_end)
                 passages.append((excerpt["source_id"], start, end, *there, edits))
+    return passages, unfinished
+
+
+def _clean(text: bytes | None, passages: list[dict] | None) -> tuple | None:
+    """The text without its passages, the number of words removed, and the passages, if any."""
     if not passages:
         return None
-    return _without(text, is_removed), int(is_removed.sum()), sorted(passages, key=lambda p: p[1:])
+    is_removed, passages = np.zeros(len(text.split()), bool), _covering(passages)
+    for passage in passages:
+        is_removed[passage["start"] : passage["end"]] = True
+    return _without(text, is_removed), int(is_removed.sum()), passages
+
+
+def _covering(passages: list[dict]) -> list[dict]:
+    """The fewest of the passages that cover the same words as all of them, in order."""
+    chosen, needed = [], -1
+    for passage in sorted(passages, key=lambda p: (p["start"], -p["end"], p["edits"], *p.values())):
+        covered = chosen[-1]["end"] if chosen else 0
+        if passage["end"] > covered:
+            if passage["start"] <= needed:
+                chosen.pop()
+            else:
+                needed = max(covered, passage["start"])
+            chosen.append(passage)
+    return chosen
 
 
 def _without(text: bytes, is_removed: np.ndarray) -> bytes:

@@ -17,6 +17,7 @@ from closebell.llm.ragged import Ragged, offsets_of
 
 SEEDS = "doc_id long, version int, start int, length short, seed long"
 SEEDS_IN_CONTEXT = f"{SEEDS}, words_before short, context_length short, context long"
+NO_WORD = 0
 
 _CHUNK_BYTES = 1024 * 1024
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -62,6 +63,26 @@ def whole_runs(batch: pa.RecordBatch, run: int) -> Iterator[pa.RecordBatch]:
         yield _seed_rows(batch, first + holders, starts.values, run, seed=seeds.view(np.int64))
 
 
+def hashed_texts(texts: pa.Array) -> Iterator[tuple[int, Ragged]]:
+    """The word hashes of some texts at a time, each time with the number of the first text."""
+    for first, chunk in Ragged.of_texts(texts).chunks(_CHUNK_BYTES):
+        yield first, _word_hashes(chunk)
+
+
+def every_seed(words: Ragged, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the start and the hash of every run of ``length`` words."""
+    counts = np.maximum(words.lengths - length + 1, 0)
+    rows = np.repeat(np.arange(len(words)), counts)
+    starts = np.arange(len(rows)) - offsets_of(counts)[rows]
+    hashes = _kmer_hashes(words.values, length)[words.offsets[rows] + starts]
+    return rows, starts, hashes.view(np.int64)
+
+
+def short_hashes(words: np.ndarray) -> np.ndarray:
+    """Word hashes in 32 bits, none of which is ``NO_WORD``."""
+    return (words >> 32).astype(np.int32) | 1
+
+
 def _seed_rows(
     batch: pa.RecordBatch,
     rows: np.ndarray,

@@ -48,6 +48,19 @@ def cleaned(spark, *texts):
     return drop_repeated_passages(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
 
 
+def with_typos(words: list[str], places) -> str:
+    """A copy with the words at these places replaced. The damage is made up for the tests."""
+    return " ".join(f"typo{at}" if at in places else word for at, word in enumerate(words))
+
+
+def with_edits(words: list[str], edits: int, random: Random) -> str:
+    """A copy with inner words replaced, dropped or added. The damage is made up for the tests."""
+    edited = list(words)
+    for at in random.sample(range(1, len(words) - 1), edits):
+        edited[at] = random.choice([f"typo{at}", "", f"{words[at]} extra{at}"])
+    return " ".join(edited)
+
+
 def test_wavefronts_give_the_edit_distance():
     random = Random(0)
     for _ in range(300):
@@ -120,6 +133,41 @@ def test_an_edited_passage_is_one_passage_and_a_long_insert_stays(spark):
     assert (split.text, len(split.passages)) == (prose(4, 30) + " ", 2)
 
 
+def test_the_seed_length_follows_from_the_rules():
+    rules = [PassageRules(), PassageRules(15), PassageRules(50, 0.9), PassageRules(50, 1)]
+    assert [own.seed_length for own in rules] == [4, 3, 8, 50]
+
+
+def test_evenly_spread_edits_do_not_hide_a_passage(spark):
+    originals = {step: prose(step, 401).split() for step in (5, 8, 10)}
+    copies = [with_typos(words, range(step - 1, 400, step)) for step, words in originals.items()]
+    rows = cleaned(spark, *map(" ".join, originals.values()), *copies)
+    assert [row.removed_words for row in rows] == [0] * 3 + [401] * 3
+
+
+def test_ten_edits_in_fifty_words_go_and_eleven_stay(spark):
+    random = Random(2)
+    passages = [prose(200 + n, 50).split() for n in range(100)]
+    sources = [with_edits(words, 10, random) for words in passages[:80]]
+    sources += [with_typos(words, random.sample(range(1, 49), 11)) for words in passages[80:]]
+    rows = cleaned(spark, *sources, *(f"a {' '.join(words)} b" for words in passages))
+    assert [row.removed_words for row in rows] == [0] * 100 + [50] * 80 + [0] * 20
+
+
+def test_a_passage_runs_on_far_past_its_sampled_seeds(spark):
+    original = prose(8, 1500).split()
+    typos = [*range(6, 700, 7), *range(800, 1494, 7)]
+    _, copy = cleaned(spark, " ".join(original), with_typos(original, typos))
+    assert [tuple(passage) for passage in copy.passages] == [(0, 0, 1500, 0, 1500, len(typos))]
+
+
+def test_a_long_insert_stays_between_heavily_edited_halves(spark):
+    original = prose(9, 160).split()
+    first, second = (with_typos(half, range(5, 75, 6)) for half in (original[:80], original[80:]))
+    _, copy = cleaned(spark, " ".join(original), f"{first} {prose(10, 13)} {second}")
+    assert copy.text == prose(10, 13) + " "
+
+
 def test_a_passage_is_found_although_all_its_phrases_are_older(spark):
     passage = prose(5, 60).split()
     phrases = [" ".join(passage[start : start + 24]) for start in range(37)]
@@ -134,6 +182,19 @@ def test_a_passage_is_found_although_all_but_its_ends_are_older(spark):
     assert [row.removed_words for row in cleaned(spark, *older, *whole)] == [0] * 40 + [50] * 20
 
 
+@pytest.mark.parametrize("block_places", [2, 2048])
+def test_an_edited_passage_is_found_although_all_its_seeds_are_older(
+    spark, monkeypatch, block_places
+):
+    monkeypatch.setattr("closebell.llm.edited_passages._BLOCK_PLACES", block_places)
+    passages = [prose(300 + n, 50).split() for n in range(20)]
+    older = [" ".join(part) for own in passages for part in (own[1:-1], own[:30], own[20:])]
+    copies = [with_typos(words, [25]) for words in passages]
+    rows = cleaned(spark, *older, *map(" ".join, passages), *copies)
+    found = [[tuple(passage) for passage in row.passages] for row in rows]
+    assert found == [[]] * 80 + [[(60 + n, 0, 50, 0, 50, 1)] for n in range(20)]
+
+
 @pytest.mark.parametrize("min_words", [15, 50])
 def test_no_verbatim_repeat_survives_among_overlapping_and_periodic_texts(spark, min_words):
     random = Random(min_words)
