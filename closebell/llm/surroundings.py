@@ -130,11 +130,13 @@ def _edits(here: np.ndarray, there: np.ndarray, rules: PassageRules) -> np.ndarr
         matched = cells.take(equal) & ~_LOW_HALF
         cells[:-1] = np.minimum(cells[:-1], cells[1:])
         cells += _EDIT
+        # A word that could as well be surplus, like the last in "x y y" against "x y", is no end.
+        is_end = matched < cells.take(equal) & ~_LOW_HALF
         cells.put(equal, np.minimum(cells.take(equal), matched))
 
-        diagonals, columns = np.divmod(equal, len(pairs))
+        diagonals, columns = np.divmod(equal[is_end], len(pairs))
         best = np.full(len(pairs), _DEAD)
-        np.minimum.at(best, columns, matched + diagonals)
+        np.minimum.at(best, columns, matched[is_end] + diagonals)
         edits[at + 1, pairs], shifts[at + 1, pairs] = best >> _HALF, (best & _LOW_HALF) - band
     return result
 

@@ -1,6 +1,7 @@
 """Chains and alignments against dynamic programming, and passages against brute force."""
 
 from collections import defaultdict
+from itertools import combinations
 from random import Random
 
 import pyarrow as pa
@@ -40,6 +41,17 @@ def verbatim_repeats(words: dict[int, list], run: int = 50) -> dict[int, set[int
     return repeated
 
 
+def edited_repeats(own: list, source: list, min_words: int) -> list[range]:
+    """Every stretch that begins and ends like one of the source, and has a fifth edited at most."""
+    equal = [(i, j) for i, one in enumerate(own) for j, other in enumerate(source) if one == other]
+    return [
+        range(start, last + 1)
+        for (start, low), (last, high) in combinations(equal, 2)
+        if (n := last + 1 - start) >= min_words
+        and edit_distance(own[start : last + 1], source[low : high + 1], n // 5) <= n // 5
+    ]
+
+
 def removed_positions(row) -> set[int]:
     return {at for passage in row.passages for at in range(passage.start, passage.end)}
 
@@ -195,6 +207,21 @@ def test_an_edited_passage_is_found_although_all_its_seeds_are_older(
     assert found == [[]] * 80 + [[(60 + n, 0, 50, 0, 50, 1)] for n in range(20)]
 
 
+def test_no_edited_repeat_is_missed_among_overlapping_texts(spark):
+    random, stock, texts = Random(3), prose(11, 300).split(), []
+    for start in random.choices(range(270), k=200):
+        excerpt = stock[start : start + random.randint(10, 24)]
+        texts.append(with_edits(excerpt, random.randrange(5), random))
+    words, rules = [text.split() for text in texts], PassageRules(min_words=15)
+    rows = drop_repeated_passages(documents(spark, enumerate(texts)), rules).collect()
+    assert len(rows) == 200 and sum(bool(row.passages) for row in rows) > 30
+    for row in rows:
+        own, removed = words[row.doc_id], removed_positions(row)
+        repeats = [edited_repeats(own, source, 15) for source in words[: row.doc_id]]
+        assert all(removed.intersection(stretch) for found in repeats for stretch in found)
+        assert all(range(p.start, p.end) in repeats[p.source_doc_id] for p in row.passages)
+
+
 @pytest.mark.parametrize("min_words", [15, 50])
 def test_no_verbatim_repeat_survives_among_overlapping_and_periodic_texts(spark, min_words):
     random = Random(min_words)
