@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from closebell.config import LoadRules
 from closebell.operators.bars import Tickers, lookup_keys
-from closebell.operators.feed import newest_bars, usable_rows
+from closebell.operators.feed import crowded_tickers, merged_bars, newest_bars, usable_rows
 from closebell.operators.loading import first_deliveries, high_water_marks
-from closebell.operators.materialize import join_side
+from closebell.operators.materialize import JoinSide, join_side, total_bytes
 from closebell.schemas import BAR_KEY
+from closebell.session import sort_partitions
 from closebell.sources.landing import read_price_feed
 from closebell.sources.store import Store
 from closebell.streaming.runner import Stream, keep_up
@@ -57,20 +58,40 @@ def landing_feed(store: Store, stream: Stream) -> DataFrame:
 def merge_batch(store: Store, batch: DataFrame, as_of: date) -> Tickers:
     """Upsert a batch's newest bars, except where the store has that download or a newer one.
 
+    A batch so large that a compaction would follow is merged by that one rewrite.
     Returns all tickers that the batch has bars of, so that a replay returns the same.
     """
     rows = usable_rows(batch, as_of)
+    most_bars = "least(deliveries, datediff(last_date, first_date) + 1)"
     touched = join_side(
         rows.groupBy("ticker").agg(
+            F.expr("count(*) AS deliveries"),
             F.expr("min(download_id) AS oldest"),
             F.expr("min(date) AS first_date"),
             F.expr("max(date) AS last_date"),
         ),
+        deliveries=F.sum("deliveries"),
+        key_bytes=total_bytes(rows.select(*BAR_KEY), copies=most_bars),
         oldest=F.min("oldest"),
         first_date=F.expr("string(min(first_date))"),
         last_date=F.expr("string(max(last_date))"),
     )
     tickers = lookup_keys(touched)
+    if touched.rows and not store.bars.has_room_for(touched.metrics["key_bytes"]):
+        _rewrite(store, rows, touched)
+    else:
+        _upsert(store, rows, touched, tickers)
+    keep_up(store.bars)
+    return tickers
+
+
+def _rewrite(store: Store, rows: DataFrame, touched: JoinSide) -> None:
+    crowded = crowded_tickers(touched.frame)
+    tasks = sort_partitions(store.spark, store.bars.read().count() + touched.metrics["deliveries"])
+    store.bars.replace(merged_bars(store.bars.read(), rows, crowded, tasks))
+
+
+def _upsert(store: Store, rows: DataFrame, touched: JoinSide, tickers: Tickers) -> None:
     dates = (F.lit(touched.metrics[name]).cast("date") for name in ("first_date", "last_date"))
     # Parquet statistics let these filters skip the files and pages that the batch cannot affect.
     rivals = (
@@ -80,5 +101,3 @@ def merge_batch(store: Store, batch: DataFrame, as_of: date) -> Tickers:
     )
     outdated = "ticker = stored_ticker AND date = stored_date AND download_id <= stored_download_id"
     store.bars.upsert(newest_bars(rows).join(rivals, F.expr(outdated), "left_anti"))
-    keep_up(store.bars)
-    return tickers

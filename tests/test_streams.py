@@ -10,6 +10,7 @@ import pytest
 
 from closebell.config import ScreenRules, Windows
 from closebell.schemas import LATEST_METRICS, PRICE_FEED, REVISION_ALERTS, SCREEN_RESULTS
+from closebell.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from closebell.streaming import monitoring
 from closebell.streaming.bars import stream_refresh_bars, stream_upsert_bars
 from closebell.streaming.listings import stream_enrich_listings
@@ -24,6 +25,7 @@ from tests.builders import (
     response,
     rows_of,
     seed_store,
+    settings,
     stage_totals,
     stop_at_commit,
     text_of,
@@ -87,6 +89,37 @@ def test_an_older_download_that_lands_later_replaces_nothing(store, stream, land
     ]
 
 
+def test_a_large_batch_shuffles_and_writes_each_bar_once(store, stream, land, event_log_dir):
+    keys = [(f"T{number}", day) for number in range(10) for day in weekdays(300)]
+    seed_store(store, [bar(*key) for key in keys])
+    land(*(delivery(1, *key, 2.0) for key in keys[1000:]))
+    with settings(store.spark, {MAX_BROADCAST_BYTES: "5000"}):
+        with stage_totals(store.spark, event_log_dir) as totals:
+            stream_upsert_bars(store, stream).awaitTermination()
+    expected = [bar(*key) for key in keys[:1000]] + [bar(*key, 2.0) for key in keys[1000:]]
+    assert rows_of(store.read_bars()) == expected
+    assert totals["shuffle.write.recordsWritten"] < 5100
+    assert totals["output.recordsWritten"] == 3000
+
+
+@pytest.mark.parametrize("group_rows", ["0", "3", "100"])
+def test_large_batches_keep_the_newest_download_across_stops(store, stream, land, group_rows):
+    seed_store(store, [bar("A", MON), bar("A", TUE), bar("B", MON), bar("C", MON), bar("C", MON)])
+    with settings(store.spark, {MAX_BROADCAST_BYTES: "30", MAX_GROUP_ROWS: group_rows}):
+        land(*(delivery(number, "A", TUE, float(number)) for number in (4, 5, 5, 2)))
+        with stop_at_commit(1, published=True):
+            stream_upsert_bars(store, stream).awaitTermination()
+        land(*[delivery(3, "A", TUE, 3.0), delivery(3, "A", WED, 3.0), delivery(3, "B", MON)] * 2)
+        stream_upsert_bars(store, stream).awaitTermination()
+    assert rows_of(store.bars.read(), "ticker", "date", "close", "download_id") == [
+        ("A", MON, 10, None),
+        ("A", TUE, 5, 5),
+        ("A", WED, 3, 3),
+        ("B", MON, 10, 3),
+        *[("C", MON, 10, None)] * 2,
+    ]
+
+
 def test_metrics_follow_late_and_revised_bars_from_a_bounded_history(store, stream, land):
     def run():
         stream_latest_metrics(store, stream, Windows(2, 1, 1, 1, 1, 1)).awaitTermination()
