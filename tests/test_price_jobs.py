@@ -12,6 +12,7 @@ from closebell.operators.loading import download_requests, fetch_plan, high_wate
 from closebell.plans import maintenance, prices
 from closebell.schemas import BARS, CONFORMED_FEED, FEED_QUARANTINE, PRICE_FEED, PRICE_PANELS
 from closebell.sources.landing import read_ticker_list
+from closebell.sources.wide_files import read_wide_files
 from tests.builders import (
     NAN,
     PLAIN_BARS,
@@ -23,6 +24,7 @@ from tests.builders import (
     listing,
     rows_of,
     seed_store,
+    settings,
     stage_totals,
     stop_at_commit,
     text_of,
@@ -142,6 +144,17 @@ def test_every_wide_file_is_accounted_for_and_the_newest_one_wins(store, feed, t
     ]
 
 
+def test_many_small_wide_files_share_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(20 * cores):
+        (tmp_path / f"{number}.csv").write_text(f"Date,Open__T{number}\n{FRI},{number}\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8m"}):
+        panels = read_wide_files(spark, str(tmp_path))
+        assert panels.rdd.getNumPartitions() <= cores
+        rows = rows_of(panels, "panel_id", "tickers", "open")
+    assert rows == [(number, [f"T{number}"], [number]) for number in range(20 * cores)]
+
+
 def test_panels_of_an_unknown_layout_are_an_error(store, feed, tmp_path):
     pq.write_table(pa.table({"Date": [FRI], "Price": [1.0]}), tmp_path / "1.parquet")
     with pytest.raises(ValueError, match="unknown or mixed layouts"):
