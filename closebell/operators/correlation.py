@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +19,13 @@ from closebell.operators.bars import only_tickers
 from closebell.operators.components import connected_components, local_components
 from closebell.operators.materialize import join_side, materialize
 from closebell.operators.profiles import has_name
-from closebell.operators.returns import return_series, to_matrix
+from closebell.operators.returns import flatten, return_series
 from closebell.operators.tiles import BLOCK_ROWS, TILE, Tile, assign_tiles
 
 # Below this share of the sum of squares, a variance has lost too many digits to be trusted.
 _CANCELLATION = 1e-4
-_PAIRS_PER_STEP = 2048
+_PAIRS_PER_STEP = 256
+_ROWS_PER_STRIP = 128
 
 _PAIRS = "ticker_a string, ticker_b string, industry string, common_dates long, correlation double"
 _FOREST = "ticker string, root string, links long"
@@ -46,6 +48,36 @@ class _Series:
     clones: DataFrame
 
 
+@dataclass(frozen=True)
+class _Side:
+    """Series as rows and days as columns. ``values`` are the centred ``returns``."""
+
+    returns: np.ndarray
+    present: np.ndarray
+    values: np.ndarray
+    squares: np.ndarray
+    calendars: np.ndarray
+    calendar_of: np.ndarray
+
+    @classmethod
+    def of(cls, series: pa.Table, days: np.ndarray) -> "_Side":
+        flat, shape = flatten(series), (series.num_rows, len(days))
+        cells = flat.row, days.searchsorted(flat.day)
+        returns, present = np.zeros(shape), np.zeros(shape, bool)
+        returns[cells], present[cells] = flat.value, True
+        # A correlation ignores a shift, and centred values lose fewer digits in the sums.
+        values = returns - present * (returns.sum(axis=1) / present.sum(axis=1))[:, None]
+        packed = np.packbits(present, axis=1)
+        patterns = packed.view(f"V{packed.shape[1]}").ravel()
+        _, firsts, calendar_of = np.unique(patterns, return_index=True, return_inverse=True)
+        calendars = present[firsts].T.astype(float)
+        return cls(returns, present, values, values**2, calendars, calendar_of)
+
+    def sum_over_dates(self, terms: np.ndarray) -> np.ndarray:
+        """Each row of ``terms`` summed over the dates of each of these series."""
+        return (terms @ self.calendars).take(self.calendar_of, axis=1)
+
+
 def correlated_pairs(
     bars: DataFrame, listings: DataFrame, rules: LinkRules = LinkRules()
 ) -> DataFrame:
@@ -58,8 +90,8 @@ def correlated_pairs(
             {
                 **tile.pair_tickers(linked),
                 "industry": pa.repeat(rows["industry"][0], int(linked.sum())),
-                "common_dates": common_dates[linked].astype(np.int64),
-                "correlation": correlation[linked],
+                "common_dates": common_dates.astype(np.int64),
+                "correlation": correlation,
             }
         )
 
@@ -147,37 +179,41 @@ def _per_tile(
     return tiles.groupBy("industry", *TILE).applyInArrow(emit, schema)
 
 
-def _links(tile: Tile, rules: LinkRules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Left-by-right matrices: which pairs are linked, their common dates, their correlation."""
-    _, returns, present = to_matrix(tile.members)
-    # A correlation ignores a shift, and centred values lose fewer digits in the sums.
-    values = returns - present * (returns.sum(axis=1) / present.sum(axis=1))[:, None]
-    packed = np.packbits(present > 0, axis=1)
-    patterns = packed.view(f"V{packed.shape[1]}").ravel()
-    _, firsts, calendar_of = np.unique(patterns, return_index=True, return_inverse=True)
-    calendars = present[firsts].T
-
-    def over_common_dates(terms: np.ndarray, side: np.ndarray, other: np.ndarray) -> np.ndarray:
-        used, columns = np.unique(calendar_of[other], return_inverse=True)
-        return (terms[side] @ calendars[:, used]).take(columns, axis=1)
-
-    left, right, squares = tile.left, tile.right, values**2
-    common = over_common_dates(present, left, right)
-    sum_x, squares_x = (over_common_dates(terms, left, right) for terms in (values, squares))
-    sum_y, squares_y = (over_common_dates(terms, right, left).T for terms in (values, squares))
-    eligible = tile.wanted & (common >= rules.min_common_dates) & (squares_x > 0) & (squares_y > 0)
+def _links(tile: Tile, rules: LinkRules) -> tuple[np.ndarray, ...]:
+    """The linked pairs as a left-by-right matrix, and each one's common dates and correlation.
+
+    The left side is taken a strip at a time, so that the sums never fill a whole tile.
+    """
+    if not tile.wanted.any():
+        return tile.wanted, np.empty(0), np.empty(0)
+    days = np.sort(pc.unique(pc.list_flatten(tile.members["days"])))
+    right, strips = _Side.of(tile.members.take(tile.right), days), []
+    for start in range(0, len(tile.left), _ROWS_PER_STRIP):
+        rows = slice(start, start + _ROWS_PER_STRIP)
+        left = _Side.of(tile.members.take(tile.left[rows]), days)
+        strips.append(_links_between(left, right, tile.wanted[rows], rules))
+    return tuple(map(np.concatenate, zip(*strips)))
+
+
+def _links_between(
+    left: _Side, right: _Side, wanted: np.ndarray, rules: LinkRules
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    common, sum_x, squares_x = map(right.sum_over_dates, (left.present, left.values, left.squares))
+    sum_y, squares_y = (left.sum_over_dates(terms).T for terms in (right.values, right.squares))
+    eligible = wanted & (common >= rules.min_common_dates) & (squares_x > 0) & (squares_y > 0)
     with np.errstate(divide="ignore", invalid="ignore"):
         spread_x, spread_y = squares_x - sum_x**2 / common, squares_y - sum_y**2 / common
-        covariation = values[left] @ values[right].T - sum_x * sum_y / common
+        covariation = left.values @ right.values.T - sum_x * sum_y / common
         correlation = covariation / np.sqrt(spread_x * spread_y)
         inexact = (spread_x < _CANCELLATION * squares_x) | (spread_y < _CANCELLATION * squares_y)
         doubtful = np.argwhere(eligible & inexact)
         for start in range(0, len(doubtful), _PAIRS_PER_STEP):
             i, j = doubtful[start : start + _PAIRS_PER_STEP].T
-            both = present[left[i]] * present[right[j]]
-            x, y = _deviations(returns[left[i]], both), _deviations(returns[right[j]], both)
+            both = left.present[i] & right.present[j]
+            x, y = _deviations(left.returns[i], both), _deviations(right.returns[j], both)
             correlation[i, j] = np.vecdot(x, y) / np.sqrt(np.vecdot(x, x) * np.vecdot(y, y))
-    return eligible & (correlation >= rules.min_correlation), common, np.minimum(correlation, 1)
+    linked = eligible & (correlation >= rules.min_correlation)
+    return linked, common[linked], np.minimum(correlation[linked], 1)
 
 
 def _deviations(rows: np.ndarray, counted: np.ndarray) -> np.ndarray:

@@ -1,16 +1,20 @@
 """Pair searches and connected components against brute force."""
 
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from closebell.operators import correlation
 from closebell.operators.components import connected_components, local_components
 from closebell.operators.correlation import LinkRules, comovement_groups, correlated_pairs
 from closebell.operators.similarity import similar_tickers
+from closebell.operators.tiles import BLOCK_ROWS, Tile
 from closebell.queries import market, market_sql
 from closebell.queries.dataset import read_market
 from closebell.schemas import Layout
@@ -36,6 +40,31 @@ def test_splitting_an_industry_into_tiles_loses_no_link(spark, odd_dir, search,
     assert_same_rows(found, run_sql(statement, odd_dir))
 
 
+def test_a_full_tile_takes_little_memory_and_gives_exact_links():
+    random, size = np.random.default_rng(0), 2 * BLOCK_ROWS
+    themes = random.normal(0, 2, (50, 250))
+    returns = themes[np.arange(size) % 50] + random.normal(0, 1, (size, 250))
+    rows = {
+        "ticker": [f"T{number:04d}" for number in range(size)],
+        "days": [np.arange(250, dtype=np.int32)] * size,
+        "returns": list(returns),
+        "block": np.arange(size) // BLOCK_ROWS,
+        "low_block": [0] * size,
+        "high_block": [1] * size,
+    }
+    tile = Tile.of(pa.table(rows))
+    tracemalloc.start()
+    try:
+        linked, common_dates, values = correlation._links(tile, LinkRules())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 32 * 1024 * 1024
+    exact = np.corrcoef(returns)[:BLOCK_ROWS, BLOCK_ROWS:]
+    assert (linked == (exact >= 0.8)).all() and set(common_dates) == {250}
+    assert values == pytest.approx(exact[linked])
+
+
 def test_steady_growth_links_only_where_its_wobble_does(spark):
     wobble, other = np.random.default_rng(1).normal(0, 1e-10, (2, 130))
     returns = {"A": 0.01 + wobble, "B": 0.02 + wobble, "C": 0.01 + other}
