@@ -153,6 +153,35 @@ def test_a_ticker_that_no_longer_leads_leaves_the_watchlist(store, stream, land,
     assert run() == ([], "")
 
 
+def test_the_screen_merges_a_large_batch_in_one_rewrite(
+    store, stream, land, tmp_path, event_log_dir
+):
+    keys = [(ticker, day) for ticker in "ABCDEFGHIJ" for day in weekdays(300)]
+    seed_store(store, [bar(*key) for key in keys], map(listing, "ABCDEFGHIJ"))
+    land(*(delivery(1, *key, 1.0) for key in keys[600:]))
+    with settings(store.spark, {MAX_BROADCAST_BYTES: "5000"}):
+        with stage_totals(store.spark, event_log_dir) as totals:
+            stream_momentum_screen(store, stream, str(tmp_path)).awaitTermination()
+    assert rows_of(store.table(SCREEN_RESULTS).read(), "ticker") == [("A",), ("B",)]
+    assert totals["shuffle.write.recordsWritten"] < 3 * len(keys)
+    assert totals["output.recordsWritten"] < 1.1 * len(keys)
+    assert all(file.endswith(".zstd.parquet") for file in store.bars.read().inputFiles())
+
+
+@pytest.mark.parametrize(("given", "used"), [("1g", "33554432"), ("2MB", "2MB")])
+def test_batches_read_small_splits_and_restore_the_setting(spark, stream, land, given, used):
+    name, seen = "spark.sql.files.maxPartitionBytes", []
+
+    def note(batch):
+        seen.extend(session.conf.get(name) for session in (spark, batch.sparkSession))
+
+    land(delivery(1, "A", MON))
+    with settings(spark, {name: given}):
+        feed = spark.readStream.schema(PRICE_FEED.ddl).parquet(stream.landing)
+        stream.start(feed, note).awaitTermination()
+        assert (seen, spark.conf.get(name)) == ([used, used], given)
+
+
 def test_a_listing_stays_open_until_an_answer_settles_it(store, stream):
     seed_store(store, listings=map(listing, "AB"))
     first = [response(1, "A", '{"sector": ""}'), response(2, "B", "{}"), response(3, "B", "[]")]
