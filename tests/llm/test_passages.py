@@ -4,14 +4,15 @@ from collections import defaultdict
 from itertools import combinations
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from closebell.llm import queries
+from closebell.llm import queries, surroundings
 from closebell.llm.chaining import Match, collinear_chains, edit_distance, merge_seeds
 from closebell.llm.passages import PassageRules, drop_repeated_passages
 from closebell.llm.seeds import SeedShape, sample_seeds
-from tests.builders import rows_of
+from tests.builders import rows_of, stage_totals
 from tests.llm.corpus import (
     ODD_DOCUMENTS,
     assert_carried,
@@ -252,6 +253,39 @@ def test_fifty_times_one_word_is_a_source_although_a_shorter_run_is_older(spark)
     assert [row.removed_words for row in rows] == [0, 0, 60]
 
 
+def test_seeds_that_occur_once_are_not_shuffled_as_rows(spark, event_log_dir):
+    texts = [prose(400 + n, 2000) for n in range(20)]
+    with stage_totals(spark, event_log_dir) as totals:
+        assert [row.removed_words for row in cleaned(spark, *texts)] == [0] * 20
+    assert totals["shuffle.write.recordsWritten"] < 20 * 2000 / 2
+
+
+@pytest.mark.parametrize(("repeats", "is_passage"), [(8, False), (60, True)])
+def test_a_long_run_of_one_word_is_aligned_only_with_another(monkeypatch, repeats, is_passage):
+    rules, aligned, align = PassageRules(), [], surroundings._edits
+    words = np.arange(3, 883, 2, dtype=np.int32).reshape(2, -1)
+    words[0, rules.reach :][:repeats] = words[1, rules.reach :][:60] = 1
+    monkeypatch.setattr(surroundings, "_edits", lambda *pair: aligned.append(1) or align(*pair))
+    found = list(surroundings.passages_through(words, [(1, np.array([0]))], rules))
+    assert found == [(1, 0, 0, 60, 0, 60, 0)] * is_passage
+    assert bool(aligned) == is_passage
+
+
+def test_ruling_out_pairs_changes_no_passage(monkeypatch):
+    random, rules = np.random.default_rng(5), PassageRules()
+    common, others = 2 * random.zipf(1.3, 220) + 1, 2 * random.zipf(1.3, (120, 220)) + 1
+    words = np.where(random.random(others.shape) < 0.22, others, common).astype(np.int32)
+    words[::3, :90] = words[::4, 140:] = surroundings.NO_WORD
+
+    def search() -> list[tuple]:
+        pairs = [(place, np.array([place - 1])) for place in range(1, len(words))]
+        return list(surroundings.passages_through(words, pairs, rules))
+
+    found, every_pair = search(), [(np.arange(1, 120), np.arange(119))]
+    monkeypatch.setattr(surroundings, "_plausible_pairs", lambda *_: every_pair)
+    assert found == search() and 10 < len(found) < 110
+
+
 def test_odd_rows(spark):
     copies = [(8, prose(2, 60)), (8, prose(2, 60)), (9, prose(4, 40_000))]
     unchanged = [*(row[:2] for row in ODD_DOCUMENTS), (None, prose(2, 60))]
