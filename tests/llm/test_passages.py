@@ -12,7 +12,7 @@ from closebell.llm import queries, surroundings
 from closebell.llm.chaining import Match, collinear_chains, edit_distance, merge_seeds
 from closebell.llm.passages import PassageRules, drop_repeated_passages
 from closebell.llm.seeds import SeedShape, sample_seeds
-from tests.builders import rows_of, stage_totals
+from tests.builders import rows_of, settings, stage_totals
 from tests.llm.corpus import (
     ODD_DOCUMENTS,
     assert_carried,
@@ -286,6 +286,54 @@ def test_ruling_out_pairs_changes_no_passage(monkeypatch):
     assert found == search() and 10 < len(found) < 110
 
 
+@pytest.mark.parametrize(
+    ("rules", "parts_strangers"),
+    [
+        (PassageRules(), True),
+        (PassageRules(15), True),
+        # Here the seed alone is a passage, and below a sketch is too short to hold too many edits.
+        (PassageRules(50, 1), False),
+        (PassageRules(110, 0.7), False),
+    ],
+)
+def test_sketches_rule_out_no_passage(monkeypatch, rules, parts_strangers):
+    random, width = np.random.default_rng(6), 2 * rules.reach + rules.seed_length
+    common, others = 2 * random.zipf(1.2, width) + 1, 2 * random.zipf(1.2, (60, width)) + 1
+    rates = random.uniform(0, 1 - rules.min_identity, (60, 1)) + (np.arange(60) >= 40)[:, None]
+    words = np.where(random.random(others.shape) < rates, others, common).astype(np.int32)
+    for row, at in zip(words[::2], random.integers(1, rules.reach, 30)):
+        row[-at:], row[:at] = np.roll(row[-at:], 2), np.roll(row[:at], 1)
+    words[::3, : rules.reach - 7] = words[::4, 20 - rules.reach :] = surroundings.NO_WORD
+
+    strips = [(np.array([place]), np.arange(place)) for place in range(1, 60)]
+    close = {pair for step in surroundings.close_pairs(words, strips, rules) for pair in zip(*step)}
+    candidates, lots = [(place, np.array([source])) for place, source in close], np.arange(60)
+    found = sorted(surroundings.passages_through(words, candidates, rules, lots))
+    monkeypatch.setattr(surroundings, "_plausible_pairs", lambda *_: [np.tril_indices(60, -1)])
+    assert found == sorted(surroundings.passages_through(words, [], rules, lots))
+    assert len(found) > 100 and (sum(place >= 40 for place, _ in close) < 500) == parts_strangers
+
+
+def test_places_that_share_only_a_phrase_travel_without_their_surroundings(spark, event_log_dir):
+    phrases = [prose(500 + n, 4) for n in range(200)]
+    texts = [
+        " ".join(f"{prose(1000 * turn + n, 12)} {phrase}" for n, phrase in enumerate(phrases))
+        for turn in range(1, 21)
+    ]
+    with settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+        with stage_totals(spark, event_log_dir) as totals:
+            assert [row.removed_words for row in cleaned(spark, *texts)] == [0] * 20
+    assert totals["shuffle.write.bytesWritten"] < 5 * sum(map(len, texts))
+
+
+def test_only_the_passages_stay_on_disk(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("closebell.llm.frames.shared_folder", lambda _: tmp_path.as_uri())
+    original = prose(12, 101).split()
+    rows = cleaned(spark, " ".join(original), with_typos(original, range(4, 100, 5)))
+    assert [row.removed_words for row in rows] == [0, 101]
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_odd_rows(spark):
     copies = [(8, prose(2, 60)), (8, prose(2, 60)), (9, prose(4, 40_000))]
     unchanged = [*(row[:2] for row in ODD_DOCUMENTS), (None, prose(2, 60))]
